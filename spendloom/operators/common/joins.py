@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import Expression, named
 from spendloom.sources.scratch import materialize
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 class KeySet:
     """The distinct keys of some rows, for cutting large tables down to them.
 
-    The keys are checkpointed and counted. Up to `MAX_BROADCAST_KEYS` are broadcast, so that the
+    The keys are checkpointed and counted. Up to `MAX_BROADCAST_ROWS` are broadcast, so that the
     large table is scanned but not shuffled.
     """
 
@@ -28,7 +28,7 @@ class KeySet:
         self.key = list(key)
         keys = materialize(rows.select(*key).distinct())
         self.size = keys.count()
-        self._side = F.broadcast(keys) if self.size <= MAX_BROADCAST_KEYS else keys
+        self._side = F.broadcast(keys) if self.size <= MAX_BROADCAST_ROWS else keys
         self.rows = keys
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -43,10 +43,12 @@ class KeySet:
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to a table that was aggregated to one row per key.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. An aggregate
-    on the join key would be joined in place, so it is rebalanced first.
+    Spark splits a skewed partition only if both sides come straight from a shuffle, but it would
+    join an aggregate on the same key in place. Passing the key through an expression that changes
+    nothing makes it forget that layout, at no cost when the table is broadcast.
     """
-    return rows.join(table.hint("rebalance"), list(key), how)
+    unplaced = table.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key})
+    return rows.join(unplaced, list(key), how)
 
 
 def with_match_flag(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

@@ -206,9 +206,10 @@ def _max_group_rows(rows: DataFrame) -> int:
 def _by_group_size(rows: DataFrame, key: Sequence[str], small: _Step, large: _Step) -> DataFrame:
     """Apply `small` to the groups that fit one task and `large` to the others."""
     rows = materialize(rows)
-    hot = KeySet(rows.groupBy(*key).count().where(f"count > {_max_group_rows(rows)}"), key)
-    if not hot.size:
+    oversized = rows.groupBy(*key).count().where(f"count > {_max_group_rows(rows)}")
+    if oversized.isEmpty():
         return small(rows)
+    hot = KeySet(oversized, key)
     ordinary = small(hot.drop(rows))
     alike = [F.col(field.name).cast(field.dataType.simpleString()) for field in ordinary.schema]
     return ordinary.union(large(hot.keep(rows)).select(*alike))

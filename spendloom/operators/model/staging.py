@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import parsing
 from spendloom.functions.columns import named, total
+from spendloom.functions.dates import ONE_DAY, Period
 from spendloom.operators.common.rows import from_array, stacked
 
 # How each typed column of the extracts is written. Columns that are not listed stay text.
@@ -54,11 +55,16 @@ def as_text(raw: DataFrame) -> DataFrame:
     )
 
 
-def updated_between(raw: DataFrame, since: datetime | None, until: datetime) -> DataFrame:
-    """Raw rows with a readable `updated_at` in a range that includes both ends.
+def written_in(name: str, period: Period) -> Column:
+    """True for raw dates or times in a period, and perhaps for some text that is unreadable.
 
-    Readable times sort like their text, so the range reaches the Parquet or database scan.
+    Readable values sort like their text, so the range reaches the Parquet or database scan.
     """
+    return F.expr(f"{name} >= '{period.first}' AND {name} < '{period.last + ONE_DAY}'")
+
+
+def updated_between(raw: DataFrame, since: datetime | None, until: datetime) -> DataFrame:
+    """Raw rows with a readable `updated_at` in a range that includes both ends."""
     in_range = f"updated_at BETWEEN '{since or ''}' AND '{until}'"
     return raw.where(in_range).where(typed_value("updated_at").isNotNull())
 

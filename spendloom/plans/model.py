@@ -9,7 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.operators.common.joins import KeySet
+from spendloom.functions.dates import Period
+from spendloom.operators.common.joins import KeySet, lookup
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.model import items, line_fact, lines, rates, receipts, staging, suppliers
@@ -42,15 +43,33 @@ class Model:
         unknown = [name for name in tables if not hasattr(Model, name)]
         if unknown:
             raise ValueError(f"The model has no tables {unknown}")
-        model = self._over()
-        model._given |= tables
-        vars(model).update(tables)
-        return model
+        return self._over()._give(tables)
 
     def seen_at(self, moment: datetime) -> Model:
         """The model of a load that sees only the line rows updated up to a business time."""
         return self._over(po_lines=staging.updated_between(self.raw["po_lines"], None, moment))
 
+    def ordered_in(self, period: Period) -> Model:
+        """A model that has at least the lines ordered in a period.
+
+        Other orders are dropped before their rows are parsed and sorted. An order goes with all
+        its versions, so no old version can be revived.
+        """
+        placed = self.raw["po_headers"].where(staging.written_in("order_dttm_msk", period))
+        raw_lines = self.raw["po_lines"].join(placed, "order_id", "left_semi")
+        return self._over(po_headers=placed, po_lines=raw_lines)
+
+    def planned_in(self, period: Period) -> Model:
+        """Likewise, a model that has at least the lines planned for a period."""
+        planned = self.raw["po_lines"].where(staging.written_in("planned_delivery_date", period))
+        orders = planned.select("order_id").distinct()
+        return self._over(
+            **{
+                name: lookup(self.raw[name], orders, ["order_id"], "left_semi")
+                for name in ("po_headers", "po_lines", "receipts")
+            }
+        )
+
     def only_lines(self, keys: KeySet) -> Model:
         """The model of some order lines, with all their versions and receipts."""
 
@@ -66,9 +85,12 @@ class Model:
     def _over(self, **raw: DataFrame) -> Model:
         model = Model(ChainMap(raw, self.raw), self.settings)
         model._staged = {name: rows for name, rows in self._staged.items() if name not in raw}
-        model._given = dict(self._given)
-        vars(model).update(self._given)
-        return model
+        return model._give(self._given)
+
+    def _give(self, tables: Mapping[str, DataFrame]) -> Model:
+        self._given |= tables
+        vars(self).update(tables)
+        return self
 
     @cached_property
     def dim_uom(self) -> DataFrame:

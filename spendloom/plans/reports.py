@@ -13,7 +13,8 @@ from spendloom.plans.model import Model
 def supplier_rates(model: Model) -> DataFrame:
     """OTIF rates of the suppliers that can be rated over the delivery period."""
     period = model.settings.delivery_period
-    return ranking.supplier_rates(model.mart_otif_line, model.dim_supplier, period)
+    mart = model.planned_in(period).mart_otif_line
+    return ranking.supplier_rates(mart, model.dim_supplier, period)
 
 
 def otif_report(model: Model) -> DataFrame:
@@ -21,23 +22,33 @@ def otif_report(model: Model) -> DataFrame:
     return ranking.ranking_report(supplier_rates(model), model.settings.delivery_period)
 
 
+def peer_prices(model: Model, across_packs: bool = False) -> DataFrame:
+    """Each supplier's prices in the price period, beside the median of the others."""
+    period = model.settings.price_period
+    return prices.peer_prices(model.ordered_in(period).lines, period, across_packs)
+
+
 def price_anomalies(
     model: Model, across_packs: bool = False, overpayments_only: bool = False
 ) -> DataFrame:
     """Where is our price far from what other suppliers charge?"""
-    period = model.settings.price_period
     return prices.price_anomalies(
-        prices.peer_prices(model.lines, period, across_packs),
+        peer_prices(model, across_packs),
         model.catalogue,
-        suppliers_on(model.dim_supplier, period.last),
+        suppliers_on(model.dim_supplier, model.settings.price_period.last),
         overpayments_only=overpayments_only,
     )
 
 
+def ordered_turnover(model: Model) -> DataFrame:
+    """Turnover per category and supplier over the spend period."""
+    period = model.settings.spend_period
+    return turnover.ordered_turnover(model.ordered_in(period).lines, model.catalogue, period)
+
+
 def spend_concentration(model: Model) -> DataFrame:
     """How many suppliers make up 80% of each category?"""
-    ordered = turnover.ordered_turnover(model.lines, model.catalogue, model.settings.spend_period)
-    return turnover.concentration(ordered, current_suppliers(model.dim_supplier))
+    return turnover.concentration(ordered_turnover(model), current_suppliers(model.dim_supplier))
 
 
 def turnover_bridge(model: Model) -> DataFrame:
@@ -55,5 +66,6 @@ def turnover_bridge(model: Model) -> DataFrame:
 
 def otif_ladder(model: Model) -> DataFrame:
     """Why do departments report different delivery figures?"""
-    settings = model.settings
-    return definitions.ladder(model.lines, model.receipts, settings.delivery_period, settings.as_of)
+    period = model.settings.delivery_period
+    model = model.planned_in(period)
+    return definitions.ladder(model.lines, model.receipts, period, model.settings.as_of)

@@ -78,6 +78,11 @@ def unknown_items(model: Model) -> DataFrame:
     return worklists.unknown_items(model.staged("po_lines"), model.staged("item_cards"))
 
 
+def category_mismatches(model: Model) -> DataFrame:
+    """Items with two different categories."""
+    return worklists.category_mismatches(model.staged("item_cards"))
+
+
 def order_defects(model: Model) -> DataFrame:
     """Orders without lines, a quote or a valid supplier card."""
     tables = ("po_headers", "po_lines", "fx_rates", "supplier_cards")
@@ -135,6 +140,7 @@ _SUMMARIES = {
         "D3b": "count_if(first_qty_received)",
     },
     unknown_items: {"D4 items": "count(*)", "D4 rows": "coalesce(sum(raw_rows), 0)"},
+    category_mismatches: {"D12": "count(*)"},
     timezone_shifts: {
         "D5 shifted": "coalesce(sum(shifted), 0)",
         "D5 flipped": "coalesce(sum(flipped), 0)",
@@ -176,7 +182,7 @@ def _unit_figures(model: Model) -> DataFrame:
 
 
 def _table_figures(model: Model) -> DataFrame:
-    """The figures that need no worklist: categories, the number of orders and future edits."""
+    """The figures that need no worklist: future edits and the number of orders."""
     raw_lines = as_text(model.raw["po_lines"]).withColumn("updated", typed_value("updated_at"))
     is_future = f"CAST(updated AS DATE) > DATE '{model.settings.as_of}'"
     future_edits = raw_lines.selectExpr("updated", f"if({is_future}, struct(*), NULL) AS edit").agg(
@@ -187,14 +193,7 @@ def _table_figures(model: Model) -> DataFrame:
             latest_update="max(updated)",
         )
     )
-    categories = {"D12": "count_if(category != category_reported)"}
-    return stacked(
-        [
-            future_edits,
-            _figures(model.staged("item_cards"), categories),
-            _figures(model.raw["po_headers"], {"D17 total": "count(*)"}),
-        ]
-    )
+    return stacked([future_edits, _figures(model.raw["po_headers"], {"D17 total": "count(*)"})])
 
 
 def quality_report(model: Model) -> DataFrame:

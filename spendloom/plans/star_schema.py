@@ -141,19 +141,28 @@ def control_sums(release: Release) -> DataFrame:
     )
 
 
-def stored_model(source: Model, release: Release, months: Period | None = None) -> Model:
-    """`source` with the tables of a release in place of derived ones.
-
-    `months` limits the line fact and the mart to the folders of those months.
-    """
-    units = release["dim_uom"].select("uom_code", "base_uom", "factor_to_base")
-    line_fact = release.read("fct_po_line", months)
-    return source.using(
-        **{name: release[name] for name in DIMENSIONS},
-        catalogue=release["dim_item"].where("is_in_catalog"),
-        fct_po_line=line_fact,
-        lines=line_fact.join(units, "uom_code"),
-        fct_receipt=release["fct_receipt"],
-        receipts=release["fct_receipt"],
-        mart_otif_line=release.read("mart_otif_line", months),
-    )
+class StoredModel(Model):
+    """A model that reads the tables of a release instead of deriving them from `source`."""
+
+    def __init__(self, source: Model, release: Release):
+        super().__init__(source.raw, source.settings)
+        self._release = release
+        self._give({name: release[name] for name in MODEL_TABLES})
+        self._give(
+            {
+                "catalogue": self.dim_item.where("is_in_catalog"),
+                "lines": self._with_units(self.fct_po_line),
+                "receipts": self.fct_receipt,
+            }
+        )
+
+    def ordered_in(self, period: Period) -> Model:
+        """Read only the months of the line fact that the period touches."""
+        return self.using(lines=self._with_units(self._release.read("fct_po_line", period)))
+
+    def planned_in(self, period: Period) -> Model:
+        """Read only the months of the mart that the period touches."""
+        return self.using(mart_otif_line=self._release.read("mart_otif_line", period))
+
+    def _with_units(self, line_fact: DataFrame) -> DataFrame:
+        return line_fact.join(self.dim_uom.drop("uom_name"), "uom_code")

@@ -15,6 +15,7 @@ from spendloom.settings import DEFAULTS, Settings
 
 
 def _value_rates(model: Model) -> DataFrame:
+    model = model.planned_in(model.settings.delivery_period)
     mart = otif_lines(model.lines, model.receipts, model.settings.as_of, carry=["amount_rub"])
     return ranking.supplier_value_rates(mart, model.dim_supplier, model.settings.delivery_period)
 
@@ -79,8 +80,8 @@ def otif_ladder(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def otif_tolerance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What one day of tolerated lateness does to strict and lenient OTIF."""
-    model = open_model(spark, data_dir, settings)
     period = settings.delivery_period
+    model = open_model(spark, data_dir, settings).planned_in(period)
     return definitions.tolerance_effect(model.lines, model.receipts, period, settings.as_of)
 
 
@@ -88,11 +89,20 @@ def otif_sensitivity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """OTIF under every disputed rule: tolerance, partial rejects and the binding quantity."""
-    model = open_model(spark, data_dir, settings)
+    model = open_model(spark, data_dir, settings).planned_in(settings.delivery_period)
     lines = model.priced(latest_with_first_qty(model.valid_line_rows))
     return definitions.sensitivity(lines, model.receipts, settings.delivery_period, settings.as_of)
 
 
+def otif_miss_reasons(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why each supplier's lines failed OTIF: rejected, late, short or never delivered."""
+    period = settings.delivery_period
+    model = open_model(spark, data_dir, settings).planned_in(period)
+    return definitions.miss_reasons(model.lines, model.receipts, period, settings.as_of)
+
+
 def otif_history_restate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

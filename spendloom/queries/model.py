@@ -31,6 +31,11 @@ def star_schema_build(
     return star_schema.control_sums(release)
 
 
+def unit_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Units of measure with their base unit and conversion factor."""
+    return open_model(spark, data_dir, settings).dim_uom
+
+
 def supplier_master_map(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

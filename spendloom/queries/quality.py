@@ -51,6 +51,14 @@ def unknown_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return worklists.with_turnover_at_stake(source_quality.unknown_items(model), model.lines)
 
 
+def category_mismatches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Items whose two category fields disagree, with the turnover that may be misfiled."""
+    model = open_model(spark, data_dir, settings)
+    return worklists.with_turnover_at_stake(source_quality.category_mismatches(model), model.lines)
+
+
 def order_defects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders without lines, or without a quote or a valid supplier card on their day."""
     return source_quality.order_defects(open_model(spark, data_dir, settings))

@@ -32,7 +32,7 @@ def peer_median_price(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each supplier's price for an item last quarter, beside the median of the others."""
-    peers = prices.peer_prices(open_model(spark, data_dir, settings).lines, settings.price_period)
+    peers = reports.peer_prices(open_model(spark, data_dir, settings))
     return peers.withColumns({c: peers[c].cast("double") for c in ("price", "median_others")})
 
 
@@ -48,8 +48,7 @@ def supplier_price_position(
 ) -> DataFrame:
     """Per category, which suppliers charge more than their peers and what that costs."""
     model = open_model(spark, data_dir, settings)
-    peers = prices.peer_prices(model.lines, settings.price_period)
-    return prices.price_positions(peers, model.catalogue)
+    return prices.price_positions(reports.peer_prices(model), model.catalogue)
 
 
 def price_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,10 +67,17 @@ def plan_price_variance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Overspend and savings against planned prices over twelve months, by category and supplier."""
-    model = open_model(spark, data_dir, settings)
+    model = open_model(spark, data_dir, settings).ordered_in(settings.spend_period)
     return turnover.plan_variance(model.lines, model.catalogue, settings.spend_period)
 
 
+def turnover_ordered(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Ordered turnover per category and supplier over twelve months, unrounded."""
+    return reports.ordered_turnover(open_model(spark, data_dir, settings))
+
+
 def spend_concentration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -101,6 +107,16 @@ def turnover_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return reports.turnover_bridge(open_model(spark, data_dir, settings))
 
 
+def turnover_gap_causes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split the gap between last year's ordered and received value into causes that add up."""
+    model = open_model(spark, data_dir, settings)
+    return reconciliation.gap_causes(
+        model.lines, model.receipts, model.catalogue, settings.financial_year
+    )
+
+
 def urgent_order_share(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -17,6 +17,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Text has to be parsed, so even a few megabytes of it are worth more than one task.
+    "spark.sql.files.openCostInBytes": "512k",
     # A JSON object that repeats a key is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.session import concurrently, configure
 from spendloom.sources.schemas import EXTRACT_COLUMNS, SCHEMAS
@@ -28,17 +29,25 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder}/{name}.csv"
     reader = configure(spark).read.schema(SCHEMAS[name]).options(**_EXTRACT_DIALECT)
-    return reader.csv(path, multiLine=_has_quoted_line_breaks(spark, path))
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(path, lineSep="\n")
+    if not _has_quoted_line_breaks(lines):
+        return reader.csv(path)
+    if not lines.first().value.endswith("\r"):
+        return reader.csv(path, multiLine=True)
+    # Left to itself, the parser would also rewrite the Windows line ends inside values.
+    last = EXTRACT_COLUMNS[name][-1]
+    without_return = F.expr(rf"nullif(regexp_replace({last}, r'\r\z', ''), '')")
+    return reader.csv(path, multiLine=True, lineSep="\n").withColumn(last, without_return)
+
+
+def _has_quoted_line_breaks(lines: DataFrame) -> bool:
     """Whether some record spans lines, which shows as a line with an unclosed quote.
 
     Spark reads such a file in one task. A plain text scan is cheap next to that, and lets every
     other extract be split between tasks however large its files are.
     """
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
+    return not lines.where(f"({quotes}) & 1 = 1").isEmpty()
 
 
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

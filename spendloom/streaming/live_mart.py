@@ -49,9 +49,14 @@ def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of
 
 
 def apply_receipts(draft: Draft, messages: DataFrame) -> None:
-    """Apply a batch to the mart. A correction touches both its old and its new line."""
+    """Apply a batch to the mart.
+
+    A receipt touches its new line, and also the one it was on before, live or in the export.
+    """
     intake.land(draft, messages)
-    touched = intake.track_receipts(draft, messages).touched(LINE_KEY)
+    change = intake.track_receipts(draft, messages)
+    exported = change.touched(["receipt_id"]).keep(draft[_EXPORT])
+    touched = KeySet(stacked([change.before, change.after, exported]), LINE_KEY)
     _judge(draft, touched, date.fromisoformat(draft.position["as_of"]))
 
 
