@@ -73,24 +73,27 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
-def _utc_time(instant: str) -> str:
-    # A cast would go through the session's zone, which is ambiguous when clocks go back.
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+def _shifted(instant: str) -> str:
+    return f"from_utc_timestamp({instant}, '{BUSINESS_ZONE}')"
 
 
 def local_time(instant: str) -> Column:
-    """The business wall-clock time of an instant."""
-    return F.expr(f"convert_timezone('UTC', '{BUSINESS_ZONE}', {_utc_time(instant)})")
+    """The business wall-clock time of an instant.
+
+    It is counted from the epoch, since a cast would pass through the zone of the session.
+    """
+    microseconds = f"unix_micros({_shifted(instant)})"
+    return F.expr(f"timestampadd(MICROSECOND, {microseconds}, TIMESTAMP_NTZ '1970-01-01')")
 
 
 def local_date(instant: str) -> Column:
     """The business date of an instant: 21:00 UTC already belongs to the next day."""
-    return local_time(instant).cast("date")
+    return utc_date(_shifted(instant))
 
 
 def utc_date(instant: str) -> Column:
     """The UTC date of an instant."""
-    return F.expr(f"CAST({_utc_time(instant)} AS DATE)")
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
 def month_of(day: str) -> Column:

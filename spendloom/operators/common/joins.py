@@ -1,6 +1,6 @@
 """Joins in which one key may hold a large share of the rows.
 
-Nothing is broadcast on trust. A side is broadcast when Spark or a count finds it small, and
+Nothing is broadcast on trust. A side is broadcast when Spark or a measurement finds it small, and
 otherwise both sides are shuffled and oversized partitions split.
 """
 
@@ -14,30 +14,47 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import Expression, named
 from spendloom.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_KEY_SET_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
+    """Have rows broadcast if a table that bounds them is well within Spark's broadcast limit.
+
+    Spark knows the size of a stored table, but takes any result of a join to be huge and would
+    shuffle the other side before finding out otherwise.
+    """
+    execution = no_larger_than._jdf.queryExecution()
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    size = execution.optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(rows) if size <= limit / 2 else rows
 
 
 class KeySet:
     """The distinct keys of some rows, for cutting large tables down to them.
 
-    The keys are checkpointed and counted. Up to `MAX_BROADCAST_ROWS` are broadcast, so that the
-    large table is scanned but not shuffled.
+    The keys are checkpointed and measured. Up to `MAX_KEY_SET_BYTES` they are broadcast, so that
+    the large table is scanned but not shuffled. Their range is pushed into the scan as well: ids
+    tend to rise with time, so a night's keys let it skip most files of the history.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        keys = materialize(rows.select(*key).distinct())
-        self.size = keys.count()
-        self._side = F.broadcast(keys) if self.size <= MAX_BROADCAST_ROWS else keys
-        self.rows = keys
+        self.rows = materialize(rows.selectExpr(*key).distinct())
+        row_bytes = f"32 + octet_length(concat_ws('', {', '.join(key)}))"
+        measures = [f"ifnull(sum({row_bytes}), 0)", f"min({key[0]})", f"max({key[0]})"]
+        [(size, lowest, highest)] = self.rows.selectExpr(*measures).collect()
+        self._in_range = F.col(key[0]).between(lowest, highest)
+        self.is_empty = size == 0
+        self._side = F.broadcast(self.rows) if size <= MAX_KEY_SET_BYTES else self.rows
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        return rows.join(self._side, self.key, "left_semi").select(*rows.columns)
+        kept = rows.where(self._in_range).join(self._side, self.key, "left_semi")
+        return kept.selectExpr(*rows.columns)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        return rows.join(self._side, self.key, "left_anti").select(*rows.columns)
+        return rows.join(self._side, self.key, "left_anti").selectExpr(*rows.columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

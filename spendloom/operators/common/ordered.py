@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import Expression, column, named
 from spendloom.operators.common.joins import KeySet, lookup
+from spendloom.session import shuffle_partitions
 from spendloom.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.spendloom.maxGroupRows"
@@ -220,8 +221,7 @@ def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
 
     The ranges come from a sample, so they are checkpointed: every reader must see the same ones.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = max(1, math.ceil(rows.count() / _max_group_rows(rows)))
-    slices = min(needed, SLICES_PER_SHUFFLE_PARTITION * partitions)
+    slices = min(needed, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession))
     ranges = rows.repartitionByRange(slices, *key, *order)
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -52,10 +52,10 @@ def with_copies(rows: DataFrame) -> DataFrame:
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with later filters kept above the expressions that produced them.
+    """The same rows, with nothing that follows pushed down into their computation.
 
-    Catalyst pushes a filter down by copying the expressions that it tests. For parsed text that
-    means parsing everything twice, with nothing gained at the scan.
+    Catalyst pushes a filter down by copying the expressions that it tests, so text would be
+    parsed twice. It also tailors a shared input to each reader, which then cannot share a shuffle.
     """
     return rows.selectExpr("inline(array(struct(*)))")
 

@@ -13,6 +13,9 @@ from spendloom.operators.model.lines import ACTIVE, LINE_KEY
 from spendloom.operators.model.receipts import ACCEPTED, NOT_REJECTED, with_receipt_totals
 from spendloom.operators.model.suppliers import MASTER
 
+LINE_INPUTS = [*LINE_KEY, MASTER, "planned_delivery_date", "qty", "status"]
+FLAGS = ["is_delivered", "is_on_time", "is_in_full", "is_otif"]
+
 
 @dataclass(frozen=True)
 class OtifRule:
@@ -50,6 +53,12 @@ def received_by(receipts: DataFrame, as_of: date) -> DataFrame:
     return receipts.where(f"received_date_msk <= DATE '{as_of}'")
 
 
+def due_lines(lines: DataFrame, as_of: date, carry: Sequence[str] = ()) -> DataFrame:
+    """The active lines planned up to a day, with the columns that the mart is made from."""
+    due = lines.where(f"{ACTIVE} AND planned_delivery_date <= DATE '{as_of}'")
+    return due.selectExpr(*LINE_INPUTS, *carry)
+
+
 def otif_lines(
     lines: DataFrame,
     receipts: DataFrame,
@@ -65,9 +74,8 @@ def otif_lines(
     surplus breaks only `is_on_time`. Line columns in `carry` and further receipt `totals` are
     appended, which saves joining the mart back to the facts.
     """
-    due = lines.where(f"{ACTIVE} AND planned_delivery_date <= DATE '{as_of}'")
     return with_receipt_totals(
-        due.selectExpr(*LINE_KEY, MASTER, "planned_delivery_date", "qty", *carry),
+        due_lines(lines, as_of, carry).drop("status"),
         received_by(receipts, as_of),
         timely=rule.timely_qty(),
         accepted=rule.accepted_qty(),

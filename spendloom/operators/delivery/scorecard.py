@@ -98,14 +98,17 @@ def scorecard(measures: DataFrame) -> DataFrame:
         f"coalesce({weight} * ({earned}), 0) AS {name}" for name, (weight, earned) in POINTS.items()
     )
     score = " + ".join(f"points.{name}" for name in POINTS)
-    scored = materialize(measures.selectExpr("*", f"struct({points}) AS points", f"{score} AS score"))
+    scored = materialize(
+        measures.selectExpr("*", f"struct({points}) AS points", f"{score} AS score")
+    )
+    distinct_scores = scored.select("month", "score").distinct()
     thresholds = (
-        rank_descending(scored.select("month", "score").distinct(), ["month"], "score", "place", "of")
+        rank_descending(distinct_scores, ["month"], "score", rank="place", size="places")
         .groupBy("month")
         .agg(
             *named(
-                least_for_a="min(score) FILTER (WHERE 3 * (place - 1) < of)",
-                least_for_b="min(score) FILTER (WHERE 3 * (place - 1) < 2 * of)",
+                least_for_a="min(score) FILTER (WHERE 3 * (place - 1) < places)",
+                least_for_b="min(score) FILTER (WHERE 3 * (place - 1) < 2 * places)",
             )
         )
     )

@@ -63,12 +63,13 @@ def lead_times(lines: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
         lines.where(ACTIVE)
         .select(*LINE_KEY, MASTER, "order_date")
         .join(last_receipts, LINE_KEY)
-        .selectExpr(
-            "*", "datediff(last_receipt_date, order_date) AS lead_days", "lead_days < 0 AS is_negative"
-        )
+        .withColumn("lead_days", F.datediff("last_receipt_date", "order_date"))
+        .withColumn("is_negative", F.expr("lead_days < 0"))
     )
     averages = (
-        timed.where("NOT is_negative").groupBy(MASTER).agg(*named(supplier_avg_days="avg(lead_days)"))
+        timed.where("NOT is_negative")
+        .groupBy(MASTER)
+        .agg(*named(supplier_avg_days="avg(lead_days)"))
     )
     return lookup(timed, averages, [MASTER]).select(*timed.columns, "supplier_avg_days")
 
@@ -127,9 +128,10 @@ def urgency_after_failures(
         )
         .where("lowest IS NOT NULL")
     )
+    other_order_failed = "(lowest != order_id OR highest != order_id) IS TRUE"
     per_item = (
         lookup(judged, timeline, [*place, "order_date"])
-        .groupBy("item_id", *named(after_failure="(lowest != order_id OR highest != order_id) IS TRUE"))
+        .groupBy("item_id", *named(after_failure=other_order_failed))
         .agg(*named(lines="count(*)", urgent=f"count_if(order_type IN {URGENT, EMERGENCY})"))
     )
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import named
 from spendloom.functions.decimals import rouble_value, rounded, rounded_ratio
 from spendloom.operators.common.joins import lookup, with_version_in_force
+from spendloom.operators.common.rows import stacked
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.rates import with_rate
 from spendloom.operators.model.suppliers import MASTER
@@ -35,7 +36,7 @@ EMERGENCY = "Аварийная"
 
 def with_order_date(headers: DataFrame) -> DataFrame:
     """Add `order_date`, the day of the order's Moscow time."""
-    return headers.selectExpr("*", "CAST(order_dttm_msk AS DATE) AS order_date")
+    return headers.withColumn("order_date", F.expr("CAST(order_dttm_msk AS DATE)"))
 
 
 def rated_orders(headers: DataFrame, rates: DataFrame, how: str = "inner") -> DataFrame:
@@ -53,26 +54,25 @@ def conformed_orders(
     )
 
 
-def with_validity_gap(orders: DataFrame, cards: DataFrame, flag: str) -> DataFrame:
-    """Flag orders dated outside every card, usable or not, of their own supplier code."""
-    spans = cards.select("supplier_id", "valid_from", "valid_to")
-    return (
-        with_version_in_force(orders, spans, ["supplier_id"], "order_date", cards="count(*)")
-        .withColumn(flag, F.expr("cards IS NULL"))
-        .drop("cards")
-    )
-
+def with_supplier_history(
+    headers: DataFrame, cards: DataFrame, masters: DataFrame, dimension: DataFrame
+) -> DataFrame:
+    """Add the master's version on the order date, and `dq_supplier_scd_gap`.
 
-def with_supplier_history(orders: DataFrame, dimension: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add the master's version on the order date, and `dq_supplier_scd_gap`."""
+    The flag says that no card of the order's own code, usable or not, covers that date. One
+    lookup by code answers both, from the code's own cards and the versions of its master.
+    """
+    validity = ["supplier_id", "valid_from", "valid_to"]
+    versions = masters.select("supplier_id", MASTER).join(dimension, MASTER)
     return with_version_in_force(
-        with_validity_gap(orders, cards, "dq_supplier_scd_gap"),
-        dimension.select(MASTER, "supplier_sk", "valid_from", "valid_to"),
-        [MASTER],
+        with_order_date(headers),
+        stacked([cards.select(*validity), versions.select(*validity, "supplier_sk")]),
+        ["supplier_id"],
         "order_date",
-        supplier_sk="max_by(supplier_sk, valid_from)",
-        supplier_valid_from="max(valid_from)",
-    )
+        own_cards="count_if(supplier_sk IS NULL)",
+        supplier_sk="max_by(supplier_sk, valid_from) FILTER (WHERE supplier_sk IS NOT NULL)",
+        supplier_valid_from="max(valid_from) FILTER (WHERE supplier_sk IS NOT NULL)",
+    ).selectExpr("* EXCEPT (own_cards)", "ifnull(own_cards, 0) = 0 AS dq_supplier_scd_gap")
 
 
 def priced_lines(

@@ -107,7 +107,7 @@ def text_cells(table_name: str, raw: DataFrame) -> DataFrame:
 
 
 def text_profile(cells: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values and characters per column: the proof that a load lost nothing."""
+    """Rows, nulls, distinct values and characters per column, to show that nothing was lost."""
     return (
         cells.groupBy("table_name", "column_name", "value")
         .agg(*named(rows="sum(rows)"))

@@ -11,13 +11,12 @@ from spendloom.functions.columns import named
 from spendloom.functions.dates import OPEN_END
 from spendloom.operators.common.components import connected_components
 from spendloom.operators.common.joins import lookup
-from spendloom.operators.common.rows import keep_last
+from spendloom.operators.common.rows import computed_once, keep_last
 from spendloom.operators.model.staging import as_text
 from spendloom.sources.scratch import materialize
 
 MASTER = "master_supplier_id"
 CARD_KEY = ["supplier_id", "valid_from"]
-SNAPSHOT_KEY = ["supplier_id", "snapshot_date"]
 KNOWN_CLASS = "reliability_class IN ('A', 'B', 'C')"
 
 _IDENTIFIED = f"supplier_id IS NOT NULL AND supplier_name IS NOT NULL AND {KNOWN_CLASS}"
@@ -34,7 +33,7 @@ def master_map(cards: DataFrame) -> DataFrame:
 
     The tax id of a code is that of its newest card. Without one, a code is its own master.
     """
-    codes = (
+    codes = computed_once(
         usable_cards(cards)
         .groupBy("supplier_id")
         .agg(*named(inn="max_by(inn, valid_from)", since="min(valid_from)"))

@@ -29,7 +29,8 @@ def checksums(latest_lines: DataFrame, headers: DataFrame, lines: DataFrame) ->
         return (
             rows.where(ACTIVE)
             .groupBy(month_of("order_date"), "currency")
-            .agg(*named(**{f"{side}_lines": "count(*)", f"{side}_amount": money_total(order_value())}))
+            .agg(F.count("*"), money_total(order_value()))
+            .toDF("month", "currency", f"{side}_lines", f"{side}_amount")
         )
 
     orders = with_order_date(headers).where("order_date IS NOT NULL AND currency IS NOT NULL")
@@ -64,12 +65,10 @@ def float_drift(lines: DataFrame, receipts: DataFrame) -> DataFrame:
         .orderBy("received_at_utc", "receipt_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    float_total = F.sum(F.col("qty_received").cast("double")).over(so_far)
+    shortfall = F.expr("double(qty)") - F.expr("sum(double(qty_received))").over(so_far)
     return (
         lookup(accepted, filled_in_parts, LINE_KEY, "inner")
-        .withColumns(
-            {"added": F.count("*").over(so_far), "shortfall": F.col("qty").cast("double") - float_total}
-        )
+        .withColumns({"added": F.count("*").over(so_far), "shortfall": shortfall})
         .where("added = receipts AND shortfall > 0")
         .select(*LINE_KEY, "qty", "receipts", "shortfall")
     )

@@ -45,7 +45,7 @@ def broken_records(parsed: DataFrame) -> DataFrame:
 
 
 def contract_records(parsed: DataFrame) -> DataFrame:
-    """Every fetched version of a contract, with its `prices` and the columns of `CONTRACT_ORDER`."""
+    """Every fetched contract version, with its `prices` and the columns of `CONTRACT_ORDER`."""
     valid_to = F.when(field("record", "validTo").isNull(), OPEN_END).otherwise(
         field("record", "validTo", parsing.DATE)
     )

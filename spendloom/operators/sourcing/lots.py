@@ -74,7 +74,9 @@ def _peak_requests(responses: DataFrame) -> DataFrame:
     """
     effects = "stack(2, fetched_at, 1, fetched_at + INTERVAL 60 SECONDS, -1) AS (at, effect)"
     steps = (
-        responses.selectExpr("run_id", effects).groupBy("run_id", "at").agg(*named(step="sum(effect)"))
+        responses.selectExpr("run_id", effects)
+        .groupBy("run_id", "at")
+        .agg(*named(step="sum(effect)"))
     )
     return (
         running_totals(steps, ["run_id"], ["at"], load="step")
@@ -131,6 +133,7 @@ def award_check(lots: DataFrame, lines: DataFrame, masters: DataFrame) -> DataFr
             "winner_inn",
             MASTER,
             "used_inn",
-            *named(line_count="coalesce(lines, 0)", amount_rub="coalesce(amount, 0)", outcome=outcome),
+            *named(line_count="coalesce(lines, 0)", amount_rub="coalesce(amount, 0)"),
+            *named(outcome=outcome),
         )
     )

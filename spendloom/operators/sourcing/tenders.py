@@ -128,7 +128,7 @@ def version_changes(current: DataFrame | None, changes: DataFrame, deleted: Data
         "CAST(NULL AS BOOLEAN) AS was_deleted",
     )
     if current is not None:
-        stored = current.withColumnsRenamed({"version_no": "stored_no", "is_deleted": "was_deleted"})
+        stored = current.selectExpr("*", "version_no AS stored_no", "is_deleted AS was_deleted")
         versions = versions.union(stored.select(*versions.columns))
     by_run = Window.partitionBy(*TENDER_KEY).orderBy("valid_from_run")
     first_no = F.coalesce(F.first("stored_no").over(by_run), F.lit(1))

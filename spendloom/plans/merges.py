@@ -16,10 +16,11 @@ from spendloom.sources.warehouse import Draft
 
 @dataclass(frozen=True)
 class Change:
-    """Rows of a table `before` and `after` a merge, for the keys that it dealt with."""
+    """Rows of a table `before` and `after` a merge, and the `scope` of one that recomputed."""
 
     before: DataFrame
     after: DataFrame
+    scope: KeySet | None = None
 
     def touched(self, key: Sequence[str]) -> KeySet:
         """The values of other columns that gained or lost a row, and need recomputing."""
@@ -66,13 +67,13 @@ def replace_touched(
     """Put recomputed rows in the place of all stored rows that belong to `touched`."""
     before = touched.keep(draft[name]) if name in draft else rows.where(F.lit(False))
     draft.upsert(name, rows, key, scope=before)
-    return Change(before, rows)
+    return Change(before, rows, touched)
 
 
 def sync(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> KeySet:
     """Make a stored table equal to `rows`, writing only what differs. Returns the changed keys."""
     changes = materialize(differences(draft[name], rows, key))
     changed = KeySet(changes, key)
-    if changed.size:
+    if not changed.is_empty:
         draft.upsert(name, changes.where("new IS NOT NULL").select(*key, "new.*"), key, changes)
     return changed

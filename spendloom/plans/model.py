@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import Period
-from spendloom.operators.common.joins import KeySet, lookup
+from spendloom.operators.common.joins import KeySet, broadcast_if_small, lookup
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.model import items, line_fact, lines, rates, receipts, staging, suppliers
@@ -32,6 +32,10 @@ class Model:
         self._staged: dict[str, DataFrame] = {}
         self._given: dict[str, DataFrame] = {}
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.raw["po_lines"].sparkSession
+
     def staged(self, name: str) -> DataFrame:
         """A raw table with its columns typed."""
         if name not in self._staged:
@@ -128,21 +132,26 @@ class Model:
         """A rate for every currency and calendar day."""
         return rates.daily_rates(self.staged("fx_rates"), self.settings.calendar)
 
+    def _conformed(self, headers: DataFrame) -> DataFrame:
+        masters = broadcast_if_small(self.map_supplier_master, self.raw["supplier_cards"])
+        return line_fact.conformed_orders(
+            headers, masters, self.fx_rate_daily, self.settings.suspect_currencies
+        )
+
     @cached_property
     def orders(self) -> DataFrame:
         """Every header with its master and rate."""
-        return line_fact.conformed_orders(
-            self.staged("po_headers"),
-            self.map_supplier_master,
-            self.fx_rate_daily,
-            self.settings.suspect_currencies,
-        )
+        return self._conformed(self.staged("po_headers"))
 
     @cached_property
     def orders_with_history(self) -> DataFrame:
         """`orders` with the supplier version of the order date."""
-        cards = self.staged("supplier_cards")
-        return line_fact.with_supplier_history(self.orders, self.dim_supplier, cards)
+        headers, cards = self.staged("po_headers"), self.staged("supplier_cards")
+        return self._conformed(
+            line_fact.with_supplier_history(
+                headers, cards, self.map_supplier_master, self.dim_supplier
+            )
+        )
 
     @cached_property
     def valid_line_rows(self) -> DataFrame:
@@ -156,7 +165,8 @@ class Model:
 
     def priced(self, versions: DataFrame) -> DataFrame:
         """Any choice of line versions, joined to their orders and valued in roubles."""
-        return line_fact.priced_lines(versions, self.orders, self.dim_uom, self.unusable_items)
+        orders = broadcast_if_small(self.orders, self.raw["po_headers"])
+        return line_fact.priced_lines(versions, orders, self.dim_uom, self.unusable_items)
 
     @cached_property
     def lines(self) -> DataFrame:

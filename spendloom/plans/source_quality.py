@@ -52,8 +52,11 @@ STAGING_CONSTRAINTS = {
 
 def _all_of(model: Model, checks: list[Callable[[], DataFrame]]) -> DataFrame:
     """The rows of independent checks, each planned and run as a job of its own."""
-    spark = model.raw["po_lines"].sparkSession
-    return stacked(concurrently(spark, *(lambda check=c: materialize(check()) for c in checks)))
+
+    def run(check: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(check())
+
+    return stacked(concurrently(model.spark, *(partial(run, check) for check in checks)))
 
 
 def staging_violations(model: Model) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from spendloom.functions.columns import all_present, named, total
 from spendloom.functions.dates import Period
 from spendloom.functions.decimals import rounded
 from spendloom.operators.common.rows import stacked
-from spendloom.operators.delivery.otif import otif_lines
-from spendloom.operators.model.lines import ACTIVE, LINE_KEY
+from spendloom.operators.delivery.otif import FLAGS, due_lines, otif_lines
+from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.suppliers import MASTER
-from spendloom.operators.quality.constraints import orphan_rows, require_none, surplus_rows
+from spendloom.operators.quality.constraints import ConstraintError, integrity
 from spendloom.plans.model import Model
+from spendloom.session import concurrently
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Draft, Release, Warehouse, by_month
 
@@ -57,11 +57,29 @@ FACTS = {
 MODEL_TABLES = DIMENSIONS | FACTS
 
 
-def store_dimensions(draft: Draft, model: Model) -> Model:
-    """Write the five dimension and mapping tables, and return the model built on them."""
-    for name in DIMENSIONS:
-        draft.replace(name, getattr(model, name))
-    return model.using(**{name: draft[name] for name in DIMENSIONS})
+def prepared(model: Model, draft: Draft | None = None) -> Model:
+    """The model with the inputs of the facts computed, side by side and once.
+
+    Given a draft, the five dimension and mapping tables are written to it on the way.
+    """
+
+    def with_orders() -> Model:
+        stored = model
+        if draft:
+            for name in DIMENSIONS:
+                draft.replace(name, getattr(model, name))
+            stored = model.using(**{name: draft[name] for name in DIMENSIONS})
+        return stored.using(orders_with_history=materialize(stored.orders_with_history))
+
+    latest_lines, receipts, ready = concurrently(
+        model.spark,
+        lambda: materialize(model.latest_lines),
+        lambda: materialize(model.receipts),
+        with_orders,
+    )
+    return ready.using(
+        latest_lines=latest_lines, receipts=receipts, orders=ready.orders_with_history
+    )
 
 
 def store_mart(draft: Draft, mart: DataFrame) -> None:
@@ -72,58 +90,45 @@ def store_mart(draft: Draft, mart: DataFrame) -> None:
 def store_facts(draft: Draft, model: Model, as_of: date) -> Model:
     """Write both facts and the mart, divided by month, and return the model built on them."""
     draft.replace("fct_po_line", model.fct_po_line, by_month("order_date"))
-    model = model.using(receipts=materialize(model.receipts), lines=draft["fct_po_line"])
-    draft.replace("fct_receipt", model.fct_receipt, by_month("received_date_msk"))
+    model = model.using(lines=draft["fct_po_line"])
     store_mart(draft, otif_lines(model.lines, model.receipts, as_of))
+    draft.replace("fct_receipt", model.fct_receipt, by_month("received_date_msk"))
     return model
 
 
-def duplicate_keys(release: Release, names: Iterable[str]) -> dict[str, DataFrame]:
-    """For each stored table, the count of rows beyond the first of their key."""
-    return {f"{name} key": surplus_rows(release[name], MODEL_TABLES[name].key) for name in names}
-
-
-def broken_links(release: Release, names: Iterable[str]) -> dict[str, DataFrame]:
-    """For each stored table, the count of rows that refer to something missing."""
-    return {
-        f"{name} links": orphan_rows(
-            release[name], [(release[parent], key) for parent, key in parents.items()]
-        )
-        for name in names
-        if (parents := MODEL_TABLES[name].parents)
-    }
-
-
-def verify_model(release: Release) -> None:
-    """Raise `ConstraintError` unless all keys are unique and all references hold."""
-    require_none(duplicate_keys(release, MODEL_TABLES) | broken_links(release, MODEL_TABLES))
+def integrity_of(release: Release, tables: Mapping[str, ModelTable]) -> list[Row]:
+    """The `duplicates` and `orphans` among some stored tables, one row per table."""
+    keys = {name: table.key for name, table in tables.items()}
+    links = {name: table.parents for name, table in tables.items()}
+    return integrity(release, keys, links).collect()
 
 
 def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
-    """Rebuild, verify and publish the eight tables, with the rows that were set aside."""
+    """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
-        model = store_facts(draft, store_dimensions(draft, model), model.settings.as_of)
+        model = store_facts(draft, prepared(model, draft), model.settings.as_of)
         draft.replace("fact_rejects", model.fact_rejects)
-        verify_model(draft)
+        if broken := [t for t in integrity_of(draft, MODEL_TABLES) if t.duplicates or t.orphans]:
+            raise ConstraintError(f"The model is inconsistent: {broken}")
         return draft.publish(as_of=str(model.settings.as_of))
 
 
 def build_otif_mart(warehouse: Warehouse, model: Model, as_of: date) -> Release:
     """Store the mart alone, once it is shown to hold exactly the due lines, fully judged."""
-    lines = materialize(model.lines.select(*LINE_KEY, MASTER, "planned_delivery_date", "qty", "status"))
+    due = materialize(due_lines(model.lines, as_of))
     with warehouse.draft() as draft:
-        store_mart(draft, otif_lines(lines, model.receipts, as_of))
-        flags = ["is_delivered", "is_on_time", "is_in_full", "is_otif"]
-        stored = draft["mart_otif_line"].select(*LINE_KEY, *named(is_judged=all_present(flags)))
-        due = lines.where(f"{ACTIVE} AND planned_delivery_date <= DATE '{as_of}'")
+        store_mart(draft, otif_lines(due, model.receipts, as_of))
+        stored = draft["mart_otif_line"].select(*LINE_KEY, *named(is_judged=all_present(FLAGS)))
         # One row on each side of every key proves row count, uniqueness and references at once.
         unmatched = (
-            stacked([stored, due.selectExpr(*LINE_KEY, "true AS is_due")])
+            stacked([stored, due.select(*LINE_KEY)])
             .groupBy(*LINE_KEY)
-            .agg(*named(fits="count(*) = 2 AND count_if(is_judged) = 1 AND count(is_due) = 1"))
-            .agg(F.count_if(~F.col("fits")))
+            .agg(*named(fits="count(*) = 2 AND count(is_judged) = 1 AND bool_and(is_judged)"))
+            .where("NOT fits")
+            .count()
         )
-        require_none({"mart_otif_line rows": unmatched})
+        if unmatched:
+            raise ConstraintError(f"mart_otif_line and the line fact differ on {unmatched} keys")
         return draft.publish(as_of=str(as_of))
 
 

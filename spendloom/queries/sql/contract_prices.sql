@@ -15,4 +15,5 @@ SELECT record ->> 'id' AS contract_id, entry_no::INT AS entry_no,
        try_cast(ifnull(record ->> 'validTo', '9999-12-31') AS DATE) AS valid_to,
        entry ->> 'itemId' AS item_id, entry ->> 'description' AS description,
        entry ->> 'uom' AS uom_code, try_cast(entry ->> 'price' AS DECIMAL(18, 4)) AS price
-FROM (SELECT record, unnest(prices) AS entry, generate_subscripts(prices, 1) AS entry_no FROM winners)
+FROM (SELECT record, unnest(prices) AS entry, generate_subscripts(prices, 1) AS entry_no
+      FROM winners)

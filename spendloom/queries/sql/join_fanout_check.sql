@@ -8,6 +8,7 @@ SELECT count(*) AS line_count,
        (SELECT ifnull(sum(amount_rub), 0) FROM naive)::DECIMAL(30, 2) AS naive_amount_rub,
        (SELECT ifnull(max(n), 0)
         FROM (SELECT count(receipt_id) AS n FROM naive GROUP BY order_id, line_no)) AS max_receipts,
-       ifnull(sum(qty) FILTER (planned_delivery_date <= '2026-08-12'), 0)::DECIMAL(28, 4) AS due_qty,
+       ifnull(sum(qty) FILTER (planned_delivery_date <= '2026-08-12'), 0)::DECIMAL(28, 4)
+           AS due_qty,
        (SELECT ifnull(sum(qty_ordered), 0) FROM otif_mart)::DECIMAL(28, 4) AS mart_qty
 FROM active a

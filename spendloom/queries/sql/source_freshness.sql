@@ -1,7 +1,8 @@
 -- uses: typed_lines
 WITH times(source, seen_at) AS (
     SELECT 'orders', updated_at FROM typed_lines
-    UNION SELECT 'receipts', make_timestamp(epoch_us(arrived_at)) + INTERVAL 3 HOUR FROM wms_messages
+    UNION SELECT 'receipts', make_timestamp(epoch_us(arrived_at)) + INTERVAL 3 HOUR
+        FROM wms_messages
 ), checks AS (
     SELECT source, checked_at,
            (SELECT max(seen_at) FROM times WHERE times.source = s.source AND seen_at <= checked_at)

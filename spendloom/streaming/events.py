@@ -45,16 +45,23 @@ _NOT_EMPTY = TextForm("(?s).+")
 def _checked(
     messages: DataFrame, topic: str, fields: dict[str, Column], rules: dict[str, str]
 ) -> DataFrame:
-    """The messages of a topic with the `fields` of their payload, and the rules they break.
+    """The distinct messages of a topic with the `fields` of their payload, and the broken rules.
 
-    `errors` names the broken rules in ascending order, and is just 'json' for a payload that is
-    no JSON object. A rule that comes out null is broken.
+    `errors` names those in ascending order, and is just 'json' for a payload that is no JSON
+    object. A rule that comes out null is broken. Parsing costs far more than the shuffle that
+    drops repeats, which also spreads the work beyond the few partitions of a topic.
     """
     broken = ", ".join(f"if({rule}, NULL, '{name}')" for name, rule in sorted(rules.items()))
-    parsed = computed_once(messages.where(f"topic = '{topic}'").withColumn("body", json_object("payload")))
-    return computed_once(
-        parsed.select(*MESSAGE_KEY, "arrived_at", "payload", *named(is_json="body IS NOT NULL", **fields))
-    ).selectExpr("* EXCEPT (is_json)", f"if(is_json, concat_ws(',', {broken}), 'json') AS errors")
+    return (
+        messages.where(f"topic = '{topic}'")
+        .distinct()
+        .withColumn("body", json_object("payload"))
+        .transform(computed_once)
+        .select(*MESSAGE_KEY, "arrived_at", "payload", *named(is_json="body IS NOT NULL", **fields))
+        .transform(computed_once)
+        .withColumn("errors", F.expr(f"if(is_json, concat_ws(',', {broken}), 'json')"))
+        .drop("is_json")
+    )
 
 
 def read_legacy(messages: DataFrame) -> DataFrame:

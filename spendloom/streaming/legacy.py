@@ -39,12 +39,12 @@ def take_in(draft: Draft, messages: DataFrame, lines: DataFrame) -> None:
     waiting = stored_or_empty(draft, OUTCOME_TABLES["parked"], change.after)
     touched = KeySet(stacked([change.before, change.after, waiting]), LINE_KEY)
     ordered = touched.keep(lines).selectExpr(*LINE_KEY, "qty AS qty_ordered")
-    outcome = "if(qty_ordered IS NULL, 'parked', if(is_over_limit, 'held', 'applied'))"
+    verdict = "if(qty_ordered IS NULL, 'parked', if(is_over_limit, 'held', 'applied'))"
     judged = materialize(
         lookup(touched.keep(draft["events"]), ordered, LINE_KEY)
         .transform(with_running_qty, ["received_at_utc", *ARRIVAL_ORDER])
         .transform(with_local_date)
-        .withColumn("outcome", F.expr(outcome))
+        .withColumn("outcome", F.expr(verdict))
     )
     for outcome, table in OUTCOME_TABLES.items():
         replace_touched(draft, table, judged.where(f"outcome = '{outcome}'"), EVENT_KEY, touched)
@@ -61,7 +61,8 @@ def topic_agreement(events: DataFrame, period: Period) -> DataFrame:
     outcome = """CASE WHEN v2 IS NULL THEN 'v1_only' WHEN v1 IS NULL THEN 'v2_only'
                       WHEN v1 = v2 THEN 'same' ELSE 'differs' END"""
     return (
-        events.where(f"event_id IS NOT NULL AND (topic = '{LEGACY_TOPIC}' OR event_type = '{CREATED}')")
+        events.where("event_id IS NOT NULL")
+        .where(f"topic = '{LEGACY_TOPIC}' OR event_type = '{CREATED}'")
         .groupBy("event_id")
         .agg(
             *named(

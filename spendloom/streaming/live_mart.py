@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from spendloom.functions.dates import ONE_DAY, Period
 from spendloom.operators.common.joins import KeySet
 from spendloom.operators.common.rows import stacked
-from spendloom.operators.delivery.otif import otif_lines
+from spendloom.operators.delivery.otif import LINE_INPUTS, otif_lines
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import standing_receipts
-from spendloom.operators.model.suppliers import MASTER
 from spendloom.plans.merges import replace_touched, sync
 from spendloom.plans.refresh import update_mart
 from spendloom.plans.star_schema import store_mart
@@ -30,7 +29,7 @@ def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of
     The first call builds the mart from the one-off `export` of receipts. Later ones, after each
     order load, judge only the lines that changed or that the new date concerns.
     """
-    lines = lines.select(*LINE_KEY, MASTER, "planned_delivery_date", "qty", "status")
+    lines = lines.select(*LINE_INPUTS)
     with warehouse.draft() as draft:
         if _LINES in draft:
             earlier, later = sorted([date.fromisoformat(draft.position["as_of"]), as_of])

@@ -13,7 +13,7 @@ from spendloom.operators.common.rows import stacked
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import with_local_date
 from spendloom.operators.model.suppliers import MASTER
-from spendloom.plans.merges import replace_touched
+from spendloom.plans.merges import replace_touched, stored_or_empty
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Draft
 from spendloom.streaming import intake
@@ -28,14 +28,9 @@ def _with_line(state: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(standing, KeySet(standing, LINE_KEY).keep(lines), LINE_KEY, "inner")
 
 
-def update_reject_rates(draft: Draft, messages: DataFrame, lines: DataFrame) -> None:
-    """Keep `reject_rates` per master and month, exact because events split partial rejects.
-
-    What each receipt contributed is remembered. A correction subtracts that and adds its new
-    contribution, so the month of a large supplier is never summed again from its receipts.
-    """
-    receipts = intake.track_receipts(draft, messages)
-    contributions = with_local_date(_with_line(receipts.after, lines.select(*LINE_KEY, MASTER))).select(
+def _contributions(state: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each receipt adds to the sums of its master and month."""
+    return with_local_date(_with_line(state, lines.select(*LINE_KEY, MASTER))).select(
         "receipt_id",
         MASTER,
         month_of("received_date_msk"),
@@ -46,22 +41,31 @@ def update_reject_rates(draft: Draft, messages: DataFrame, lines: DataFrame) ->
             qty_accepted_in_partials="if(quality_status = 'partially_rejected', qty_accepted, 0)",
         ),
     )
-    touched = receipts.touched(["receipt_id"])
-    change = replace_touched(draft, "contributions", materialize(contributions), touched.key, touched)
 
-    groups = change.touched(_RATE_KEY)
-    withdrawn = change.before.withColumns({name: -F.col(name) for name in ("receipts", *_QUANTITIES)})
-    standing = [groups.keep(draft["reject_rates"])] if "reject_rates" in draft else []
-    rates = (
-        stacked([*standing, withdrawn, change.after])
-        .groupBy(*_RATE_KEY)
-        .agg(
-            *named(receipts="sum(receipts)"),
-            *named(**{name: f"CAST(sum({name}) AS DECIMAL(28, 4))" for name in _QUANTITIES}),
-        )
+
+def _rates(contributions: DataFrame) -> DataFrame:
+    sums = {name: f"CAST(sum({name}) AS DECIMAL(28, 4))" for name in _QUANTITIES}
+    return (
+        contributions.groupBy(*_RATE_KEY)
+        .agg(*named(receipts="sum(receipts)", **sums))
         .where("receipts > 0")
         .withColumn("reject_rate", share("qty_rejected", "qty_received"))
     )
+
+
+def update_reject_rates(draft: Draft, messages: DataFrame, lines: DataFrame) -> None:
+    """Keep `reject_rates` per master and month, exact because events split partial rejects.
+
+    What each receipt contributed is remembered. A correction subtracts that and adds its new
+    contribution, so the month of a large supplier is never summed again from its receipts.
+    """
+    receipts = intake.track_receipts(draft, messages)
+    added = materialize(_contributions(receipts.after, lines))
+    change = replace_touched(draft, "contributions", added, ["receipt_id"], receipts.scope)
+    withdrawn = change.before.withColumns({c: -F.col(c) for c in ("receipts", *_QUANTITIES)})
+    groups = change.touched(_RATE_KEY)
+    standing = groups.keep(stored_or_empty(draft, "reject_rates", like=added))
+    rates = _rates(stacked([standing, withdrawn, added]))
     draft.upsert("reject_rates", rates, _RATE_KEY, scope=groups.rows)
 
 
@@ -69,9 +73,8 @@ def line_mismatches(state: DataFrame, lines: DataFrame, units: DataFrame) -> Dat
     """Receipts that name another item or unit than their line, with the quantity converted."""
 
     def unit(role: str) -> DataFrame:
-        return units.selectExpr(
-            f"uom_code AS {role}_uom", f"base_uom AS {role}_base", f"factor_to_base AS {role}_factor"
-        )
+        factors = units.select("uom_code", "base_uom", "factor_to_base")
+        return factors.toDF(f"{role}_uom", f"{role}_base", f"{role}_factor")
 
     ordered = lines.selectExpr(*LINE_KEY, "item_id AS ordered_item_id", "uom_code AS ordered_uom")
     converted = rounded_ratio("qty_received * received_factor", "ordered_factor", 28, 4)

@@ -104,11 +104,11 @@ def test_the_mart_knows_only_what_is_due_and_has_happened(spark):
 def test_the_report_shares_ranks_and_never_skips_a_month(spark):
     # By supplier: lines planned in February and in April, and how many of all arrive.
     suppliers = {"S1": (10, 10, 10), "S2": (20, 20, 20), "S3": (40, 40, 23), "S4": (10, 9, 19)}
-    lines, receipts = [], []
+    lines, receipts, early = [], [], "2026-02-01T09:00:00Z"
     for code, (february, april, arrived) in suppliers.items():
         planned = ["2026-02-20"] * february + ["2026-04-20"] * april
         lines += [line(code, n, planned_delivery_date=day) for n, day in enumerate(planned)]
-        receipts += [receipt(code, n, received_at_utc="2026-02-01T09:00:00Z") for n in range(arrived)]
+        receipts += [receipt(code, n, received_at_utc=early) for n in range(arrived)]
     headers = [header(code, supplier_id=code) for code in suppliers]
     model = model_of(spark, po_lines=lines, receipts=receipts, po_headers=headers)
     report = reports.otif_report(model).collect()
@@ -211,7 +211,7 @@ def test_open_lines_get_calibrated_risks(spark, small_data, warehouse):
     scores = release["open_line_risk"].toPandas()
     assert scores.planned_delivery_date.min() > date(2026, 8, 12)
     assert scores.risk.between(0, 1).all()
-    assert scores.risk.mean() == pytest.approx(delivery_risk.load_model(release).miss_share, abs=0.1)
+    assert abs(scores.risk.mean() - delivery_risk.load_model(release).miss_share) <= 0.1
     assert scores.risk.corr(scores.baseline_risk) > 0.4
     assert scores.groupby("master_supplier_id").risk.nunique().max() > 1
 

@@ -48,7 +48,11 @@ def half_away_from_zero(value: Fraction, scale: int) -> Fraction:
             {"2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30)},
             ["2025-03-09", "2025-03-09T02:30:00", "2025-03-09 24:00:00", "2025-03-09 23:59:60"],
         ),
-        (parsing.INSTANT, {}, ["2025-03-09T02:30:00", "2025-03-09T02:30:00.5Z", "2025-03-09T2:30Z"]),
+        (
+            parsing.INSTANT,
+            {},
+            ["2025-03-09T02:30:00", "2025-03-09T02:30:00.5Z", "2025-03-09T2:30Z"],
+        ),
     ],
 )
 def test_text_is_read_exactly_or_not_at_all(spark, form, readable, unreadable):
@@ -131,7 +135,10 @@ def test_digest_compares_json_values(spark):
         '{"a": {"x": 1, "y": "é"}, "b": null, "relevance": 1}',
         '{ "relevance":2,"b":null, "a":{"y":"\\u00e9","x":1.0} }',
     ]
-    different = ['{"a": {"x": 1, "y": "é"}}', '{"a": {"x": 1, "y": "é", "relevance": 1}, "b": null}']
+    different = [
+        '{"a": {"x": 1, "y": "é"}}',
+        '{"a": {"x": 1, "y": "é", "relevance": 1}, "b": null}',
+    ]
     digest = payloads.content_digest("parse_json(text)", ["relevance"])
     digests = on_texts(spark, same + different, digest)
     assert digests[same[0]] == digests[same[1]]

@@ -49,8 +49,8 @@ def test_the_overlap_catches_back_dated_rows_without_recounting(spark, warehouse
         line_load.load_lines(warehouse, table(spark, "po_lines", second), night(7))
     for _ in range(2):
         release = line_load.load_lines(warehouse, table(spark, "po_lines", second), night(7))
-        current = values(release["current_lines"], "line_no", "qty", "version_cnt", "day(loaded_on)")
-        assert current == [(1, 100, 2, 6), (2, 2, 2, 7)]
+        columns = ["line_no", "qty", "version_cnt", "day(loaded_on)"]
+        assert values(release["current_lines"], *columns) == [(1, 100, 2, 6), (2, 2, 2, 7)]
         assert (release["line_versions"].count(), release["invalid_line_rows"].count()) == (4, 1)
 
 

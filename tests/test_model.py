@@ -121,7 +121,10 @@ def test_base_units_need_a_card_with_the_same_base(spark):
         (2, 80500, None, None, True, False),
         (3, 80500, None, None, True, True),
     ]
-    assert values(model.dim_item, "item_id", "category") == [("IT1", "Tools"), ("it1", STUB_CATEGORY)]
+    assert values(model.dim_item, "item_id", "category") == [
+        ("IT1", "Tools"),
+        ("it1", STUB_CATEGORY),
+    ]
 
 
 def test_an_absurd_amount_does_not_stop_the_build(spark):

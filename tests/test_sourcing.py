@@ -36,7 +36,8 @@ def response(tender: str, run: int, second: int, status: int = 200, payload="[]"
 def test_tenders_loaded_in_steps_equal_one_load(spark, small_data, warehouse):
     pages = read_table(spark, small_data, "srm_pages")
     for until in ("2026-08-07", "2026-08-10", "2026-08-10", "2026-09-01"):
-        release = sourcing_loads.load_tenders(warehouse, pages.where(f"fetched_at < '{until} 12:00'"))
+        fetched = pages.where(f"fetched_at < '{until} 12:00'")
+        release = sourcing_loads.load_tenders(warehouse, fetched)
     assert_matches_sql(release["tender_versions"], expected_sql("tender_versions"), small_data)
     assert_matches_sql(release["tender_runs"], expected_sql("listing_completeness"), small_data)
     assert release["lot_reloads"].count() == release["tender_versions"].count()
@@ -107,7 +108,8 @@ def test_descriptions_are_matched_despite_their_wording(spark):
     }
     cards = table(spark, "item_cards", [item(key, item_name=name) for key, name in names.items()])
     matched = match_items(frame(spark, "description STRING", [(d,) for d in expected]), cards)
-    assert {r.description: (r.matched_item_id, r.needs_review) for r in matched.collect()} == expected
+    found = {row.description: (row.matched_item_id, row.needs_review) for row in matched.collect()}
+    assert found == expected
 
 
 def test_matches_agree_with_the_withheld_item_ids(spark, small_data):
