@@ -36,7 +36,11 @@ def write_odd_copy(source: str, target: Path) -> None:
     """Spoil every table of a folder, writing each as two files."""
     rng = random.Random(7)
     tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in SCHEMAS}
-    rows = {name: table.to_pylist() for name, table in tables.items()}
+    # Rows that share a key must stay identical, so repeats are dropped now and made anew below.
+    rows = {
+        name: list({tuple(row.values()): row for row in table.to_pylist()}.values())
+        for name, table in tables.items()
+    }
 
     due = next(r for r in rows["po_lines"] if "2026-05" in (r["planned_delivery_date"] or ""))
     hot_line = {"order_id": due["order_id"], "line_no": due["line_no"]}
