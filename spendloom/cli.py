@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +42,9 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Update the stored model from the night's changes, and publish it if it passes its tests."""
+    settings = replace(settings, as_of=max(settings.as_of, args.run_at.date()))
     warehouse = warehouse_for(spark, settings, "nightly_model")
     if refresh_model(warehouse, open_model(spark, args.input, settings), args.run_at).published:
-        print(f"Readers see release {warehouse.current().number} in {warehouse.folder.path}")
         return 0
     for test in gate_log(warehouse).current()["results"].where("NOT passed").collect():
         print(f"Failed {test.test}: {test.measured}, allowed {test.allowed}", file=sys.stderr)
@@ -52,8 +54,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _load_lines(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Upsert one night's order lines into their stored history."""
     warehouse = warehouse_for(spark, settings, "order_lines")
-    release = load_lines(warehouse, read_table(spark, args.input, "po_lines"), args.run_at)
-    print(f"Readers see release {release.number} in {warehouse.folder.path}")
+    load_lines(warehouse, read_table(spark, args.input, "po_lines"), args.run_at)
     return 0
 
 
@@ -61,8 +62,7 @@ def _load_price_lists(spark: SparkSession, args: argparse.Namespace, settings: S
     """Read suppliers' price lists from spreadsheets and match them to the catalogue."""
     warehouse = warehouse_for(spark, settings, "price_lists")
     catalogue = open_model(spark, args.input, settings)
-    release = load_price_lists(warehouse, read_cells(spark, args.sheets), catalogue)
-    print(f"Readers see release {release.number} in {warehouse.folder.path}")
+    load_price_lists(warehouse, read_cells(spark, args.sheets), catalogue)
     return 0
 
 
@@ -83,8 +83,13 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.add_argument("--input", required=True, help="folder of the input tables")
         options.add_argument("--output", required=True, help="folder for tables and exports")
-        options.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of)
-        options.add_argument("--since", type=date.fromisoformat, default=DEFAULTS.history_start)
+        for flag, default, meaning in (
+            ("--as-of", DEFAULTS.as_of, "day of the extract"),
+            ("--since", DEFAULTS.history_start, "first order date of the model"),
+        ):
+            options.add_argument(
+                flag, type=date.fromisoformat, default=default, help=f"{meaning} ({default})"
+            )
         options.set_defaults(action=action)
         return options
 
@@ -106,5 +111,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("spendloom").setLevel(logging.INFO)
     settings = Settings(as_of=args.as_of, history_start=args.since, output_dir=args.output)
     return args.action(SparkSession.getActiveSession() or build_session(), args, settings)

@@ -140,6 +140,47 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], value: str) -> DataFram
     return _by_group_size(rows, key, lambda small: neighbours(small, *key), in_slices)
 
 
+def float_total_in_order(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """One row per group with its `float_total`: finite values added one by one as doubles.
+
+    Every addition rounds, so a slice can only be summed from the exact total before it. Slices
+    are summed in parallel from guesses, which are corrected until each starts where the one before
+    it ends. That is then the sequential result. A pass settles at least one more slice, and
+    usually most of them, because a slightly different start hardly changes what a slice adds.
+    """
+
+    def added_up(rows: DataFrame, groups: Sequence[str], start: Column) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        term = F.expr(f"double({value})") + F.when(F.expr("_place = 1"), start).otherwise(0.0)
+        return (
+            rows.withColumn("_place", F.row_number().over(window))
+            .withColumn("_so_far", F.sum(term).over(so_far))
+            .groupBy(*groups)
+            .agg(*named(float_total="max_by(_so_far, _place)"))
+        )
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        sliced = _sliced(large, key, order)
+        slices = Window.partitionBy(*key).orderBy(_SLICE)
+        started = sliced.withColumn("_start", F.lit(0.0))
+        while True:
+            ends = materialize(
+                added_up(started, [*key, _SLICE, "_start"], F.col("_start"))
+                .withColumn("_reached", F.lag("float_total", default=0.0).over(slices))
+                .withColumn("_error", F.expr("_reached - _start"))
+            )
+            if ends.where("_error != 0").isEmpty():
+                return ends.groupBy(*key).agg(*named(float_total=f"max_by(float_total, {_SLICE})"))
+            inherited = F.sum("_error").over(slices) - F.col("_error")
+            guesses = ends.select(*key, _SLICE, *named(_start=F.col("_reached") + inherited))
+            started = sliced.join(guesses, [*key, _SLICE])
+
+    return _by_group_size(rows, key, lambda small: added_up(small, key, F.lit(0.0)), in_slices)
+
+
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """One row per group with the `row_count` and exact `median` of its non-null values.
 

@@ -63,9 +63,9 @@ def written_in(name: str, period: Period) -> Column:
     return F.expr(f"{name} >= '{period.first}' AND {name} < '{period.last + ONE_DAY}'")
 
 
-def updated_between(raw: DataFrame, since: datetime | None, until: datetime) -> DataFrame:
+def updated_between(raw: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """Raw rows with a readable `updated_at` in a range that includes both ends."""
-    in_range = f"updated_at BETWEEN '{since or ''}' AND '{until}'"
+    in_range = f"updated_at BETWEEN '{since}' AND '{until}'"
     return raw.where(in_range).where(typed_value("updated_at").isNotNull())
 
 

@@ -13,6 +13,7 @@ from spendloom.functions.dates import month_of
 from spendloom.functions.decimals import money_total, order_value, share
 from spendloom.operators.common.compare import Tolerance
 from spendloom.operators.common.joins import lookup
+from spendloom.operators.common.ordered import float_total_in_order
 from spendloom.operators.common.rows import side_by_side
 from spendloom.operators.model.line_fact import LINE_FLAGS, with_order_date
 from spendloom.operators.model.lines import ACTIVE, LINE_KEY
@@ -48,9 +49,8 @@ def checksums(latest_lines: DataFrame, headers: DataFrame, lines: DataFrame) ->
 def float_drift(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """Exactly filled lines that fall short when their receipts are added as binary floats.
 
-    Float addition depends on its order and cannot be split between tasks. So the exact totals
-    first narrow the receipts down to lines that were filled exactly, in several parts, and these
-    are then streamed through a window, which spills instead of building a list.
+    Float addition depends on its order. Only the receipts of lines that the exact totals show
+    to be filled in several parts are sorted for it.
     """
     accepted = receipts.where(ACCEPTED)
     filled_in_parts = (
@@ -60,17 +60,13 @@ def float_drift(lines: DataFrame, receipts: DataFrame) -> DataFrame:
         .join(lines.where(ACTIVE).select(*LINE_KEY, "qty"), LINE_KEY)
         .where("exact = qty")
     )
-    so_far = (
-        Window.partitionBy(*LINE_KEY)
-        .orderBy("received_at_utc", "receipt_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    shortfall = F.expr("double(qty)") - F.expr("sum(double(qty_received))").over(so_far)
+    line, in_time = [*LINE_KEY, "qty", "receipts"], ["received_at_utc", "receipt_id"]
     return (
         lookup(accepted, filled_in_parts, LINE_KEY, "inner")
-        .withColumns({"added": F.count("*").over(so_far), "shortfall": shortfall})
-        .where("added = receipts AND shortfall > 0")
-        .select(*LINE_KEY, "qty", "receipts", "shortfall")
+        .select(*line, *in_time, "qty_received")
+        .transform(float_total_in_order, line, in_time, "qty_received")
+        .select(*line, *named(shortfall="double(qty) - float_total"))
+        .where("shortfall > 0")
     )
 
 

@@ -51,7 +51,8 @@ class Model:
 
     def seen_at(self, moment: datetime) -> Model:
         """The model of a load that sees only the line rows updated up to a business time."""
-        return self._over(po_lines=staging.updated_between(self.raw["po_lines"], None, moment))
+        seen = staging.updated_between(self.raw["po_lines"], datetime.min, moment)
+        return self._over(po_lines=seen)
 
     def ordered_in(self, period: Period) -> Model:
         """A model that has at least the lines ordered in a period.
@@ -114,12 +115,14 @@ class Model:
     @cached_property
     def catalogue(self) -> DataFrame:
         """The items that have a usable card."""
-        return items.catalogue(self.staged("item_cards"), self.dim_uom)
+        cards = self.staged("item_cards")
+        return broadcast_if_small(items.catalogue(cards, self.dim_uom), cards)
 
     @cached_property
     def unusable_items(self) -> DataFrame:
         """The items whose card is incomplete."""
-        return items.unusable_items(self.staged("item_cards"), self.dim_uom)
+        cards = self.staged("item_cards")
+        return broadcast_if_small(items.unusable_items(cards, self.dim_uom), cards)
 
     @cached_property
     def dim_item(self) -> DataFrame:

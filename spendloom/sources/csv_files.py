@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from spendloom.session import concurrently, configure
 from spendloom.sources.schemas import EXTRACT_COLUMNS, SCHEMAS
 
-# Quotes are doubled inside quoted fields, and spaces around a value belong to it.
+# Quotes are doubled inside quoted fields, nothing else escapes, and outer spaces are kept.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -41,13 +42,14 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _has_quoted_line_breaks(lines: DataFrame) -> bool:
-    """Whether some record spans lines, which shows as a line with an unclosed quote.
+    """Whether some record spans lines, as an unclosed quote or a stray carriage return shows.
 
     Spark reads such a file in one task. A plain text scan is cheap next to that, and lets every
     other extract be split between tasks however large its files are.
     """
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not lines.where(f"({quotes}) & 1 = 1").isEmpty()
+    stray_return = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1"
+    return not lines.where(f"({quotes}) & 1 = 1 OR {stray_return}").isEmpty()
 
 
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

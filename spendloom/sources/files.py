@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -19,16 +20,21 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
 
-    def exists(self, relative: str) -> bool:
-        return self._fs.exists(self._hadoop_path(self / relative))
-
     def size(self, relative: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._hadoop_path(self / relative)).getLength()
 
-    def count(self, pattern: str) -> int:
-        """Number of entries that match a glob."""
-        return len(self._fs.globStatus(self._hadoop_path(self / pattern)) or ())
+    def names(self, pattern: str) -> list[str]:
+        """Names of the entries that match a glob, in ascending order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._hadoop_path(self / pattern)) or ()
 
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._hadoop_path(self / relative))

@@ -11,6 +11,7 @@ it, and a job that stops half way leaves nothing to repair.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -30,6 +31,8 @@ CONCURRENT_WRITES = 8
 
 _PARTITION = "part"
 
+log = logging.getLogger(__name__)
+
 
 def by_month(day: str) -> str:
     """A `partition_by` value that divides a table by the month of a date column."""
@@ -56,6 +59,10 @@ class StoredTable:
     increments: list[str] = field(default_factory=list)
     constants: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.increments]
+
 
 class Release:
     """A consistent set of tables and exports, with the position that their load had reached."""
@@ -79,16 +86,18 @@ class Release:
     def read(self, name: str, months: Period | None = None) -> DataFrame:
         """The rows of a table. If it is divided by month, `months` skips the other folders."""
         table = self._stored(name)
-        rows = self._scan(table, [table.base] if table.key else [table.base, *table.increments])
-        if months and (table.key or not table.increments):
+        was_appended_to = table.increments and not table.key
+        if was_appended_to:
+            rows = self._scan(table, table.folders)
+        elif months:
             wanted = Period(month_start(months.first), months.last).contains(_PARTITION)
             rows = self._scan(table, [table.base], **{_PARTITION: "DATE"}).where(wanted)
-        if table.key and table.increments:
-            changes = self._last_changes(table)
-            rows = (
-                rows.join(self._scan(table, table.increments), table.key, "left_anti")
-                .unionByName(changes.where("NOT _removed"), allowMissingColumns=True)
-            )
+        else:
+            rows = self._scan(table, [table.base])
+        if table.key:
+            untouched = rows.join(self._scan(table, table.increments), table.key, "left_anti")
+            upserted = self._last_changes(table).where("NOT _removed")
+            rows = untouched.unionByName(upserted, allowMissingColumns=True)
         return rows.selectExpr(*(f"{table.constants.get(c, c)} AS {c}" for c in table.columns))
 
     @property
@@ -96,6 +105,12 @@ class Release:
         """The folder of CSV files of each exported report."""
         return {name: self.folder / path for name, path in sorted(self._exports.items())}
 
+    @property
+    def folders(self) -> list[str]:
+        """All data folders of this release, relative to the warehouse."""
+        of_tables = (folder for table in self._tables.values() for folder in table.folders)
+        return [*of_tables, *self._exports.values()]
+
     def _stored(self, name: str) -> StoredTable:
         return self._tables[name]
 
@@ -185,11 +200,12 @@ class Draft(Release):
             "tables": {name: asdict(table) for name, table in self._tables.items()},
         }
         self.folder.create_text(_release_file(self.number + 1), json.dumps(stored, indent=2))
+        log.info("Published release %d in %s", self.number + 1, self.folder.path)
         return Release(self.folder, self.number + 1)
 
     def _stored(self, name: str) -> StoredTable:
         table = self._tables[name]
-        for folder in (table.base, *table.increments):
+        for folder in table.folders:
             if folder in self._writes:
                 self._writes[folder].result()
         return table
@@ -254,8 +270,22 @@ class Warehouse:
             draft.replace(name, rows, partition_by)
             return draft.publish()[name]
 
+    def unused_folders(self, keep_releases: int = 1) -> list[str]:
+        """Data folders that neither the newest releases nor a running job need any more."""
+        newest = self._published()
+        kept = range(max(newest - max(keep_releases, 1), 0) + 1, newest + 1)
+        needed = {folder for number in kept for folder in Release(self.folder, number).folders}
+        written = (
+            f"{kind}/{name}/{write}"
+            for kind in ("tables", "exports")
+            for name in self.folder.names(f"{kind}/*")
+            for write in self.folder.names(f"{kind}/{name}/*")
+            if int(write.partition("-")[0]) <= newest
+        )
+        return [self.folder / folder for folder in written if folder not in needed]
+
     def _published(self) -> int:
-        return self.folder.count("releases/*.json")
+        return int((self.folder.last_name("releases/*.json") or "0").removesuffix(".json"))
 
 
 def _release_file(number: int) -> str:

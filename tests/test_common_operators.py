@@ -57,6 +57,15 @@ def test_neighbours(rows):
     )
 
 
+def test_float_totals_equal_adding_one_by_one(rows):
+    terms = rows.withColumn("term", F.expr("value * 0.1D + 1000.01D"))
+    result = ordered.float_total_in_order(terms, ["name"], ["n"], "term")
+    assert values(result, "name", "float_total") == sorted(
+        (name, list(accumulate(value * 0.1 + 1000.01 for value in group))[-1])
+        for name, group in GROUPS.items()
+    )
+
+
 def test_exact_median(rows):
     result = ordered.exact_median(rows, ["name"], "value")
     assert values(result, "name", "row_count", "median") == sorted(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,11 +20,16 @@ from tests.builders import frame, item, line, model_of, table, values
 from tests.comparison import assert_same_rows
 
 # Made-up names, chosen to trip a CSV reader.
-AWKWARD = [' a ', '"', '""', 'say "hi"; go', "back\\", '\\"', "# note", "007", "ёж 🦔", "null", "\t"]
+AWKWARD = [" a ", '"', '""', 'say "hi"; go', "back\\", '\\"', "# note", "007", "ёж 🦔", "null", "\t"]
 WITH_BREAKS = ["two\nlines", "dos\r\nlines", "old\rmac", "\n", 'end"\n"', "x" * 50_000]
+NAME_SETS = {
+    "one line each": AWKWARD + ["".join(chars) for chars in product('a ";\\#\0', repeat=3)],
+    "carriage return": ["old\rmac"],
+    "line breaks": WITH_BREAKS + ["".join(chars) for chars in product('a ";\\\r\n\0', repeat=3)],
+}
 
 
-@pytest.mark.parametrize("names", [AWKWARD, AWKWARD + WITH_BREAKS], ids=["split", "multi-line"])
+@pytest.mark.parametrize("names", NAME_SETS.values(), ids=NAME_SETS)
 def test_extracts_survive_writing_and_loading(spark, tmp_path, warehouse, names):
     cards = [item(name, item_name=name, uom_code=name) for name in names] * 2 + [{}]
     raw = model_of(spark, item_cards=cards).raw
@@ -126,6 +132,17 @@ def test_upserts_and_appends_survive_compaction(spark, warehouse, monkeypatch, s
     assert values(release["log"], "k") == list(range(len(steps)))
 
 
+def test_unused_folders_spare_kept_releases_and_running_jobs(spark, warehouse):
+    warehouse.store("steady", spark.range(1))
+    for _ in range(3):
+        warehouse.store("rebuilt", spark.range(1))
+    with warehouse.draft() as running:
+        running.replace("rebuilt", spark.range(1))
+        running.read("rebuilt")
+        unused = [Path(folder) for folder in warehouse.unused_folders(keep_releases=2)]
+    assert [(folder.parent.name, folder.name[:6]) for folder in unused] == [("rebuilt", "000002")]
+
+
 def test_reading_some_months_skips_the_folders_of_others(spark, warehouse):
     days = [(month, date(2026, month, 15)) for month in (1, 2, 3)]
     warehouse.store("t", frame(spark, "k INT, day DATE", days), storage.by_month("day"))
