@@ -22,8 +22,11 @@ from spendloom.queries import delivery, loads, model, quality, sourcing, spend,
 from spendloom.queries.output import warehouse_for
 from spendloom.session import build_session
 from spendloom.settings import DEFAULTS, Settings
+from spendloom.sources.messages import stream_from_files, stream_from_kafka
 from spendloom.sources.parquet import read_table
 from spendloom.sources.spreadsheets import read_cells
+from spendloom.streaming import live_mart, runner
+from spendloom.streaming.events import CURRENT_TOPIC, LEGACY_TOPIC
 
 QUERIES: dict[str, Callable[[SparkSession, str, Settings], DataFrame]] = {
     name: function
@@ -58,11 +61,28 @@ def _load_lines(spark: SparkSession, args: argparse.Namespace, settings: Setting
     return 0
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Bring the live OTIF mart up to date with the orders, then follow the receipt stream."""
+    warehouse = warehouse_for(spark, settings, "live_otif_mart")
+    source = open_model(spark, args.input, settings)
+    live_mart.load_orders(warehouse, source.lines, source.receipts, settings.as_of)
+    if args.kafka:
+        messages = stream_from_kafka(spark, args.kafka, [LEGACY_TOPIC, CURRENT_TOPIC])
+    else:
+        messages = stream_from_files(spark, args.input)
+    job = live_mart.apply_receipts
+    if args.every:
+        runner.start(messages, warehouse, job, processingTime=args.every).awaitTermination()
+    else:
+        runner.catch_up(messages, warehouse, job)
+    return 0
+
+
 def _load_price_lists(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Read suppliers' price lists from spreadsheets and match them to the catalogue."""
     warehouse = warehouse_for(spark, settings, "price_lists")
-    catalogue = open_model(spark, args.input, settings)
-    load_price_lists(warehouse, read_cells(spark, args.sheets), catalogue)
+    source = open_model(spark, args.input, settings)
+    load_price_lists(warehouse, read_cells(spark, args.sheets), source)
     return 0
 
 
@@ -97,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild)
     command("refresh", _refresh).add_argument("--run-at", **run_at)
     command("load-lines", _load_lines).add_argument("--run-at", **run_at)
+    stream = command("stream", _stream)
+    stream.add_argument("--kafka", help="bootstrap servers; by default, files in the input folder")
+    stream.add_argument("--every", help='such as "1 hour"; by default, stop once caught up')
     command("load-price-lists", _load_price_lists).add_argument(
         "--sheets", required=True, help="folder of .xlsx files"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,28 @@ def _keep(
     )
 
 
+@dataclass(frozen=True)
+class Precedence:
+    """Which of the rows with one `key` counts: the last in `order`, or else the first."""
+
+    key: list[str]
+    order: list[str]
+    last_wins: bool = True
+
+    @property
+    def rank(self) -> str:
+        """SQL for the value by which rows compete."""
+        return f"struct({', '.join(self.order)})"
+
+    def beats(self, other_rank: str) -> str:
+        """SQL condition that a row takes precedence over one of another rank."""
+        return f"{self.rank} {'>' if self.last_wins else '<'} {other_rank}"
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The one row of each key that counts."""
+        return (keep_last if self.last_wins else keep_first)(rows, self.key, self.order)
+
+
 def with_copies(rows: DataFrame) -> DataFrame:
     """Distinct rows, each with its number of `copies`."""
     return rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))

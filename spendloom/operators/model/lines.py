@@ -74,20 +74,21 @@ def known_at(valid: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def known_at_end_of_planned_month(valid: DataFrame) -> DataFrame:
-    """The versions that were in force when the month of their own planned date ended.
+def month_end_versions(valid: DataFrame) -> DataFrame:
+    """The versions that count today (`is_now`) or did as their planned month ended (`is_then`).
 
-    A rescheduled line can have one for several months. Only the last version of each month of
-    edits can qualify, so the window holds one row per month.
+    A rescheduled line can have counted for several months. Only the last version of each month
+    of edits can qualify, so the window holds one row per month.
     """
     monthly = valid.selectExpr("*", "trunc(CAST(updated_at AS DATE), 'MONTH') AS edited_in")
     next_edit = "lead(edited_in) OVER (PARTITION BY order_id, line_no ORDER BY edited_in)"
+    in_force = """edited_in <= planned_delivery_date
+                  AND (replaced_in IS NULL OR replaced_in > planned_delivery_date)"""
     return (
         keep_last(monthly, [*LINE_KEY, "edited_in"], VERSION_ORDER)
         .withColumn("replaced_in", F.expr(next_edit))
-        .where("edited_in <= planned_delivery_date")
-        .where("replaced_in IS NULL OR replaced_in > planned_delivery_date")
-        .drop("edited_in", "replaced_in")
+        .selectExpr(*valid.columns, f"{in_force} AS is_then", "replaced_in IS NULL AS is_now")
+        .where("is_then OR is_now")
     )
 
 

@@ -11,7 +11,7 @@ from spendloom.functions.dates import OPEN_END
 from spendloom.functions.decimals import rouble_value, rounded
 from spendloom.functions.payloads import field
 from spendloom.operators.common.joins import lookup, with_version_in_force
-from spendloom.operators.common.rows import keep_first, keep_last
+from spendloom.operators.common.rows import Precedence, keep_first
 from spendloom.operators.model.lines import ACTIVE, LINE_KEY
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.operators.sourcing.pages import PAGE_KEY, page_records
@@ -20,7 +20,9 @@ from spendloom.sources.scratch import materialize
 ENTRY_KEY = ["contract_id", "entry_no"]
 
 # Portals send stale versions late, so the contract's own time outranks the time of the fetch.
-CONTRACT_ORDER = ["updated_at", "fetched_at", "run_id", "pass_no", "page_no", "place"]
+NEWEST_RECORD = Precedence(
+    ["contract_id"], ["updated_at", "fetched_at", "run_id", "pass_no", "page_no", "place"]
+)
 
 _PRICES = "ARRAY<STRUCT<itemId: STRING, description: STRING, uom: STRING, price: DECIMAL(18, 4)>>"
 _IDENTIFIED = "contract_id IS NOT NULL AND updated_at IS NOT NULL"
@@ -45,14 +47,14 @@ def broken_records(parsed: DataFrame) -> DataFrame:
 
 
 def contract_records(parsed: DataFrame) -> DataFrame:
-    """Every fetched contract version, with its `prices` and the columns of `CONTRACT_ORDER`."""
+    """Every fetched contract version, with its `prices` and what `NEWEST_RECORD` goes by."""
     valid_to = F.when(field("record", "validTo").isNull(), OPEN_END).otherwise(
         field("record", "validTo", parsing.DATE)
     )
     records = _identified_records(parsed).where(_IDENTIFIED)
     return records.select(
         "contract_id",
-        *CONTRACT_ORDER,
+        *NEWEST_RECORD.order,
         *named(
             supplier_id=field("record", "supplierId"),
             currency=field("record", "currency"),
@@ -63,11 +65,6 @@ def contract_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest(records: DataFrame) -> DataFrame:
-    """The newest of the `contract_records` of each contract."""
-    return keep_last(records, ["contract_id"], CONTRACT_ORDER)
-
-
 def price_entries(contracts: DataFrame) -> DataFrame:
     """One row per agreed price, numbered from 1 within its contract."""
     return contracts.selectExpr("*", "posexplode(prices) AS (entry_index, entry)").selectExpr(
@@ -93,14 +90,11 @@ def price_check(lines: DataFrame, entries: DataFrame, masters: DataFrame) -> Dat
     terms = [MASTER, "item_id", "uom_code", "currency"]
     validity = ["valid_from", "valid_to"]
     preference = ["price", *ENTRY_KEY]
-    offers = keep_first(
-        lookup(entries.where("price > 0"), masters, ["supplier_id"], "inner").select(
-            *terms, *validity, *preference
-        ),
-        [*terms, *validity],
-        preference,
+    offers = materialize(
+        lookup(entries.where("price > 0"), masters, ["supplier_id"], "inner")
+        .select(*terms, *validity, *preference)
+        .transform(keep_first, [*terms, *validity], preference)
     )
-    offers = materialize(offers)
     covered = materialize(
         lookup(lines.where(ACTIVE), offers.select(*terms).distinct(), terms, "inner").select(
             *LINE_KEY, *terms, "order_date", "qty", "price", "fx_rate_to_rub"

@@ -9,14 +9,18 @@ from spendloom.functions.columns import named
 from spendloom.functions.payloads import field, json_array
 from spendloom.operators.common.joins import lookup
 from spendloom.operators.common.ordered import running_totals
-from spendloom.operators.common.rows import computed_once, keep_last
+from spendloom.operators.common.rows import Precedence, computed_once
 from spendloom.operators.model.lines import ACTIVE
 from spendloom.operators.model.suppliers import MASTER
 
 LOT_KEY = ["tender_id", "lot_id"]
 LOT_COLUMNS = [*LOT_KEY, "item_id", "qty", "winner_inn", "order_id", "run_id"]
 ATTEMPT_ORDER = ["fetched_at", "run_id", "attempt_no"]
-LOT_ORDER = [*ATTEMPT_ORDER, "place"]
+
+# A lot is as in the latest response that had it, so one that is omitted later stays.
+LATEST_LOT = Precedence(LOT_KEY, [*ATTEMPT_ORDER, "place"])
+# A tender's last run ended with a successful attempt, or else with its last error.
+LAST_FETCH = Precedence(["tender_id"], ["run_id", "succeeded", "fetched_at", "attempt_no"])
 
 REQUESTS_PER_MINUTE = 100
 MAX_FAILED_SHARE = 0.01
@@ -29,7 +33,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
 
 
 def fetched_lots(parsed: DataFrame) -> DataFrame:
-    """Every lot of every successful response, with the columns of `LOT_ORDER`."""
+    """Every lot of every successful response, with what `LATEST_LOT` goes by."""
     return (
         parsed.selectExpr("tender_id", *ATTEMPT_ORDER, "posexplode(lots) AS (place, lot)")
         .select(
@@ -41,17 +45,12 @@ def fetched_lots(parsed: DataFrame) -> DataFrame:
                 winner_inn=field("lot", "winnerInn"),
                 order_id=field("lot", "orderId"),
             ),
-            *LOT_ORDER,
+            *LATEST_LOT.order,
         )
         .where("lot_id IS NOT NULL")
     )
 
 
-def latest(fetched: DataFrame) -> DataFrame:
-    """Each lot as in the latest response that had it. One that is omitted later stays."""
-    return keep_last(fetched, LOT_KEY, LOT_ORDER)
-
-
 def attempt_outcomes(parsed: DataFrame) -> DataFrame:
     """Whether each attempt `succeeded`, and otherwise its `error`."""
     error = """CASE WHEN http_status != 200 THEN concat('HTTP ', http_status)
@@ -61,11 +60,6 @@ def attempt_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def last_fetch(attempts: DataFrame) -> DataFrame:
-    """How each tender's last run ended: with a successful attempt, or else with its last error."""
-    return keep_last(attempts, ["tender_id"], ["run_id", "succeeded", "fetched_at", "attempt_no"])
-
-
 def _peak_requests(responses: DataFrame) -> DataFrame:
     """The most requests of each run within any 60 seconds.
 

@@ -25,6 +25,12 @@ _FETCH_ORDER = ["fetched_at", "pass_no", "page_no", "place"]
 _ATTRIBUTES = ["title", "status", "budget_amount"]
 
 
+def listed_ids(parsed: DataFrame) -> DataFrame:
+    """The distinct tenders of each run: `sightings` without the cost of their content."""
+    ids = page_records(parsed).select(*RUN_KEY, *named(tender_id=field("record", "id")))
+    return ids.distinct().where("tender_id IS NOT NULL")
+
+
 def sightings(parsed: DataFrame) -> DataFrame:
     """Each tender as it was last fetched in each run, with a `digest` of its content."""
     fetched = (
@@ -46,7 +52,7 @@ def sightings(parsed: DataFrame) -> DataFrame:
 
 
 def run_completeness(parsed: DataFrame, seen: DataFrame) -> DataFrame:
-    """Whether the `sightings` of each run add up to a total that the portal declared steadily."""
+    """Whether the tenders `seen` in each run add up to one steadily declared total."""
     runs = parsed.groupBy(*RUN_KEY).agg(
         *named(
             passes="count(DISTINCT pass_no)",

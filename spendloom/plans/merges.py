@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.common.compare import differences
 from spendloom.operators.common.joins import KeySet, unseen
+from spendloom.operators.common.rows import Precedence
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Draft
 
@@ -40,24 +41,22 @@ def append_unseen(
     draft.append(name, unseen(rows, draft[name], key or rows.columns) if name in draft else rows)
 
 
-def merge_winners(
-    draft: Draft,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    pick: Callable[[DataFrame], DataFrame],
-) -> Change:
-    """Upsert the new rows that `pick` prefers to the stored row of their key.
+def merge_winners(draft: Draft, name: str, rows: DataFrame, rule: Precedence) -> Change:
+    """Upsert the new rows that take precedence over the stored row of their key.
 
-    `pick` reduces rows to one per key. The change holds the rows that won and those they beat.
+    The change holds the rows that won and those they beat. The contest reads only the key and
+    order columns of the table; whole rows are fetched just for the losers.
     """
-    after = materialize(pick(rows))
+    after = materialize(rule.winners(rows))
     before = after.where(F.lit(False))
     if name in draft:
-        rivals = materialize(KeySet(after, key).keep(draft[name]))
-        after = materialize(pick(rivals.unionByName(after)).subtract(rivals))
-        before = rivals.join(after, list(key), "left_semi")
-    draft.upsert(name, after, key)
+        stored = draft[name]
+        rivals = KeySet(after, rule.key).keep(stored.selectExpr(*rule.key, f"{rule.rank} AS rival"))
+        wins = f"rival IS NULL OR {rule.beats('rival')}"
+        won = materialize(after.join(rivals, rule.key, "left").where(wins))
+        before = KeySet(won.where("rival IS NOT NULL"), rule.key).keep(stored)
+        after = won.selectExpr(*after.columns)
+    draft.upsert(name, after, rule.key)
     return Change(before, after)
 
 

@@ -43,7 +43,10 @@ class Model:
         return self._staged[name]
 
     def using(self, **tables: DataFrame) -> Model:
-        """This model with some of its tables given instead of derived."""
+        """This model with some of its tables given instead of derived.
+
+        Given tables stay as they are when the model is narrowed to a time or to some lines.
+        """
         unknown = [name for name in tables if not hasattr(Model, name)]
         if unknown:
             raise ValueError(f"The model has no tables {unknown}")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import Expression, column, named, record, total
+from spendloom.functions.dates import ONE_DAY
 from spendloom.functions.decimals import share
-from spendloom.operators.common.rows import stacked
+from spendloom.operators.common.rows import side_by_side, stacked
 from spendloom.operators.model.lines import IN_DOMAIN as LINE_DOMAIN
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import IN_DOMAIN as RECEIPT_DOMAIN
-from spendloom.operators.model.staging import as_text, typed_value
+from spendloom.operators.model.staging import as_text, updated_between
 from spendloom.operators.model.suppliers import CARD_KEY, KNOWN_CLASS
 from spendloom.operators.quality import profiles, worklists
 from spendloom.operators.quality.constraints import Constraints, table_violations
@@ -186,15 +188,11 @@ def _unit_figures(model: Model) -> DataFrame:
 
 def _table_figures(model: Model) -> DataFrame:
     """The figures that need no worklist: future edits and the number of orders."""
-    raw_lines = as_text(model.raw["po_lines"]).withColumn("updated", typed_value("updated_at"))
-    is_future = f"CAST(updated AS DATE) > DATE '{model.settings.as_of}'"
-    future_edits = raw_lines.selectExpr("updated", f"if({is_future}, struct(*), NULL) AS edit").agg(
-        *named(
-            check_id="'D15'",
-            metric="'lines'",
-            value="double(count(DISTINCT edit))",
-            latest_update="max(updated)",
-        )
+    next_day = datetime.combine(model.settings.as_of + ONE_DAY, time.min)
+    future_rows = as_text(updated_between(model.raw["po_lines"], next_day, datetime.max))
+    future_edits = side_by_side(
+        _figures(future_rows.distinct(), {"D15 lines": "count(*)"}),
+        model.staged("po_lines").selectExpr("max(updated_at) AS latest_update"),
     )
     return stacked([future_edits, _figures(model.raw["po_headers"], {"D17 total": "count(*)"})])
 

@@ -56,7 +56,7 @@ def load_contracts(warehouse: Warehouse, pages: DataFrame) -> Release:
         append_unseen(draft, "broken_pages", broken_pages(parsed), PAGE_KEY)
         append_unseen(draft, "broken_records", contracts.broken_records(parsed))
         records = contracts.contract_records(parsed)
-        change = merge_winners(draft, "contracts", records, ["contract_id"], contracts.latest)
+        change = merge_winners(draft, "contracts", records, contracts.NEWEST_RECORD)
         draft.upsert(
             "contract_prices",
             contracts.price_entries(change.after),
@@ -70,9 +70,9 @@ def load_lots(warehouse: Warehouse, responses: DataFrame) -> Release:
     """Upsert `tender_lots`, and keep `failed_tenders`: those whose last run got no answer."""
     parsed = materialize(lots.parsed_responses(responses))
     with warehouse.draft() as draft:
-        merge_winners(draft, "tender_lots", lots.fetched_lots(parsed), lots.LOT_KEY, lots.latest)
+        merge_winners(draft, "tender_lots", lots.fetched_lots(parsed), lots.LATEST_LOT)
         attempts = lots.attempt_outcomes(parsed)
-        fetches = merge_winners(draft, "last_fetches", attempts, ["tender_id"], lots.last_fetch)
+        fetches = merge_winners(draft, "last_fetches", attempts, lots.LAST_FETCH)
         failed = fetches.after.where("NOT succeeded").drop("succeeded")
         draft.upsert("failed_tenders", failed, ["tender_id"], scope=fetches.after)
         return draft.publish()

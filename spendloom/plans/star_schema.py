@@ -57,31 +57,25 @@ FACTS = {
 MODEL_TABLES = DIMENSIONS | FACTS
 
 
-def prepared(model: Model, draft: Draft | None = None) -> Model:
-    """The model with the inputs of the facts computed, side by side and once.
-
-    Given a draft, the five dimension and mapping tables are written to it on the way.
-    """
-
-    def with_orders() -> Model:
-        stored = model
-        if draft:
-            for name in DIMENSIONS:
-                draft.replace(name, getattr(model, name))
-            stored = model.using(**{name: draft[name] for name in DIMENSIONS})
-        return stored.using(orders_with_history=materialize(stored.orders_with_history))
-
-    latest_lines, receipts, ready = concurrently(
+def prepared(model: Model) -> Model:
+    """The model with the three inputs of the facts computed, side by side and once."""
+    latest_lines, receipts, orders = concurrently(
         model.spark,
         lambda: materialize(model.latest_lines),
         lambda: materialize(model.receipts),
-        with_orders,
+        lambda: materialize(model.orders_with_history),
     )
-    return ready.using(
-        latest_lines=latest_lines, receipts=receipts, orders=ready.orders_with_history
+    return model.using(
+        latest_lines=latest_lines, receipts=receipts, orders=orders, orders_with_history=orders
     )
 
 
+def store_dimensions(draft: Draft, model: Model) -> None:
+    """Write the five dimension and mapping tables."""
+    for name in DIMENSIONS:
+        draft.replace(name, getattr(model, name))
+
+
 def store_mart(draft: Draft, mart: DataFrame) -> None:
     """Write the OTIF mart, divided by planned month."""
     draft.replace("mart_otif_line", mart, by_month("planned_delivery_date"))
@@ -106,7 +100,8 @@ def integrity_of(release: Release, tables: Mapping[str, ModelTable]) -> list[Row
 def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
-        model = store_facts(draft, prepared(model, draft), model.settings.as_of)
+        store_dimensions(draft, model)
+        model = store_facts(draft, prepared(model), model.settings.as_of)
         draft.replace("fact_rejects", model.fact_rejects)
         if broken := [t for t in integrity_of(draft, MODEL_TABLES) if t.duplicates or t.orphans]:
             raise ConstraintError(f"The model is inconsistent: {broken}")

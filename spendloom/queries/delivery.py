@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.dates import Period, month_start
 from spendloom.operators.delivery import definitions, ranking, scorecard, signals
 from spendloom.operators.delivery.otif import otif_lines
-from spendloom.operators.model.lines import known_at_end_of_planned_month, latest_with_first_qty
+from spendloom.operators.model.lines import latest_with_first_qty, month_end_versions
 from spendloom.plans import delivery_risk, reports
 from spendloom.plans.model import Model, open_model
 from spendloom.queries.output import stored, warehouse_for
@@ -108,8 +108,8 @@ def otif_history_restate(
 ) -> DataFrame:
     """Each closed month's OTIF as it was known at month end, beside today's figure."""
     model = open_model(spark, data_dir, settings)
-    then = model.priced(known_at_end_of_planned_month(model.valid_line_rows))
-    return definitions.restated_history(then, model.lines, model.receipts, settings.closed_months)
+    versions = model.priced(month_end_versions(model.valid_line_rows))
+    return definitions.restated_history(versions, model.receipts, settings.closed_months)
 
 
 def declining_otif(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

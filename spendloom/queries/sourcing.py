@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.operators.sourcing import contracts, lots, tenders
@@ -23,7 +21,7 @@ def _tender_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _agreed_prices(pages: DataFrame) -> DataFrame:
     records = contracts.contract_records(parsed_pages(pages, "contracts"))
-    return contracts.price_entries(contracts.latest(records))
+    return contracts.price_entries(contracts.NEWEST_RECORD.winners(records))
 
 
 def listing_completeness(
@@ -31,7 +29,7 @@ def listing_completeness(
 ) -> DataFrame:
     """Whether each night's paged listing of a portal's tenders was complete."""
     pages = _tender_pages(spark, data_dir)
-    return tenders.run_completeness(pages, tenders.sightings(pages))
+    return tenders.run_completeness(pages, tenders.listed_ids(pages))
 
 
 def tender_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +43,7 @@ def tender_deletions(
 ) -> DataFrame:
     """Tenders that two complete listings have missed since they were last seen."""
     pages = _tender_pages(spark, data_dir)
-    seen = tenders.sightings(pages)
+    seen = tenders.listed_ids(pages)
     return tenders.deletions(seen, tenders.run_completeness(pages, seen))
 
 
@@ -74,7 +72,8 @@ def tender_award_check(
 ) -> DataFrame:
     """Check that each awarded lot was ordered from its winner."""
     model = open_model(spark, data_dir, settings)
-    awarded = lots.latest(lots.fetched_lots(lots.parsed_responses(model.raw["srm_lot_responses"])))
+    responses = lots.parsed_responses(model.raw["srm_lot_responses"])
+    awarded = lots.LATEST_LOT.winners(lots.fetched_lots(responses))
     return lots.award_check(awarded, model.lines, model.map_supplier_master)
 
 
@@ -104,7 +103,7 @@ def price_list_item_match(
     model = open_model(spark, data_dir, settings)
     entries = (
         _agreed_prices(model.raw["srm_pages"])
-        .where(f"item_id IS NULL OR valid_from >= DATE '{date(settings.as_of.year, 1, 1)}'")
+        .where(f"item_id IS NULL OR valid_from >= DATE '{settings.as_of.year}-01-01'")
         .select(*contracts.ENTRY_KEY, "description")
     )
     matches = materialize(match_items(materialize(entries), model.staged("item_cards")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
@@ -64,7 +64,7 @@ class StoredTable:
         return [self.base, *self.increments]
 
 
-class Release:
+class Release(Mapping[str, DataFrame]):
     """A consistent set of tables and exports, with the position that their load had reached."""
 
     def __init__(self, folder: Folder, number: int):
@@ -83,6 +83,12 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
     def read(self, name: str, months: Period | None = None) -> DataFrame:
         """The rows of a table. If it is divided by month, `months` skips the other folders."""
         table = self._stored(name)

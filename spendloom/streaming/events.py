@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import named
 from spendloom.functions.parsing import UTC_INSTANT, TextForm
 from spendloom.functions.payloads import integer_field, json_object, quantity_field, string_field
-from spendloom.operators.common.rows import computed_once, keep_first, keep_last
+from spendloom.operators.common.rows import Precedence, computed_once, keep_first, keep_last
 from spendloom.operators.model.receipts import QUALITY_STATUSES
 
 LEGACY_TOPIC = "wms.receipts.v1"
@@ -28,6 +28,9 @@ ARRIVAL_ORDER = ["arrived_at", "partition_no", "offset_no"]
 EVENT_KEY = ["topic", "identity"]
 EVENT_VALUES = "order_id line_no received_at_utc qty_received quality_status warehouse_code".split()
 
+# Of an event's copies, the one that reached the broker first counts, whenever it was read.
+FIRST_ARRIVAL = Precedence(EVENT_KEY, ARRIVAL_ORDER, last_wins=False)
+
 
 def _one_of(*words: str) -> TextForm:
     return TextForm("|".join(map(re.escape, words)))
@@ -129,11 +132,6 @@ def with_identity(events: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Of each event's copies, the one that reached the broker first, whenever it was read."""
-    return keep_first(events, EVENT_KEY, ARRIVAL_ORDER)
-
-
 def receipt_state(events: DataFrame) -> DataFrame:
     """Each receipt as its highest version describes it, from deduplicated new-format events.
 
@@ -160,4 +158,5 @@ def receipt_state(events: DataFrame) -> DataFrame:
 
 def live_receipts(messages: DataFrame) -> DataFrame:
     """The state that a set of messages leaves behind, computed in one batch."""
-    return receipt_state(first_arrivals(with_identity(valid_events(read_current(messages)))))
+    events = with_identity(valid_events(read_current(messages)))
+    return receipt_state(FIRST_ARRIVAL.winners(events))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import ONE_DAY, Period
-from spendloom.operators.common.joins import KeySet
+from spendloom.operators.common.joins import KeySet, lookup, with_match_flag
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import LINE_INPUTS, otif_lines
 from spendloom.operators.model.lines import LINE_KEY
@@ -34,15 +34,16 @@ def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of
         if _LINES in draft:
             earlier, later = sorted([date.fromisoformat(draft.position["as_of"]), as_of])
             days = Period(earlier + ONE_DAY, later)
+            receipts = stacked(draft[name] for name in (_EXPORT, _STATE) if name in draft)
             concerned = [
                 sync(draft, _LINES, lines, LINE_KEY).rows,
                 draft[_LINES].where(days.contains("planned_delivery_date")),
-                _receipts(draft, draft[_EXPORT]).where(days.contains("received_date_msk")),
+                receipts.where(days.contains("received_date_msk")),
             ]
             _judge(draft, KeySet(stacked(concerned), LINE_KEY), as_of)
         else:
             draft.replace(_LINES, lines)
-            draft.replace(_EXPORT, export)
+            draft.replace(_EXPORT, export.selectExpr("*", "false AS is_live"))
             store_mart(draft, otif_lines(draft[_LINES], draft[_EXPORT], as_of))
         return draft.publish(as_of=str(as_of))
 
@@ -50,24 +51,25 @@ def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of
 def apply_receipts(draft: Draft, messages: DataFrame) -> None:
     """Apply a batch to the mart.
 
-    A receipt touches its new line, and also the one it was on before, live or in the export.
+    A live receipt takes the place of its exported copy. It touches its new line, and also
+    the one it was on before, live or in the export.
     """
     intake.land(draft, messages)
     change = intake.track_receipts(draft, messages)
-    exported = change.touched(["receipt_id"]).keep(draft[_EXPORT])
+    exported = change.scope.keep(draft[_EXPORT])
+    marked = with_match_flag(exported.drop("is_live"), change.after, ["receipt_id"], "is_live")
+    draft.upsert(_EXPORT, marked, ["receipt_id"])
     touched = KeySet(stacked([change.before, change.after, exported]), LINE_KEY)
     _judge(draft, touched, date.fromisoformat(draft.position["as_of"]))
 
 
-def _receipts(draft: Draft, export: DataFrame) -> DataFrame:
-    return standing_receipts(export, draft[_STATE]) if _STATE in draft else export
-
-
 def _judge(draft: Draft, touched: KeySet, as_of: date) -> None:
     """Recompute some lines, and keep the live receipts of unknown ones in `parked_receipts`."""
     lines = touched.keep(draft[_LINES])
+    receipts = touched.keep(draft[_EXPORT]).where("NOT is_live").drop("is_live")
     if _STATE in draft:
-        parked = touched.keep(draft[_STATE]).join(lines, LINE_KEY, "left_anti")
+        live = touched.keep(draft[_STATE])
+        receipts = standing_receipts(receipts, live)
+        parked = lookup(live, lines, LINE_KEY, "left_anti")
         replace_touched(draft, "parked_receipts", parked, ["receipt_id"], touched)
-    receipts = touched.keep(_receipts(draft, touched.keep(draft[_EXPORT])))
     update_mart(draft, lines, receipts, as_of, touched)

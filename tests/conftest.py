@@ -9,12 +9,19 @@ import pytest
 
 from spendloom import Warehouse, build_session
 
+# The tests run thousands of tiny stages, which gain nothing from large pages or a thorough JIT.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    importable = {"spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1])}
+    session = build_session("local[*]", SMALL_DATA_SETTINGS | importable)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

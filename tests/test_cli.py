@@ -14,7 +14,7 @@ from spendloom.plans.rebuild import REPORTS
 from spendloom.queries.expected import expected_sql
 from spendloom.sources.csv_files import write_extracts
 from spendloom.sources.parquet import ParquetInputs
-from tests.builders import add_file, extracts, line, values
+from tests.builders import add_file, event, extracts, line, message, values
 from tests.comparison import database
 
 
@@ -72,6 +72,13 @@ def test_load_lines_keeps_its_tables_in_the_output_folder(spark, tmp_path, folde
     assert values(release["current_lines"], "order_id", "day(loaded_on)") == [("PO1", 4)]
 
 
+def test_stream_applies_the_waiting_messages_to_the_mart(spark, tmp_path, folders):
+    add_file(tmp_path / "in", "wms_messages", [message(event(1))])
+    assert main(["stream", *folders]) == 0
+    release = Warehouse(spark, str(tmp_path / "out" / "live_otif_mart")).current()
+    assert values(release["mart_otif_line"], "is_otif") == [True]
+
+
 @pytest.mark.parametrize("as_of, days_overdue", [("2026-03-15", ["5"]), ("2026-03-10", [])])
 def test_run_exports_a_query_with_its_header(folders, capsys, as_of, days_overdue):
     assert main(["run", "overdue_lines", *folders, "--as-of", as_of]) == 0
