@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import Expression, named
 from spendloom.sources.scratch import materialize
 
-MAX_KEY_SET_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if allowed and size <= MAX_BROADCAST_BYTES else rows
 
 
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
-    """Have rows broadcast if a table that bounds them is well within Spark's broadcast limit.
+    """Have rows broadcast if the stored table that bounds them is within `MAX_BROADCAST_BYTES`.
 
     Spark knows the size of a stored table, but takes any result of a join to be huge and would
     shuffle the other side before finding out otherwise.
     """
-    execution = no_larger_than._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    size = execution.optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= limit / 2 else rows
+    size = no_larger_than._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _broadcast_within_limit(rows, size)
 
 
 class KeySet:
     """The distinct keys of some rows, for cutting large tables down to them.
 
-    The keys are checkpointed and measured. Up to `MAX_KEY_SET_BYTES` they are broadcast, so that
+    The keys are checkpointed and measured. Up to `MAX_BROADCAST_BYTES` they are broadcast, so that
     the large table is scanned but not shuffled. Their range is pushed into the scan as well: ids
     tend to rise with time, so a night's keys let it skip most files of the history.
     """
@@ -45,7 +48,7 @@ class KeySet:
         [(size, lowest, highest)] = self.rows.selectExpr(*measures).collect()
         self._in_range = F.col(key[0]).between(lowest, highest)
         self.is_empty = size == 0
-        self._side = F.broadcast(self.rows) if size <= MAX_KEY_SET_BYTES else self.rows
+        self._side = _broadcast_within_limit(self.rows, size)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""

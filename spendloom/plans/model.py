@@ -64,13 +64,15 @@ class Model:
         its versions, so no old version can be revived.
         """
         placed = self.raw["po_headers"].where(staging.written_in("order_dttm_msk", period))
-        raw_lines = self.raw["po_lines"].join(placed, "order_id", "left_semi")
+        orders = broadcast_if_small(placed, placed.select("order_id"))
+        raw_lines = self.raw["po_lines"].join(orders, "order_id", "left_semi")
         return self._over(po_headers=placed, po_lines=raw_lines)
 
     def planned_in(self, period: Period) -> Model:
         """Likewise, a model that has at least the lines planned for a period."""
         planned = self.raw["po_lines"].where(staging.written_in("planned_delivery_date", period))
-        orders = planned.select("order_id").distinct()
+        order_ids = planned.select("order_id")
+        orders = broadcast_if_small(order_ids.distinct(), order_ids)
         return self._over(
             **{
                 name: lookup(self.raw[name], orders, ["order_id"], "left_semi")

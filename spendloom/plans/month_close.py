@@ -14,33 +14,34 @@ from spendloom.operators.model.receipts import standing_receipts
 from spendloom.plans.model import Model
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Warehouse
-from spendloom.streaming.events import live_receipts
+from spendloom.streaming.events import receipt_state
 
 _RESULT = ["planned_delivery_date", "qty_ordered", "qty_accepted_on_time", "is_otif"]
 
 
-def _mart(model: Model, messages: DataFrame, as_of: date) -> DataFrame:
-    receipts = standing_receipts(model.receipts, materialize(live_receipts(messages)))
+def _mart(model: Model, events: DataFrame, as_of: date) -> DataFrame:
+    receipts = standing_receipts(model.receipts, materialize(receipt_state(events)))
     return otif_lines(model.lines, receipts, as_of)
 
 
-def close_month(
-    warehouse: Warehouse, model: Model, messages: DataFrame, last_day: date
-) -> DataFrame:
-    """The mart as it was known at the end of `last_day`. It is stored once and never rebuilt."""
+def close_month(warehouse: Warehouse, model: Model, events: DataFrame, last_day: date) -> DataFrame:
+    """The mart as it was known at the end of `last_day`. It is stored once and never rebuilt.
+
+    `events` are the deduplicated events of the new format.
+    """
     name = f"otif_closed_{last_day:%Y_%m}"
     published = warehouse.current()
     if name in published:
         return published[name]
-    arrived = messages.where(local_date("arrived_at") <= last_day)
+    arrived = events.where(local_date("arrived_at") <= last_day)
     return warehouse.store(name, _mart(model.seen_at(end_of(last_day)), arrived, last_day))
 
 
 def corrections_after_close(
-    closed: DataFrame, model: Model, messages: DataFrame, last_day: date
+    closed: DataFrame, model: Model, events: DataFrame, last_day: date
 ) -> DataFrame:
     """Lines that were 'added', 'removed' or 'changed' since the close, with both results."""
-    return differences(closed, _mart(model, messages, last_day), LINE_KEY, _RESULT).selectExpr(
+    return differences(closed, _mart(model, events, last_day), LINE_KEY, _RESULT).selectExpr(
         *LINE_KEY,
         "decode(difference, 'only_new', 'added', 'only_old', 'removed', 'changed') AS change",
         *(

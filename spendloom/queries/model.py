@@ -12,7 +12,7 @@ from spendloom.plans.model import open_model
 from spendloom.queries.output import stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.parquet import ParquetInputs
-from spendloom.streaming.events import live_receipts
+from spendloom.streaming.events import current_events, receipt_state
 
 
 def typed_staging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,5 +120,5 @@ def stitched_receipts(
 ) -> DataFrame:
     """Store the exported receipts combined with the live ones, showing how they agree."""
     model = open_model(spark, data_dir, settings)
-    combined = receipts.stitch(model.receipts, live_receipts(model.raw["wms_messages"]))
-    return stored(combined, settings, "stitched_receipts")
+    live = receipt_state(current_events(model.raw["wms_messages"]))
+    return stored(receipts.stitch(model.receipts, live), settings, "stitched_receipts")

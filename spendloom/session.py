@@ -17,6 +17,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Spark judges a table by its compressed files, and would broadcast millions of fact rows.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Text has to be parsed, so even a few megabytes of it are worth more than one task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

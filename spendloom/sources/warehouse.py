@@ -10,12 +10,13 @@ it, and a job that stops half way leaves nothing to repair.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -132,7 +133,7 @@ class Release(Mapping[str, DataFrame]):
         newest = Window.partitionBy(*table.key).orderBy(F.desc("_write"), "_removed")
         return (
             self._scan(table, table.increments, _write="INT", _removed="BOOLEAN")
-            .withColumn("_age", F.row_number().over(newest))
+            .withColumn("_age", F.rank().over(newest))
             .where("_age = 1")
             .drop("_age")
         )
@@ -187,8 +188,7 @@ class Draft(Release):
 
     def set_constant(self, name: str, column: str, literal: str) -> None:
         """Give a column one value in all rows of a table without rewriting them."""
-        table = self._tables[name]
-        self._tables[name] = replace(table, constants=table.constants | {column: literal})
+        self._amend(name, constants=self._tables[name].constants | {column: literal})
 
     def export(self, name: str, report: DataFrame) -> None:
         """Write a report as CSV, in place of its last export."""
@@ -216,6 +216,9 @@ class Draft(Release):
                 self._writes[folder].result()
         return table
 
+    def _amend(self, name: str, **changes) -> None:
+        self._tables[name] = dataclasses.replace(self._tables[name], **changes)
+
     def _write_id(self) -> str:
         return f"{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
 
@@ -237,7 +240,7 @@ class Draft(Release):
         table = self._tables[name]
         if table.increments and table.key != key:
             raise ValueError(f"Table {name} is kept by key {table.key}, not {key}")
-        self._tables[name] = replace(table, key=key, increments=[*table.increments, folder])
+        self._amend(name, key=key, increments=[*table.increments, folder])
         if len(table.increments) >= MAX_INCREMENTS:
             self._compact(name)
 
@@ -252,7 +255,7 @@ class Draft(Release):
             merged = self._write(name, self._last_changes(table).withColumn("_write", F.lit(0)))
         else:
             merged = self._write(name, self._scan(table, table.increments), table.partition_by)
-        self._tables[name] = replace(table, increments=[merged])
+        self._amend(name, increments=[merged])
 
 
 class Warehouse:

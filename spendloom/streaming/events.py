@@ -156,7 +156,6 @@ def receipt_state(events: DataFrame) -> DataFrame:
     )
 
 
-def live_receipts(messages: DataFrame) -> DataFrame:
-    """The state that a set of messages leaves behind, computed in one batch."""
-    events = with_identity(valid_events(read_current(messages)))
-    return receipt_state(FIRST_ARRIVAL.winners(events))
+def current_events(messages: DataFrame) -> DataFrame:
+    """The deduplicated new-format events of a whole history of messages, in one batch."""
+    return FIRST_ARRIVAL.winners(with_identity(valid_events(read_current(messages))))

@@ -126,7 +126,7 @@ def test_overlapping_versions_never_multiply_rows(spark):
 
 @pytest.mark.parametrize("limit, broadcast", [(1000, True), (10, False)])
 def test_key_sets_are_broadcast_only_while_small(spark, set_conf, monkeypatch, limit, broadcast):
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
     monkeypatch.setattr(joins, "MAX_KEY_SET_BYTES", limit)
     keys = joins.KeySet(spark.range(2).union(spark.range(2)), ["id"])
     kept = keys.keep(spark.range(4))
@@ -134,6 +134,18 @@ def test_key_sets_are_broadcast_only_while_small(spark, set_conf, monkeypatch, l
     assert ("BroadcastHashJoin" in kept._jdf.queryExecution().toString()) == broadcast
 
 
+@pytest.mark.parametrize(
+    "bound, threshold, broadcast", [(10, "1", True), (10, "-1", False), (2**62, "1", False)]
+)
+def test_a_broadcast_needs_a_small_bound_and_permission(
+    spark, set_conf, bound, threshold, broadcast
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    side = joins.broadcast_if_small(spark.range(2), no_larger_than=spark.range(bound))
+    plan = spark.range(4).join(side, "id")._jdf.queryExecution().toString()
+    assert ("BroadcastHashJoin" in plan) == broadcast
+
+
 def test_differences_respect_tolerances_and_nulls(spark):
     def build(*amounts):
         rows = [(key, amount and Decimal(amount)) for key, amount in amounts]

@@ -13,6 +13,7 @@ from spendloom.operators.quality.constraints import ConstraintError
 from spendloom.plans import gate, line_load, month_close, refresh, star_schema, supplier_history
 from spendloom.plans.quality_mart import update_quality_mart
 from spendloom.sources.warehouse import Draft
+from spendloom.streaming.events import current_events
 from tests.builders import (
     card,
     event,
@@ -187,8 +188,8 @@ def test_snapshots_give_one_history_in_one_pass_or_night_by_night(spark, warehou
 def test_a_closed_month_stays_as_it_was(spark, warehouse):
     last_day = Settings().closed_months.last
     model = model_of(spark)
-    month_close.close_month(warehouse, model, table(spark, "wms_messages", []), last_day)
-    late = table(spark, "wms_messages", [message(event(1))])
+    late = current_events(table(spark, "wms_messages", [message(event(1))]))
+    month_close.close_month(warehouse, model, late.where("false"), last_day)
     closed = month_close.close_month(warehouse, model, late, last_day)
     corrections = month_close.corrections_after_close(closed, model, late, last_day)
     assert values(corrections, "change", "closed_is_otif", "current_is_otif") == [
