@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import named
 from spendloom.functions.payloads import content_digest, field
 from spendloom.operators.common.joins import lookup
-from spendloom.operators.common.rows import keep_last
+from spendloom.operators.common.rows import keep_last, stacked
 from spendloom.operators.sourcing.pages import RUN_KEY, page_records
 
 TENDER_KEY = ["portal", "tender_id"]
@@ -80,14 +80,20 @@ def run_completeness(parsed: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def content_changes(seen: DataFrame) -> DataFrame:
-    """The sightings that are 'new' or 'changed' against the `previous_run` that saw the tender."""
+def content_changes(seen: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The sightings that are 'new' or 'changed' against the `previous_run` that saw the tender.
+
+    `earlier` holds each tender's last sighting from runs that were dealt with before, if any.
+    """
+    history = seen.withColumn("is_pending", F.lit(True))
+    if earlier is not None:
+        history = stacked([history, earlier])
     by_run = Window.partitionBy(*TENDER_KEY).orderBy("run_id")
     return (
-        seen.withColumn("before", F.lag(F.struct("run_id", "digest")).over(by_run))
-        .where("NOT before.digest <=> digest")
+        history.withColumn("before", F.lag(F.struct("run_id", "digest")).over(by_run))
+        .where("is_pending AND NOT before.digest <=> digest")
         .selectExpr(
-            "* EXCEPT (before)",
+            *seen.columns,
             "if(before IS NULL, 'new', 'changed') AS change",
             "before.run_id AS previous_run",
         )
@@ -99,29 +105,26 @@ def deletions(seen: DataFrame, runs: DataFrame) -> DataFrame:
 
     What follows a run is worked out once per run; a tender then looks up its last one.
     """
-    later = (
-        Window.partitionBy("portal")
-        .orderBy(F.desc("run_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    missed = F.sort_array(F.collect_list(F.expr("if(is_complete, run_id, NULL)")).over(later))
-    fatal_runs = (
-        runs.withColumn("missed", missed)
-        .where(f"size(missed) >= {MISSES_TO_DELETE}")
-        .selectExpr(
-            "portal",
-            "run_id AS last_seen_run",
-            f"element_at(missed, {MISSES_TO_DELETE}) AS deleted_run",
-            "CAST(size(missed) AS BIGINT) AS missed_complete_runs",
-        )
-    )
+    newest_first = Window.partitionBy("portal").orderBy(F.desc("run_id"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    fatal_miss = f"lag(if(is_complete, run_id, NULL), {MISSES_TO_DELETE}) IGNORE NULLS"
+    fatal_runs = runs.select(
+        "portal",
+        *named(
+            last_seen_run="run_id",
+            deleted_run=F.expr(fatal_miss).over(newest_first),
+            missed_complete_runs=F.count_if("is_complete").over(later),
+        ),
+    ).where("deleted_run IS NOT NULL")
     last_seen = seen.groupBy(*TENDER_KEY).agg(*named(last_seen_run="max(run_id)"))
     return lookup(last_seen, fatal_runs, ["portal", "last_seen_run"], "inner").select(
         *last_seen.columns, "deleted_run", "missed_complete_runs"
     )
 
 
-def version_changes(current: DataFrame | None, changes: DataFrame, deleted: DataFrame) -> DataFrame:
+def version_changes(
+    changes: DataFrame, deleted: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """The rows of the versioned table that `content_changes` and `deletions` add or alter.
 
     `current` holds the stored current version of each tender, if any are stored yet.

@@ -9,43 +9,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import named
-from spendloom.operators.common.joins import lookup
-from spendloom.operators.common.rows import keep_last, stacked
+from spendloom.operators.common.joins import KeySet, lookup
+from spendloom.operators.common.rows import keep_last
 from spendloom.operators.sourcing import contracts, lots, tenders
-from spendloom.operators.sourcing.pages import PAGE_KEY, broken_pages, parsed_pages
+from spendloom.operators.sourcing.pages import PAGE_KEY, RUN_KEY, broken_pages, parsed_pages
 from spendloom.operators.sourcing.tenders import TENDER_KEY
-from spendloom.plans.merges import append_unseen, merge_winners, stored_or_empty
+from spendloom.plans.merges import append_unseen, merge_winners
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Release, Warehouse
 
 
+def _pending_pages(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, KeySet]:
+    """The pages still to apply, and the portals that have to be replayed from their first run.
+
+    Normally those are the pages of new runs. A page that lands after its run or a later one was
+    applied can change every version since, so its portal starts over.
+    """
+    applied = runs.groupBy("portal").agg(*named(applied="max(run_id)"))
+    pages = lookup(pages.where("endpoint = 'tenders'"), applied, ["portal"])
+    grown_runs = (
+        pages.where("run_id <= applied")
+        .groupBy(*RUN_KEY)
+        .agg(*named(landed=F.count_distinct(*PAGE_KEY)))
+        .join(runs, RUN_KEY, "left")
+        .where("landed > ifnull(page_rows, 0)")
+    )
+    replayed = KeySet(grown_runs, ["portal"])
+    new = replayed.drop(pages).where("applied IS NULL OR run_id > applied")
+    return new.union(replayed.keep(pages)).drop("applied"), replayed
+
+
 def load_tenders(warehouse: Warehouse, pages: DataFrame) -> Release:
-    """Apply the finished runs that are newer than each portal's last applied run, in order.
+    """Of all pages landed so far, apply each portal's new runs in order.
 
     Keeps `tender_versions`, `tender_runs` with their completeness, `lot_reloads` with the new and
     changed tenders, and `broken_pages`. All that is remembered of earlier listings is the last
-    sighting of each tender, so a night's work does not grow with the history.
+    sighting of each tender, so old payloads are not read again.
     """
     with warehouse.draft() as draft:
-        current = None
+        current = discarded = earlier = None
         if "tender_runs" in draft:
-            applied = draft["tender_runs"].groupBy("portal").agg(*named(applied="max(run_id)"))
-            pages = lookup(pages, applied, ["portal"]).where("applied IS NULL OR run_id > applied")
-            current = draft["tender_versions"].where("is_current")
-        parsed = materialize(parsed_pages(pages.drop("applied"), "tenders"))
-        draft.append("broken_pages", broken_pages(parsed))
+            pages, replayed = _pending_pages(pages, draft["tender_runs"])
+            current = replayed.drop(draft["tender_versions"]).where("is_current")
+            discarded = replayed.keep(draft["tender_versions"])
+            earlier = replayed.drop(draft["last_sightings"])
+        parsed = materialize(parsed_pages(pages, "tenders"))
+        append_unseen(draft, "broken_pages", broken_pages(parsed), PAGE_KEY)
         seen = materialize(tenders.sightings(parsed))
-        draft.append("tender_runs", tenders.run_completeness(parsed, seen))
-
-        earlier = stored_or_empty(draft, "last_sightings", seen).withColumn("known", F.lit(True))
-        history = stacked([earlier, seen])
+        draft.upsert("tender_runs", tenders.run_completeness(parsed, seen), RUN_KEY)
         draft.upsert("last_sightings", keep_last(seen, TENDER_KEY, ["run_id"]), TENDER_KEY)
-        changes = materialize(tenders.content_changes(history).where("known IS NULL"))
-        draft.append("lot_reloads", changes.select(*TENDER_KEY, "run_id", "change"))
 
-        deleted = tenders.deletions(history, draft["tender_runs"])
-        versions = tenders.version_changes(current, changes, deleted)
-        draft.upsert("tender_versions", versions, tenders.VERSION_KEY)
+        changes = materialize(tenders.content_changes(seen, earlier))
+        append_unseen(draft, "lot_reloads", changes.select(*TENDER_KEY, "run_id", "change"))
+        deleted = tenders.deletions(draft["last_sightings"], draft["tender_runs"])
+        versions = tenders.version_changes(changes, deleted, current)
+        draft.upsert("tender_versions", versions, tenders.VERSION_KEY, scope=discarded)
         return draft.publish()
 
 

@@ -97,14 +97,19 @@ def integrity_of(release: Release, tables: Mapping[str, ModelTable]) -> list[Row
     return integrity(release, keys, links).collect()
 
 
+def require_integrity(release: Release, tables: Mapping[str, ModelTable]) -> None:
+    """Raise `ConstraintError` if there are duplicates or orphans."""
+    if broken := [row for row in integrity_of(release, tables) if row.duplicates or row.orphans]:
+        raise ConstraintError(f"The model is inconsistent: {broken}")
+
+
 def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
         store_dimensions(draft, model)
         model = store_facts(draft, prepared(model), model.settings.as_of)
         draft.replace("fact_rejects", model.fact_rejects)
-        if broken := [t for t in integrity_of(draft, MODEL_TABLES) if t.duplicates or t.orphans]:
-            raise ConstraintError(f"The model is inconsistent: {broken}")
+        require_integrity(draft, MODEL_TABLES)
         return draft.publish(as_of=str(model.settings.as_of))
 
 

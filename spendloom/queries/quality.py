@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import Period, end_of, local_time
+from spendloom.functions.dates import ONE_DAY, Period, end_of, local_time, month_start
 from spendloom.operators.common.compare import differences
 from spendloom.operators.model.receipts import over_receipts
 from spendloom.operators.quality import audits, freshness, profiles, worklists
@@ -18,8 +16,6 @@ from spendloom.plans.quality_mart import update_quality_mart
 from spendloom.queries.output import stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 
-WATCHED_DAYS = Period(date(2026, 8, 1), date(2026, 8, 20))
-
 
 def quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The figures of all nineteen checks of the source in one report."""
@@ -155,9 +151,13 @@ def over_receipt_quarantine(
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Period = WATCHED_DAYS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days_after: int = 8
 ) -> DataFrame:
-    """Hour by hour, the newest order and receipt data and whether it counted as stale."""
+    """Hour by hour, the newest order and receipt data and whether it counted as stale.
+
+    The checks run from the start of the as-of month until some days after the extract.
+    """
+    days = Period(month_start(settings.as_of), settings.as_of + days_after * ONE_DAY)
     model = open_model(spark, data_dir, settings)
     orders = freshness.hourly_freshness(
         model.staged("po_lines"), F.col("updated_at"), freshness.ORDERS, days

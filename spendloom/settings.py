@@ -17,6 +17,7 @@ class Settings:
         history_start: First day of the exchange-rate calendar, and so of the line fact.
         suspect_currencies: Currencies whose orders are often priced in another one. Their lines
             are flagged and left out of price comparisons.
+        double_publication: The days on which receipts went to both the legacy and the new topic.
         output_dir: Folder under which jobs keep their tables between runs. Without it, each run
             starts afresh in a new folder under `spark.checkpoint.dir`.
     """
@@ -24,6 +25,7 @@ class Settings:
     as_of: date = date(2026, 8, 12)
     history_start: date = date(2024, 1, 1)
     suspect_currencies: tuple[str, ...] = ("CNY",)
+    double_publication: Period = Period(date(2026, 7, 1), date(2026, 7, 14))
     output_dir: str | None = None
 
     @property

@@ -127,7 +127,7 @@ def test_overlapping_versions_never_multiply_rows(spark):
 @pytest.mark.parametrize("limit, broadcast", [(1000, True), (10, False)])
 def test_key_sets_are_broadcast_only_while_small(spark, set_conf, monkeypatch, limit, broadcast):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    monkeypatch.setattr(joins, "MAX_KEY_SET_BYTES", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     keys = joins.KeySet(spark.range(2).union(spark.range(2)), ["id"])
     kept = keys.keep(spark.range(4))
     assert (values(kept, "id"), values(keys.drop(spark.range(4)), "id")) == ([0, 1], [2, 3])

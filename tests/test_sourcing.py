@@ -55,6 +55,18 @@ def test_only_two_complete_listings_delete_and_a_sighting_revives(spark, warehou
     assert values(warehouse.current()["broken_pages"], "run_id") == [3]
 
 
+def test_a_page_that_lands_after_its_run_was_applied_is_not_lost(spark, warehouse):
+    landed = [page(1, [{"id": "T1", "status": "a"}]), page(2, [{"id": "T1", "status": "b"}])]
+    late = page(1, [{"id": "T1", "status": "b"}, {"id": "T2"}], page_no=2)
+    for pages in (landed, [*landed, late]):
+        release = sourcing_loads.load_tenders(warehouse, table(spark, "srm_pages", pages))
+    columns = ["tender_id", "version_no", "status", "is_current"]
+    assert values(release["tender_versions"], *columns) == [
+        ("T1", 1, "b", True),
+        ("T2", 1, None, True),
+    ]
+
+
 def test_a_newer_contract_replaces_all_prices_and_a_stale_one_none(spark, warehouse):
     def load(run: int, day: int, *prices):
         contract = {"id": "C1", "updatedAt": f"2026-05-0{day}T10:00:00Z"}
