@@ -17,6 +17,7 @@ from spendloom.functions.columns import named
 from spendloom.functions.decimals import share
 from spendloom.operators.common.joins import lookup
 from spendloom.operators.model.line_fact import EMERGENCY, URGENT
+from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.rates import HOME_CURRENCY
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.sources.scratch import materialize
@@ -33,6 +34,8 @@ LINE_FEATURES = {
     "season_sin": "sin(2 * pi() * dayofyear(planned_delivery_date) / 365.25)",
 }
 RECORD_KEYS = {"supplier": MASTER, "category": "category"}
+FEATURES = [*LINE_FEATURES, *(f"{name}_log_odds" for name in RECORD_KEYS)]
+FOLDS = 5
 
 # A record is blended with this many lines of average luck, so that a short one says little.
 PRIOR_LINES = 20
@@ -45,6 +48,25 @@ def with_line_features(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_log_odds(
+    rows: DataFrame, name: str, record: DataFrame, key: list[str], miss_share: float
+) -> DataFrame:
+    """Add the `<name>_share` of misses in a record, and its smoothed `<name>_log_odds`."""
+    misses = f"coalesce(misses, 0) + {0.5 + PRIOR_LINES * miss_share}D"
+    hits = f"coalesce(lines - misses, 0) + {0.5 + PRIOR_LINES * (1 - miss_share)}D"
+    return lookup(rows, record, key).selectExpr(
+        *rows.columns,
+        f"try_divide(misses, lines) AS {name}_share",
+        f"ln(({misses}) / ({hits})) AS {name}_log_odds",
+    )
+
+
+def _other_folds(by_fold: DataFrame, key: str) -> DataFrame:
+    """For each key and fold, the record that the remaining folds add up to."""
+    others = [f"sum({n}) OVER (PARTITION BY {key}) - {n} AS {n}" for n in ("lines", "misses")]
+    return by_fold.selectExpr(key, "fold", *others)
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """A trained model. Rows to train on or to score have a master, a category and the features.
@@ -61,23 +83,31 @@ class RiskModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> RiskModel:
-        """Fit the model to rows labelled `missed`. They are read several times."""
+        """Fit the model to order lines labelled `missed`. They are read several times.
+
+        A record would give away the outcome of the lines that it is made of. So the lines are
+        dealt into folds, and each learns from the records of the other folds.
+        """
+        fold = F.pmod(F.xxhash64(*LINE_KEY), F.lit(FOLDS))
+        examples = examples.withColumn("fold", fold)
         counts = named(lines="count(*)", misses="count_if(missed)")
-        records = {
-            name: materialize(examples.groupBy(key).agg(*counts))
-            for name, key in RECORD_KEYS.items()
-        }
-        miss_share = records["category"].agg(share("sum(misses)", "sum(lines)")).first()[0]
-        untrained = cls(miss_share, records, {})
+        sums = named(lines="sum(lines)", misses="sum(misses)")
+        by_fold, records = {}, {}
+        for name, key in RECORD_KEYS.items():
+            by_fold[name] = materialize(examples.groupBy(key, "fold").agg(*counts))
+            records[name] = by_fold[name].groupBy(key).agg(*sums)
+        [(miss_share,)] = by_fold["category"].agg(share("sum(misses)", "sum(lines)")).collect()
         if miss_share is None:
-            return untrained
-        features = [*LINE_FEATURES, *(f"{name}_log_odds" for name in RECORD_KEYS)]
+            return cls(None, records, {})
+
+        for name, key in RECORD_KEYS.items():
+            others = _other_folds(by_fold[name], key)
+            examples = _with_log_odds(examples, name, others, [key, "fold"], miss_share)
+        vector = array_to_vector(F.array(*FEATURES))
         fitted = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50).fit(
-            untrained._with_records(examples, leave_out_own=True).select(
-                *named(features=array_to_vector(F.array(*features)), label="CAST(missed AS DOUBLE)")
-            )
+            examples.select(*named(features=vector, label="double(missed)"))
         )
-        weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+        weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return cls(miss_share, records, weights | {"intercept": fitted.intercept})
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -85,29 +115,15 @@ class RiskModel:
         if self.miss_share is None:
             unknown = "CAST(NULL AS DOUBLE)"
             return rows.select("*", *named(baseline_risk=unknown, risk=unknown))
-        log_odds = sum(
-            F.lit(weight) if name == "intercept" else F.col(name) * weight
-            for name, weight in self.weights.items()
-        )
-        baseline = F.coalesce(share("supplier_misses", "supplier_lines"), F.lit(self.miss_share))
-        return self._with_records(rows).select(
+        known = rows
+        for name, key in RECORD_KEYS.items():
+            known = _with_log_odds(known, name, self.records[name], [key], self.miss_share)
+        log_odds = self.weights["intercept"] + sum(F.col(f) * self.weights[f] for f in FEATURES)
+        baseline = F.coalesce("supplier_share", F.lit(self.miss_share))
+        return known.select(
             *rows.columns, *named(baseline_risk=baseline, risk=1 / (1 + F.exp(-log_odds)))
         )
 
-    def _with_records(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
-        """Add the log-odds of each record. A training line must not see its own outcome in it."""
-        own_miss, own_hit = ("int(missed)", "int(NOT missed)") if leave_out_own else ("0", "0")
-        prior_misses = 0.5 + PRIOR_LINES * self.miss_share
-        prior_hits = 0.5 + PRIOR_LINES * (1 - self.miss_share)
-        for name, key in RECORD_KEYS.items():
-            record = self.records[name].toDF(key, f"{name}_lines", f"{name}_misses")
-            misses = f"coalesce({name}_misses, 0) - {own_miss} + {prior_misses}D"
-            hits = f"coalesce({name}_lines - {name}_misses, 0) - {own_hit} + {prior_hits}D"
-            rows = lookup(rows, record, [key]).withColumn(
-                f"{name}_log_odds", F.expr(f"ln(({misses}) / ({hits}))")
-            )
-        return rows
-
 
 def prediction_quality(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve and mean squared error of `risk` and of `baseline_risk`.

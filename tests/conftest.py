@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from spendloom import Warehouse, build_session
+from tests.crowded_data import write_crowded_tables
 
 # The tests run thousands of tiny stages, which gain nothing from large pages or a thorough JIT.
 SMALL_DATA_SETTINGS = {
@@ -36,6 +37,19 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def crowded_data(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("crowded")
+    write_crowded_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["small_data", "crowded_data"])
+def any_data(request) -> str:
+    """The sample tables, and then made-up ones full of ties, nulls and malformed values."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -14,6 +14,7 @@ from spendloom import Settings, open_model
 from spendloom.operators.delivery import ranking
 from spendloom.operators.delivery.otif import OtifRule, otif_lines
 from spendloom.operators.delivery.scorecard import POINTS
+from spendloom.operators.quality.audits import float_drift
 from spendloom.plans import delivery_risk, reports
 from spendloom.queries import delivery
 from spendloom.queries.expected import expected_sql
@@ -85,6 +86,14 @@ def test_a_looser_rule_only_gains_lines(cases, judged, rule, gained):
     assert set(values(mart.where("is_otif"), "order_id")) == strict | gained
 
 
+def test_quantities_are_added_exactly_and_the_audit_shows_where_floats_would_fail(spark):
+    parts = [receipt(qty_received="53.7"), receipt(qty_received="97.82")]
+    model = model_of(spark, po_lines=[line(qty="151.52")], receipts=parts)
+    assert values(model.mart_otif_line, "is_otif") == [True]
+    drifting = float_drift(model.lines, model.receipts)
+    assert values(drifting, "shortfall") == [151.52 - (53.7 + 97.82)]
+
+
 def test_the_mart_knows_only_what_is_due_and_has_happened(spark):
     twice = receipt(line_no=4)
     model = model_of(
@@ -122,17 +131,17 @@ def test_the_report_shares_ranks_and_never_skips_a_month(spark):
 
 
 @pytest.fixture(scope="module")
-def ranked(small_data):
-    with database(small_data) as connection:
+def ranked(any_data):
+    with database(any_data) as connection:
         return connection.sql(expected_sql("otif_supplier_rank")).df()
 
 
-def test_homogeneity_equals_the_test_on_the_full_table(spark, small_data, ranked):
+def test_homogeneity_equals_the_test_on_the_full_table(spark, any_data, ranked):
     n, k = ranked.deliveries_period, ranked.otif_lines
     rate = k.sum() / n.sum()
     cells = [(k, n * rate), (n - k, n * (1 - rate))]
     statistic = sum(((seen - expected) ** 2 / expected).sum() for seen, expected in cells)
-    result = delivery.otif_homogeneity(spark, small_data).first()
+    result = delivery.otif_homogeneity(spark, any_data).first()
     assert result[:4] == pytest.approx((len(ranked), rate, statistic, len(ranked) - 1))
 
 
@@ -146,8 +155,8 @@ def test_homogeneity_p_value(spark, otif_lines, p_value):
     assert ranking.homogeneity_test(rates).first().p_value == p_value
 
 
-def test_the_adjusted_bound_lies_one_bonferroni_z_below_the_rate(spark, small_data, ranked):
-    result = delivery.otif_significant_suppliers(spark, small_data).toPandas()
+def test_the_adjusted_bound_lies_one_bonferroni_z_below_the_rate(spark, any_data, ranked):
+    result = delivery.otif_significant_suppliers(spark, any_data).toPandas()
     rows = result.merge(ranked[["master_supplier_id", "deliveries_period"]])
     overall = ranked.otif_lines.sum() / ranked.deliveries_period.sum()
     z = NormalDist().inv_cdf(1 - 0.025 / len(ranked))
@@ -159,13 +168,13 @@ def test_the_adjusted_bound_lies_one_bonferroni_z_below_the_rate(spark, small_da
         assert (row.is_above, row.is_above_adjusted) == (row.otif_ci_low > overall, bound > overall)
 
 
-def test_the_scorecard_is_monotone_and_explains_its_changes(spark, small_data):
-    rows = delivery.supplier_scorecard(spark, small_data).collect()
+def test_the_scorecard_is_monotone_and_explains_its_changes(spark, any_data):
+    rows = delivery.supplier_scorecard(spark, any_data).collect()
 
     def merits(row) -> list[float]:
         return [row[name] if name == "otif_rate" else -row[name] for name in POINTS]
 
-    july = [row for row in rows if row.month == date(2026, 7, 1)]
+    july = [row for row in rows if row.month == date(2026, 7, 1) and None not in row[:7]]
     assert {row.computed_class for row in july} == {"A", "B", "C"}
     for a, b in permutations(july, 2):
         if merits(a) != merits(b) and all(x >= y for x, y in zip(merits(a), merits(b))):
@@ -206,6 +215,34 @@ def test_the_risk_model_beats_the_supplier_record_on_held_out_lines(spark, small
     assert delivery_risk.load_model(release).weights["is_emergency"] > 0
 
 
+def test_risk_is_learned_from_the_past_and_never_from_held_out_receipts(spark, warehouse):
+    # Three in four emergency lines fail and one in four planned ones, from the same supplier.
+    placed = {"order_dttm_msk": "2025-03-03 10:00:00"}
+    headers = [
+        header("rush", order_type="Аварийная", **placed),
+        header("calm", **placed),
+        header("odd", supplier_id="unseen", order_type=None, delivery_city=None),
+    ]
+    past = [(order, n) for order in ("rush", "calm") for n in range(40)]
+    lines = [line(order, n, planned_delivery_date="2025-03-10") for order, n in past]
+    lines += [line("rush", 99), line("calm", 99), line("odd", 99, item_id="unseen")]
+    arrived = [
+        receipt(order, n, received_at_utc="2025-03-08T09:00:00Z")
+        for order, n in past
+        if (n % 4 == 0) == (order == "rush")
+    ]
+
+    def risks(receipts: list[dict]) -> dict[str, float]:
+        model = model_of(spark, po_headers=headers, po_lines=lines, receipts=receipts)
+        release = delivery_risk.backtest(warehouse, model, model.settings.delivery_period)
+        return dict(values(release["held_out_scores"], "order_id", "risk"))
+
+    learned = risks(arrived)
+    assert (learned["rush"], learned["calm"]) == pytest.approx((0.75, 0.25), abs=0.05)
+    assert 0.1 < learned["odd"] < 0.9
+    assert risks([*arrived, receipt("rush", 99)]) == pytest.approx(learned)
+
+
 def test_open_lines_get_calibrated_risks(spark, small_data, warehouse):
     release = delivery_risk.score_open_lines(warehouse, open_model(spark, small_data))
     scores = release["open_line_risk"].toPandas()

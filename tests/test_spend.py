@@ -66,17 +66,17 @@ def test_the_causes_add_up_to_the_turnover_gap(spark, tiny_data):
         assert abs(sum(ordered_and_causes) - received) <= Decimal("0.04")
 
 
-def test_approximate_peer_medians_are_exact_or_near_the_middle(spark, small_data):
+def test_approximate_peer_medians_are_exact_or_near_the_middle(spark, any_data):
     quarterly = f"""
         SELECT date_trunc('quarter', month)::DATE, item_id, uom_code, master_supplier_id,
                sum(amount_rub) / sum(qty_base)
         FROM ({expected_sql("price_mart")}) GROUP BY ALL"""
     markets = defaultdict(dict)
-    with database(small_data) as connection:
+    with database(any_data) as connection:
         for *market_key, supplier, price in connection.sql(quarterly).fetchall():
             markets[tuple(market_key)][supplier] = price
 
-    rows = spend.peer_median_approx(spark, small_data).collect()
+    rows = spend.peer_median_approx(spark, any_data).collect()
     assert len(rows) == sum(len(prices) for prices in markets.values() if len(prices) >= 3)
     for row in rows:
         prices = markets[row.quarter, row.item_id, row.uom_code]
@@ -91,14 +91,14 @@ def test_approximate_peer_medians_are_exact_or_near_the_middle(spark, small_data
             assert low * (1 - 1e-12) <= row.median_others <= high * (1 + 1e-12)
 
 
-def test_approximate_quartiles_keep_their_rank_error(spark, small_data):
+def test_approximate_quartiles_keep_their_rank_error(spark, any_data):
     sorted_prices = f"""
         SELECT uom_code, list(price ORDER BY price)
         FROM ({expected_sql("ordered_prices")}) SEMI JOIN uom USING (uom_code)
         WHERE currency = 'RUB' GROUP BY 1"""
-    with database(small_data) as connection:
+    with database(any_data) as connection:
         prices = dict(connection.sql(sorted_prices).fetchall())
-    rows = quality.price_quartiles(spark, small_data).collect()
+    rows = quality.price_quartiles(spark, any_data).collect()
     assert {row.uom_code: row.row_count for row in rows} == {u: len(p) for u, p in prices.items()}
     for unit, n, *quartiles in rows:
         for q, found in zip((0.25, 0.5, 0.75), quartiles):
