@@ -9,9 +9,11 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.functions.dates import BUSINESS_ZONE
 from spendloom.plans.gate import gate_log
 from spendloom.plans.line_load import load_lines
 from spendloom.plans.model import open_model
@@ -94,6 +96,13 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> i
     return 0
 
 
+def _business_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        moment = moment.astimezone(ZoneInfo(BUSINESS_ZONE))
+    return moment.replace(tzinfo=None, microsecond=0)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendloom", description="Procurement analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -113,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    run_at = {"type": datetime.fromisoformat, "required": True, "help": "Moscow time of the run"}
+    run_at = {"type": _business_time, "required": True, "help": "in Moscow time or with an offset"}
     command("rebuild", _rebuild)
     command("refresh", _refresh).add_argument("--run-at", **run_at)
     command("load-lines", _load_lines).add_argument("--run-at", **run_at)

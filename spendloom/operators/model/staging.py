@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,12 +72,10 @@ def updated_between(raw: DataFrame, since: datetime, until: datetime) -> DataFra
 
 
 def unreadable_rows(table_name: str, raw: DataFrame) -> DataFrame:
-    """Rows with values that cannot be typed: those values by column, and the whole original."""
+    """Rows with values that cannot be typed: the names of those columns, and the original."""
     typed_columns = [name for name in raw.columns if name in COLUMN_FORMS]
     fails = {name: F.expr(f"{name} != ''") & typed_value(name).isNull() for name in typed_columns}
-    any_fails = F.lit(False)
-    for failure in fails.values():
-        any_fails |= failure
+    any_fails = reduce(operator.or_, fails.values(), F.lit(False))
     failed_names = F.array(*(F.when(failure, name) for name, failure in fails.items()))
     original = ", ".join(f"'{name}', {name}" for name in raw.columns)
     return raw.where(any_fails).select(

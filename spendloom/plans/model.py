@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Mapping
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,10 @@ from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.model import items, line_fact, lines, rates, receipts, staging, suppliers
 from spendloom.operators.model.lines import LINE_KEY
+from spendloom.session import concurrently
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.parquet import ParquetInputs
+from spendloom.sources.scratch import materialize
 
 
 class Model:
@@ -52,6 +54,15 @@ class Model:
             raise ValueError(f"The model has no tables {unknown}")
         return self._over()._give(tables)
 
+    def materialized(self, *names: str) -> Model:
+        """This model with some tables computed now, side by side, for jobs that read them often."""
+
+        def compute(name: str) -> DataFrame:
+            return self._given[name] if name in self._given else materialize(getattr(self, name))
+
+        tables = concurrently(self.spark, *(partial(compute, name) for name in names))
+        return self.using(**dict(zip(names, tables)))
+
     def seen_at(self, moment: datetime) -> Model:
         """The model of a load that sees only the line rows updated up to a business time."""
         seen = staging.updated_between(self.raw["po_lines"], datetime.min, moment)
@@ -151,6 +162,11 @@ class Model:
         """Every header with its master and rate."""
         return self._conformed(self.staged("po_headers"))
 
+    @cached_property
+    def order_lookup(self) -> DataFrame:
+        """`orders` as the side that lines are joined to."""
+        return broadcast_if_small(self.orders, self.raw["po_headers"])
+
     @cached_property
     def orders_with_history(self) -> DataFrame:
         """`orders` with the supplier version of the order date."""
@@ -173,8 +189,9 @@ class Model:
 
     def priced(self, versions: DataFrame) -> DataFrame:
         """Any choice of line versions, joined to their orders and valued in roubles."""
-        orders = broadcast_if_small(self.orders, self.raw["po_headers"])
-        return line_fact.priced_lines(versions, orders, self.dim_uom, self.unusable_items)
+        return line_fact.priced_lines(
+            versions, self.order_lookup, self.dim_uom, self.unusable_items
+        )
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -210,7 +227,7 @@ class Model:
             receipts.rejected_receipts(self.staged("receipts"), self.lines),
             invalid.selectExpr(*LINE_KEY, "'invalid_line_row' AS reason"),
             line_fact.unpriced_lines(
-                self.latest_lines, self.orders, self.dim_uom, self.unusable_items
+                self.latest_lines, self.order_lookup, self.dim_uom, self.unusable_items
             ),
         ]
         return stacked(rejects).distinct()

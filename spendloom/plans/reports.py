@@ -55,7 +55,7 @@ def turnover_bridge(model: Model) -> DataFrame:
     """Why do purchasing and finance report different turnover?"""
     return reconciliation.turnover_bridge(
         model.raw["po_lines"],
-        model.orders,
+        model.order_lookup,
         model.lines,
         model.receipts,
         model.catalogue,

@@ -17,7 +17,6 @@ from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.operators.quality.constraints import ConstraintError, integrity
 from spendloom.plans.model import Model
-from spendloom.session import concurrently
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Draft, Release, Warehouse, by_month
 
@@ -58,16 +57,9 @@ MODEL_TABLES = DIMENSIONS | FACTS
 
 
 def prepared(model: Model) -> Model:
-    """The model with the three inputs of the facts computed, side by side and once."""
-    latest_lines, receipts, orders = concurrently(
-        model.spark,
-        lambda: materialize(model.latest_lines),
-        lambda: materialize(model.receipts),
-        lambda: materialize(model.orders_with_history),
-    )
-    return model.using(
-        latest_lines=latest_lines, receipts=receipts, orders=orders, orders_with_history=orders
-    )
+    """The model with the three inputs of the facts computed once for all their readers."""
+    model = model.materialized("latest_lines", "receipts", "orders_with_history")
+    return model.using(orders=model.orders_with_history)
 
 
 def store_dimensions(draft: Draft, model: Model) -> None:

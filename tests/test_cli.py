@@ -67,7 +67,7 @@ def test_refresh_fails_when_the_gate_does(spark, tmp_path, folders, capsys):
 
 
 def test_load_lines_keeps_its_tables_in_the_output_folder(spark, tmp_path, folders):
-    assert main(["load-lines", *folders, "--run-at", "2026-03-04 02:00"]) == 0
+    assert main(["load-lines", *folders, "--run-at", "2026-03-03T23:00Z"]) == 0
     release = Warehouse(spark, str(tmp_path / "out" / "order_lines")).current()
     assert values(release["current_lines"], "order_id", "day(loaded_on)") == [("PO1", 4)]
 
