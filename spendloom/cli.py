@@ -112,13 +112,10 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.add_argument("--input", required=True, help="folder of the input tables")
         options.add_argument("--output", required=True, help="folder for tables and exports")
-        for flag, default, meaning in (
-            ("--as-of", DEFAULTS.as_of, "day of the extract"),
-            ("--since", DEFAULTS.history_start, "first order date of the model"),
-        ):
-            options.add_argument(
-                flag, type=date.fromisoformat, default=default, help=f"{meaning} ({default})"
-            )
+        options.add_argument(
+            "--settings", type=Settings.from_toml, default=DEFAULTS, help="TOML file of parameters"
+        )
+        options.add_argument("--as-of", type=date.fromisoformat, help="day of the extract")
         options.set_defaults(action=action)
         return options
 
@@ -145,5 +142,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendloom").setLevel(logging.INFO)
-    settings = Settings(as_of=args.as_of, history_start=args.since, output_dir=args.output)
+    as_of = args.as_of or args.settings.as_of
+    settings = replace(args.settings, as_of=as_of, output_dir=args.output)
     return args.action(SparkSession.getActiveSession() or build_session(), args, settings)

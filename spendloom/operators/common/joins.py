@@ -47,7 +47,6 @@ class KeySet:
         measures = [f"ifnull(sum({row_bytes}), 0)", f"min({key[0]})", f"max({key[0]})"]
         [(size, lowest, highest)] = self.rows.selectExpr(*measures).collect()
         self._in_range = F.col(key[0]).between(lowest, highest)
-        self.is_empty = size == 0
         self._side = _broadcast_within_limit(self.rows, size)
 
     def keep(self, rows: DataFrame) -> DataFrame:

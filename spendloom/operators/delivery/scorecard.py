@@ -13,8 +13,8 @@ from spendloom.functions.decimals import share
 from spendloom.operators.common.joins import lookup
 from spendloom.operators.common.ordered import rank_descending
 from spendloom.operators.delivery.otif import otif_lines
-from spendloom.operators.delivery.ranking import MIN_DELIVERIES
 from spendloom.operators.model.suppliers import MASTER
+from spendloom.settings import DEFAULTS
 from spendloom.sources.scratch import materialize
 
 TRAILING_MONTHS = 12
@@ -34,7 +34,7 @@ def trailing_measures(
     receipts: DataFrame,
     months: Period,
     as_of: date,
-    min_deliveries: int = MIN_DELIVERIES,
+    min_deliveries: int = DEFAULTS.min_deliveries,
 ) -> DataFrame:
     """The four measures of each master and month, over the twelve months that end with it.
 

@@ -69,10 +69,9 @@ def replace_touched(
     return Change(before, rows, touched)
 
 
-def sync(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> KeySet:
+def sync(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Make a stored table equal to `rows`, writing only what differs. Returns the changed keys."""
     changes = materialize(differences(draft[name], rows, key))
-    changed = KeySet(changes, key)
-    if not changed.is_empty:
+    if not changes.isEmpty():
         draft.upsert(name, changes.where("new IS NOT NULL").select(*key, "new.*"), key, changes)
-    return changed
+    return changes.select(*key)

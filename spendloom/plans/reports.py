@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.operators.delivery import definitions, ranking
+from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.model.suppliers import current_suppliers, suppliers_on
 from spendloom.operators.spend import prices, reconciliation, turnover
 from spendloom.plans.model import Model
@@ -14,7 +15,15 @@ def supplier_rates(model: Model) -> DataFrame:
     """OTIF rates of the suppliers that can be rated over the delivery period."""
     period = model.settings.delivery_period
     mart = model.planned_in(period).mart_otif_line
-    return ranking.supplier_rates(mart, model.dim_supplier, period)
+    return ranking.supplier_rates(mart, model.dim_supplier, period, model.settings.min_deliveries)
+
+
+def supplier_value_rates(model: Model) -> DataFrame:
+    """`supplier_rates` together with the rates by money."""
+    settings, period = model.settings, model.settings.delivery_period
+    model = model.planned_in(period)
+    mart = otif_lines(model.lines, model.receipts, settings.as_of, carry=["amount_rub"])
+    return ranking.supplier_value_rates(mart, model.dim_supplier, period, settings.min_deliveries)
 
 
 def otif_report(model: Model) -> DataFrame:
@@ -25,7 +34,8 @@ def otif_report(model: Model) -> DataFrame:
 def peer_prices(model: Model, across_packs: bool = False) -> DataFrame:
     """Each supplier's prices in the price period, beside the median of the others."""
     period = model.settings.price_period
-    return prices.peer_prices(model.ordered_in(period).lines, period, across_packs)
+    lines = model.ordered_in(period).lines
+    return prices.peer_prices(lines, period, across_packs, model.settings.min_peers)
 
 
 def price_anomalies(
@@ -36,7 +46,9 @@ def price_anomalies(
         peer_prices(model, across_packs),
         model.catalogue,
         suppliers_on(model.dim_supplier, model.settings.price_period.last),
-        overpayments_only=overpayments_only,
+        model.settings.anomaly_threshold,
+        model.settings.top_anomalies,
+        overpayments_only,
     )
 
 
@@ -48,7 +60,8 @@ def ordered_turnover(model: Model) -> DataFrame:
 
 def spend_concentration(model: Model) -> DataFrame:
     """How many suppliers make up 80% of each category?"""
-    return turnover.concentration(ordered_turnover(model), current_suppliers(model.dim_supplier))
+    suppliers = current_suppliers(model.dim_supplier)
+    return turnover.concentration(ordered_turnover(model), suppliers, model.settings.core_pct)
 
 
 def turnover_bridge(model: Model) -> DataFrame:

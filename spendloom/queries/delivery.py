@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import Period, month_start
 from spendloom.operators.delivery import definitions, ranking, scorecard, signals
-from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.model.lines import latest_with_first_qty, month_end_versions
 from spendloom.plans import delivery_risk, reports
-from spendloom.plans.model import Model, open_model
+from spendloom.plans.model import open_model
 from spendloom.queries.output import stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 
 
-def _value_rates(model: Model) -> DataFrame:
-    model = model.planned_in(model.settings.delivery_period)
-    mart = otif_lines(model.lines, model.receipts, model.settings.as_of, carry=["amount_rub"])
-    return ranking.supplier_value_rates(mart, model.dim_supplier, model.settings.delivery_period)
-
-
 def otif_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank suppliers within their class by OTIF over six months, with the monthly trend."""
     return reports.otif_report(open_model(spark, data_dir, settings))
@@ -44,13 +37,14 @@ def otif_value_weighted(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank suppliers by the share of money, not of lines, that arrived on time and in full."""
-    rates = _value_rates(open_model(spark, data_dir, settings))
+    rates = reports.supplier_value_rates(open_model(spark, data_dir, settings))
     return ranking.value_ranking(rates, settings.delivery_period)
 
 
 def otif_rank_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far suppliers move in the ranking when OTIF is weighted by money."""
-    return ranking.rank_shift(_value_rates(open_model(spark, data_dir, settings)))
+    rates = reports.supplier_value_rates(open_model(spark, data_dir, settings))
+    return ranking.rank_shift(rates)
 
 
 def otif_by_class(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,7 +110,11 @@ def declining_otif(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Suppliers whose OTIF fell in the last closed month, and for how long it has been falling."""
     model = open_model(spark, data_dir, settings)
     return ranking.declining_suppliers(
-        model.mart_otif_line, model.dim_supplier, settings.closed_months, settings.delivery_period
+        model.mart_otif_line,
+        model.dim_supplier,
+        settings.closed_months,
+        settings.delivery_period,
+        settings.min_deliveries,
     )
 
 
@@ -155,7 +153,9 @@ def supplier_scorecard(
     model = open_model(spark, data_dir, settings)
     first = month_start(settings.history_start, scorecard.TRAILING_MONTHS)
     months = Period(first, settings.closed_months.last)
-    measures = scorecard.trailing_measures(model.lines, model.receipts, months, settings.as_of)
+    measures = scorecard.trailing_measures(
+        model.lines, model.receipts, months, settings.as_of, settings.min_deliveries
+    )
     return scorecard.scorecard(measures)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +18,11 @@ class Settings:
         history_start: First day of the exchange-rate calendar, and so of the line fact.
         suspect_currencies: Currencies whose orders are often priced in another one. Their lines
             are flagged and left out of price comparisons.
+        min_deliveries: Lines that a supplier needs in a period to be rated.
+        min_peers: Other suppliers that a price needs to be compared.
+        anomaly_threshold: Share of the peers' median beyond which a price stands out.
+        top_anomalies: Rows of a report of price anomalies.
+        core_pct: Percentage of a category's turnover that its core suppliers make up.
         double_publication: The days on which receipts went to both the legacy and the new topic.
         output_dir: Folder under which jobs keep their tables between runs. Without it, each run
             starts afresh in a new folder under `spark.checkpoint.dir`.
@@ -25,9 +31,25 @@ class Settings:
     as_of: date = date(2026, 8, 12)
     history_start: date = date(2024, 1, 1)
     suspect_currencies: tuple[str, ...] = ("CNY",)
+    min_deliveries: int = 20
+    min_peers: int = 2
+    anomaly_threshold: float = 0.15
+    top_anomalies: int = 15
+    core_pct: int = 80
     double_publication: Period = Period(date(2026, 7, 1), date(2026, 7, 14))
     output_dir: str | None = None
 
+    @classmethod
+    def from_toml(cls, path: str) -> Settings:
+        """The defaults, overridden by a TOML file. A period is a list of its first and last day."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        if "suspect_currencies" in values:
+            values["suspect_currencies"] = tuple(values["suspect_currencies"])
+        if "double_publication" in values:
+            values["double_publication"] = Period(*values["double_publication"])
+        return cls(**values)
+
     @property
     def calendar(self) -> Period:
         """Every day that has exchange rates."""

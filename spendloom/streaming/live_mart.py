@@ -36,7 +36,7 @@ def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of
             days = Period(earlier + ONE_DAY, later)
             receipts = stacked(draft[name] for name in (_EXPORT, _STATE) if name in draft)
             concerned = [
-                sync(draft, _LINES, lines, LINE_KEY).rows,
+                sync(draft, _LINES, lines, LINE_KEY),
                 draft[_LINES].where(days.contains("planned_delivery_date")),
                 receipts.where(days.contains("received_date_msk")),
             ]

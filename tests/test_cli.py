@@ -86,6 +86,15 @@ def test_run_exports_a_query_with_its_header(folders, capsys, as_of, days_overdu
     assert [row[header.index("days_overdue")] for row in rows] == days_overdue
 
 
+def test_a_settings_file_changes_the_rules(tmp_path, folders, capsys):
+    settings = tmp_path / "settings.toml"
+    settings.write_text("as_of = 2026-04-02\nmin_deliveries = 1\nsuspect_currencies = []\n")
+    assert main(["run", "otif_report", *folders, "--settings", str(settings)]) == 0
+    header, *rows = exported_rows(capsys.readouterr().out.strip())
+    months = [row[header.index("month")] for row in rows]
+    assert (months[0], months[-1]) == ("2025-10", "2026-03")
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(QUERIES)
