@@ -177,11 +177,12 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add one Parquet file to the input table of that name."""
+    """Add one Parquet file to the input table of that name, so that it appears whole."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow(SCHEMAS[name], rows)
-    pq.write_table(content, target / f"part-{next(_serial):06d}.parquet")
+    pq.write_table(content, target / ".unfinished")
+    (target / ".unfinished").rename(target / f"part-{next(_serial):06d}.parquet")
 
 
 def extracts(**tables: list[dict]) -> dict[str, list[dict]]:

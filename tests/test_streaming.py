@@ -94,6 +94,19 @@ def test_a_batch_that_was_interrupted_counts_once(spark, warehouse, tmp_path, pu
     assert values(landed, "payload") == ["", '{"cut', None]
 
 
+def test_a_running_job_picks_up_new_files(spark, warehouse, tmp_path):
+    add_file(tmp_path, "wms_messages", [message("first")])
+    stream = stream_from_files(spark, str(tmp_path))
+    running = runner.start(stream, warehouse, intake.land, processingTime="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        add_file(tmp_path, "wms_messages", [message("second")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.current()["raw_messages"], "payload") == ["first", "second"]
+
+
 def test_a_stream_without_messages_has_empty_tables(spark, warehouse, tmp_path):
     (tmp_path / "wms_messages.parquet").mkdir()
     stream = stream_from_files(spark, str(tmp_path))
