@@ -69,9 +69,15 @@ def replace_touched(
     return Change(before, rows, touched)
 
 
-def sync(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Make a stored table equal to `rows`, writing only what differs. Returns the changed keys."""
-    changes = materialize(differences(draft[name], rows, key))
+def sync(
+    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], within: KeySet | None = None
+) -> DataFrame:
+    """Make a stored table, or its part `within` some keys, equal to `rows`.
+
+    Only what differs is written. Returns the keys that changed.
+    """
+    stored = within.keep(draft[name]) if within else draft[name]
+    changes = materialize(differences(stored, rows, key))
     if not changes.isEmpty():
         draft.upsert(name, changes.where("new IS NOT NULL").select(*key, "new.*"), key, changes)
     return changes.select(*key)

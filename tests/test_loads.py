@@ -102,7 +102,11 @@ def test_a_refresh_equals_a_full_build_whatever_changed(spark, warehouse, monkey
     for name in star_schema.MODEL_TABLES:
         assert_same_rows(warehouse.current()[name], getattr(full, name))
     rewritten = spark.read.parquet(warehouse.folder / "tables/fct_po_line/000002-*")
-    assert set(values(rewritten, "line_no")) == {1, 2, 3, 4, 5, 10}
+    assert values(rewritten.select("order_id", "line_no").distinct(), "order_id", "line_no") == [
+        *(("PO1", line_no) for line_no in (1, 2, 4, 5)),
+        ("PO2", 1),
+        ("PO3", 1),
+    ]
 
 
 @pytest.mark.parametrize(
