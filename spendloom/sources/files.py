@@ -44,11 +44,14 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
+        self.create_bytes(relative, text.encode())
+
+    def create_bytes(self, relative: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; fail if it is already there."""
         pending = self._hadoop_path(self / f"{relative}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         target = self._hadoop_path(self / relative)
