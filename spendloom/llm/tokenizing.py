@@ -4,21 +4,31 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import string
 import zlib
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spendloom.llm.arrays import flat_values, lists, offsets_of
+from spendloom.llm.arrays import flat_bytes, flat_values, lists, offsets_of, strings
 from spendloom.llm.word_cache import WordCache
 from spendloom.llm.words import split_words
 
 _WORDS_PER_CALL = 128
 
-# A tokenizer that keeps white space, or looks across it, encodes this unlike its single words.
-_PROBE = " It's  a test,\tof the\nwhite space 12 34 .\r\n\x0b\x0cEnd ΟΔΟΣ ́é "
+# A tokenizer that keeps white space or case, or looks across a cut, encodes this unlike its parts.
+_PROBE = " It's  a Test,\tof the\nwhite space 12 34 .\r\n\x0b\x0cEnd ΟΔΟΣ \u0301é " + " ".join(
+    f"Go{mark}s{mark}{mark}" for mark in string.punctuation
+)
+# 1 for an ASCII letter, 2 for ASCII punctuation, and 4 for any other byte.
+_KIND_OF_BYTE = bytes(
+    1 if chr(b) in string.ascii_letters else 2 if chr(b) in string.punctuation else 4
+    for b in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,39 +39,65 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Encodes whole texts without special tokens, and appends `end_id` to each.
 
-    The file is read once, where the job starts. If the tokenizer drops white space, each distinct
-    word is encoded only once, which gives the same ids several times faster. With
-    `specials_as_text`, a special token spelt out in a document is ordinary text.
+    The file is read once, where the job starts. Texts are cut into the smallest parts that the
+    tokenizer is found to encode independently, and each distinct part is encoded only once, which
+    gives the same ids several times faster. With `specials_as_text`, a special token spelt out in a
+    document is ordinary text.
     """
 
     def __init__(self, file: str, end_id: int, specials_as_text: bool = False):
         self.end_id = end_id
         self._specials_as_text = specials_as_text
         self._tokenizer = Tokenizer.from_file(file)
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = WordCache(self._encode_words)
-        probe = pa.array([_PROBE])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = all(token.content.split() == [token.content] for token in added) and (
-            np.array_equal(self._encode_texts(probe)[0], self._cache.ids(*split_words(probe))[0])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._any_added = "|".join(map(re.escape, added))
+        self._plain_is_ready = not any(map(str.isalpha, added)) and all(
+            self._model_ids(word) == self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in ("a", "unbelievable", string.ascii_lowercase)
         )
+        probe = pa.array([" ".join([_PROBE, *added])])
+        self._by_word = self._encodes_apart(probe, split_words(probe))
+        probe = pa.array([_PROBE])
+        self._by_part = self._by_word and self._encodes_apart(probe, _split_off_punctuation(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         # This switch is not part of what a tokenizer pickles.
         self._tokenizer.encode_special_tokens = self._specials_as_text
-        if self._by_word:
+        if self._by_part and not self._spells_added_token(texts):
+            ids, offsets = self._cache.ids(*_split_off_punctuation(texts))
+        elif self._by_word:
             ids, offsets = self._cache.ids(*split_words(texts))
         else:
             ids, offsets = self._encode_texts(texts)
         return lists(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
 
+    def _encodes_apart(self, probe: pa.Array, parts: tuple[pa.Array, np.ndarray]) -> bool:
+        return np.array_equal(self._encode_texts(probe)[0], self._cache.ids(*parts)[0])
+
+    def _spells_added_token(self, texts: pa.Array) -> bool:
+        found = pc.match_substring_regex(texts, self._any_added, ignore_case=True)
+        return bool(self._any_added) and pc.any(found).as_py()
+
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode(x, add_special_tokens=False).ids for x in texts.to_pylist()]
         return flat_values(pa.array(ids, pa.list_(pa.int32())))
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize(word)]
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        """Words of a-z go straight to the model, if normalising and splitting leave those alone."""
+        spelt = words.to_numpy(zero_copy_only=False)
+        plain = np.array(pc.match_substring_regex(words, "^[a-z]+$")) & self._plain_is_ready
+        ready = pa.array(map(self._model_ids, spelt[plain]), pa.list_(pa.int32()))
+        both = pa.concat_arrays([lists(*self._encode_in_groups(spelt[~plain].tolist())), ready])
+        return flat_values(both.take(np.argsort(np.argsort(plain, kind="stable"))))
+
+    def _encode_in_groups(self, spelt: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], np.zeros(len(spelt), np.int64)
         for first in range(0, len(spelt), _WORDS_PER_CALL):
             group = spelt[first : first + _WORDS_PER_CALL]
@@ -72,6 +108,18 @@ class DocumentEncoder:
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths)
 
 
+def _split_off_punctuation(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words with A-Z in lower case, cut once more wherever punctuation follows a letter."""
+    words, first_word = split_words(pc.ascii_lower(texts))
+    data, word_starts = flat_bytes(words)
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = kinds[1:] - kinds[:-1] == 1
+    begins[word_starts] = True
+    starts = np.flatnonzero(begins)
+    return strings(data, starts), np.searchsorted(starts, word_starts[first_word])
+
+
 def _little_endian(encoded: pa.Array) -> list[np.ndarray]:
     ids, offsets = flat_values(encoded)
     return np.split(ids.astype("<u4"), offsets[1:-1])
