@@ -65,6 +65,17 @@ def rounded_ratio(
     return rounded(quotient * shift, precision, scale)
 
 
+def long_quotient(amount: str, quantity: str) -> Column:
+    """A `decimal(30, 2)` over a `decimal(28, 4)` with eighteen decimals; null if the latter is 0.
+
+    Spark would keep only six, so the remainder is divided apart, shifted by twelve places.
+    """
+    remainder = f"CAST(try_mod({amount}, {quantity}) AS DECIMAL(28, 4))"
+    whole = f"CAST(try_divide({amount} - {remainder}, {quantity}) AS DECIMAL(18, 0))"
+    shifted = f"CAST(try_divide({remainder} * 1000000, {quantity} * 0.000001) AS DECIMAL(19, 6))"
+    return F.expr(f"CAST({whole} + {shifted} * 0.000000000001 AS DECIMAL(36, 18))")
+
+
 def rounded_double(value: Expression, precision: int, scale: int) -> Column:
     """Round a computed double, first dropping the binary noise that would hide an exact half."""
     return rounded(rounded(value, 38, scale + 8), precision, scale)
