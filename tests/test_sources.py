@@ -57,6 +57,30 @@ def test_a_plain_extract_is_split_between_tasks(spark, tmp_path, set_conf):
     assert values(loaded, "uom_name") == ["x;y"] * 1000
 
 
+@pytest.mark.parametrize(
+    "broken",
+    [
+        ['B;"unclosed;PCS;1'],
+        ['B;b;PCS;"1'],
+        ["B;b;extra;PCS;1", "C;short"],
+        ['B;"first;PCS;1', 'C;"second;PCS;1'],
+    ],
+)
+def test_every_line_of_a_malformed_extract_is_loaded_or_reported(spark, tmp_path, warehouse, broken):
+    """The broken lines are made up."""
+    for name in EXTRACT_COLUMNS:
+        (tmp_path / f"{name}.csv").write_text(";".join(EXTRACT_COLUMNS[name]) + "\n")
+    with open(tmp_path / "uom.csv", "a") as file:
+        file.writelines(f"{text}\n" for text in ['A;"a;""x""";PCS;1', *broken, 'Z;5" pipe;M;'])
+    loaded = layers.load_raw_layer(warehouse, str(tmp_path))
+    assert values(loaded["uom"], *EXTRACT_COLUMNS["uom"]) == [
+        ("A", 'a;"x"', "PCS", "1"),
+        ("Z", '5" pipe', "M", None),
+    ]
+    reported = values(loaded["malformed_records"], "table_name", r"btrim(text, '\n')")
+    assert reported == [("uom", text) for text in broken]
+
+
 def test_staging_keeps_unreadable_rows_twice(spark, warehouse):
     raw = model_of(spark, po_lines=[line(), line(qty="12,5", price="", line_no="2a")]).raw
     staged = layers.load_staging_layer(warehouse, raw)
