@@ -8,13 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import Expression, named
+from spendloom.functions.columns import Expression, named, total
+from spendloom.functions.dates import Period
+from spendloom.session import shuffle_partitions
 from spendloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# Rows in memory are taken to be at most this many times what Spark estimates from their files.
+_MAX_UNDERESTIMATE = 16
+
+
+def _bytes_in_memory(rows: DataFrame) -> Column:
+    """Aggregate for the size of a hash table of the rows: a header, a word per value, and text."""
+    texts = "".join(f", `{name}`" for name, kind in rows.dtypes if kind == "string")
+    return total(f"{24 + 8 * len(rows.columns)} + octet_length(concat_ws(''{texts}))")
 
 
 def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
@@ -23,12 +33,15 @@ def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
-    """Have rows broadcast if the stored table that bounds them is within `MAX_BROADCAST_BYTES`.
+    """Have rows broadcast if they are within `MAX_BROADCAST_BYTES`.
 
-    Spark knows the size of a stored table, but takes any result of a join to be huge and would
-    shuffle the other side before finding out otherwise.
+    Spark takes any result of a join to be huge, and would shuffle the other side before finding out
+    otherwise. The stored table that has a row for each of them settles the clear cases; where it
+    leaves a doubt, the rows themselves are measured.
     """
     size = no_larger_than._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= MAX_BROADCAST_BYTES < size * _MAX_UNDERESTIMATE:
+        [(size,)] = rows.agg(_bytes_in_memory(rows)).collect()
     return _broadcast_within_limit(rows, size)
 
 
@@ -36,17 +49,19 @@ class KeySet:
     """The distinct keys of some rows, for cutting large tables down to them.
 
     The keys are checkpointed and measured. Up to `MAX_BROADCAST_BYTES` they are broadcast, so that
-    the large table is scanned but not shuffled. Their range is pushed into the scan as well: ids
-    tend to rise with time, so a night's keys let it skip most files of the history.
+    the large table is scanned but not shuffled. The range of each key column is pushed into the
+    scan as well: ids tend to rise with time, so a night's keys let it skip most files of the history.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
         self.rows = materialize(rows.selectExpr(*key).distinct())
-        row_bytes = f"32 + octet_length(concat_ws('', {', '.join(key)}))"
-        measures = [f"ifnull(sum({row_bytes}), 0)", f"min({key[0]})", f"max({key[0]})"]
-        [(size, lowest, highest)] = self.rows.selectExpr(*measures).collect()
-        self._in_range = F.col(key[0]).between(lowest, highest)
+        bounds = [pick(name) for name in key for pick in (F.min, F.max)]
+        [(size, *ends)] = self.rows.agg(_bytes_in_memory(self.rows), *bounds).collect()
+        self._in_range = F.lit(True)
+        for name, lowest, highest in zip(key, ends[::2], ends[1::2]):
+            if lowest is None or isinstance(lowest, str | int):
+                self._in_range &= F.col(name).between(lowest, highest)
         self._side = _broadcast_within_limit(self.rows, size)
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -77,19 +92,36 @@ def with_match_flag(rows: DataFrame, other: DataFrame, key: Sequence[str], flag:
 
 
 def with_version_in_force(
-    rows: DataFrame, versions: DataFrame, key: Sequence[str], day: str, **picks: Expression
+    rows: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    day: str,
+    calendar: Period | None = None,
+    **picks: Expression,
 ) -> DataFrame:
     """Add aggregates over the versions of each row's key that are valid on its `day`.
 
     Versions run from `valid_from` to `valid_to` inclusive and may overlap; the picks are null
     where none applies. The range is tested once per distinct key and day, of which a key has no
     more than the calendar, and rows then find their answer by equality. So overlaps never
-    multiply rows, and a hot key is spread over its days.
+    multiply rows.
+
+    Where one key can have any number of versions, pass the `calendar` that holds all days. Days
+    then meet only the versions of their own month, and the months of a hot key go to many tasks.
     """
+    days, on = rows.select(*key, day).distinct(), list(key)
+    if calendar:
+        on.append("_month")
+        first = f"greatest(valid_from, DATE '{calendar.first}')"
+        last = f"least(valid_to, DATE '{calendar.last}')"
+        months = F.expr(f"explode(sequence(trunc({first}, 'MONTH'), {last}, INTERVAL 1 MONTH))")
+        # Few bytes can make many pairs, so Spark must not merge these partitions by their size.
+        tasks = shuffle_partitions(rows.sparkSession)
+        versions = versions.where(f"{first} <= {last}").withColumn("_month", months)
+        versions = versions.repartition(tasks, *on).hint("merge")
+        days = days.withColumn("_month", F.trunc(day, "MONTH")).repartition(tasks, *on)
     answers = (
-        rows.select(*key, day)
-        .distinct()
-        .join(versions, list(key))
+        days.join(versions, on)
         .where(f"{day} BETWEEN valid_from AND valid_to")
         .groupBy(*key, day)
         .agg(*named(**picks))

@@ -260,9 +260,12 @@ def _by_group_size(rows: DataFrame, key: Sequence[str], small: _Step, large: _St
 def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number consecutive ranges of the sorted rows.
 
+    There are as many as it takes to keep each within the limit. A limit below the default is
+    followed only until every task has a few slices, since more would bring nothing but overhead.
     The ranges come from a sample, so they are checkpointed: every reader must see the same ones.
     """
-    needed = max(1, math.ceil(rows.count() / _max_group_rows(rows)))
-    slices = min(needed, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession))
+    n_rows, limit = rows.count(), _max_group_rows(rows)
+    per_task = n_rows / (SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession))
+    slices = max(1, math.ceil(n_rows / max(limit, min(per_task, DEFAULT_MAX_GROUP_ROWS))))
     ranges = rows.repartitionByRange(slices, *key, *order)
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import parsing
 from spendloom.functions.columns import named
-from spendloom.functions.dates import OPEN_END
+from spendloom.functions.dates import OPEN_END, Period
 from spendloom.functions.decimals import rouble_value, rounded
 from spendloom.functions.payloads import field
 from spendloom.operators.common.joins import lookup, with_version_in_force
@@ -81,7 +81,9 @@ def price_entries(contracts: DataFrame) -> DataFrame:
     )
 
 
-def price_check(lines: DataFrame, entries: DataFrame, masters: DataFrame) -> DataFrame:
+def price_check(
+    lines: DataFrame, entries: DataFrame, masters: DataFrame, calendar: Period
+) -> DataFrame:
     """Each active line against the agreed price in force on its order date, if there is one.
 
     A contract under any code of the master counts. Of several, the one that started last wins,
@@ -102,7 +104,7 @@ def price_check(lines: DataFrame, entries: DataFrame, masters: DataFrame) -> Dat
     )
     best = "min(struct(-unix_date(valid_from), price, contract_id, entry_no))"
     return (
-        with_version_in_force(covered, offers, terms, "order_date", agreed=best)
+        with_version_in_force(covered, offers, terms, "order_date", calendar, agreed=best)
         .where("agreed IS NOT NULL")
         .select(
             *LINE_KEY,

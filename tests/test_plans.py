@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from spendloom import open_model
-from spendloom.operators.common.joins import lookup
+from spendloom import Settings, open_model
+from spendloom.operators.common import joins
+from spendloom.operators.common.joins import broadcast_if_small, lookup, with_version_in_force
 from spendloom.queries import delivery, model, quality, spend
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,6 +52,24 @@ def test_a_hot_key_is_split_in_a_lookup(spark, set_conf, how):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_months_of_a_key_with_many_versions_go_to_many_tasks(spark):
+    days = spark.range(900).selectExpr("id DIV 900 AS k", "date_add('2024-01-01', int(id)) AS day")
+    versions = days.selectExpr("k", "day AS valid_from", "date_add(day, 40) AS valid_to")
+    found = with_version_in_force(days, versions, ["k"], "day", Settings().calendar, n="count(*)")
+    assert sorted(row.n for row in found.collect()) == [*range(1, 41), *[41] * 860]
+    spread = r"hashpartitioning\(k#\w+, _month#\w+, 8\), REPARTITION_BY_NUM"
+    assert re.search(spread, plan_of(found))
+
+
+def test_a_side_in_doubt_is_broadcast_by_its_own_size(spark, monkeypatch, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    keys = spark.range(1000)
+    for width, is_broadcast in ((10, True), (500, False)):
+        side = broadcast_if_small(keys.selectExpr("id", f"repeat('x', {width}) AS text"), keys)
+        assert ("Broadcast" in plan_of(keys.join(side, "id"))) == is_broadcast
+
+
 def test_the_latest_version_takes_one_shuffle_unless_versions_are_counted(spark, tiny_data):
     latest = open_model(spark, tiny_data).latest_lines
     assert plan_of(latest.drop("version_cnt")).count("Exchange") == 1
