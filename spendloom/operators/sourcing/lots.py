@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import named
+from spendloom.functions.dates import local_date
 from spendloom.functions.payloads import field, json_array
 from spendloom.operators.common.joins import lookup
 from spendloom.operators.common.ordered import running_totals
 from spendloom.operators.common.rows import Precedence, computed_once
 from spendloom.operators.model.lines import ACTIVE
 from spendloom.operators.model.suppliers import MASTER
+from spendloom.sources.scratch import materialize
 
 LOT_KEY = ["tender_id", "lot_id"]
 LOT_COLUMNS = [*LOT_KEY, "item_id", "qty", "winner_inn", "order_id", "run_id"]
+ATTEMPT_KEY = ["run_id", "tender_id", "attempt_no"]
 ATTEMPT_ORDER = ["fetched_at", "run_id", "attempt_no"]
 
 # A lot is as in the latest response that had it, so one that is omitted later stays.
@@ -24,6 +29,8 @@ LAST_FETCH = Precedence(["tender_id"], ["run_id", "succeeded", "fetched_at", "at
 
 REQUESTS_PER_MINUTE = 100
 MAX_FAILED_SHARE = 0.01
+RECHECK_AFTER_DAYS = 30
+OPEN_STATUSES = ("collecting", "evaluating")
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
@@ -60,6 +67,49 @@ def attempt_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def fetch_queue(tenders: DataFrame, parsed: DataFrame, plan_date: date) -> DataFrame:
+    """When the lots of each current tender must be fetched next, and the `reason`.
+
+    A tender is due at once if it was never fetched ('new'), has changed since ('changed') or is
+    still open ('active'). The others are rechecked some weeks after their last success.
+    """
+    attempt = f"struct({', '.join(ATTEMPT_ORDER)}) AS attempt"
+    attempts = materialize(
+        parsed.selectExpr("tender_id", attempt, "http_status", "lots IS NOT NULL AS succeeded")
+    )
+    successes = (
+        attempts.where("succeeded")
+        .groupBy("tender_id")
+        .agg(*named(success="max(attempt)", loaded_run="max(attempt.run_id)"))
+    )
+    failures = (
+        lookup(attempts, successes, ["tender_id"])
+        .where("success IS NULL OR attempt > success")
+        .groupBy("tender_id")
+        .agg(*named(failures="count(*)", last_error_status="max_by(http_status, attempt)"))
+    )
+    reason = f"""CASE WHEN success IS NULL THEN 'new' WHEN loaded_run < valid_from_run THEN 'changed'
+                      WHEN status IN {OPEN_STATUSES} THEN 'active' ELSE 'recheck' END"""
+    recheck_on = F.date_add(local_date("loaded_at"), RECHECK_AFTER_DAYS)
+    return (
+        tenders.where("is_current AND NOT is_deleted")
+        .join(successes, "tender_id", "left")
+        .join(failures, "tender_id", "left")
+        .selectExpr(
+            "portal",
+            "tender_id",
+            "status",
+            "success.fetched_at AS loaded_at",
+            "ifnull(failures, 0) AS failed_attempts",
+            "last_error_status",
+            f"{reason} AS reason",
+        )
+        .withColumn(
+            "due_on", F.greatest(F.when(F.expr("reason = 'recheck'"), recheck_on), F.lit(plan_date))
+        )
+    )
+
+
 def _peak_requests(responses: DataFrame) -> DataFrame:
     """The most requests of each run within any 60 seconds.
 

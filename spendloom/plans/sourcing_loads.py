@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import named
-from spendloom.operators.common.joins import KeySet, lookup
+from spendloom.operators.common.joins import KeySet, lookup, unseen
 from spendloom.operators.common.rows import keep_last
 from spendloom.operators.sourcing import contracts, lots, tenders
 from spendloom.operators.sourcing.pages import PAGE_KEY, RUN_KEY, broken_pages, parsed_pages
 from spendloom.operators.sourcing.tenders import TENDER_KEY
 from spendloom.plans.merges import append_unseen, merge_winners
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Release, Warehouse
+from spendloom.sources.warehouse import Draft, Release, Warehouse
 
 
 def _pending_pages(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, KeySet]:
@@ -67,10 +67,22 @@ def load_tenders(warehouse: Warehouse, pages: DataFrame) -> Release:
         return draft.publish()
 
 
+def _not_yet_applied(draft: Draft, landed: DataFrame, key: list[str]) -> DataFrame:
+    """The responses that no earlier run took. Keys decide that, so old payloads are not parsed."""
+    keys = landed.select(*key)
+    if "applied_responses" not in draft:
+        draft.replace("applied_responses", keys.distinct())
+        return landed
+    new = KeySet(unseen(keys, draft["applied_responses"], key), key)
+    draft.append("applied_responses", new.rows)
+    return new.keep(landed)
+
+
 def load_contracts(warehouse: Warehouse, pages: DataFrame) -> Release:
     """Upsert `contracts` and `contract_prices`. A newer record replaces its contract whole."""
-    parsed = materialize(parsed_pages(pages, "contracts"))
     with warehouse.draft() as draft:
+        new = _not_yet_applied(draft, pages.where("endpoint = 'contracts'"), PAGE_KEY)
+        parsed = materialize(parsed_pages(new, "contracts"))
         append_unseen(draft, "broken_pages", broken_pages(parsed), PAGE_KEY)
         append_unseen(draft, "broken_records", contracts.broken_records(parsed))
         records = contracts.contract_records(parsed)
@@ -86,8 +98,9 @@ def load_contracts(warehouse: Warehouse, pages: DataFrame) -> Release:
 
 def load_lots(warehouse: Warehouse, responses: DataFrame) -> Release:
     """Upsert `tender_lots`, and keep `failed_tenders`: those whose last run got no answer."""
-    parsed = materialize(lots.parsed_responses(responses))
     with warehouse.draft() as draft:
+        new = _not_yet_applied(draft, responses, lots.ATTEMPT_KEY)
+        parsed = materialize(lots.parsed_responses(new))
         merge_winners(draft, "tender_lots", lots.fetched_lots(parsed), lots.LATEST_LOT)
         attempts = lots.attempt_outcomes(parsed)
         fetches = merge_winners(draft, "last_fetches", attempts, lots.LAST_FETCH)

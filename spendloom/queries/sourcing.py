@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.operators.sourcing import contracts, lots, tenders
+from spendloom.functions.dates import ONE_DAY
+from spendloom.operators.sourcing import contracts, list_prices, lots, tenders
 from spendloom.operators.sourcing.item_matching import match_items
 from spendloom.operators.sourcing.pages import parsed_pages
 from spendloom.plans import sourcing_loads
 from spendloom.plans.model import open_model
+from spendloom.plans.price_lists import load_mailed_sheets
 from spendloom.queries.output import stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.parquet import read_table
@@ -67,6 +69,14 @@ def lot_run_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return lots.run_metrics(lots.parsed_responses(responses))
 
 
+def lot_fetch_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store when each tender's lots must be fetched next, planned on the day after the extract."""
+    responses = lots.parsed_responses(read_table(spark, data_dir, "srm_lot_responses"))
+    versions = tender_versions(spark, data_dir, settings)
+    queue = lots.fetch_queue(versions, responses, settings.as_of + ONE_DAY)
+    return stored(queue, settings, "lot_fetch_queue")
+
+
 def tender_award_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -90,7 +100,7 @@ def contract_price_check(
     """Compare each order line with the contract price in force on its order date."""
     model = open_model(spark, data_dir, settings)
     agreed = _agreed_prices(model.raw["srm_pages"])
-    return contracts.price_check(model.lines, agreed, model.map_supplier_master)
+    return contracts.price_check(model.lines, agreed, model.map_supplier_master, settings.calendar)
 
 
 def price_list_item_match(
@@ -109,3 +119,26 @@ def price_list_item_match(
     matches = materialize(match_items(materialize(entries), model.staged("item_cards")))
     stored(matches.where("needs_review"), settings, "doubtful_matches")
     return matches
+
+
+def price_list_offers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Read item, unit, price, currency and validity out of suppliers' sheets, and store them."""
+    warehouse = warehouse_for(spark, settings, "mailed_price_lists")
+    return load_mailed_sheets(warehouse, open_model(spark, data_dir, settings))["offers"]
+
+
+def price_list_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare each order line with its supplier's list price; store those above it."""
+    model = open_model(spark, data_dir, settings)
+    offers = price_list_offers(spark, data_dir, settings)
+    checked = materialize(
+        list_prices.price_check(
+            model.lines, offers, model.map_supplier_master, model.fx_rate_daily, settings.calendar
+        )
+    )
+    stored(checked.where("is_above_list"), settings, "lines_above_list")
+    return checked

@@ -42,6 +42,8 @@ FEED_SCHEMAS = {
         "doc_id BIGINT, doc_type STRING, order_id STRING, line_no INT, posted_on DATE, "
         "amount DECIMAL(18, 2)"
     ),
+    "price_list_sheets": "sheet_id BIGINT, supplier_id STRING, received_on DATE",
+    "price_list_cells": "sheet_id BIGINT, row_no INT, column_no INT, text STRING",
 }
 
 SCHEMAS = {

@@ -161,6 +161,15 @@ def page(run_id: int, records: list | str | None, **values) -> dict:
     } | values
 
 
+def cells(sheet_id: int, rows: list[list[str | None]]) -> list[dict]:
+    """The cells of a price list, from its rows."""
+    return [
+        {"sheet_id": sheet_id, "row_no": row_no, "column_no": column_no, "text": text}
+        for row_no, row in enumerate(rows, start=1)
+        for column_no, text in enumerate(row, start=1)
+    ]
+
+
 def _arrow(schema: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -199,6 +208,13 @@ def extracts(**tables: list[dict]) -> dict[str, list[dict]]:
     return {name: [] for name in EXTRACT_COLUMNS} | defaults | tables
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write `extracts`, and any other tables given, as a folder of inputs."""
+    for name, rows in extracts(**tables).items():
+        add_file(folder, name, rows)
+    return str(folder)
+
+
 def model_of(spark: SparkSession, settings: Settings = Settings(), **tables: list[dict]) -> Model:
     """The model over `extracts`."""
     rows = extracts(**tables)

@@ -50,9 +50,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result equals that of a DuckDB statement over the same input tables."""
+def assert_matches_sql(
+    actual: DataFrame, sql: str, data_dir: str | Path, **further: DataFrame
+) -> None:
+    """The result equals that of a DuckDB statement over the same input and any `further` tables."""
     with database(data_dir) as connection:
+        for name, rows in further.items():
+            connection.register(name, rows.toArrow())
         assert_same_table(actual.toArrow(), connection.sql(sql).to_arrow_table())
 
 

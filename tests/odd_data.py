@@ -28,8 +28,10 @@ _ALWAYS_FILLED = {
     "srm_pages": {"run_id", "portal", "endpoint", "pass_no", "page_no", "fetched_at"},
     "srm_lot_responses": {"tender_id", "run_id", "attempt_no", "fetched_at", "http_status"},
     "finance_docs": {"doc_id", "doc_type", "posted_on", "amount"},
+    "price_list_sheets": {"sheet_id", "received_on"},
+    "price_list_cells": {"sheet_id", "row_no", "column_no"},
 }
-_NEVER_REPEATED = {"po_headers", "supplier_cards", "item_cards", "uom", "fx_rates"}
+_NEVER_REPEATED = set("po_headers supplier_cards item_cards uom fx_rates price_list_sheets".split())
 
 
 def write_odd_copy(source: str, target: Path) -> None:

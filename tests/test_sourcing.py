@@ -111,7 +111,7 @@ def test_descriptions_are_matched_despite_their_wording(spark):
         "QJ81357 РОЛИК": ("A", False),
         "таунирбру съем. ролик": ("B", False),
         "Ролик сборный Таунрбру": ("A", False),
-        "Ролик съемный cr 23386": ("B", False),
+        "Ролик съемный cr 23386": ("B", True),
         "Зелфэлцен JL-29541": ("C", False),
         "Ролик Таунирбру": (None, True),
         "Совсем другой товар QJ-81357": ("A", True),
@@ -124,9 +124,26 @@ def test_descriptions_are_matched_despite_their_wording(spark):
     assert found == expected
 
 
+def test_a_name_within_another_matches_itself_and_doubt_goes_to_review(spark):
+    names = {
+        "A": "Болт стальной М8",
+        "B": "Болт стальной М8 оцинкованный",
+        "C": "Болт стальной М8 воронёный",
+        "D": "Гайка латунная",
+        "E": "Шайба плоская KX-10001",
+    }
+    expected = {name: (key, False) for key, name in names.items()}
+    expected |= {"латунная": ("D", True), "Шайба плоская KX-10002": ("E", True)}
+    cards = table(spark, "item_cards", [item(key, item_name=name) for key, name in names.items()])
+    matched = match_items(frame(spark, "description STRING", [(d,) for d in expected]), cards)
+    assert {row[0]: (row.matched_item_id, row.needs_review) for row in matched.collect()} == expected
+
+
 def test_matches_agree_with_the_withheld_item_ids(spark, small_data):
-    known = f"""SELECT contract_id, entry_no, item_id FROM ({expected_sql("contract_prices")})
-                SEMI JOIN (FROM item_cards WHERE item_name != '') USING (item_id)"""
+    known = rf"""SELECT contract_id, entry_no, item_id,
+                        NOT contains(item_name, regexp_extract(description, '\d{{5}}')) AS other_code
+                 FROM ({expected_sql("contract_prices")})
+                 JOIN (FROM item_cards WHERE item_name != '') USING (item_id)"""
     with database(small_data) as connection:
         truth = connection.sql(known).df()
     matches = sourcing.price_list_item_match(spark, small_data).toPandas()
@@ -134,7 +151,8 @@ def test_matches_agree_with_the_withheld_item_ids(spark, small_data):
     right = judged.matched_item_id == judged.item_id
     assert len(judged) >= 50
     assert right.mean() >= 0.95
-    assert judged.needs_review.mean() <= 0.1
+    assert judged.needs_review[judged.other_code].all()
+    assert judged.needs_review[~judged.other_code].mean() <= 0.05
     assert right[~judged.needs_review].mean() >= 0.99
     assert matches.confidence.between(0, 1).all()
 
@@ -184,6 +202,65 @@ def test_prices_are_read_in_any_convention_but_never_guessed(spark):
     }
 
 
+def test_a_doubtful_reading_is_settled_by_its_sheet_or_reported(spark):
+    titles = ["Description", "Unit", "Price"]
+    found = offers(
+        spark,
+        alone=[titles, ["Pump", "each", "$1,250"]],
+        comma=[titles, ["Pump", "each", "1.250 €"], ["Hose", "each", "9,50 €"]],
+        point=[titles, ["Pump", "each", "$1,250"], ["Hose", "each", "$9.50"]],
+        sizes=[titles, *(["Salt", unit, "5 ₽"] for unit in ("1,5 кг", "1.5 t", "1000 кг", "box of 12"))],
+        serial=[["Item No.", "Description", "Unit", "Price, USD"], ["1", "Pump", "pcs", "7"]],
+        freight=[["Товар", "Стоимость доставки", "ЕИ", "Цена, руб."], ["Болт", "500", "шт", "12"]],
+        twice=[["Product", "Price with tax", "Price before tax"], ["Pump", "$12/kg", "$10/kg"]],
+    )
+    assert values(found, "sheet", "row_no", "description", "uom_code", "price", "problem") == [
+        ("alone", 2, "Pump", "PCS", None, "ambiguous_price"),
+        ("comma", 2, "Pump", "PCS", 1250, None),
+        ("comma", 3, "Hose", "PCS", Decimal("9.5"), None),
+        ("freight", 2, "Болт", "PCS", 12, None),
+        ("point", 2, "Pump", "PCS", 1250, None),
+        ("point", 3, "Hose", "PCS", Decimal("9.5"), None),
+        ("serial", 2, "Pump", "PCS", 7, None),
+        ("sizes", 2, "Salt", None, 5, "unknown_unit"),
+        ("sizes", 3, "Salt", None, 5, "unknown_unit"),
+        ("sizes", 4, "Salt", "TON", 5, None),
+        ("sizes", 5, "Salt", "PACK12", 5, None),
+        ("twice", 2, "Pump", "KG", 12, "ambiguous_columns"),
+    ]
+
+
+def test_titles_may_change_down_a_sheet_and_notes_are_no_offers(spark):
+    rows = [
+        ["Прайс-лист от 01.02.2020, ООО «Евро»"],
+        ["Товар", "Новая\nцена"],
+        ["Болт", "1\u00a0250,50 / уп. 12 шт"],
+        ["Итого", "1 250,50"],
+        *[[]] * 600,
+        ["Период действия", "Цена (долл. США)", "Старая цена", "Наименование"],
+        ["1 июля 2025 – 31 декабря 2025", "3 за кг", "2", "Песок"],
+        ["с 31.02.2025", "4 руб./т", "2", "Щебень"],
+        [None, "Срок действия:", None, "по 2026-01-31"],
+        ["Валюта:", "руб."],
+    ]
+    columns = ["description", "uom_code", "float(price)", "currency", "valid_from", "valid_to"]
+    assert values(offers(spark, a=rows), *columns, "problem") == [
+        ("Болт", "PACK12", 1250.5, "RUB", None, date(2026, 1, 31), None),
+        ("Песок", "KG", 3, "USD", date(2025, 7, 1), date(2025, 12, 31), None),
+        ("Щебень", "TON", 4, "RUB", None, date(2026, 1, 31), "bad_date"),
+    ]
+
+
+def test_responses_that_were_applied_are_not_parsed_again(spark, warehouse):
+    def load(*rows: dict):
+        return sourcing_loads.load_lots(warehouse, table(spark, "srm_lot_responses", list(rows)))
+
+    load(response("T1", 1, 1, payload='[{"lotId": "old"}]'))
+    # Only a load that looked at the first payload again could notice that it was swapped.
+    release = load(*(response("T1", run, 1, payload=f'[{{"lotId": "{run}"}}]') for run in (1, 2)))
+    assert values(release["tender_lots"], "lot_id") == ["2", "old"]
+
+
 @pytest.fixture
 def workbooks(tmp_path):
     namespace = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
