@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.dates import BUSINESS_ZONE
 from spendloom.plans.gate import gate_log
 from spendloom.plans.line_load import load_lines
-from spendloom.plans.model import open_model
+from spendloom.plans.model import Model, open_model
+from spendloom.plans.nightly_checks import check_new_rows
 from spendloom.plans.price_lists import load_price_lists
-from spendloom.plans.rebuild import rebuild
+from spendloom.plans.rebuild import MANAGEMENT_REPORTS, export_reports, rebuild
 from spendloom.plans.refresh import refresh_model
+from spendloom.plans.release_audit import audit_release
+from spendloom.plans.star_schema import StoredModel
 from spendloom.queries import delivery, loads, model, quality, sourcing, spend, streams
-from spendloom.queries.output import warehouse_for
+from spendloom.queries.output import NIGHTLY_MODEL, warehouse_for
 from spendloom.session import build_session
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.messages import stream_from_files, stream_from_kafka
 from spendloom.sources.parquet import read_table
 from spendloom.sources.spreadsheets import read_cells
-from spendloom.streaming import live_mart, runner
+from spendloom.streaming import live_mart, live_model, runner
 from spendloom.streaming.events import CURRENT_TOPIC, LEGACY_TOPIC
 
 QUERIES: dict[str, Callable[[SparkSession, str, Settings], DataFrame]] = {
@@ -42,20 +46,57 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     """Go from the seven CSV extracts through the model to six exported reports."""
     for name, path in rebuild(spark, args.input, args.output, settings).exports.items():
         print(name, path)
-    return 0
+    malformed = warehouse_for(spark, settings, "raw").current()["malformed_records"].count()
+    if malformed:
+        print(f"{malformed} records were set aside in raw/malformed_records", file=sys.stderr)
+    return int(malformed > 0)
+
+
+def _source_at(spark: SparkSession, folder: str, settings: Settings, run_at: datetime) -> Model:
+    """The input tables as they are now, with exchange rates up to the day of a load."""
+    return open_model(spark, folder, replace(settings, as_of=max(settings.as_of, run_at.date())))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Update the stored model from the night's changes, and publish it if it passes its tests."""
-    settings = replace(settings, as_of=max(settings.as_of, args.run_at.date()))
-    warehouse = warehouse_for(spark, settings, "nightly_model")
-    if refresh_model(warehouse, open_model(spark, args.input, settings), args.run_at).published:
+    warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
+    source = _source_at(spark, args.input, settings, args.run_at)
+    if refresh_model(warehouse, source, args.run_at).published:
         return 0
     for test in gate_log(warehouse).current()["results"].where("NOT passed").collect():
         print(f"Failed {test.test}: {test.measured}, allowed {test.allowed}", file=sys.stderr)
     return 1
 
 
+def _report(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Export the five management reports from the published model alone."""
+    published = StoredModel(warehouse_for(spark, settings, NIGHTLY_MODEL).current(), settings)
+    exports = warehouse_for(spark, settings, "management_reports")
+    for name, path in export_reports(exports, published, MANAGEMENT_REPORTS).exports.items():
+        print(name, published.settings.as_of, path)
+    return 0
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Reconcile the published order lines with the source in full; fail if any differ."""
+    release = warehouse_for(spark, settings, NIGHTLY_MODEL).current()
+    if not release.number:
+        raise LookupError(f"No model has been published in {release.folder.path}")
+    run_at = datetime.fromisoformat(release.position["run_at"])
+    source = _source_at(spark, args.input, settings, run_at).seen_at(run_at)
+    audit = audit_release(warehouse_for(spark, settings, "release_audit"), release, source)
+    differing = audit["differing_lines"].count()
+    print(f"{differing} lines of release {release.number} differ from the source")
+    return int(differing > 0)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Check the order lines and receipts that are new since the last check."""
+    warehouse = warehouse_for(spark, settings, "nightly_checks")
+    check_new_rows(warehouse, open_model(spark, args.input, settings), args.run_at)
+    return 0
+
+
 def _load_lines(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Upsert one night's order lines into their stored history."""
     warehouse = warehouse_for(spark, settings, "order_lines")
@@ -63,15 +104,29 @@ def _load_lines(spark: SparkSession, args: argparse.Namespace, settings: Setting
     return 0
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.kafka:
+        return stream_from_kafka(spark, args.kafka, [LEGACY_TOPIC, CURRENT_TOPIC])
+    return stream_from_files(spark, args.input)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Feed the published model from the receipt stream, taking up each order load as it falls due."""
+    warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
+    source_at = partial(_source_at, spark, args.input, settings)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    live_model.start(_messages(spark, args), warehouse, source_at, **trigger).awaitTermination()
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Bring the live OTIF mart up to date with the orders, then follow the receipt stream."""
     warehouse = warehouse_for(spark, settings, "live_otif_mart")
     source = open_model(spark, args.input, settings)
-    live_mart.load_orders(warehouse, source.lines, source.receipts, settings.as_of)
-    if args.kafka:
-        messages = stream_from_kafka(spark, args.kafka, [LEGACY_TOPIC, CURRENT_TOPIC])
-    else:
-        messages = stream_from_files(spark, args.input)
+    live_mart.load_orders(
+        warehouse, source.lines, source.receipts, settings.as_of, settings.otif_rule
+    )
+    messages = _messages(spark, args)
     job = live_mart.apply_receipts
     if args.every:
         runner.start(messages, warehouse, job, processingTime=args.every).awaitTermination()
@@ -108,9 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the available queries.")
 
-    def command(name: str, action: Callable[..., int]) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., int], reads: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        options.add_argument("--input", required=True, help="folder of the input tables")
+        if reads:
+            options.add_argument("--input", required=True, help="folder of the input tables")
         options.add_argument("--output", required=True, help="folder for tables and exports")
         options.add_argument(
             "--settings", type=Settings.from_toml, default=DEFAULTS, help="TOML file of parameters"
@@ -123,9 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild)
     command("refresh", _refresh).add_argument("--run-at", **run_at)
     command("load-lines", _load_lines).add_argument("--run-at", **run_at)
-    stream = command("stream", _stream)
-    stream.add_argument("--kafka", help="bootstrap servers; by default, files in the input folder")
-    stream.add_argument("--every", help='such as "1 hour"; by default, stop once caught up')
+    command("check", _check).add_argument("--run-at", **run_at)
+    command("report", _report, reads=False)
+    command("audit", _audit)
+    for stream in (command("live", _live), command("stream", _stream)):
+        stream.add_argument("--kafka", help="bootstrap servers; by default, files in the input")
+        stream.add_argument("--every", help='such as "1 hour"; by default, stop once caught up')
     command("load-price-lists", _load_price_lists).add_argument(
         "--sheets", required=True, help="folder of .xlsx files"
     )

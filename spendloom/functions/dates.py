@@ -35,6 +35,11 @@ def order_load_on(day: date) -> datetime:
     return datetime.combine(day, ORDER_LOAD_TIME)
 
 
+def last_order_load(moment: datetime) -> datetime:
+    """The last nightly order load at or before a business time."""
+    return order_load_on(moment.date() - ONE_DAY * (moment.time() < ORDER_LOAD_TIME))
+
+
 @dataclass(frozen=True)
 class Period:
     """A range of days that includes both ends."""
@@ -63,6 +68,10 @@ class Period:
         """True where the date expression falls in the period."""
         return F.expr(f"{day} BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
+    def days(self) -> Column:
+        """Array of the days of the period."""
+        return F.expr(f"sequence(DATE '{self.first}', DATE '{self.last}')")
+
     def months(self) -> Column:
         """Array of the first days of the months of the period."""
         first, last = month_start(self.first), month_start(self.last)

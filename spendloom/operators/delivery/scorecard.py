@@ -12,7 +12,7 @@ from spendloom.functions.dates import Period, month_of, month_start
 from spendloom.functions.decimals import share
 from spendloom.operators.common.joins import lookup
 from spendloom.operators.common.ordered import rank_descending
-from spendloom.operators.delivery.otif import otif_lines
+from spendloom.operators.delivery.otif import STRICT, OtifRule, otif_lines
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.settings import DEFAULTS
 from spendloom.sources.scratch import materialize
@@ -35,6 +35,7 @@ def trailing_measures(
     months: Period,
     as_of: date,
     min_deliveries: int = DEFAULTS.min_deliveries,
+    rule: OtifRule = STRICT,
 ) -> DataFrame:
     """The four measures of each master and month, over the twelve months that end with it.
 
@@ -47,6 +48,7 @@ def trailing_measures(
         lines.where(planned.contains("planned_delivery_date")),
         receipts,
         as_of,
+        rule,
         carry=["order_date", "amount_rub"],
         qty_rejected=total("qty_received", where="quality_status = 'rejected'"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import Expression, all_present, named
 from spendloom.functions.dates import next_order_load, wall_clock
+from spendloom.operators.common.joins import KeySet
 from spendloom.operators.common.ordered import with_neighbours
-from spendloom.operators.common.rows import computed_once, keep_last
+from spendloom.operators.common.rows import computed_once, keep_last, stacked
 from spendloom.sources.schemas import EXTRACT_COLUMNS
 
 LINE_KEY = ["order_id", "line_no"]
@@ -24,6 +26,22 @@ VERSION_ORDER = (
 )
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
 _EDITABLE = [name for name in LINE_COLUMNS if name not in (*LINE_KEY, "updated_at")]
+_NO_NUMBER = -1
+
+
+def line_keys(frames: Iterable[DataFrame]) -> KeySet:
+    """The lines that any of the frames names. Rows of an order that lack a number are one line."""
+    keys = stacked(frame.select(*LINE_KEY) for frame in frames)
+    return KeySet(keys.fillna({"line_no": _NO_NUMBER}), LINE_KEY)
+
+
+def keep_lines(rows: DataFrame, keys: KeySet, line_no: Column | str = "line_no") -> DataFrame:
+    """The rows of some `line_keys`, and those without an order, which no key could name."""
+    numbered = rows.withColumns(
+        {"_written": rows["line_no"], "line_no": F.coalesce(line_no, F.lit(_NO_NUMBER))}
+    )
+    kept = keys.keep(numbered).withColumn("line_no", F.col("_written")).drop("_written")
+    return kept.union(rows.where("order_id IS NULL OR order_id = ''"))
 
 
 def _is_valid() -> Column:

@@ -1,0 +1,53 @@
+"""Finding the source rows that came, changed or went since the last load.
+
+Receipts carry no time of change, and any row may be back-dated, corrected in place or deleted. So a
+load keeps a ledger with a digest of every source row, and a checksum for each source and day. The
+next load sums the sources again, which takes a scan but no shuffle of their rows, and compares row
+by row only within the days whose checksum moved. That work follows the change, not the history.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendloom.functions.columns import named
+from spendloom.operators.common.joins import KeySet
+from spendloom.plans.merges import sync
+from spendloom.sources.scratch import materialize
+from spendloom.sources.warehouse import Draft
+
+_BUCKET = ["day", "source"]
+
+
+def entries(source: str, rows: DataFrame, day: str | None, *links: Column | str) -> DataFrame:
+    """The ledger rows of a source. `links` are what a load needs to follow a change to its effects.
+
+    `day` names a date, or text that begins with one. A small directory needs none.
+    """
+    content = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
+    bucket = f"ifnull(left(string({day}), 10), '')" if day else "''"
+    return rows.select(*named(source=F.lit(source), day=bucket, digest=F.xxhash64(*content)), *links)
+
+
+def record(draft: Draft, name: str, current: DataFrame) -> DataFrame:
+    """Bring a ledger up to date, and return the entries that are new or gone: at first, all."""
+    if name not in draft:
+        draft.replace(name, current)
+        draft.replace(f"{name}_checksums", _checksums(draft[name]))
+        return draft[name]
+    moved = KeySet(sync(draft, f"{name}_checksums", _checksums(current), _BUCKET), _BUCKET)
+    before = moved.keep(draft[name]).withColumn("is_new", F.lit(False))
+    changes = materialize(
+        before.unionByName(moved.keep(current).withColumn("is_new", F.lit(True)))
+        .groupBy(*current.columns)
+        .agg(*named(came="bool_and(is_new)", went="NOT bool_or(is_new)"))
+        .where("came OR went")
+    )
+    came = changes.where("came").select(*current.columns)
+    draft.upsert(name, came, [*_BUCKET, "digest"], scope=changes.where("went"))
+    return changes.select(*current.columns)
+
+
+def _checksums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_BUCKET).agg(*named(checksum="sum(CAST(digest AS DECIMAL(20, 0)))"))

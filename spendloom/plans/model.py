@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendloom.functions.dates import Period
 from spendloom.operators.common.joins import KeySet, broadcast_if_small, lookup
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.model import items, line_fact, lines, rates, receipts, staging, suppliers
-from spendloom.operators.model.lines import LINE_KEY
+from spendloom.operators.model.lines import LINE_KEY, keep_lines
 from spendloom.session import concurrently
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.parquet import ParquetInputs
@@ -92,16 +93,22 @@ class Model:
         )
 
     def only_lines(self, keys: KeySet) -> Model:
-        """The model of some order lines, with all their versions and receipts."""
+        """The model of some order lines, with their orders and all their versions and receipts."""
 
         def narrowed(raw: DataFrame) -> DataFrame:
-            keyed = raw.withColumns(
-                {"line_text": raw["line_no"], "line_no": staging.typed_value("line_no")}
-            )
-            kept = keys.keep(keyed)
-            return kept.withColumn("line_no", kept["line_text"]).drop("line_text")
+            return keep_lines(raw, keys, staging.typed_value("line_no"))
+
+        return self._over(
+            po_headers=KeySet(keys.rows, ["order_id"]).keep(self.raw["po_headers"]),
+            po_lines=narrowed(self.raw["po_lines"]),
+            receipts=narrowed(self.raw["receipts"]),
+        )
 
-        return self._over(**{name: narrowed(self.raw[name]) for name in ("po_lines", "receipts")})
+    def with_staged(self, **tables: DataFrame) -> Model:
+        """This model with the typed form of some raw tables given instead of parsed again."""
+        model = self._over()
+        model._staged |= tables
+        return model
 
     def _over(self, **raw: DataFrame) -> Model:
         model = Model(ChainMap(raw, self.raw), self.settings)
@@ -214,10 +221,14 @@ class Model:
         """The receipt fact."""
         return receipts.receipt_fact(self.receipts, self.lines)
 
+    def judged(self, as_of: date) -> DataFrame:
+        """The OTIF mart as of any day, under the rule of the settings."""
+        return otif_lines(self.lines, self.receipts, as_of, self.settings.otif_rule)
+
     @cached_property
     def mart_otif_line(self) -> DataFrame:
         """The delivery result of every due line."""
-        return otif_lines(self.lines, self.receipts, self.settings.as_of)
+        return self.judged(self.settings.as_of)
 
     @cached_property
     def fact_rejects(self) -> DataFrame:
@@ -232,6 +243,11 @@ class Model:
         ]
         return stacked(rejects).distinct()
 
+    @cached_property
+    def keyed_rejects(self) -> DataFrame:
+        """`fact_rejects` as it is stored: with a `reject_id`, since its other columns may be null."""
+        return self.fact_rejects.withColumn("reject_id", F.md5(F.to_json(F.struct("*"))))
+
 
 def open_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Model:
     """The model over a folder of Parquet input tables."""

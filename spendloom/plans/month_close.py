@@ -21,7 +21,7 @@ _RESULT = ["planned_delivery_date", "qty_ordered", "qty_accepted_on_time", "is_o
 
 def _mart(model: Model, events: DataFrame, as_of: date) -> DataFrame:
     receipts = standing_receipts(model.receipts, materialize(receipt_state(events)))
-    return otif_lines(model.lines, receipts, as_of)
+    return otif_lines(model.lines, receipts, as_of, model.settings.otif_rule)
 
 
 def close_month(warehouse: Warehouse, model: Model, events: DataFrame, last_day: date) -> DataFrame:

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from spendloom.functions.columns import named, total
+from spendloom.functions.dates import month_of
+from spendloom.functions.decimals import rounded
+from spendloom.operators.common.joins import lookup
+from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery import definitions, ranking
 from spendloom.operators.delivery.otif import otif_lines
-from spendloom.operators.model.suppliers import current_suppliers, suppliers_on
+from spendloom.operators.model.lines import LINE_KEY
+from spendloom.operators.model.receipts import with_receipt_totals
+from spendloom.operators.model.suppliers import MASTER, current_suppliers, suppliers_on
 from spendloom.operators.spend import prices, reconciliation, turnover
 from spendloom.plans.model import Model
 
@@ -22,7 +29,9 @@ def supplier_value_rates(model: Model) -> DataFrame:
     """`supplier_rates` together with the rates by money."""
     settings, period = model.settings, model.settings.delivery_period
     model = model.planned_in(period)
-    mart = otif_lines(model.lines, model.receipts, settings.as_of, carry=["amount_rub"])
+    mart = otif_lines(
+        model.lines, model.receipts, settings.as_of, settings.otif_rule, carry=["amount_rub"]
+    )
     return ranking.supplier_value_rates(mart, model.dim_supplier, period, settings.min_deliveries)
 
 
@@ -64,6 +73,42 @@ def spend_concentration(model: Model) -> DataFrame:
     return turnover.concentration(ordered_turnover(model), suppliers, model.settings.core_pct)
 
 
+def plan_price_variance(model: Model) -> DataFrame:
+    """Where did we pay more than was planned?"""
+    period = model.settings.spend_period
+    return turnover.plan_variance(model.ordered_in(period).lines, model.catalogue, period)
+
+
+def turnover_mart(model: Model) -> DataFrame:
+    """What was ordered, received and cancelled in each month?"""
+    return turnover.turnover_mart(model.lines, model.receipts, model.catalogue)
+
+
+def supplier_months(model: Model) -> DataFrame:
+    """Lines, receipts and delivery results per master and planned month, with the master's rank."""
+    lines = with_receipt_totals(
+        model.lines.select(*LINE_KEY, MASTER, "planned_delivery_date"),
+        model.receipts,
+        arrivals="sum(receipts)",
+        received="sum(qty_received)",
+    )
+    months = (
+        stacked([lines, model.mart_otif_line.select(MASTER, "planned_delivery_date", "is_otif")])
+        .groupBy(MASTER, month_of("planned_delivery_date"))
+        .agg(
+            *named(
+                line_count="count(order_id)",
+                receipt_count=total("arrivals"),
+                qty_received=rounded(total("received"), 28, 4),
+                due_lines="count(is_otif)",
+                otif_lines="count_if(is_otif)",
+            )
+        )
+    )
+    ranks = ranking.supplier_ranking(supplier_rates(model)).select(MASTER, "rank_in_class")
+    return lookup(months, ranks, [MASTER])
+
+
 def turnover_bridge(model: Model) -> DataFrame:
     """Why do purchasing and finance report different turnover?"""
     return reconciliation.turnover_bridge(

@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import Expression, column, named, record, total
-from spendloom.functions.dates import ONE_DAY
+from spendloom.functions.dates import end_of, wall_clock
 from spendloom.functions.decimals import share
-from spendloom.operators.common.rows import side_by_side, stacked
+from spendloom.operators.common.rows import computed_once, stacked
 from spendloom.operators.model.lines import IN_DOMAIN as LINE_DOMAIN
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import IN_DOMAIN as RECEIPT_DOMAIN
-from spendloom.operators.model.staging import as_text, updated_between
 from spendloom.operators.model.suppliers import CARD_KEY, KNOWN_CLASS
 from spendloom.operators.quality import profiles, worklists
 from spendloom.operators.quality.constraints import Constraints, table_violations
 from spendloom.plans.model import Model
 from spendloom.session import concurrently
-from spendloom.sources.scratch import materialize
+from spendloom.sources.scratch import materialize, materialize_columns
 
 # What the tables of the model demand of the staged rows.
 STAGING_CONSTRAINTS = {
@@ -75,7 +73,8 @@ def duplicate_suppliers(model: Model) -> DataFrame:
 
 def repeated_lines(model: Model) -> DataFrame:
     """Lines that are repeated or edited."""
-    return worklists.repeated_lines(model.raw["po_lines"], model.staged("receipts"))
+    distinct = worklists.distinct_rows(model.raw["po_lines"])
+    return worklists.repeated_lines(distinct, model.staged("receipts"))
 
 
 def unknown_items(model: Model) -> DataFrame:
@@ -105,23 +104,32 @@ def timezone_shifts(model: Model) -> DataFrame:
     return profiles.timezone_shifts(model.staged("receipts"), model.staged("po_lines"))
 
 
+def line_rows_with_currency(model: Model) -> DataFrame:
+    """All typed line rows with the currency of their order, unless they were staged with it."""
+    rows = model.staged("po_lines")
+    if "currency" in rows.columns:
+        return rows
+    return profiles.with_currency(rows, model.staged("po_headers"))
+
+
 def currency_ratios(model: Model) -> DataFrame:
     """Converted foreign prices against rouble prices."""
-    return profiles.currency_ratios(*map(model.staged, ("po_lines", "po_headers", "fx_rates")))
+    others = map(model.staged, ("po_headers", "fx_rates"))
+    return profiles.currency_ratios(line_rows_with_currency(model), *others)
 
 
 def unit_profile(model: Model) -> DataFrame:
     """How each unit of measure is used."""
-    tables = ("po_lines", "po_headers", "item_cards", "uom")
-    return profiles.unit_profile(*map(model.staged, tables))
+    others = map(model.staged, ("item_cards", "uom"))
+    return profiles.unit_profile(line_rows_with_currency(model), *others)
 
 
 def price_dispersion(model: Model) -> DataFrame:
     """Variation of prices within items and overall."""
-    return profiles.price_dispersion(model.staged("po_lines"), model.staged("po_headers"))
+    return profiles.price_dispersion(line_rows_with_currency(model))
 
 
-def _figures(rows: DataFrame, figures: dict[str, Expression]) -> DataFrame:
+def _figures(rows: DataFrame, figures: dict[str, Expression], **beside: Expression) -> DataFrame:
     """One report row per aggregate. A label is a check id, then a metric unless that is 'n'."""
     records = []
     for label, value in figures.items():
@@ -133,17 +141,13 @@ def _figures(rows: DataFrame, figures: dict[str, Expression]) -> DataFrame:
                 value=column(value).cast("double"),
             )
         )
-    return rows.agg(F.array(*records).alias("figures")).select(F.inline("figures"))
+    summary = rows.agg(F.array(*records).alias("figures"), *named(**beside))
+    return summary.select(F.inline("figures"), *beside)
 
 
 # The figures that sum up each worklist or profile.
 _SUMMARIES = {
     duplicate_suppliers: {"D1": "count(DISTINCT inn)"},
-    repeated_lines: {
-        "D2": "coalesce(sum(extra_copies), 0)",
-        "D3": "count_if(versions > 1)",
-        "D3b": "count_if(first_qty_received)",
-    },
     unknown_items: {"D4 items": "count(*)", "D4 rows": "coalesce(sum(raw_rows), 0)"},
     category_mismatches: {"D12": "count(*)"},
     timezone_shifts: {
@@ -166,6 +170,7 @@ _SUMMARIES = {
         "D16 cv_overall": "max(cv_overall)",
     },
 }
+_DIRECTORY_CHECKS = [duplicate_suppliers, category_mismatches]
 
 
 def _summary(model: Model, check: Callable[[Model], DataFrame]) -> DataFrame:
@@ -186,20 +191,48 @@ def _unit_figures(model: Model) -> DataFrame:
     return totals.union(units.selectExpr("'D9'", "uom_code", "median_price_rub"))
 
 
-def _table_figures(model: Model) -> DataFrame:
-    """The figures that need no worklist: future edits and the number of orders."""
-    next_day = datetime.combine(model.settings.as_of + ONE_DAY, time.min)
-    future_rows = as_text(updated_between(model.raw["po_lines"], next_day, datetime.max))
-    future_edits = side_by_side(
-        _figures(future_rows.distinct(), {"D15 lines": "count(*)"}),
-        model.staged("po_lines").selectExpr("max(updated_at) AS latest_update"),
+def _version_figures(model: Model) -> DataFrame:
+    """The figures that count line rows as text: repeats, edits, and edits from the future."""
+    distinct = computed_once(
+        worklists.distinct_rows(model.raw["po_lines"]).select(*LINE_KEY, "updated_at", "qty", "copies")
+    )
+    repeats = {
+        "D2": "coalesce(sum(extra_copies), 0)",
+        "D3": "count_if(versions > 1)",
+        "D3b": "count_if(first_qty_received)",
+    }
+    future = F.count_if(F.col("updated_at") > wall_clock(end_of(model.settings.as_of)))
+    return stacked(
+        [
+            _figures(worklists.repeated_lines(distinct, model.staged("receipts")), repeats),
+            _figures(distinct, {"D15 lines": future}, latest_update="max(updated_at)"),
+        ]
     )
-    return stacked([future_edits, _figures(model.raw["po_headers"], {"D17 total": "count(*)"})])
+
+
+def _directory_figures(model: Model) -> DataFrame:
+    """The figures that need neither lines nor receipts."""
+    summaries = [_summary(model, check) for check in _DIRECTORY_CHECKS]
+    return stacked([*summaries, _figures(model.raw["po_headers"], {"D17 total": "count(*)"})])
+
+
+def _typed_figures(model: Model) -> DataFrame:
+    """All other figures, from one copy of the lines and receipts that is parsed and joined once."""
+    large = [line_rows_with_currency(model), model.staged("receipts")]
+    lines, receipts = concurrently(model.spark, *(partial(materialize_columns, t) for t in large))
+    model = model.with_staged(po_lines=lines, receipts=receipts)
+    checks = [partial(_summary, model, c) for c in _SUMMARIES if c not in _DIRECTORY_CHECKS]
+    return _all_of(model, [partial(_currency_figures, model), partial(_unit_figures, model), *checks])
 
 
 def quality_report(model: Model) -> DataFrame:
-    """The figures of all nineteen checks: one row per `check_id` and `metric`."""
-    checks = [partial(part, model) for part in (_currency_figures, _unit_figures, _table_figures)]
-    checks += [partial(_summary, model, check) for check in _SUMMARIES]
+    """The figures of all nineteen checks: one row per `check_id` and `metric`.
+
+    The raw lines are read twice: once to be typed, and once to be compared as text.
+    """
+    on_raw_tables = [partial(part, model) for part in (_version_figures, _directory_figures)]
+    parts = concurrently(
+        model.spark, partial(_typed_figures, model), partial(_all_of, model, on_raw_tables)
+    )
     check_number = F.expr("int(regexp_substr(check_id, '[0-9]+'))")
-    return _all_of(model, checks).orderBy(check_number, "check_id", "metric")
+    return stacked(parts).orderBy(check_number, "check_id", "metric")

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from spendloom.functions.columns import all_present, named, total
 from spendloom.functions.dates import Period
 from spendloom.functions.decimals import rounded
 from spendloom.operators.common.rows import stacked
-from spendloom.operators.delivery.otif import FLAGS, due_lines, otif_lines
+from spendloom.operators.delivery.otif import FLAGS, OtifRule, due_lines, otif_lines
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.operators.quality.constraints import ConstraintError, integrity
 from spendloom.plans.model import Model
+from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Draft, Release, Warehouse, by_month
 
@@ -56,6 +57,17 @@ FACTS = {
 MODEL_TABLES = DIMENSIONS | FACTS
 
 
+def stamp(as_of: date, rule: OtifRule) -> dict[str, str | int]:
+    """The position of a release: the day of its mart, and the rule by which that was judged."""
+    return {"as_of": str(as_of), **asdict(rule)}
+
+
+def rule_of(release: Release) -> OtifRule:
+    """The rule in a release's `stamp`."""
+    fields = asdict(OtifRule())
+    return OtifRule(**{name: release.position.get(name, fields[name]) for name in fields})
+
+
 def prepared(model: Model) -> Model:
     """The model with the three inputs of the facts computed once for all their readers."""
     model = model.materialized("latest_lines", "receipts", "orders_with_history")
@@ -77,12 +89,12 @@ def store_facts(draft: Draft, model: Model, as_of: date) -> Model:
     """Write both facts and the mart, divided by month, and return the model built on them."""
     draft.replace("fct_po_line", model.fct_po_line, by_month("order_date"))
     model = model.using(lines=draft["fct_po_line"])
-    store_mart(draft, otif_lines(model.lines, model.receipts, as_of))
+    store_mart(draft, model.judged(as_of))
     draft.replace("fct_receipt", model.fct_receipt, by_month("received_date_msk"))
     return model
 
 
-def integrity_of(release: Release, tables: Mapping[str, ModelTable]) -> list[Row]:
+def integrity_of(release: Mapping[str, DataFrame], tables: Mapping[str, ModelTable]) -> list[Row]:
     """The `duplicates` and `orphans` among some stored tables, one row per table."""
     keys = {name: table.key for name, table in tables.items()}
     links = {name: table.parents for name, table in tables.items()}
@@ -100,16 +112,16 @@ def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     with warehouse.draft() as draft:
         store_dimensions(draft, model)
         model = store_facts(draft, prepared(model), model.settings.as_of)
-        draft.replace("fact_rejects", model.fact_rejects)
+        draft.replace("fact_rejects", model.keyed_rejects)
         require_integrity(draft, MODEL_TABLES)
-        return draft.publish(as_of=str(model.settings.as_of))
+        return draft.publish(**stamp(model.settings.as_of, model.settings.otif_rule))
 
 
 def build_otif_mart(warehouse: Warehouse, model: Model, as_of: date) -> Release:
     """Store the mart alone, once it is shown to hold exactly the due lines, fully judged."""
     due = materialize(due_lines(model.lines, as_of))
     with warehouse.draft() as draft:
-        store_mart(draft, otif_lines(due, model.receipts, as_of))
+        store_mart(draft, otif_lines(due, model.receipts, as_of, model.settings.otif_rule))
         stored = draft["mart_otif_line"].select(*LINE_KEY, *named(is_judged=all_present(FLAGS)))
         # One row on each side of every key proves row count, uniqueness and references at once.
         unmatched = (
@@ -121,7 +133,7 @@ def build_otif_mart(warehouse: Warehouse, model: Model, as_of: date) -> Release:
         )
         if unmatched:
             raise ConstraintError(f"mart_otif_line and the line fact differ on {unmatched} keys")
-        return draft.publish(as_of=str(as_of))
+        return draft.publish(**stamp(as_of, model.settings.otif_rule))
 
 
 def control_sums(release: Release) -> DataFrame:
@@ -139,10 +151,21 @@ def control_sums(release: Release) -> DataFrame:
 
 
 class StoredModel(Model):
-    """A model that reads the tables of a release instead of deriving them from `source`."""
-
-    def __init__(self, source: Model, release: Release):
-        super().__init__(source.raw, source.settings)
+    """A model that reads the tables of one release instead of deriving them.
+
+    It reports as of the release's own day and under its rule. Only checks of the source need `raw`.
+    """
+
+    def __init__(
+        self,
+        release: Release,
+        settings: Settings = DEFAULTS,
+        raw: Mapping[str, DataFrame] | None = None,
+    ):
+        if "as_of" not in release.position:
+            raise LookupError(f"No model has been published in {release.folder.path}")
+        as_of = date.fromisoformat(release.position["as_of"])
+        super().__init__(raw or {}, replace(settings, as_of=as_of, otif_rule=rule_of(release)))
         self._release = release
         self._give({name: release[name] for name in MODEL_TABLES})
         self._give(
@@ -153,6 +176,10 @@ class StoredModel(Model):
             }
         )
 
+    @property
+    def spark(self) -> SparkSession:
+        return self._release.folder.spark
+
     def ordered_in(self, period: Period) -> Model:
         """Read only the months of the line fact that the period touches."""
         return self.using(lines=self._with_units(self._release.read("fct_po_line", period)))

@@ -9,67 +9,72 @@ from spendloom.operators.delivery import definitions, ranking, scorecard, signal
 from spendloom.operators.model.lines import latest_with_first_qty, month_end_versions
 from spendloom.plans import delivery_risk, reports
 from spendloom.plans.model import open_model
-from spendloom.queries.output import stored, warehouse_for
+from spendloom.queries.output import reporting_model, stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 
 
 def otif_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank suppliers within their class by OTIF over six months, with the monthly trend."""
-    return reports.otif_report(open_model(spark, data_dir, settings))
+    return reports.otif_report(reporting_model(spark, data_dir, settings))
 
 
 def otif_supplier_rank(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each supplier's unrounded OTIF rate, its lower confidence bound and its rank in class."""
-    return ranking.supplier_ranking(reports.supplier_rates(open_model(spark, data_dir, settings)))
+    rates = reports.supplier_rates(reporting_model(spark, data_dir, settings))
+    return ranking.supplier_ranking(rates)
 
 
 def otif_monthly_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store on-time, in-full and OTIF rates per supplier for every closed month."""
-    mart = open_model(spark, data_dir, settings).mart_otif_line
-    return stored(ranking.monthly_trend(mart, settings.closed_months), settings, "mart_otif_month")
+    model = reporting_model(spark, data_dir, settings)
+    trend = ranking.monthly_trend(model.mart_otif_line, model.settings.closed_months)
+    return stored(trend, settings, "mart_otif_month")
 
 
 def otif_value_weighted(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank suppliers by the share of money, not of lines, that arrived on time and in full."""
-    rates = reports.supplier_value_rates(open_model(spark, data_dir, settings))
-    return ranking.value_ranking(rates, settings.delivery_period)
+    model = reporting_model(spark, data_dir, settings)
+    rates = reports.supplier_value_rates(model)
+    return ranking.value_ranking(rates, model.settings.delivery_period)
 
 
 def otif_rank_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far suppliers move in the ranking when OTIF is weighted by money."""
-    rates = reports.supplier_value_rates(open_model(spark, data_dir, settings))
+    rates = reports.supplier_value_rates(reporting_model(spark, data_dir, settings))
     return ranking.rank_shift(rates)
 
 
 def otif_by_class(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the hand-assigned reliability classes differ in actual OTIF."""
-    return ranking.class_summary(reports.supplier_rates(open_model(spark, data_dir, settings)))
+    rates = reports.supplier_rates(reporting_model(spark, data_dir, settings))
+    return ranking.class_summary(rates)
 
 
 def otif_homogeneity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test whether the spread of OTIF rates between suppliers is more than chance."""
-    return ranking.homogeneity_test(reports.supplier_rates(open_model(spark, data_dir, settings)))
+    rates = reports.supplier_rates(reporting_model(spark, data_dir, settings))
+    return ranking.homogeneity_test(rates)
 
 
 def otif_significant_suppliers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which suppliers are reliably better than average, also allowing for their number."""
-    rates = reports.supplier_rates(open_model(spark, data_dir, settings))
+    rates = reports.supplier_rates(reporting_model(spark, data_dir, settings))
     return ranking.significant_suppliers(rates)
 
 
 def otif_ladder(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ten competing definitions of a successful delivery, on the same lines."""
-    return reports.otif_ladder(open_model(spark, data_dir, settings))
+    return reports.otif_ladder(reporting_model(spark, data_dir, settings))
 
 
 def otif_tolerance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,32 +113,33 @@ def otif_history_restate(
 
 def declining_otif(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Suppliers whose OTIF fell in the last closed month, and for how long it has been falling."""
-    model = open_model(spark, data_dir, settings)
+    model = reporting_model(spark, data_dir, settings)
     return ranking.declining_suppliers(
         model.mart_otif_line,
         model.dim_supplier,
-        settings.closed_months,
-        settings.delivery_period,
-        settings.min_deliveries,
+        model.settings.closed_months,
+        model.settings.delivery_period,
+        model.settings.min_deliveries,
     )
 
 
 def reject_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rejected share of the received quantity per supplier and month."""
-    model = open_model(spark, data_dir, settings)
+    model = reporting_model(spark, data_dir, settings)
     return signals.reject_rates(model.receipts, model.lines)
 
 
 def lead_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Days from order to last receipt for each line, beside its supplier's average."""
-    model = open_model(spark, data_dir, settings)
-    return signals.lead_times(model.lines, model.receipts, settings.as_of)
+    model = reporting_model(spark, data_dir, settings)
+    return signals.lead_times(model.lines, model.receipts, model.settings.as_of)
 
 
 def overdue_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Order lines that are past their planned date with nothing received."""
-    model = open_model(spark, data_dir, settings)
-    return signals.overdue_lines(model.lines, model.receipts, model.dim_supplier, settings.as_of)
+    model = reporting_model(spark, data_dir, settings)
+    as_of = model.settings.as_of
+    return signals.overdue_lines(model.lines, model.receipts, model.dim_supplier, as_of)
 
 
 def urgent_after_failure(
@@ -154,7 +160,12 @@ def supplier_scorecard(
     first = month_start(settings.history_start, scorecard.TRAILING_MONTHS)
     months = Period(first, settings.closed_months.last)
     measures = scorecard.trailing_measures(
-        model.lines, model.receipts, months, settings.as_of, settings.min_deliveries
+        model.lines,
+        model.receipts,
+        months,
+        settings.as_of,
+        settings.min_deliveries,
+        settings.otif_rule,
     )
     return scorecard.scorecard(measures)
 

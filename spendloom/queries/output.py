@@ -1,13 +1,19 @@
-"""Where queries keep their tables."""
+"""Where queries keep their tables, and where reports find the model."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.plans.model import Model, open_model
+from spendloom.plans.star_schema import StoredModel
 from spendloom.settings import Settings
 from spendloom.sources.scratch import new_folder
 from spendloom.sources.warehouse import Warehouse
 
+NIGHTLY_MODEL = "nightly_model"
+
 
 def warehouse_for(spark: SparkSession, settings: Settings, job: str) -> Warehouse:
     """The job's own warehouse under the output folder, or a fresh one if there is none."""
@@ -20,3 +26,17 @@ def stored(
 ) -> DataFrame:
     """Publish a table on its own, in place of its last version, and return it as stored."""
     return warehouse_for(rows.sparkSession, settings, name).store(name, rows, partition_by)
+
+
+def reporting_model(spark: SparkSession, data_dir: str, settings: Settings) -> Model:
+    """The model that the nightly refresh has published in the output folder, if there is one.
+
+    Its raw tables are those that the refresh saw. Without a release, the model is derived from them.
+    """
+    source = open_model(spark, data_dir, settings)
+    if settings.output_dir:
+        release = warehouse_for(spark, settings, NIGHTLY_MODEL).current()
+        if release.number:
+            seen = source.seen_at(datetime.fromisoformat(release.position["run_at"]))
+            return StoredModel(release, settings, seen.raw)
+    return source

@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import ONE_DAY, Period, end_of, local_time, month_start
+from spendloom.functions.dates import (
+    ONE_DAY,
+    ONE_WEEK,
+    Period,
+    end_of,
+    local_time,
+    month_start,
+    order_load_on,
+)
 from spendloom.operators.common.compare import differences
 from spendloom.operators.model.receipts import over_receipts
-from spendloom.operators.quality import audits, freshness, profiles, worklists
+from spendloom.operators.quality import audits, freshness, overview, profiles, worklists
 from spendloom.operators.spend.prices import PRICE_KEY, price_mart
 from spendloom.plans import source_quality
 from spendloom.plans.model import open_model
+from spendloom.plans.nightly_checks import check_new_rows
 from spendloom.plans.quality_mart import update_quality_mart
-from spendloom.queries.output import stored, warehouse_for
+from spendloom.queries import streams
+from spendloom.queries.output import reporting_model, stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 
 
@@ -90,7 +100,7 @@ def price_dispersion(
 def price_quartiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Approximate quartiles of rouble prices per unit of measure."""
     model = open_model(spark, data_dir, settings)
-    return profiles.price_quartiles(*map(model.staged, ("po_lines", "po_headers", "uom")))
+    return profiles.price_quartiles(source_quality.line_rows_with_currency(model), model.dim_uom)
 
 
 def quality_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,8 +111,8 @@ def quality_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def weekly_checksum(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reconcile the model with its source by month and currency, to catch lost lines."""
-    model = open_model(spark, data_dir, settings)
+    """Reconcile the model, as published if it is, with its source by month and currency."""
+    model = reporting_model(spark, data_dir, settings)
     return audits.checksums(model.latest_lines, model.staged("po_headers"), model.lines)
 
 
@@ -166,3 +176,29 @@ def source_freshness(
         model.raw["wms_messages"], local_time("arrived_at"), freshness.RECEIPTS, days
     )
     return orders.union(receipts)
+
+
+def nightly_quality_checks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check all history a week before the extract, and from then on only each night's new rows."""
+    warehouse = warehouse_for(spark, settings, "nightly_checks")
+    model = open_model(spark, data_dir, settings)
+    check_new_rows(warehouse, model, order_load_on(settings.as_of - ONE_WEEK))
+    return check_new_rows(warehouse, model, order_load_on(settings.as_of))["check_figures"]
+
+
+def quality_overview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days_after: int = 8
+) -> DataFrame:
+    """Store each morning's freshness, parked events, unknown items and duplicate suppliers."""
+    model = open_model(spark, data_dir, settings)
+    indicators = overview.daily_indicators(
+        *map(model.staged, ("po_lines", "item_cards", "supplier_cards")),
+        model.raw["wms_messages"],
+        streams.orphan_receipts(spark, data_dir, settings),
+        Period(settings.history_start, settings.as_of + days_after * ONE_DAY),
+    )
+    with warehouse_for(spark, settings, "quality_overview").draft() as draft:
+        draft.upsert("overview", indicators, ["checked_on", "indicator"])
+        return draft.publish()["overview"]

@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.operators.spend import prices, reconciliation, turnover
 from spendloom.plans import reports
 from spendloom.plans.model import open_model
-from spendloom.queries.output import stored
+from spendloom.queries.output import reporting_model, stored
 from spendloom.settings import DEFAULTS, Settings
 
 
 def price_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Last quarter's 15 purchases whose distance from the peers' median matters most in money."""
-    return reports.price_anomalies(open_model(spark, data_dir, settings))
+    return reports.price_anomalies(reporting_model(spark, data_dir, settings))
 
 
 def overpayments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Last quarter's 15 largest overpayments against the peers' median."""
-    return reports.price_anomalies(open_model(spark, data_dir, settings), overpayments_only=True)
+    return reports.price_anomalies(
+        reporting_model(spark, data_dir, settings), overpayments_only=True
+    )
 
 
 def base_unit_anomalies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Last quarter's 15 largest price anomalies when pack sizes are compared with each other."""
-    return reports.price_anomalies(open_model(spark, data_dir, settings), across_packs=True)
+    return reports.price_anomalies(reporting_model(spark, data_dir, settings), across_packs=True)
 
 
 def peer_median_price(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each supplier's price for an item last quarter, beside the median of the others."""
-    peers = reports.peer_prices(open_model(spark, data_dir, settings))
+    peers = reports.peer_prices(reporting_model(spark, data_dir, settings))
     return peers.withColumns({c: peers[c].cast("double") for c in ("price", "median_others")})
 
 
@@ -40,26 +42,27 @@ def peer_median_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Peer medians for every quarter, approximate where an item has five or more suppliers."""
-    return prices.approximate_peer_prices(open_model(spark, data_dir, settings).lines)
+    return prices.approximate_peer_prices(reporting_model(spark, data_dir, settings).lines)
 
 
 def supplier_price_position(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per category, which suppliers charge more than their peers and what that costs."""
-    model = open_model(spark, data_dir, settings)
-    return prices.price_positions(reports.peer_prices(model), model.catalogue)
+    model = reporting_model(spark, data_dir, settings)
+    peers = reports.peer_prices(model)
+    return prices.price_positions(peers, model.catalogue, settings.anomaly_threshold)
 
 
 def price_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where a supplier's price for an item rose from one full quarter to the next."""
-    lines = open_model(spark, data_dir, settings).lines
-    return prices.price_rises(lines, settings.price_period.last)
+    model = reporting_model(spark, data_dir, settings)
+    return prices.price_rises(model.lines, model.settings.price_period.last)
 
 
 def price_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store amount, quantity and weighted price per item, unit, supplier and month."""
-    mart = prices.price_mart(open_model(spark, data_dir, settings).lines)
+    mart = prices.price_mart(reporting_model(spark, data_dir, settings).lines)
     return stored(mart, settings, "mart_price")
 
 
@@ -67,28 +70,26 @@ def plan_price_variance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Overspend and savings against planned prices over twelve months, by category and supplier."""
-    model = open_model(spark, data_dir, settings).ordered_in(settings.spend_period)
-    return turnover.plan_variance(model.lines, model.catalogue, settings.spend_period)
+    return reports.plan_price_variance(reporting_model(spark, data_dir, settings))
 
 
 def turnover_ordered(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Ordered turnover per category and supplier over twelve months, unrounded."""
-    return reports.ordered_turnover(open_model(spark, data_dir, settings))
+    return reports.ordered_turnover(reporting_model(spark, data_dir, settings))
 
 
 def spend_concentration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The suppliers that make up 80% of each category's turnover over twelve months."""
-    return reports.spend_concentration(open_model(spark, data_dir, settings))
+    return reports.spend_concentration(reporting_model(spark, data_dir, settings))
 
 
 def turnover_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store ordered, received and cancelled value per category, supplier and month."""
-    model = open_model(spark, data_dir, settings)
-    mart = turnover.turnover_mart(model.lines, model.receipts, model.catalogue)
+    mart = reports.turnover_mart(reporting_model(spark, data_dir, settings))
     return stored(mart, settings, "mart_turnover")
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from spendloom.functions.dates import Period
+from spendloom.operators.delivery.otif import STRICT, OtifRule
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,7 @@ class Settings:
         history_start: First day of the exchange-rate calendar, and so of the line fact.
         suspect_currencies: Currencies whose orders are often priced in another one. Their lines
             are flagged and left out of price comparisons.
+        otif_rule: What counts as on time and in full, in the mart and every report on it.
         min_deliveries: Lines that a supplier needs in a period to be rated.
         min_peers: Other suppliers that a price needs to be compared.
         anomaly_threshold: Share of the peers' median beyond which a price stands out.
@@ -31,6 +33,7 @@ class Settings:
     as_of: date = date(2026, 8, 12)
     history_start: date = date(2024, 1, 1)
     suspect_currencies: tuple[str, ...] = ("CNY",)
+    otif_rule: OtifRule = STRICT
     min_deliveries: int = 20
     min_peers: int = 2
     anomaly_threshold: float = 0.15
@@ -41,13 +44,18 @@ class Settings:
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:
-        """The defaults, overridden by a TOML file. A period is a list of its first and last day."""
+        """The defaults, overridden by a TOML file.
+
+        A period is a list of its first and last day, and `otif_rule` a table of its fields.
+        """
         with open(path, "rb") as file:
             values = tomllib.load(file)
         if "suspect_currencies" in values:
             values["suspect_currencies"] = tuple(values["suspect_currencies"])
         if "double_publication" in values:
             values["double_publication"] = Period(*values["double_publication"])
+        if "otif_rule" in values:
+            values["otif_rule"] = OtifRule(**values["otif_rule"])
         return cls(**values)
 
     @property

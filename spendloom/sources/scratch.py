@@ -32,3 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for large tables whose readers each need only a part."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -37,7 +37,11 @@ def take_in(draft: Draft, messages: DataFrame, lines: DataFrame) -> None:
     intake.land(draft, messages.where(f"topic = '{LEGACY_TOPIC}'"))
     change = intake.deduplicate(draft, messages, intake.LEGACY)
     waiting = stored_or_empty(draft, OUTCOME_TABLES["parked"], change.after)
-    touched = KeySet(stacked([change.before, change.after, waiting]), LINE_KEY)
+    judge(draft, KeySet(stacked([change.before, change.after, waiting]), LINE_KEY), lines)
+
+
+def judge(draft: Draft, touched: KeySet, lines: DataFrame) -> None:
+    """Apply, hold or park all stored events of some lines anew."""
     ordered = touched.keep(lines).selectExpr(*LINE_KEY, "qty AS qty_ordered")
     verdict = "if(qty_ordered IS NULL, 'parked', if(is_over_limit, 'held', 'applied'))"
     judged = materialize(

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from spendloom.functions.dates import ONE_DAY, Period
 from spendloom.operators.common.joins import KeySet, lookup, with_match_flag
 from spendloom.operators.common.rows import stacked
-from spendloom.operators.delivery.otif import LINE_INPUTS, otif_lines
+from spendloom.operators.delivery.otif import LINE_INPUTS, STRICT, OtifRule, otif_lines
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import standing_receipts
 from spendloom.plans.merges import replace_touched, sync
 from spendloom.plans.refresh import update_mart
-from spendloom.plans.star_schema import store_mart
+from spendloom.plans.star_schema import rule_of, stamp, store_mart
 from spendloom.sources.warehouse import Draft, Release, Warehouse
 from spendloom.streaming import intake
 
@@ -23,11 +23,14 @@ _EXPORT = "exported_receipts"
 _STATE = "receipt_state"
 
 
-def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of: date) -> Release:
+def load_orders(
+    warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of: date, rule: OtifRule = STRICT
+) -> Release:
     """Give the mart its priced lines and its date. Call it while the stream is not running.
 
     The first call builds the mart from the one-off `export` of receipts. Later ones, after each
-    order load, judge only the lines that changed or that the new date concerns.
+    order load, judge only the lines that changed or that the new date concerns; under another rule,
+    all of them.
     """
     lines = lines.select(*LINE_INPUTS)
     with warehouse.draft() as draft:
@@ -40,12 +43,14 @@ def load_orders(warehouse: Warehouse, lines: DataFrame, export: DataFrame, as_of
                 draft[_LINES].where(days.contains("planned_delivery_date")),
                 receipts.where(days.contains("received_date_msk")),
             ]
-            _judge(draft, KeySet(stacked(concerned), LINE_KEY), as_of)
+            if rule != rule_of(draft):
+                concerned.append(draft[_LINES])
+            _judge(draft, KeySet(stacked(concerned), LINE_KEY), as_of, rule)
         else:
             draft.replace(_LINES, lines)
             draft.replace(_EXPORT, export.selectExpr("*", "false AS is_live"))
-            store_mart(draft, otif_lines(draft[_LINES], draft[_EXPORT], as_of))
-        return draft.publish(as_of=str(as_of))
+            store_mart(draft, otif_lines(draft[_LINES], draft[_EXPORT], as_of, rule))
+        return draft.publish(**stamp(as_of, rule))
 
 
 def apply_receipts(draft: Draft, messages: DataFrame) -> None:
@@ -60,10 +65,10 @@ def apply_receipts(draft: Draft, messages: DataFrame) -> None:
     marked = with_match_flag(exported.drop("is_live"), change.after, ["receipt_id"], "is_live")
     draft.upsert(_EXPORT, marked, ["receipt_id"])
     touched = KeySet(stacked([change.before, change.after, exported]), LINE_KEY)
-    _judge(draft, touched, date.fromisoformat(draft.position["as_of"]))
+    _judge(draft, touched, date.fromisoformat(draft.position["as_of"]), rule_of(draft))
 
 
-def _judge(draft: Draft, touched: KeySet, as_of: date) -> None:
+def _judge(draft: Draft, touched: KeySet, as_of: date, rule: OtifRule) -> None:
     """Recompute some lines, and keep the live receipts of unknown ones in `parked_receipts`."""
     lines = touched.keep(draft[_LINES])
     receipts = touched.keep(draft[_EXPORT]).where("NOT is_live").drop("is_live")
@@ -72,4 +77,4 @@ def _judge(draft: Draft, touched: KeySet, as_of: date) -> None:
         receipts = standing_receipts(receipts, live)
         parked = lookup(live, lines, LINE_KEY, "left_anti")
         replace_touched(draft, "parked_receipts", parked, ["receipt_id"], touched)
-    update_mart(draft, lines, receipts, as_of, touched)
+    update_mart(draft, otif_lines(lines, receipts, as_of, rule), as_of, touched)

@@ -13,7 +13,7 @@ from spendloom.operators.common.rows import stacked
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import with_local_date
 from spendloom.operators.model.suppliers import MASTER
-from spendloom.plans.merges import replace_touched, stored_or_empty
+from spendloom.plans.merges import Change, replace_touched, stored_or_empty
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Draft
 from spendloom.streaming import intake
@@ -28,6 +28,12 @@ def _with_line(state: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(standing, KeySet(standing, LINE_KEY).keep(lines), LINE_KEY, "inner")
 
 
+def _unchanged_receipts(draft: Draft, touched: KeySet) -> Change:
+    """The receipts of some lines, presented as a change so that they are counted anew."""
+    state = materialize(touched.keep(draft["receipt_state"]))
+    return Change(state, state, KeySet(state, ["receipt_id"]))
+
+
 def _contributions(state: DataFrame, lines: DataFrame) -> DataFrame:
     """What each receipt adds to the sums of its master and month."""
     return with_local_date(_with_line(state, lines.select(*LINE_KEY, MASTER))).select(
@@ -59,7 +65,15 @@ def update_reject_rates(draft: Draft, messages: DataFrame, lines: DataFrame) ->
     What each receipt contributed is remembered. A correction subtracts that and adds its new
     contribution, so the month of a large supplier is never summed again from its receipts.
     """
-    receipts = intake.track_receipts(draft, messages)
+    _recount(draft, intake.track_receipts(draft, messages), lines)
+
+
+def revisit_reject_rates(draft: Draft, touched: KeySet, lines: DataFrame) -> None:
+    """Count the receipts of lines that are new, have another master, or are gone."""
+    _recount(draft, _unchanged_receipts(draft, touched), lines)
+
+
+def _recount(draft: Draft, receipts: Change, lines: DataFrame) -> None:
     added = materialize(_contributions(receipts.after, lines))
     change = replace_touched(draft, "contributions", added, ["receipt_id"], receipts.scope)
     withdrawn = change.before.withColumns({c: -F.col(c) for c in ("receipts", *_QUANTITIES)})
@@ -102,6 +116,14 @@ def line_mismatches(state: DataFrame, lines: DataFrame, units: DataFrame) -> Dat
 
 def check_lines(draft: Draft, messages: DataFrame, lines: DataFrame, units: DataFrame) -> None:
     """Keep `line_mismatches`. A correction that mends a receipt takes it off the list."""
-    receipts = intake.track_receipts(draft, messages)
+    _recheck(draft, intake.track_receipts(draft, messages), lines, units)
+
+
+def revisit_mismatches(draft: Draft, touched: KeySet, lines: DataFrame, units: DataFrame) -> None:
+    """Check the receipts of lines that are new, edited or gone."""
+    _recheck(draft, _unchanged_receipts(draft, touched), lines, units)
+
+
+def _recheck(draft: Draft, receipts: Change, lines: DataFrame, units: DataFrame) -> None:
     mismatches = line_mismatches(receipts.after, lines, units)
     draft.upsert("line_mismatches", mismatches, ["receipt_id"], scope=receipts.before)

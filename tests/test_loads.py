@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom import Settings
+from spendloom import Settings, Warehouse
 from spendloom.operators.delivery.otif import otif_lines
 from spendloom.operators.quality.constraints import ConstraintError
 from spendloom.plans import gate, line_load, month_close, refresh, star_schema, supplier_history
@@ -121,6 +121,14 @@ def test_a_release_that_fails_the_gate_stays_unseen(spark, warehouse, change, fa
     assert values(results.where("NOT passed"), "test", "published") == [(failed, False)]
 
 
+def test_the_gate_records_its_results_before_it_publishes(spark, warehouse, monkeypatch):
+    gate.release_facts(warehouse, model_of(spark))
+    with pytest.raises(InterruptedError):
+        monkeypatch.setattr(Warehouse, "store", stop)
+        gate.release_facts(warehouse, model_of(spark))
+    assert warehouse.current().number == 1
+
+
 def test_the_gate_counts_duplicates_and_orphans(spark, warehouse):
     model = model_of(spark, receipts=[receipt()])
     gate.release_facts(warehouse, model)

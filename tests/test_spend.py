@@ -9,10 +9,11 @@ from decimal import Decimal
 
 import pytest
 
+from spendloom import Settings
 from spendloom.plans import reports
 from spendloom.queries import quality, spend
 from spendloom.queries.expected import expected_sql
-from tests.builders import card, header, line, model_of, values
+from tests.builders import add_file, card, header, line, model_of, values, write_tables
 from tests.comparison import database
 
 
@@ -105,3 +106,22 @@ def test_approximate_quartiles_keep_their_rank_error(spark, any_data):
             low = prices[unit][max(math.floor((q - 0.001) * n) - 1, 0)]
             high = prices[unit][min(math.ceil((q + 0.001) * n), n - 1)]
             assert low <= float(found) <= high
+
+
+def test_a_huge_group_keeps_its_vote_and_the_threshold_is_a_setting(spark, tmp_path):
+    codes = ["S1", "S2", "S3"]
+    lines = [line(code, qty="1", price="1000") for code in codes[1:]]
+    lines.append(line("S1", qty="90000000000000", uom_code="PACK12", price="11000"))
+    headers = [header(c, supplier_id=c, order_dttm_msk="2026-05-05 09:00:00") for c in codes]
+    inputs = write_tables(tmp_path, po_lines=lines, po_headers=headers)
+    sensitive = Settings(anomaly_threshold=0.04)
+    found = spend.base_unit_anomalies(spark, inputs, sensitive)
+    assert values(found, "supplier_id", "purchase_amount_rub", "money_effect_rub") == [
+        ("S1", 99 * 10**16, -9 * 10**16),
+        ("S2", 1000, 42),
+        ("S3", 1000, 42),
+    ]
+    add_file(tmp_path, "po_lines", [line("S1", 2, qty="1", price="1100")])
+    for settings, dear in ((TODAY, 0), (sensitive, 1)):
+        positions = spend.supplier_price_position(spark, inputs, settings)
+        assert sum(values(positions, "dear_prices")) == dear
