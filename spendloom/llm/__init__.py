@@ -1 +1 @@
-"""Preparing text corpora and embeddings for model training. Nothing else in the library needs it."""
+"""Preparing text corpora and embeddings for model training."""

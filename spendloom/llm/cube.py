@@ -39,7 +39,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 def _largest_against_all(
     remaining: np.ndarray, chances: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray] | None:
-    """A direction in the null space in which all others, each as far as it can, offset the first."""
+    """A direction in the null space in which all the others together offset the first."""
     others = remaining[1:]
     room = chances[others] * (1 - chances[others])
     room /= room.sum()
@@ -51,7 +51,9 @@ def _largest_against_all(
     return remaining[None], np.append(1, -room * (1 + slope * (sizes[others] - mean)))[None]
 
 
-def _neighbouring_triples(remaining: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _neighbouring_triples(
+    remaining: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The larger half in threes, each with the direction at right angles to both constraints."""
     triples = remaining[: len(remaining) // 6 * 3].reshape(-1, 3)
     directions = sizes[triples[:, [1, 2, 0]]] - sizes[triples[:, [2, 0, 1]]]

@@ -87,7 +87,10 @@ def _gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def with_fingerprint(
-    docs: DataFrame, text: str = "text", output: str = "fingerprint", chunking: Chunking = Chunking()
+    docs: DataFrame,
+    text: str = "text",
+    output: str = "fingerprint",
+    chunking: Chunking = Chunking(),
 ) -> DataFrame:
     """Add the sorted set of a text's chunks, each a long: 48 bits of digest and 16 of length.
 

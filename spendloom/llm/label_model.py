@@ -20,7 +20,7 @@ _SMOOTHING = 1.0
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`joint[y, i, j, a, b]`: the chance, given label y, that voter i gives a and voter j gives b."""
+    """`joint[y, i, j, a, b]`: the chance, given label y, that voter i gives a and j gives b."""
 
     prior: float
     joint: np.ndarray

@@ -56,8 +56,8 @@ def plan_mix(
     """For every row: key, source, size, source_size, target, copies and taken (copies times size).
 
     A source is taken at the rate of its target to its size. Each document gets the whole part of
-    that rate, and one more copy with the chance of the fraction. These last copies are drawn so that
-    the source meets both its token and its document total, up to a landing of eight documents.
+    that rate, and one more copy with the chance of the fraction. These last copies are drawn so
+    that the source meets both its token and its document total, up to a landing of eight documents.
 
     A null source is a source, and a null or negative size counts as 0. A source of size 0 gives
     nothing. Null ids and repeated rows are documents like any other, other columns are ignored, and
@@ -109,8 +109,9 @@ def mix_sources(
 def _targets(units: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     """(origin, documents, source_size, target) per source, and the most documents in any.
 
-    Targets are `level * weight` up to each source's cap. Sources fill up in order of cap per weight,
-    and the level is the highest that results from supposing all before some source to be full.
+    Targets are `level * weight` up to each source's cap. Sources fill up in order of cap per
+    weight, and the level is the highest that results from supposing all before some source to be
+    full.
     """
     sources = units.groupBy("origin").agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")
@@ -127,12 +128,16 @@ def _targets(units: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     level, most_documents = filling.agg(
         F.max(F.when(F.col("weight") > 0, to_share / open_weight)), F.max("documents")
     ).first()
-    target = F.least(F.col("weight") * (level or 0.0), F.col("source_size") * float(recipe.max_epochs))
+    target = F.least(
+        F.col("weight") * (level or 0.0), F.col("source_size") * float(recipe.max_epochs)
+    )
     targets = filling.select("origin", "documents", "source_size", target.alias("target"))
     return targets, most_documents or 0
 
 
-def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+def _weighted(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
     if isinstance(weights, Mapping):
         names = F.array(*(F.struct(F.lit(name).cast("string").alias("name")) for name in weights))
         place = F.array_position(names, F.col("origin")) - 1

@@ -77,7 +77,9 @@ def _shares(classes: np.ndarray, n_classes: int, bounds: np.ndarray) -> np.ndarr
     return counts.reshape(-1, n_classes) / sizes[:, None]
 
 
-def _repetitions(hashes: np.ndarray, bounds: np.ndarray, first_word: np.ndarray) -> list[np.ndarray]:
+def _repetitions(
+    hashes: np.ndarray, bounds: np.ndarray, first_word: np.ndarray
+) -> list[np.ndarray]:
     """Per word: it repeats the last one; it was in the passage; its trigram was in the text."""
     text = owners(first_word)
     place = np.arange(len(hashes)) - first_word[text]

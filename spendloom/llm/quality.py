@@ -124,8 +124,9 @@ def score_quality(
 ) -> DataFrame:
     """Add a `score` from 0 to 1 and `predicted`, which is 1 from `threshold` upward and else 0.
 
-    All passages of a text count, however long it is. A null, empty or blank text scores 0, and equal
-    texts score alike. Every row is kept; columns of these names are replaced. Nothing is shuffled.
+    All passages of a text count, however long it is. A null, empty or blank text scores 0, and
+    equal texts score alike. Every row is kept; columns of these names are replaced. Nothing is
+    shuffled.
     """
     score = block_udf(docs.sparkSession, model.scores, "double", _SCORED_AT_ONCE)(whole_text(text))
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

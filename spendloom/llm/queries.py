@@ -36,7 +36,8 @@ WITH quantized AS (
     FROM quantized q JOIN quantized c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % {QUERY_EVERY} = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= {NEIGHBOURS}

@@ -61,7 +61,9 @@ def sample_texts(
     )
     sketch = block_udf(docs.sparkSession, _sketches, "array<bigint>")
     summaries = (
-        candidates.select("draw", F.octet_length("text").alias("bytes"), sketch("text").alias("sketch"))
+        candidates.select(
+            "draw", F.octet_length("text").alias("bytes"), sketch("text").alias("sketch")
+        )
         .groupBy("draw", "bytes", "sketch")
         .count()
         .orderBy("draw")

@@ -33,7 +33,9 @@ def quantize(
             F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
         )
         .where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
-        .select("id", F.transform("vector", lambda x: F.floor(x * float(scale))).alias("components"))
+        .select(
+            "id", F.transform("vector", lambda x: F.floor(x * float(scale))).alias("components")
+        )
         .groupBy("id")
         .agg(F.max("components").alias("components"))
     )
@@ -75,7 +77,9 @@ def top_k(
     # Tiles are few bytes but much work, so their tasks are counted here and not by their size.
     tasks = max(shuffle_partitions(spark), index_blocks * query_blocks // _TILES_PER_TASK)
     tile = ["block", "query_block"]
-    tiles = offered.repartition(tasks, *tile).hint("merge").join(asked.repartition(tasks, *tile), tile)
+    tiles = offered.repartition(tasks, *tile).hint("merge").join(
+        asked.repartition(tasks, *tile), tile
+    )
     found = tiles.mapInArrow(
         lambda batches: _search_tiles(batches, k, skip_own),
         "query_id bigint, vec_id bigint, score bigint",

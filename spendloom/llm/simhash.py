@@ -54,14 +54,16 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most `max_distance` bits; no link is missed.
     Whole texts are hashed. A text with fewer words than a shingle is one shingle, and a null or
-    blank one has fingerprint 0, which links like any other. Repeated rows each get their row. A null
-    key joins its group but never names it, so a group of only null keys has a null id. Other
+    blank one has fingerprint 0, which links like any other. Repeated rows each get their row. A
+    null key joins its group but never names it, so a group of only null keys has a null id. Other
     columns are ignored, and an empty table gives no rows.
 
     Texts are never shuffled, and a group of exact copies is one fingerprint from the start.
     """
     fingerprint = block_udf(
-        docs.sparkSession, partial(simhashes, shingle_words=shingle_words), "bigint", _HASHED_AT_ONCE
+        docs.sparkSession, partial(
+            simhashes, shingle_words=shingle_words
+        ), "bigint", _HASHED_AT_ONCE
     )
     prints = materialize(
         docs.select(F.col(key).alias("id"), fingerprint(whole_text(text)).alias("fingerprint"))

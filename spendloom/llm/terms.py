@@ -78,8 +78,9 @@ def mine_terms(
     """The terms that mark texts with a high `label` (0 to 1), best attested first.
 
     A term's evidence is about the number of texts that hold it, weighted by their labels. Its
-    precision is the share of that among all texts that hold it, counting one more against it. A stem
-    must also begin at least two different words of marked texts; else it says no more than its word.
+    precision is the share of that among all texts that hold it, counting one more against it. A
+    stem must also begin at least two different words of marked texts; else it says no more than its
+    word.
     """
     prepare(sample.sparkSession)
     counts = sample.select("text", "label").mapInArrow(

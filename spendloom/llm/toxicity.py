@@ -79,9 +79,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the votes on all documents, and from as many `labels` (1 or 0) as there are.
 
-    Labels are optional. They anchor the label model, and further lexicons are mined from them, which
-    is how languages without a given lexicon are covered. Rows with a null id or label count as
-    unlabelled. An empty table gives a model that calls nothing toxic.
+    Labels are optional. They anchor the label model, and further lexicons are mined from them,
+    which is how languages without a given lexicon are covered. Rows with a null id or label count
+    as unlabelled. An empty table gives a model that calls nothing toxic.
     """
     spark = docs.sparkSession
     known = None if labels is None else known_labels(labels, key, label)
@@ -133,7 +133,7 @@ def _posteriors(voters: Voters, label_model: LabelModel, texts: pa.Array) -> pa.
 def _features(
     terms: list[str], n_shared: int, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix as columns, values and offsets. A word's strength is split among its terms."""
+    """A sparse matrix as columns, values and offsets. A word's terms share its strength."""
     hits = find_terms(texts, terms)
     matches = hits.terms >= 0
     in_lexicon = (matches & (hits.terms < n_shared)).any(axis=1)

@@ -33,7 +33,9 @@ def prose(seed: int, n_words: int = 120, language: str = "aa") -> str:
     draw = random.Random(seed)
     syllables = SYLLABLES[language]
     return " ".join(
-        "".join(draw.choices(syllables, k=draw.randint(1, 4))) + ("." if draw.random() < 0.1 else "")
+        "".join(
+            draw.choices(syllables, k=draw.randint(1, 4))
+        ) + ("." if draw.random() < 0.1 else "")
         for _ in range(n_words)
     )
 

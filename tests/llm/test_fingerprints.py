@@ -38,7 +38,9 @@ def test_every_awkward_row_gets_its_fingerprint(spark):
     docs = documents(spark, awkward_rows())
     found = with_fingerprint(docs).select("text", as_hex("fingerprint")).collect()
     assert len(found) == len(awkward_rows())
-    assert all({int(entry, 16) for entry in spelt.split()} == entries(text) for text, spelt in found)
+    assert all(
+        {int(entry, 16) for entry in spelt.split()} == entries(text) for text, spelt in found
+    )
     assert with_fingerprint(docs.limit(0)).count() == 0
 
 
@@ -55,7 +57,9 @@ def test_containment_survives_shifts_and_weighs_by_length(spark):
     ]
     frame = spark.createDataFrame(pairs, "a string, b string")
     frame = with_fingerprint(with_fingerprint(frame, "a", "a"), "b", "b")
-    same, inside, half, apart, *empty = (row[0] for row in frame.select(containment("a", "b")).collect())
+    same, inside, half, apart, *empty = (
+        row[0] for row in frame.select(containment("a", "b")).collect()
+    )
     assert same == 1 and inside > 0.93 and 0.45 < half < 0.55 and apart == 0 and empty == [1, 0, 0]
     whole, shared = entries(f"{text} {other}"), entries(text)
     assert half == sum(e & 0xFFFF for e in whole & shared) / sum(e & 0xFFFF for e in whole)

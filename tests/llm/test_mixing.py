@@ -49,7 +49,8 @@ def test_the_flight_keeps_each_chance_on_average():
 def test_a_hot_source_is_balanced_across_shards_whatever_the_partitioning(spark):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id",
-        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'small' WHEN id % 3 = 0 THEN 'unused' END source",
+        """CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'small'
+                WHEN id % 3 = 0 THEN 'unused' END AS source""",
         "1 + pmod(hash(id), 40) * pmod(hash(id, 1), 40) AS n",
     )
     weights = {"hot": 2, "small": 5, None: 3}
@@ -62,7 +63,9 @@ def test_a_hot_source_is_balanced_across_shards_whatever_the_partitioning(spark)
         assert row.target == pytest.approx(targets[source])
         assert row.taken == pytest.approx(row.target, rel=0.005)
         assert abs(row.copies - row.documents * row.target / row.size) < cube.LANDING_SIZE
-    assert sorted(plan.collect()) == sorted(plan_mix(docs.repartition(5), recipe, F.col("n")).collect())
+    assert sorted(plan.collect()) == sorted(
+        plan_mix(docs.repartition(5), recipe, F.col("n")).collect()
+    )
 
 
 def test_awkward_rows_and_the_mix_itself(spark):
@@ -70,7 +73,9 @@ def test_awkward_rows_and_the_mix_itself(spark):
     rows = [(*row, None, source) for row, source in zip(awkward_rows(), sources, strict=True)]
     docs = documents(spark, rows)
     plan = plan_mix(docs, queries.RECIPE, word_count()).collect()
-    assert sorted(row.size for row in plan) == sorted(len((r[1] or "").encode().split()) for r in rows)
+    assert sorted(row.size for row in plan) == sorted(
+        len((r[1] or "").encode().split()) for r in rows
+    )
     assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in plan)
     assert {(row.target, row.copies) for row in plan if row.source == "empty"} == {(0, 0)}
     doubled = mix_sources(docs, Recipe([1], budget=9, max_epochs=2))

@@ -35,5 +35,7 @@ def test_every_stage_takes_effect_on_a_table_with_awkward_rows(spark, tiny_data,
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     documents(spark, []).drop(*CLASHING).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

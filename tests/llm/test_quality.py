@@ -11,12 +11,16 @@ from tests.llm.corpus import awkward_rows, documents, prose
 def spoilt(seed: int, before: int, after: int) -> str:
     """Made-up junk: one passage of shouting between passages of good prose."""
     junk = prose(seed, PASSAGE_WORDS).upper().replace(" ", "!!! ")
-    return f"{prose(seed + 1, before * PASSAGE_WORDS)} {junk} {prose(seed + 2, after * PASSAGE_WORDS)}"
+    opening = prose(seed + 1, before * PASSAGE_WORDS)
+    return f"{opening} {junk} {prose(seed + 2, after * PASSAGE_WORDS)}"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(i, prose(i, 30 + 9 * i) if i % 2 else spoilt(7000 + 3 * i, i % 5, i % 3)) for i in range(90)]
+    rows = [
+        (i, prose(i, 30 + 9 * i) if i % 2 else spoilt(7000 + 3 * i, i % 5, i % 3))
+        for i in range(90)
+    ]
     marks = [(i, i % 2) for i in range(90)] + [(1, 1), (None, 0), (100, None), (101, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
     return fit_quality(documents(spark, [*rows, rows[0], (100, "x"), (101, None)]), labels)
@@ -25,7 +29,8 @@ def model(spark):
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights = attention.initial_weights(5, 4, 3, random)
-    instances, offsets, labels = random.normal(size=(9, 5)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    instances = random.normal(size=(9, 5))
+    offsets, labels = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
 
     def loss(changed):
         chance = attention.forward(weights | changed, instances, offsets).probability
@@ -73,5 +78,7 @@ def test_without_both_labels_the_model_repeats_their_share(spark, marks, expecte
 def test_held_out_accuracy(spark, small_data):
     labels = queries.read_table(spark, small_data, "labels")
     found = queries.quality_scores(spark, small_data).where("held_out").join(labels, "doc_id")
-    recalls = found.selectExpr("quality", "int(quality = predicted) AS hit").groupBy("quality").avg("hit")
+    recalls = found.selectExpr(
+        "quality", "int(quality = predicted) AS hit"
+    ).groupBy("quality").avg("hit")
     assert [row[1] > 0.9 for row in recalls.collect()] == [True, True]

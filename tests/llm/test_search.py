@@ -31,7 +31,9 @@ def test_scores_beyond_64_bits_are_refused():
 def test_many_tiles_with_a_hot_vector_equal_brute_force(spark):
     vectors = np.random.default_rng(1).normal(0, 0.2, (300, 12))
     vectors[::3] = vectors[0]
-    frame = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    frame = spark.createDataFrame(
+        enumerate(vectors.tolist()), "vec_id long, embedding array<double>"
+    )
     rows = quantize(frame)
     found = top_k(build_index(rows, block_rows=70), rows.where("id < 40"), 7, block_queries=16)
     whole = np.floor(64 * vectors).astype(int)

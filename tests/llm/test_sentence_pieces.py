@@ -39,7 +39,9 @@ def test_any_text_is_encoded_and_decoded_like_the_library(model, library, texts)
 @settings(deadline=None, max_examples=500)
 @given(
     rows=st.lists(
-        st.lists(st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 35, 198, 172, 259, 272, 28705])),
+        st.lists(
+            st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 35, 198, 172, 259, 272, 28705])
+        ),
         min_size=1,
     )
 )

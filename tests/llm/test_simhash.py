@@ -46,7 +46,9 @@ def test_fingerprints_within_the_distance_share_a_key(distance):
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
     first = random.integers(-(2**63), 2**63, len(masks))
     shares = np.zeros(len(masks), bool)
-    for own, other in zip(golay.fuzzy_keys(first, distance), golay.fuzzy_keys(first ^ masks, distance)):
+    for own, other in zip(
+        golay.fuzzy_keys(first, distance), golay.fuzzy_keys(first ^ masks, distance)
+    ):
         salted = [keys * len(masks) + places for keys, places in (own, other)]
         shares[own[1][np.isin(*salted)]] = True
     assert shares.all()
@@ -86,5 +88,9 @@ def test_the_query_equals_brute_force(spark, small_data):
     docs = queries.read_table(spark, small_data, "documents").collect()
     prints = {doc.doc_id: plain_simhash(doc.text) for doc in docs}
     pairs = [(a, b) for a, b in combinations(prints, 2) if close(prints[a], prints[b])]
-    expected = [(key, f"{prints[key]:016x}", least) for key, least in least_reachable(prints, pairs).items()]
-    assert sorted(map(tuple, queries.near_duplicates(spark, small_data).collect())) == sorted(expected)
+    expected = [
+        (key, f"{prints[key]:016x}", least) for key, least in least_reachable(prints, pairs).items()
+    ]
+    assert sorted(
+        map(tuple, queries.near_duplicates(spark, small_data).collect())
+    ) == sorted(expected)

@@ -29,10 +29,14 @@ def one_by_one(files):
 @pytest.mark.parametrize(
     "dtype, block_tokens, ending", [("<u2", 1, []), ("<u4", 16, [3] * 40), ("<u2", 10**6, [3])]
 )
-def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, dtype, block_tokens, ending):
+def test_documents_are_stitched_across_blocks_and_files(
+    spark, tmp_path, dtype, block_tokens, ending
+):
     random = np.random.default_rng(0)
     # 7 << 8 has the separator's byte in it, at a place where no token begins.
-    files = [[7, 7, 7 << 8, 0], [], [1] * 90, random.integers(12, size=160).tolist(), [7, *ending], []]
+    files = [
+        [7, 7, 7 << 8, 0], [], [1] * 90, random.integers(12, size=160).tolist(), [7, *ending], []
+    ]
     folder = write_files(tmp_path / "with space", files, dtype)
     found = count_tokens(spark, folder, SEPARATOR, dtype, block_tokens).orderBy("ordinal").collect()
     assert [(*row[:3], row.file[-7:], *row[4:]) for row in found] == one_by_one(files)

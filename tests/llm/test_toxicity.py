@@ -31,7 +31,9 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert model.prior == pytest.approx(0.3, abs=0.03)
     assert model.accuracies == pytest.approx([truth[vote].mean() for vote in fired.T], abs=0.05)
     assert model.correlations[4, 5] > 0.9 and abs(model.correlations[0, 1]) < 0.1
-    two_weak_votes, one_good_vote = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 0, 0, 0, 0, 0]]))
+    two_weak_votes, one_good_vote = model.posterior(
+        np.array([[0, 0, 0, 0, 1, 1], [1, 0, 0, 0, 0, 0]])
+    )
     assert two_weak_votes < 0.1 < one_good_vote
 
 
@@ -51,12 +53,19 @@ def test_voters_fire_on_words_stems_and_patterns():
 def model(spark):
     """Fitted without any label; the invented insults only ever appear beside known ones."""
     rows = [(i, prose(i)) for i in range(200)]
-    rows += [(i, f"{abusive(i, KNOWN)} {INVENTED[i % 4]} {INVENTED[i % 3]}") for i in range(200, 260)]
+    rows += [
+        (i, f"{abusive(i, KNOWN)} {INVENTED[i % 4]} {INVENTED[i % 3]}") for i in range(200, 260)
+    ]
     return fit_toxicity(documents(spark, rows + awkward_rows()))
 
 
 def test_the_classifier_learns_terms_that_no_voter_knows(model):
-    texts = [prose(900), abusive(900, INVENTED), abusive(901, KNOWN), abusive(902, ["vile", "jerk", "filth"])]
+    texts = [
+        prose(900),
+        abusive(900, INVENTED),
+        abusive(901, KNOWN),
+        abusive(902, ["vile", "jerk", "filth"]),
+    ]
     clean, invented, known, never_met = model.scores(pa.array(texts)).to_pylist()
     assert "blorf" in model.terms and "blorf" not in model.voters.terms
     assert clean < 0.1 and invented > 2 * clean and known > 0.5 and never_met > 0.5
@@ -64,13 +73,21 @@ def test_the_classifier_learns_terms_that_no_voter_knows(model):
 
 def test_labels_yield_lexicons_and_a_group_of_copies_does_not(spark):
     copied = f"{abusive(1, INVENTED)} harmless rarity"
-    rows = [(i, prose(i)) for i in range(100)] + [(i, abusive(i, INVENTED)) for i in range(100, 130)]
+    rows = [(i, prose(i)) for i in range(100)] + [
+        (i, abusive(i, INVENTED)) for i in range(100, 130)
+    ]
     rows += [(i, f"{copied} {i}") for i in range(130, 200)]
     marks = [(i, int(i >= 100)) for i in range(200)] + [(None, 1), (5, None)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     model = fit_toxicity(documents(spark, rows), labels)
-    texts = [abusive(900, INVENTED), f"{prose(901)} harmless rarity", f"{prose(902, 3000)}{' blorf zorgak' * 30}"]
-    assert [score >= 0.5 for score in model.scores(pa.array(texts)).to_pylist()] == [True, False, True]
+    texts = [
+        abusive(900, INVENTED),
+        f"{prose(901)} harmless rarity",
+        f"{prose(902, 3000)}{' blorf zorgak' * 30}",
+    ]
+    assert [
+        score >= 0.5 for score in model.scores(pa.array(texts)).to_pylist()
+    ] == [True, False, True]
 
 
 def test_awkward_rows(spark, model):

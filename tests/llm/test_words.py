@@ -44,7 +44,9 @@ def test_a_sample_keeps_its_bounds_and_one_of_each_group_of_copies(spark):
     docs = documents(spark, rows)
 
     def texts(frame, size, labels=None):
-        return sorted(row.text for row in sample_texts(frame, size, "doc_id", "text", labels).collect())
+        return sorted(
+            row.text for row in sample_texts(frame, size, "doc_id", "text", labels).collect()
+        )
 
     everything = texts(docs, SampleSize(1000, 10**6))
     assert len(everything) == 41 and sum(text.startswith(original) for text in everything) == 1
