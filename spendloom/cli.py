@@ -111,7 +111,7 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _live(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    """Feed the published model from the receipt stream, taking up each order load as it falls due."""
+    """Feed the published model from the receipt stream, taking up order loads when due."""
     warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
     source_at = partial(_source_at, spark, args.input, settings)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -163,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the available queries.")
 
-    def command(name: str, action: Callable[..., int], reads: bool = True) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[..., int], reads: bool = True
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         if reads:
             options.add_argument("--input", required=True, help="folder of the input tables")

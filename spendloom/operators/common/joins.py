@@ -50,7 +50,8 @@ class KeySet:
 
     The keys are checkpointed and measured. Up to `MAX_BROADCAST_BYTES` they are broadcast, so that
     the large table is scanned but not shuffled. The range of each key column is pushed into the
-    scan as well: ids tend to rise with time, so a night's keys let it skip most files of the history.
+    scan as well: ids tend to rise with time, so a night's keys let it skip most files of the
+    history.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):

@@ -69,7 +69,9 @@ def daily_indicators(
         _effects("receipts_age_minutes", arrivals, noticed, at="at"),
         _effects("parked_events", waits, noticed, step="1"),
         _effects("parked_events", waits.dropna(), F.greatest(noticed, "released_on"), step="-1"),
-        _effects("unknown_items", unknown.join(item_cards, "item_id", "left_anti"), noticed, step="1"),
+        _effects(
+            "unknown_items", unknown.join(item_cards, "item_id", "left_anti"), noticed, step="1"
+        ),
         _effects("duplicate_tax_ids", _duplicated_since(supplier_cards), "since", step="1"),
     ]
     by_day = Window.partitionBy("indicator").orderBy("checked_on")
@@ -81,7 +83,9 @@ def daily_indicators(
         .agg(*named(at="max(at)", step="sum(step)"))
         .withColumns({"newest": F.max("at").over(by_day), "reached": F.sum("step").over(by_day)})
         .selectExpr(
-            "checked_on", "indicator", f"if(indicator IN {AGES}, {age}, ifnull(reached, 0)) AS value"
+            "checked_on",
+            "indicator",
+            f"if(indicator IN {AGES}, {age}, ifnull(reached, 0)) AS value",
         )
         .withColumn("week_change", F.col("value") - F.lag("value", 7).over(by_day))
     )

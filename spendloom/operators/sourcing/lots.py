@@ -88,7 +88,8 @@ def fetch_queue(tenders: DataFrame, parsed: DataFrame, plan_date: date) -> DataF
         .groupBy("tender_id")
         .agg(*named(failures="count(*)", last_error_status="max_by(http_status, attempt)"))
     )
-    reason = f"""CASE WHEN success IS NULL THEN 'new' WHEN loaded_run < valid_from_run THEN 'changed'
+    reason = f"""CASE WHEN success IS NULL THEN 'new'
+                      WHEN loaded_run < valid_from_run THEN 'changed'
                       WHEN status IN {OPEN_STATUSES} THEN 'active' ELSE 'recheck' END"""
     recheck_on = F.date_add(local_date("loaded_at"), RECHECK_AFTER_DAYS)
     return (

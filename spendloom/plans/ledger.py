@@ -27,7 +27,9 @@ def entries(source: str, rows: DataFrame, day: str | None, *links: Column | str)
     """
     content = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
     bucket = f"ifnull(left(string({day}), 10), '')" if day else "''"
-    return rows.select(*named(source=F.lit(source), day=bucket, digest=F.xxhash64(*content)), *links)
+    return rows.select(
+        *named(source=F.lit(source), day=bucket, digest=F.xxhash64(*content)), *links
+    )
 
 
 def record(draft: Draft, name: str, current: DataFrame) -> DataFrame:

@@ -245,7 +245,7 @@ class Model:
 
     @cached_property
     def keyed_rejects(self) -> DataFrame:
-        """`fact_rejects` as it is stored: with a `reject_id`, since its other columns may be null."""
+        """`fact_rejects` as stored: with a `reject_id`, since its other keys may be null."""
         return self.fact_rejects.withColumn("reject_id", F.md5(F.to_json(F.struct("*"))))
 
 

@@ -56,7 +56,9 @@ def check_new_rows(warehouse: Warehouse, model: Model, run_at: datetime) -> Rele
         return draft.publish(load_date=str(tonight))
 
 
-def _loaded_in(raw: DataFrame, written: str, time: Column, nights: Period, first: bool) -> DataFrame:
+def _loaded_in(
+    raw: DataFrame, written: str, time: Column, nights: Period, first: bool
+) -> DataFrame:
     """The distinct typed rows of some loads, with their `copies`, `happened_at` and `load_date`."""
     load_date = next_order_load("happened_at").cast("date")
     if first:
@@ -78,7 +80,9 @@ def _by_check(rows: DataFrame, identity: list[str], checks: dict[str, str]) -> D
 def _check_lines(model: Model, nights: Period, first: bool) -> DataFrame:
     rows = _loaded_in(model.raw["po_lines"], "updated_at", F.col("updated_at"), nights, first)
     headers = typed(KeySet(rows, ["order_id"]).keep(model.raw["po_headers"]))
-    orders = worklists.order_defects(headers, rows, *map(model.staged, ("fx_rates", "supplier_cards")))
+    orders = worklists.order_defects(
+        headers, rows, *map(model.staged, ("fx_rates", "supplier_cards"))
+    )
     bases = model.dim_uom.select("uom_code", "base_uom")
     cards = model.staged("item_cards").join(bases, "uom_code", "left")
     cards = cards.selectExpr("item_id", "true AS has_card", "base_uom AS card_base_uom")

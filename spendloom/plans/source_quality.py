@@ -194,7 +194,9 @@ def _unit_figures(model: Model) -> DataFrame:
 def _version_figures(model: Model) -> DataFrame:
     """The figures that count line rows as text: repeats, edits, and edits from the future."""
     distinct = computed_once(
-        worklists.distinct_rows(model.raw["po_lines"]).select(*LINE_KEY, "updated_at", "qty", "copies")
+        worklists.distinct_rows(model.raw["po_lines"]).select(
+            *LINE_KEY, "updated_at", "qty", "copies"
+        )
     )
     repeats = {
         "D2": "coalesce(sum(extra_copies), 0)",
@@ -222,7 +224,9 @@ def _typed_figures(model: Model) -> DataFrame:
     lines, receipts = concurrently(model.spark, *(partial(materialize_columns, t) for t in large))
     model = model.with_staged(po_lines=lines, receipts=receipts)
     checks = [partial(_summary, model, c) for c in _SUMMARIES if c not in _DIRECTORY_CHECKS]
-    return _all_of(model, [partial(_currency_figures, model), partial(_unit_figures, model), *checks])
+    return _all_of(
+        model, [partial(_currency_figures, model), partial(_unit_figures, model), *checks]
+    )
 
 
 def quality_report(model: Model) -> DataFrame:

@@ -31,7 +31,8 @@ def stored(
 def reporting_model(spark: SparkSession, data_dir: str, settings: Settings) -> Model:
     """The model that the nightly refresh has published in the output folder, if there is one.
 
-    Its raw tables are those that the refresh saw. Without a release, the model is derived from them.
+    Its raw tables are those that the refresh saw. Without a release, the model is derived from
+    them.
     """
     source = open_model(spark, data_dir, settings)
     if settings.output_dir:

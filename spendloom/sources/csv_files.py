@@ -35,8 +35,8 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.csv`, a file or a folder of files, by position and as text.
 
     No value can fail the load, and only empty text changes: it becomes null. A record with too many
-    or too few fields, or with a quote that never closes, has its text in a last column, `malformed`.
-    Its other values mean nothing. So every line is either loaded or reported.
+    or too few fields, or with a quote that never closes, has its text in a last column,
+    `malformed`. Its other values mean nothing. So every line is either loaded or reported.
     """
     path, columns = f"{folder}/{name}.csv", EXTRACT_COLUMNS[name]
     reader = configure(spark).read.options(**_EXTRACT_DIALECT)

@@ -191,11 +191,15 @@ def _lot_response(draw: _Draw, tender: int, run: int, attempt: int) -> dict:
 def _price_lists(draw: _Draw) -> tuple[list[dict], list[dict]]:
     sheets, cells = [], []
     for sheet_id in range(40):
-        sender, received_on = draw.mostly(draw.choice(_CODES), None), date(2025, 1, 1 + sheet_id % 2)
+        sender, received_on = draw.mostly(
+            draw.choice(_CODES), None
+        ), date(2025, 1, 1 + sheet_id % 2)
         sheets.append({"sheet_id": sheet_id, "supplier_id": sender, "received_on": received_on})
         rows = [["Product", "Unit", "Price", "Currency", "Valid from", "Valid to"]]
         for _ in range(8):
-            terms = [_ITEMS, _UNITS, _PRICES, ["RUB", "RUB", "USD", "EUR"], _DAYS[:12], [None, *_DAYS]]
+            terms = [
+                _ITEMS, _UNITS, _PRICES, ["RUB", "RUB", "USD", "EUR"], _DAYS[:12], [None, *_DAYS]
+            ]
             item, *others = map(draw.choice, terms)
             rows.append([f"Item {item}", *others])
         cells += make.cells(sheet_id, rows)

@@ -133,7 +133,8 @@ def test_reports_come_from_the_published_release_under_its_rule(spark, tiny_data
     assert_same_rows(published, MANAGEMENT_REPORTS["q1_otif"](seen))
     warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
     mart = StoredModel(warehouse.current()).planned_in(TODAY.delivery_period).mart_otif_line
-    assert "PartitionFilters: [isnotnull(part" in mart._jdf.queryExecution().executedPlan().toString()
+    plan = mart._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
 
     def missing_lines() -> int:
         sums = quality.weekly_checksum(spark, tiny_data, settings)
@@ -158,7 +159,9 @@ def test_a_live_receipt_reaches_the_published_fact_once_its_line_is_loaded(spark
 
     (tmp_path / "rule.toml").write_text("[otif_rule]\ntolerance_days = 1\n")
     late_line = line(line_no=2, updated_at="2026-07-02 15:00:00")
-    inputs = write_tables(tmp_path / "in", po_lines=[line(), late_line], receipts=[receipt(receipt_id="RC-A")])
+    inputs = write_tables(
+        tmp_path / "in", po_lines=[line(), late_line], receipts=[receipt(receipt_id="RC-A")]
+    )
     folders = ["--input", inputs, "--output", str(tmp_path / "out")]
     one_day_late = message(event(1, line_no=2, occurred_at="2026-03-11T09:00:00Z"))
     release = live(one_day_late)

@@ -66,7 +66,9 @@ def test_a_plain_extract_is_split_between_tasks(spark, tmp_path, set_conf):
         ['B;"first;PCS;1', 'C;"second;PCS;1'],
     ],
 )
-def test_every_line_of_a_malformed_extract_is_loaded_or_reported(spark, tmp_path, warehouse, broken):
+def test_every_line_of_a_malformed_extract_is_loaded_or_reported(
+    spark, tmp_path, warehouse, broken
+):
     """The broken lines are made up."""
     for name in EXTRACT_COLUMNS:
         (tmp_path / f"{name}.csv").write_text(";".join(EXTRACT_COLUMNS[name]) + "\n")

@@ -136,12 +136,14 @@ def test_a_name_within_another_matches_itself_and_doubt_goes_to_review(spark):
     expected |= {"латунная": ("D", True), "Шайба плоская KX-10002": ("E", True)}
     cards = table(spark, "item_cards", [item(key, item_name=name) for key, name in names.items()])
     matched = match_items(frame(spark, "description STRING", [(d,) for d in expected]), cards)
-    assert {row[0]: (row.matched_item_id, row.needs_review) for row in matched.collect()} == expected
+    assert {
+        row[0]: (row.matched_item_id, row.needs_review) for row in matched.collect()
+    } == expected
 
 
 def test_matches_agree_with_the_withheld_item_ids(spark, small_data):
     known = rf"""SELECT contract_id, entry_no, item_id,
-                        NOT contains(item_name, regexp_extract(description, '\d{{5}}')) AS other_code
+                        NOT contains(item_name, regexp_extract(description, '\d{{5}}')) other_code
                  FROM ({expected_sql("contract_prices")})
                  JOIN (FROM item_cards WHERE item_name != '') USING (item_id)"""
     with database(small_data) as connection:
@@ -209,7 +211,9 @@ def test_a_doubtful_reading_is_settled_by_its_sheet_or_reported(spark):
         alone=[titles, ["Pump", "each", "$1,250"]],
         comma=[titles, ["Pump", "each", "1.250 €"], ["Hose", "each", "9,50 €"]],
         point=[titles, ["Pump", "each", "$1,250"], ["Hose", "each", "$9.50"]],
-        sizes=[titles, *(["Salt", unit, "5 ₽"] for unit in ("1,5 кг", "1.5 t", "1000 кг", "box of 12"))],
+        sizes=[
+            titles, *(["Salt", unit, "5 ₽"] for unit in ("1,5 кг", "1.5 t", "1000 кг", "box of 12"))
+        ],
         serial=[["Item No.", "Description", "Unit", "Price, USD"], ["1", "Pump", "pcs", "7"]],
         freight=[["Товар", "Стоимость доставки", "ЕИ", "Цена, руб."], ["Болт", "500", "шт", "12"]],
         twice=[["Product", "Price with tax", "Price before tax"], ["Pump", "$12/kg", "$10/kg"]],

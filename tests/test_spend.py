@@ -122,6 +122,6 @@ def test_a_huge_group_keeps_its_vote_and_the_threshold_is_a_setting(spark, tmp_p
         ("S3", 1000, 42),
     ]
     add_file(tmp_path, "po_lines", [line("S1", 2, qty="1", price="1100")])
-    for settings, dear in ((TODAY, 0), (sensitive, 1)):
+    for settings, dear in ((Settings(), 0), (sensitive, 1)):
         positions = spend.supplier_price_position(spark, inputs, settings)
         assert sum(values(positions, "dear_prices")) == dear
