@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -20,17 +21,19 @@ BLOCK_SIZE = 2 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-modules.zip"
+_SHIPPING = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Let the session's Python workers import this library, and keep their batches small."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "8m")
-    shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
-    if _PACKAGE.is_dir() and not shipped:
-        folder = Folder(spark, new_folder(spark, "modules"))
-        folder.create_bytes(_ARCHIVE, _zipped_package())
-        spark.sparkContext.addPyFile(folder / _ARCHIVE)
+    with _SHIPPING:
+        shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
+        if _PACKAGE.is_dir() and not shipped:
+            folder = Folder(spark, new_folder(spark, "modules"))
+            folder.create_bytes(_ARCHIVE, _zipped_package())
+            spark.sparkContext.addPyFile(folder / _ARCHIVE)
     return configure(spark)
 
 
