@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.runtime import block_udf, prepare, whole_text
@@ -118,10 +118,12 @@ def fit_languages(
     labelled = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
     labelled = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = materialize(drawn.where(F.col("place") <= documents_per_language))
-    if drawn.where("place = 1").count() > MAX_LANGUAGES:
+    # The lowest hash in each of a fixed number of slots is a sample that tasks can draw on their
+    # own and merge, so no task sees more of a common language than of a rare one.
+    slot = F.pmod(F.xxhash64("draw"), F.lit(documents_per_language))
+    drawn = labelled.groupBy("lang", slot).agg(F.min("draw").alias("draw"))
+    drawn = materialize(drawn.select("lang", "draw"))
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"Column {lang} holds more than {MAX_LANGUAGES} languages")
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1)))
     rows = (
