@@ -41,7 +41,7 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path, columns = f"{folder}/{name}.csv", EXTRACT_COLUMNS[name]
     reader = configure(spark).read.options(**_EXTRACT_DIALECT)
     lines = spark.read.text(path, lineSep="\n")
-    irregular, quotes_pair_up = _survey(lines, len(columns))
+    irregular, quotes_pair_up = _inspect(lines, len(columns))
     if not irregular:
         return reader.csv(path, SCHEMAS[name]).withColumn(MALFORMED, F.lit(None).cast("string"))
     if not quotes_pair_up:
@@ -72,7 +72,7 @@ def _is_record(n_fields: int) -> str:
     return f"""if(contains(value, '"'), value RLIKE r'{pattern}', {plain})"""
 
 
-def _survey(lines: DataFrame, n_fields: int) -> tuple[bool, bool]:
+def _inspect(lines: DataFrame, n_fields: int) -> tuple[bool, bool]:
     """Whether any line is not a plain record, and whether all quotes left open can be closed.
 
     This scan of the text is cheap, and lets every regular extract be split between tasks however
