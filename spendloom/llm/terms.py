@@ -11,12 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import blocks, flat_bytes, owners
+from spendloom.llm.arrays import blocks, owners
 from spendloom.llm.runtime import BLOCK_SIZE, prepare
-from spendloom.llm.words import hash_slices, plain_words
+from spendloom.llm.words import plain_words
+from spendloom.sources.scratch import materialize
 
 STEM_LENGTHS = range(3, 8)
 
@@ -78,26 +79,40 @@ def mine_terms(
     """The terms that mark texts with a high `label` (0 to 1), best attested first.
 
     A term's evidence is about the number of texts that hold it, weighted by their labels. Its
-    precision is the share of that among all texts that hold it, counting one more against it. A
-    stem must also begin at least two different words of marked texts; else it says no more than its
-    word.
+    precision is the share of that among all texts that hold it, counting one more against it.
+
+    A stem must begin at least two words of marked texts; else it says no more than its word. Nor
+    may it borrow its precision from words that are terms themselves: the other words that it lets
+    in must not be mostly those of unmarked texts, as `wor*` lets in "work" beside "worthless".
     """
     prepare(sample.sparkSession)
-    counts = sample.select("text", "label").mapInArrow(
-        _count_terms, "term string, marked double, seen double, low_word int, high_word int"
+    counts = materialize(
+        sample.select("text", "label")
+        .mapInArrow(_count_terms, "term string, marked double, seen double, in_marked boolean")
+        .groupBy("term")
+        .agg(*_evidence(F.lit(True)), F.bool_or("in_marked").alias("in_marked"))
     )
-    best = (
-        counts.groupBy("term")
-        .agg(
-            *(F.round(F.sum(name), 6).alias(name) for name in ("marked", "seen")),
-            F.expr("min(low_word) < max(high_word)").alias("varied"),
-        )
-        .where("varied OR NOT endswith(term, '*')")
-        .where(f"marked >= {min_evidence} AND marked >= {min_precision} * (seen + 1)")
-        .orderBy(F.desc("marked"), "term")
-        .limit(max_terms)
+    marked, seen, is_stem = F.col("marked"), F.col("seen"), F.col("term").endswith("*")
+    attested = (marked >= min_evidence) & (marked >= min_precision * (seen + 1))
+    sound_stems = (
+        counts.where(~is_stem)
+        .withColumn("length", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where("length <= length(term)")
+        .groupBy(F.expr("left(term, length) || '*' AS term"))
+        .agg(*_evidence(~attested), F.count_if("in_marked").alias("marked_words"))
+        .where("marked_words > 1 AND 2 * marked >= seen")
     )
-    return [row.term for row in best.collect()]
+    stems = counts.where(attested & is_stem).join(sound_stems, "term", "left_semi")
+    terms = counts.where(attested & ~is_stem).unionByName(stems)
+    return [row.term for row in terms.orderBy(marked.desc(), "term").limit(max_terms).collect()]
+
+
+def _evidence(counted: Column) -> list[Column]:
+    """Sums over the `counted` rows, rounded so that the order of adding does not show."""
+    return [
+        F.round(F.sum(F.when(counted, F.col(name)).otherwise(0)), 6).alias(name)
+        for name in ("marked", "seen")
+    ]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,26 +128,19 @@ def _count_in_block(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBa
     pairs = np.unique_counts(owners(first_word) << 32 | tokens).values
     text, word = pairs >> 32, pairs & 0xFFFFFFFF
     worth = _TYPICAL_WORDS / np.maximum(np.diff(first_word), _TYPICAL_WORDS)
-    data, starts = flat_bytes(words)
-    word_hashes = (hash_slices(data, starts[:-1], starts[1:]) >> 33).astype(np.int32)
-    marked_words = np.unique_counts(word[labels[text] >= 0.5]).values
     for form in [words, *(_stems(words, length) for length in STEM_LENGTHS)]:
         encoded = form.dictionary_encode()
         term_of = encoded.indices.fill_null(-1).to_numpy()
         found, n_words = np.unique_counts((text << 32 | term_of[word])[term_of[word] >= 0])
         if len(found) == 0:
             continue
-        evidence = np.minimum(n_words * worth[found >> 32], _MAX_EVIDENCE)
-        low, high = np.full((2, len(encoded.dictionary)), [[2**31 - 1], [-1]], np.int32)
-        fitting = marked_words[term_of[marked_words] >= 0]
-        np.minimum.at(low, term_of[fitting], word_hashes[fitting])
-        np.maximum.at(high, term_of[fitting], word_hashes[fitting])
+        holder, term = found >> 32, found & 0xFFFFFFFF
+        evidence = np.minimum(n_words * worth[holder], _MAX_EVIDENCE)
         yield pa.record_batch(
             {
                 "term": encoded.dictionary,
-                "marked": np.bincount(found & 0xFFFFFFFF, evidence * labels[found >> 32]),
-                "seen": np.bincount(found & 0xFFFFFFFF, evidence),
-                "low_word": low,
-                "high_word": high,
+                "marked": np.bincount(term, evidence * labels[holder]),
+                "seen": np.bincount(term, evidence),
+                "in_marked": np.bincount(term, labels[holder] >= 0.5) > 0,
             }
         )

@@ -6,6 +6,7 @@ import pytest
 
 from spendloom.llm import queries
 from spendloom.llm.label_model import fit_label_model
+from spendloom.llm.terms import mine_terms
 from spendloom.llm.toxicity import fit_toxicity, score_toxicity
 from spendloom.llm.voters import Voters
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -90,6 +91,14 @@ def test_labels_yield_lexicons_and_a_group_of_copies_does_not(spark):
     ] == [True, False, True]
 
 
+def test_a_stem_cannot_borrow_the_precision_of_one_word(spark):
+    rows = [(f"{abusive(i, INVENTED)} worthless{' work' * (i < 2)}", 1.0) for i in range(60)]
+    rows += [(f"{prose(i)}{' work' * (i < 110)}", 0.0) for i in range(100, 400)]
+    sample = spark.createDataFrame(rows, "text string, label double")
+    terms = mine_terms(sample, min_evidence=5, min_precision=0.75, max_terms=100)
+    assert set(terms) == {*INVENTED, "worthless", "zor*", "zorg*"}
+
+
 def test_awkward_rows(spark, model):
     found = score_toxicity(documents(spark, awkward_rows()), model).collect()
     assert len(found) == len(awkward_rows())
