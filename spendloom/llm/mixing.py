@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendloom.llm import cube
 from spendloom.llm.frames import prefix_sums, row_identity, take_copies
 from spendloom.llm.runtime import prepare
+from spendloom.session import shuffle_partitions
 from spendloom.sources.scratch import materialize
 
 
@@ -64,7 +65,8 @@ def plan_mix(
     an empty table gives no rows. The result depends on the seed but not on the partitioning.
 
     Only ids and sizes are shuffled. A large source is balanced in many shards, whose few open
-    documents meet in fewer shards, and so on until one is left to land.
+    documents meet in fewer shards, and so on until one is left to land. That holds even if its
+    rows are all alike.
     """
     prepare(docs.sparkSession)
     units = materialize(
@@ -73,14 +75,17 @@ def plan_mix(
             F.struct(F.col(source).alias("name")).alias("origin"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         )
+        .groupBy("id", "origin", "size")
+        .agg(F.count("*").alias("n_rows"))
     )
     sources, most_documents = _targets(units, recipe)
     rate = F.least(F.expr("zeroifnull(try_divide(target, source_size))"), F.lit(recipe.max_epochs))
-    undecided = units.join(sources, "origin").withColumns(
+    rows = _one_per_row(units, recipe.shard_size)
+    undecided = rows.join(sources, "origin").withColumns(
         {
             "whole": F.floor(rate),
             "chance": rate - F.floor(rate),
-            "draw": F.xxhash64("id", "size", F.lit(recipe.seed)),
+            "draw": F.xxhash64("id", "size", F.lit(recipe.seed), F.nullifzero("repeat")),
         }
     )
     copies = F.expr("int(whole + chance)")
@@ -106,6 +111,22 @@ def mix_sources(
     return take_copies(docs, identity, plan_mix(rows, recipe, F.col("words"), "identity"))
 
 
+def _one_per_row(units: DataFrame, run_length: int) -> DataFrame:
+    """Each unit `n_rows` times, told apart by a `repeat` that counts from 0.
+
+    A unit of very many rows is first cut into runs, and these are shared out between tasks.
+    """
+    is_long = F.col("n_rows") > run_length
+    runs = (
+        units.where(is_long)
+        .withColumn("first", F.expr(f"explode(sequence(0, n_rows - 1, {run_length}))"))
+        .repartition(shuffle_partitions(units.sparkSession), "id", "first")
+        .unionByName(units.where(~is_long).withColumn("first", F.lit(0)))
+    )
+    repeats = F.expr(f"explode(sequence(first, least(first + {run_length}, n_rows) - 1))")
+    return runs.select("id", "origin", "size", repeats.alias("repeat"))
+
+
 def _targets(units: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     """(origin, documents, source_size, target) per source, and the most documents in any.
 
@@ -114,7 +135,7 @@ def _targets(units: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     full.
     """
     sources = units.groupBy("origin").agg(
-        F.count("*").alias("documents"), F.sum("size").alias("source_size")
+        F.sum("n_rows").alias("documents"), F.expr("sum(size * n_rows)").alias("source_size")
     )
     filling = prefix_sums(
         _weighted(sources, recipe.weights),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.llm import cube, queries
+from spendloom.llm import cube, mixing, queries
 from spendloom.llm.mixing import Recipe, mix_sources, plan_mix, word_count
 from tests.llm.corpus import awkward_rows, documents
 
@@ -91,3 +91,21 @@ def test_the_query_meets_its_targets(spark, small_data):
     for source, row in found.items():
         assert row.target == pytest.approx(targets[source])
         assert row.taken == pytest.approx(row.target, rel=0.01)
+
+
+def test_a_crowd_of_equal_rows_is_balanced_in_small_shards(spark, monkeypatch):
+    balance = mixing._balance
+
+    def balance_small(shard):
+        assert len(shard) < 200
+        return balance(shard)
+
+    monkeypatch.setattr(mixing, "_balance", balance_small)
+    docs = spark.range(3000).selectExpr(
+        "if(id < 2001, NULL, id) AS doc_id", "'web' AS source", "if(id < 2001, 7, id % 9) AS n"
+    )
+    recipe = Recipe([1], budget=0.4, shard_size=100)
+    plan = plan_mix(docs, recipe, F.col("n")).collect()
+    assert Counter(row[:3] for row in plan) == Counter(map(tuple, docs.collect()))
+    assert sum(row.taken for row in plan) == pytest.approx(plan[0].target, abs=8)
+    assert Counter(plan) == Counter(plan_mix(docs.repartition(5), recipe, F.col("n")).collect())
