@@ -61,14 +61,15 @@ def write_token_store(
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all
     written, in an order fixed by their texts. Other columns are ignored, and an empty table makes
-    an empty store. The texts are shuffled once and encoded once.
+    an empty store. The texts are shuffled once and encoded once. Equal rows may stand in any order,
+    so a large group of them is divided between files by the partition that each came from.
     """
     spark = prepare(docs.sparkSession)
     shared = spark.sparkContext.broadcast(encoder)
     (
         docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-        .withColumn("digest", F.xxhash64("text"))
-        .repartitionByRange("doc_id", "digest")
+        .withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange("doc_id", "digest", "origin")
         .sortWithinPartitions("doc_id", "digest")
         .select("doc_id", whole_text("text").alias("text"))
         .mapInArrow(lambda batches: _encode_shard(batches, shared.value), TOKENS_SCHEMA)

@@ -99,3 +99,13 @@ def test_the_query_checksums_what_the_library_gives(spark, tiny_data, library):
         expected.append((doc.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert sorted(map(tuple, queries.stored_tokens(spark, tiny_data).collect())) == expected
+
+
+def test_a_crowd_of_equal_rows_is_divided_between_files(spark, tmp_path, encoder, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 2400, 1, 24).selectExpr("if(id % 4 = 0, id, 7) AS doc_id", "'a' AS text")
+    write_token_store(docs, str(tmp_path), encoder)
+    stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.start for row in stored] == list(range(0, 4800, 2))
+    assert [row.doc_id for row in stored] == sorted(row.doc_id for row in docs.collect())
+    assert max(orc.ORCFile(file).nrows for file in tmp_path.glob("tokens/*.orc")) < 800
