@@ -27,6 +27,11 @@ from spendloom.sources.scratch import materialize
 
 TOXICITY_THRESHOLD = 0.5
 
+# The features that all lexicon words share: their density and their variety.
+_SHARED_FEATURES = 2
+# A very long text meets many words by chance, so variety counts only up to this many.
+_FULL_VARIETY = 4
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -54,8 +59,9 @@ class ToxicityTraining:
 class ToxicityModel:
     """The linear classifier, with the voters and the label model that taught it.
 
-    There is a weight for each of the `terms`, which begin with the voters' own, and a last one that
-    all of the voters' terms share; so a lexicon word counts even if training never met it.
+    There is a weight for each of the `terms`, which begin with the voters' own, and two more that
+    all of the voters' terms share; so a lexicon word counts even if training never met it. One is
+    for how dense such words are, and one for how many different ones a text of any length holds.
     """
 
     voters: Voters
@@ -101,7 +107,7 @@ def fit_toxicity(
     )
     rows = sample.select("draw", "label", described("text").alias("features")).toArrow()
     examples = _examples(rows.sort_by("draw").flatten(), range(len(voters.terms), len(terms)))
-    weights = _regression(*examples, len(terms) + 1, training)
+    weights = _regression(*examples, len(terms) + _SHARED_FEATURES, training)
     return ToxicityModel(voters, label_model, terms, weights)
 
 
@@ -137,11 +143,15 @@ def _features(
     hits = find_terms(texts, terms)
     matches = hits.terms >= 0
     in_lexicon = (matches & (hits.terms < n_shared)).any(axis=1)
-    columns = np.column_stack([hits.terms, np.where(in_lexicon, len(terms), -1)])
-    shares = np.column_stack([matches / matches.sum(axis=1, keepdims=True), in_lexicon])
+    shared = np.where(in_lexicon[:, None], len(terms) + np.arange(_SHARED_FEATURES), -1)
+    columns = np.column_stack([hits.terms, shared])
+    n_different = np.bincount(hits.text, in_lexicon)[hits.text]
+    variety = _FULL_VARIETY / np.maximum(n_different, _FULL_VARIETY)
+    by_term = hits.strength[:, None] * matches / matches.sum(axis=1, keepdims=True)
+    values = np.column_stack([by_term, hits.strength, variety])
     hit, slot = np.nonzero(columns >= 0)
     offsets = offsets_of(np.bincount(hits.text[hit], minlength=len(texts)))
-    return columns[hit, slot], hits.strength[hit] * shares[hit, slot], offsets
+    return columns[hit, slot], values[hit, slot], offsets
 
 
 def _feature_lists(terms: list[str], n_shared: int, texts: pa.Array) -> pa.Array:

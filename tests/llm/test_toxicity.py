@@ -72,11 +72,17 @@ def test_the_classifier_learns_terms_that_no_voter_knows(model):
     assert clean < 0.1 and invented > 2 * clean and known > 0.5 and never_met > 0.5
 
 
+def test_several_insults_are_not_lost_in_a_long_text_but_one_stray_word_is(model):
+    long = prose(903, 20_000)
+    texts = [f"{long} idiot moron loser scum", f"{long} trash", long]
+    insulting, stray, clean = model.scores(pa.array(texts)).to_pylist()
+    assert insulting > 0.5 > stray > clean
+
+
 def test_labels_yield_lexicons_and_a_group_of_copies_does_not(spark):
     copied = f"{abusive(1, INVENTED)} harmless rarity"
-    rows = [(i, prose(i)) for i in range(100)] + [
-        (i, abusive(i, INVENTED)) for i in range(100, 130)
-    ]
+    rows = [(i, prose(i)) for i in range(100)]
+    rows += [(i, abusive(i, INVENTED)) for i in range(100, 130)]
     rows += [(i, f"{copied} {i}") for i in range(130, 200)]
     marks = [(i, int(i >= 100)) for i in range(200)] + [(None, 1), (5, None)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
@@ -86,9 +92,8 @@ def test_labels_yield_lexicons_and_a_group_of_copies_does_not(spark):
         f"{prose(901)} harmless rarity",
         f"{prose(902, 3000)}{' blorf zorgak' * 30}",
     ]
-    assert [
-        score >= 0.5 for score in model.scores(pa.array(texts)).to_pylist()
-    ] == [True, False, True]
+    scores = model.scores(pa.array(texts)).to_pylist()
+    assert [score >= 0.5 for score in scores] == [True, False, True]
 
 
 def test_a_stem_cannot_borrow_the_precision_of_one_word(spark):
