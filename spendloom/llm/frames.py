@@ -15,9 +15,8 @@ def prefix_sums(
     rows: DataFrame, order: Sequence[Column | str], **measures: Expression
 ) -> DataFrame:
     """`running_totals` over a whole table, which is sliced if it is too large for one task."""
-    return running_totals(
-        rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures
-    ).drop("_all")
+    one_group = rows.withColumn("_all", F.lit(0))
+    return running_totals(one_group, ["_all"], order, **measures).drop("_all")
 
 
 def row_identity(key: str, *content: str) -> Column:

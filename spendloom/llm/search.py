@@ -77,9 +77,8 @@ def top_k(
     # Tiles are few bytes but much work, so their tasks are counted here and not by their size.
     tasks = max(shuffle_partitions(spark), index_blocks * query_blocks // _TILES_PER_TASK)
     tile = ["block", "query_block"]
-    tiles = offered.repartition(tasks, *tile).hint("merge").join(
-        asked.repartition(tasks, *tile), tile
-    )
+    offered, asked = (side.repartition(tasks, *tile) for side in (offered, asked))
+    tiles = offered.hint("merge").join(asked, tile)
     found = tiles.mapInArrow(
         lambda batches: _search_tiles(batches, k, skip_own),
         "query_id bigint, vec_id bigint, score bigint",

@@ -60,11 +60,8 @@ def near_duplicate_groups(
 
     Texts are never shuffled, and a group of exact copies is one fingerprint from the start.
     """
-    fingerprint = block_udf(
-        docs.sparkSession, partial(
-            simhashes, shingle_words=shingle_words
-        ), "bigint", _HASHED_AT_ONCE
-    )
+    hashing = partial(simhashes, shingle_words=shingle_words)
+    fingerprint = block_udf(docs.sparkSession, hashing, "bigint", _HASHED_AT_ONCE)
     prints = materialize(
         docs.select(F.col(key).alias("id"), fingerprint(whole_text(text)).alias("fingerprint"))
     )

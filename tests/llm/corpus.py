@@ -32,12 +32,12 @@ CLASHING = """id label draw score predicted lang_pred rejected fingerprint ids d
 def prose(seed: int, n_words: int = 120, language: str = "aa") -> str:
     draw = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join(
-        "".join(
-            draw.choices(syllables, k=draw.randint(1, 4))
-        ) + ("." if draw.random() < 0.1 else "")
-        for _ in range(n_words)
-    )
+
+    def word() -> str:
+        letters = "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+        return f"{letters}." if draw.random() < 0.1 else letters
+
+    return " ".join(word() for _ in range(n_words))
 
 
 def documents(spark, rows):

@@ -78,7 +78,6 @@ def test_without_both_labels_the_model_repeats_their_share(spark, marks, expecte
 def test_held_out_accuracy(spark, small_data):
     labels = queries.read_table(spark, small_data, "labels")
     found = queries.quality_scores(spark, small_data).where("held_out").join(labels, "doc_id")
-    recalls = found.selectExpr(
-        "quality", "int(quality = predicted) AS hit"
-    ).groupBy("quality").avg("hit")
+    hits = found.selectExpr("quality", "int(quality = predicted) AS hit")
+    recalls = hits.groupBy("quality").avg("hit")
     assert [row[1] > 0.9 for row in recalls.collect()] == [True, True]

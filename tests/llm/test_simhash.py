@@ -91,6 +91,5 @@ def test_the_query_equals_brute_force(spark, small_data):
     expected = [
         (key, f"{prints[key]:016x}", least) for key, least in least_reachable(prints, pairs).items()
     ]
-    assert sorted(
-        map(tuple, queries.near_duplicates(spark, small_data).collect())
-    ) == sorted(expected)
+    found = queries.near_duplicates(spark, small_data).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

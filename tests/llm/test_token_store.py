@@ -56,9 +56,8 @@ def test_awkward_rows_come_back_in_one_gapless_stream(spark, tmp_path, encoder,
     found = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
     assert [row.doc_id for row in found] == [None, *sorted(row[0] for row in rows[:-1])]
     assert sorted(row.ids for row in found) == sorted(expected_ids(library, t) for _, t in rows)
-    assert [row.start for row in found] == np.cumsum(
-        [0, *(len(r.ids) for r in found[:-1])]
-    ).tolist()
+    starts = np.cumsum([0, *(len(row.ids) for row in found[:-1])])
+    assert [row.start for row in found] == starts.tolist()
 
 
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path, encoder):
