@@ -25,6 +25,7 @@ VERSION_ORDER = (
     "updated_at status qty price plan_price planned_delivery_date item_id uom_code".split()
 )
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
+_VERSION_COUNT = "CAST(count(*) AS INT)"
 _EDITABLE = [name for name in LINE_COLUMNS if name not in (*LINE_KEY, "updated_at")]
 _NO_NUMBER = -1
 
@@ -66,10 +67,19 @@ def latest_versions(valid: DataFrame, **totals: Expression) -> DataFrame:
     Where the count goes unused, Catalyst drops the `distinct` and one shuffle remains.
     """
     return keep_last(
-        valid.distinct(), LINE_KEY, VERSION_ORDER, version_cnt="CAST(count(*) AS INT)", **totals
+        valid.distinct(), LINE_KEY, VERSION_ORDER, version_cnt=_VERSION_COUNT, **totals
     )
 
 
+def screened_versions(lines: DataFrame) -> DataFrame:
+    """The `latest_versions` of typed rows, and one more row for each line that has invalid ones.
+
+    `is_valid` tells the two apart, so one pass gives both the fact's rows and its rejects.
+    """
+    screened = computed_once(lines).distinct().withColumn("is_valid", _is_valid())
+    return keep_last(screened, [*LINE_KEY, "is_valid"], VERSION_ORDER, version_cnt=_VERSION_COUNT)
+
+
 def latest_with_first_qty(valid: DataFrame) -> DataFrame:
     """`latest_versions` with `first_qty`, the quantity that was ordered before any edit."""
     return latest_versions(valid, first_qty=f"min({_VERSION}).qty")

@@ -37,10 +37,14 @@ def with_local_date(receipts: DataFrame) -> DataFrame:
     return receipts.withColumn("received_date_msk", local_date("received_at_utc"))
 
 
-def valid_receipts(receipts: DataFrame) -> DataFrame:
-    """Complete typed receipts with a positive quantity and a known status, each once."""
-    valid = computed_once(receipts).where(_is_valid()).distinct()
-    return with_local_date(valid).selectExpr(*RECEIPT_COLUMNS)
+def screened_receipts(receipts: DataFrame) -> DataFrame:
+    """Each typed receipt once. It `is_valid` if complete, above zero and of a known status."""
+    return computed_once(receipts).distinct().withColumn("is_valid", _is_valid())
+
+
+def valid_receipts(screened: DataFrame) -> DataFrame:
+    """The valid ones of the `screened_receipts`, with their local date."""
+    return with_local_date(screened.where("is_valid")).selectExpr(*RECEIPT_COLUMNS)
 
 
 def receipt_fact(receipts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,12 +59,11 @@ def receipt_fact(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The typed receipts that do not reach the fact, with the `reason`."""
-    checked = computed_once(receipts).select(*LINE_KEY, "receipt_id", *named(is_valid=_is_valid()))
+def rejected_receipts(screened: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `screened_receipts` that do not reach the fact, with the `reason`."""
     known = lines.select(*LINE_KEY, *named(has_line="true"))
     return (
-        lookup(checked, known, LINE_KEY)
+        lookup(screened, known, LINE_KEY)
         .where("NOT is_valid OR has_line IS NULL")
         .selectExpr(*LINE_KEY, "receipt_id", "if(is_valid, 'no_line', 'invalid_receipt') AS reason")
     )

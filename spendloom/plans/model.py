@@ -194,6 +194,16 @@ class Model:
         """The newest version of each line."""
         return lines.latest_versions(self.valid_line_rows)
 
+    @cached_property
+    def invalid_lines(self) -> DataFrame:
+        """The keys of the lines that have an invalid row, perhaps repeated."""
+        return lines.invalid_rows(self.staged("po_lines")).select(*LINE_KEY)
+
+    @cached_property
+    def screened_lines(self) -> DataFrame:
+        """`latest_lines` and `invalid_lines` in one table, for jobs that need both."""
+        return lines.screened_versions(self.staged("po_lines"))
+
     def priced(self, versions: DataFrame) -> DataFrame:
         """Any choice of line versions, joined to their orders and valued in roubles."""
         return line_fact.priced_lines(
@@ -211,10 +221,15 @@ class Model:
         priced = self.using(orders=self.orders_with_history).priced(self.latest_lines)
         return line_fact.line_fact(priced, self.catalogue)
 
+    @cached_property
+    def screened_receipts(self) -> DataFrame:
+        """Every exported receipt, marked as valid or not."""
+        return receipts.screened_receipts(self.staged("receipts"))
+
     @cached_property
     def receipts(self) -> DataFrame:
         """Every valid receipt, whether or not its line is known."""
-        return receipts.valid_receipts(self.staged("receipts"))
+        return receipts.valid_receipts(self.screened_receipts)
 
     @cached_property
     def fct_receipt(self) -> DataFrame:
@@ -233,10 +248,9 @@ class Model:
     @cached_property
     def fact_rejects(self) -> DataFrame:
         """The lines and receipts that reach no fact, each with its reason."""
-        invalid = lines.invalid_rows(self.staged("po_lines"))
         rejects = [
-            receipts.rejected_receipts(self.staged("receipts"), self.lines),
-            invalid.selectExpr(*LINE_KEY, "'invalid_line_row' AS reason"),
+            receipts.rejected_receipts(self.screened_receipts, self.lines),
+            self.invalid_lines.selectExpr(*LINE_KEY, "'invalid_line_row' AS reason"),
             line_fact.unpriced_lines(
                 self.latest_lines, self.order_lookup, self.dim_uom, self.unusable_items
             ),

@@ -74,6 +74,16 @@ def prepared(model: Model) -> Model:
     return model.using(orders=model.orders_with_history)
 
 
+def prepared_with_rejects(model: Model) -> Model:
+    """Like `prepared`, where the same pass over lines and receipts also yields their rejects."""
+    model = model.materialized("screened_lines", "screened_receipts", "orders_with_history")
+    return model.using(
+        orders=model.orders_with_history,
+        latest_lines=model.screened_lines.where("is_valid").drop("is_valid"),
+        invalid_lines=model.screened_lines.where("NOT is_valid").select(*LINE_KEY),
+    )
+
+
 def store_dimensions(draft: Draft, model: Model) -> None:
     """Write the five dimension and mapping tables."""
     for name in DIMENSIONS:
@@ -111,7 +121,7 @@ def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
         store_dimensions(draft, model)
-        model = store_facts(draft, prepared(model), model.settings.as_of)
+        model = store_facts(draft, prepared_with_rejects(model), model.settings.as_of)
         draft.replace("fact_rejects", model.keyed_rejects)
         require_integrity(draft, MODEL_TABLES)
         return draft.publish(**stamp(model.settings.as_of, model.settings.otif_rule))

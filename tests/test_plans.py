@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from spendloom import Settings, open_model
 from spendloom.operators.common import joins
 from spendloom.operators.common.joins import broadcast_if_small, lookup, with_version_in_force
-from spendloom.queries import delivery, model, quality, spend
+from spendloom.plans.star_schema import prepared_with_rejects
+from spendloom.queries import delivery, model, quality, sourcing, spend
+from tests.builders import header, line, page, values, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def plan_of(rows) -> str:
@@ -39,13 +47,7 @@ def test_plans_have_only_equi_joins_and_no_python(spark, tiny_data, set_conf, qu
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_in_a_lookup(spark, set_conf, how):
-    set_conf(
-        NO_BROADCASTS
-        | {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    set_conf(NO_BROADCASTS | TINY_PARTITIONS)
     rows = spark.range(60_000).selectExpr("if(id < 20000, 0, id) AS k", "md5(string(id)) AS v")
     joined = lookup(rows.repartition(8), rows.groupBy("k").count(), ["k"], how)
     assert len(joined.collect()) == 60_000
@@ -61,6 +63,42 @@ def test_the_months_of_a_key_with_many_versions_go_to_many_tasks(spark):
     assert re.search(spread, plan_of(found))
 
 
+def test_an_order_with_a_third_of_the_lines_is_split_in_the_line_fact(spark, set_conf, tmp_path):
+    set_conf(NO_BROADCASTS | TINY_PARTITIONS)
+    lines = [line(f"PO{n % 900 if n % 3 else 0}", n, qty=str(n)) for n in range(1, 18_001)]
+    fact = model.line_fact(spark, write_tables(tmp_path, po_lines=lines))
+    assert sorted(row.amount_rub for row in fact.collect()) == list(range(10, 180_001, 10))
+    assert re.search(r"Join\(skew=true\) \[order_id#", plan_of(fact))
+
+
+def test_an_item_with_many_contracts_is_checked_month_by_month(spark, set_conf, tmp_path):
+    set_conf(NO_BROADCASTS)
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(360)]
+    contracts = [
+        {
+            "id": f"C{n}",
+            "supplierId": "S1",
+            "currency": "RUB",
+            "validFrom": str(day),
+            "validTo": str(day + timedelta(60)),
+            "updatedAt": "2025-01-01T09:00:00Z",
+            "prices": [{"itemId": "IT1", "description": "Bolt", "uom": "PCS", "price": n + 1}],
+        }
+        for n, day in enumerate(days)
+    ]
+    data = write_tables(
+        tmp_path,
+        po_headers=[header(f"PO{n}", order_dttm_msk=f"{d} 10:00:00") for n, d in enumerate(days)],
+        po_lines=[line(f"PO{n // 3}", n, item_id=f"X{n}" if n % 3 else "IT1") for n in range(1080)],
+        srm_pages=[page(1, contracts, endpoint="contracts")],
+    )
+    checked = sourcing.contract_price_check(spark, data)
+    found = {row.order_id: row.contract_price for row in checked.collect()}
+    assert found == {f"PO{n}": n + 1 for n in range(360)}
+    spread = r"hashpartitioning\([^)]*item_id#[^)]*_month#\w+, 8\), REPARTITION_BY_NUM"
+    assert re.search(spread, plan_of(checked))
+
+
 def test_a_side_in_doubt_is_broadcast_by_its_own_size(spark, monkeypatch, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
@@ -80,6 +118,16 @@ def test_text_is_parsed_once(spark, tiny_data):
     assert plan_of(open_model(spark, tiny_data).valid_line_rows).count("RLIKE(qty") == 1
 
 
+def test_one_pass_over_lines_and_receipts_gives_facts_and_rejects(spark, crowded_data):
+    lazy = open_model(spark, crowded_data)
+    ready = prepared_with_rejects(lazy)
+    for name in ("latest_lines", "receipts", "fact_rejects"):
+        rows, expected = getattr(ready, name), getattr(lazy, name)
+        assert not re.search(r"(po_lines|receipts)\.parquet", " ".join(rows.inputFiles()))
+        assert rows.dtypes == expected.dtypes
+        assert values(rows, *rows.columns) == values(expected, *rows.columns) != []
+
+
 def test_a_period_and_the_needed_columns_reach_the_scans(spark, tiny_data, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(spend.turnover_ordered(spark, tiny_data))
