@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,14 +30,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is removed when the block ends. `materialize` what is to outlast it."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
+def materialize_columns(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: for large tables whose readers each need only a part."""
-    path = new_folder(rows.sparkSession, "table")
+    path = path or new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
