@@ -1,8 +1,8 @@
 """The corpus operators with their usual settings, over a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic) and
-`embeddings` (vec_id, embedding). Models learn nothing from the labels of `held_out` documents, so
-the results can be scored on those.
+The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label). Models learn nothing from
+the labels of `held_out` documents, so the results can be scored on those.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm import language, mixing, quality, search, simhash, token_store, toxicity
+from spendloom.llm.hard_negatives import mine_hard_negatives
+from spendloom.llm.lexical_search import rank_documents
+from spendloom.llm.line_dedup import build_line_index, drop_common_lines
 from spendloom.llm.runtime import block_udf, prepare
 from spendloom.llm.samples import held_out
 from spendloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from spendloom.llm.tokenizing import DocumentEncoder, ids_crc32, ids_sha256, tokenizer_file
+from spendloom.llm.vectors import quantize
 from spendloom.sources.scratch import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -22,6 +26,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+ANCHOR_EVERY = 100
+MINING_SCALE = 256
 RECIPE = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 # `top_inner_products` in DuckDB SQL, by brute force.
@@ -43,6 +49,57 @@ FROM scored
 QUALIFY rank <= {NEIGHBOURS}
 """
 
+# `benchmark_matches` in DuckDB SQL, by a join of all terms.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scored AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * (
+               1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_documents // n_terms))
+           ))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN postings USING (term), corpus
+    GROUP BY id, doc_id
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+# `without_common_lines` in DuckDB SQL, comparing the lines themselves.
+WITHOUT_COMMON_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(ifnull(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id < keeper) AS n_dropped,
+       sha256(ifnull(string_agg(line, chr(10) ORDER BY place)
+                     FILTER (keeper IS NULL OR keeper = doc_id), '')) AS kept_sha256
+FROM keyed LEFT JOIN common USING (key)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
@@ -55,8 +112,8 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 other embeddings with the highest quantised inner product, for every 20th id."""
     embeddings = read_table(spark, folder, "embeddings")
-    queries = search.quantize(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
-    return search.top_k(search.build_index(search.quantize(embeddings)), queries, NEIGHBOURS)
+    queries = quantize(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    return search.top_k(search.build_index(quantize(embeddings)), queries, NEIGHBOURS)
 
 
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +172,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     plan = mixing.plan_mix(read_table(spark, folder, "documents"), RECIPE, mixing.word_count())
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items)
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Five positives for every 100th labelled embedding, each with its five hardest negatives."""
+    rows = quantize(embeddings, MINING_SCALE, label="label")
+    return mine_hard_negatives(rows, rows.where(F.col("id") % ANCHOR_EVERY == 0))
+
+
+def without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has and loses as too common, with a digest of what stays."""
+    docs = read_table(spark, folder, "documents")
+    cleaned = drop_common_lines(docs, build_line_index(docs))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")

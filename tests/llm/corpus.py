@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import duckdb
+
 SYLLABLES = {
     "aa": "ka lo mi tu ren sho va".split(),
     "bb": "brü sch wen dorf ig ätz hei".split(),
@@ -51,3 +53,13 @@ def awkward_rows() -> list[tuple]:
     """The awkward texts, then a repeated row, an id used twice and a null id."""
     rows = list(enumerate(AWKWARD_TEXTS))
     return [*rows, (50, prose(1)), (50, prose(1)), (51, prose(2)), (51, prose(3)), (None, prose(4))]
+
+
+def assert_equals_sql(found, sql: str, folder: str) -> None:
+    """A result has rows, and they and its columns are those of a DuckDB statement."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "embeddings"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = database.sql(sql)
+        assert found.columns == expected.columns
+        assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall()) != []
