@@ -11,6 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from spendloom.llm.vectors import HIGHEST, LOWEST
+
+TOO_LARGE = "These vectors are too large for 64-bit scores; lower the scale"
+
 # Bitmaps of this many words stay in the processor's cache while they are added.
 _WORDS_AT_ONCE = 8192
 
@@ -37,12 +41,16 @@ class SlicedBlock:
     def top(
         self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query id, row id, score) of each query's `k` highest inner products in this block."""
+        """(query id, row id, score) of each query's `k` highest inner products in this block.
+
+        One that is too high for 64 bits is an error. One that is too low, and may yet be beaten in
+        another block, is given as `LOWEST`.
+        """
         shared = min(weights.shape[1], len(self.lows))
         weights = np.pad(weights[:, :shared], [(0, 0), (0, len(self.lows) - shared)])
         reach = np.abs(self.lows.astype(float)) + 2.0 ** len(self.slices)
-        if (np.abs(weights.astype(float)) @ reach).max() >= 2.0**63:
-            raise OverflowError("These vectors are too large for 64-bit scores; lower the scale")
+        widest = max((np.abs(weights.astype(float)) @ reach).max(), reach.max())
+        number = np.int64 if widest < 2.0**62 else object
         # A negative weight adds the complement of a slice; the last bitmap pads shorter sums.
         operands = np.concatenate([self.slices, ~self.slices, 0 * self.slices[:, :1]], axis=1)
         step = max(1, _WORDS_AT_ONCE // self.slices.shape[2])
@@ -52,8 +60,12 @@ class SlicedBlock:
             sums = _weighted_sum(operands, part)
             eligible = _packed((self.ids != ids[:, None]) | (not skip_own))
             query, row = _highest(sums, eligible, k)
-            base = part @ self.lows + np.minimum(part, 0).sum(axis=1) * (2 ** len(self.slices) - 1)
-            found.append((ids[query], self.ids[row], base[query] + _values(sums, query, row)))
+            part, lows = part.astype(number), self.lows.astype(number)
+            base = part @ lows + np.minimum(part, 0).sum(axis=1) * (2 ** len(self.slices) - 1)
+            scores = base[query] + _values(sums, query, row, number)
+            if (scores > HIGHEST).any():
+                raise OverflowError(TOO_LARGE)
+            found.append((ids[query], self.ids[row], np.maximum(scores, LOWEST).astype(np.int64)))
         return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -64,7 +76,7 @@ def _packed(bits: np.ndarray) -> np.ndarray:
 
 def _weighted_sum(operands: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     """The slices of each row's weighted sum, least significant first, by shifting and adding."""
-    magnitudes = np.concatenate([np.maximum(weights, 0), np.maximum(-weights, 0)], axis=1)
+    magnitudes = np.hstack([np.maximum(weights, 0), -np.minimum(weights, 0)]).astype(np.uint64)
     columns: dict[int, list[np.ndarray]] = defaultdict(list)
     for shift in range(int(magnitudes.max()).bit_length()):
         has_bit = magnitudes >> shift & 1
@@ -124,9 +136,9 @@ def _members(bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return query[which], 64 * word[which] + bit
 
 
-def _values(sums: list[np.ndarray], query: np.ndarray, row: np.ndarray) -> np.ndarray:
+def _values(sums: list[np.ndarray], query: np.ndarray, row: np.ndarray, number: type) -> np.ndarray:
     word, bit = row // 64, (row % 64).astype(np.uint64)
-    values = np.zeros(len(row), np.uint64)
+    values = np.zeros(len(row), number)
     for place, bitmap in enumerate(sums):
-        values |= (bitmap[query, word] >> bit & 1) << place
-    return values.view(np.int64)
+        values |= (bitmap[query, word] >> bit & 1).astype(number) << place
+    return values

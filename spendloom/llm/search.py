@@ -4,51 +4,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import flat_values
-from spendloom.llm.bit_slices import SlicedBlock
+from spendloom.llm.bit_slices import TOO_LARGE, SlicedBlock
 from spendloom.llm.runtime import prepare
-from spendloom.session import shuffle_partitions
-from spendloom.sources.scratch import materialize
+from spendloom.llm.scans import ScannedTable, dealt
+from spendloom.llm.vectors import LOWEST, RunningTop, matrix
+from spendloom.sources.scratch import materialize, temporary_folder
 
 INDEX_SCHEMA = "block int, ids array<bigint>, lows array<bigint>, slices binary"
-_TILES_PER_TASK = 64
-
-
-def quantize(
-    vectors: DataFrame, scale: float = 64, key: str = "vec_id", vector: str = "embedding"
-) -> DataFrame:
-    """(id, components), where each component x has become floor(scale * x).
-
-    A row takes no part if its id or vector is null, or if a component is null or not finite. An id
-    names one vector: of several, the greatest counts.
-    """
-    return (
-        vectors.select(
-            F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-        )
-        .where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
-        .select(
-            "id", F.transform("vector", lambda x: F.floor(x * float(scale))).alias("components")
-        )
-        .groupBy("id")
-        .agg(F.max("components").alias("components"))
-    )
 
 
 def build_index(quantized: DataFrame, block_rows: int = 16_384) -> DataFrame:
-    """The bit slices of all rows, one row of `INDEX_SCHEMA` per block of about `block_rows`.
+    """The bit slices of `vectors.quantize`d rows, as a row of `INDEX_SCHEMA` per block.
 
     The index is an ordinary table, which may be stored and searched many times.
     """
     prepare(quantized.sparkSession)
-    dealt, _ = _dealt(quantized, block_rows)
-    return materialize(dealt.groupBy("block").applyInArrow(_slice_block, INDEX_SCHEMA))
+    rows, _ = dealt(quantized.select("id", "components"), block_rows)
+    return rows.groupBy("block").applyInArrow(_slice_block, INDEX_SCHEMA)
 
 
 def top_k(
@@ -58,54 +37,29 @@ def top_k(
 
     Ties go to the smaller id, and a query with fewer than `k` candidates gets them all. With
     `skip_own`, the row that has the query's id is no candidate. A shorter vector counts as padded
-    with zeros, so an empty one scores 0. An empty index or no queries give no rows.
+    with zeros, so an empty one scores 0. An empty index or no queries give no rows. It is an error
+    if a score that would be returned does not fit in 64 bits; other scores may be of any size.
 
-    Each block of queries meets each block of the index as one tile, which yields only its own top
-    `k`. Neither side is broadcast, and a task holds one tile's bitmaps at a time.
+    The index is not shuffled: a task streams its blocks past one block of queries and keeps a
+    running top `k`. Neither side is broadcast, and a task holds one block's bitmaps at a time.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = prepare(index.sparkSession)
-    index_blocks = 1 + (index.agg(F.max("block")).first()[0] or 0)
-    dealt, query_blocks = _dealt(queries, block_queries)
-    asked = (
-        dealt.groupBy(F.col("block").alias("query_block"))
-        .agg(F.collect_list(F.struct("id", "components")).alias("queries"))
-        .withColumn("block", F.expr(f"explode(sequence(0, {index_blocks - 1}))"))
-    )
-    offered = index.withColumn("query_block", F.expr(f"explode(sequence(0, {query_blocks - 1}))"))
-    # Tiles are few bytes but much work, so their tasks are counted here and not by their size.
-    tasks = max(shuffle_partitions(spark), index_blocks * query_blocks // _TILES_PER_TASK)
-    tile = ["block", "query_block"]
-    offered, asked = (side.repartition(tasks, *tile) for side in (offered, asked))
-    tiles = offered.hint("merge").join(asked, tile)
-    found = tiles.mapInArrow(
-        lambda batches: _search_tiles(batches, k, skip_own),
-        "query_id bigint, vec_id bigint, score bigint",
-    )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    ).where(F.col("rank") <= k)
-
-
-def _dealt(quantized: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Add a `block` by the hash of the id, which spreads equal vectors too."""
-    rows = materialize(quantized.select("id", "components"))
-    n_blocks = max(1, math.ceil(rows.count() / block_rows))
-    return rows.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {n_blocks}))")), n_blocks
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    values, offsets = flat_values(vectors)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), max(1, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    checked = F.when(F.col("score") == LOWEST, F.raise_error(TOO_LARGE)).otherwise(F.col("score"))
+    search, schema = partial(_search, k, skip_own), "query_id bigint, vec_id bigint, score bigint"
+    with temporary_folder(index.sparkSession, "bit-slices") as folder:
+        return materialize(
+            ScannedTable(index, folder, batch_rows=1)
+            .scan(queries.select("id", "components"), block_queries, search, schema)
+            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+            .withColumn("score", checked)
+        )
 
 
 def _slice_block(rows: pa.Table) -> pa.Table:
-    block = SlicedBlock.of(rows["id"].to_numpy(), _matrix(rows["components"].combine_chunks()))
+    block = SlicedBlock.of(rows["id"].to_numpy(), matrix(rows["components"]))
     return pa.table(
         {
             "block": rows["block"].slice(0, 1),
@@ -116,14 +70,15 @@ def _slice_block(rows: pa.Table) -> pa.Table:
     )
 
 
-def _search_tiles(
-    batches: Iterator[pa.RecordBatch], k: int, skip_own: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in batch.to_struct_array():
-            ids, lows = tile["ids"].values.to_numpy(), tile["lows"].values.to_numpy()
-            slices = np.frombuffer(tile["slices"].as_py(), "<u8")
+def _search(k: int, skip_own: bool, queries: pa.Table, index: Iterator[pa.RecordBatch]) -> pa.Table:
+    queries = queries.sort_by("id")
+    query_ids, weights = queries["id"].to_numpy(), matrix(queries["components"])
+    best = RunningTop(len(queries), k)
+    for batch in index:
+        for row in batch.to_struct_array():
+            ids, lows = row["ids"].values.to_numpy(), row["lows"].values.to_numpy()
+            slices = np.frombuffer(row["slices"].as_py(), "<u8")
             block = SlicedBlock(ids, lows, slices.reshape(-1, len(lows), math.ceil(len(ids) / 64)))
-            query_ids, components = tile["queries"].values.flatten()
-            found = block.top(query_ids.to_numpy(), _matrix(components), k, skip_own)
-            yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+            askers, found, scores = block.top(query_ids, weights, k, skip_own)
+            best.offer(np.searchsorted(query_ids, askers), found, scores)
+    return pa.table({"query_id": query_ids[best.groups], "vec_id": best.ids, "score": best.scores})

@@ -1,10 +1,12 @@
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from spendloom.llm import queries
 from spendloom.llm.bit_slices import SlicedBlock
-from spendloom.llm.search import build_index, quantize, top_k
+from spendloom.llm.search import build_index, top_k
+from spendloom.llm.vectors import quantize
 
 
 @pytest.mark.parametrize("reach", [0, 1, 40, 10**8])
@@ -28,7 +30,19 @@ def test_scores_beyond_64_bits_are_refused():
         SlicedBlock.of(np.arange(2), vectors).top(np.arange(2), vectors, 1, skip_own=False)
 
 
-def test_many_tiles_with_a_hot_vector_equal_brute_force(spark):
+def test_only_the_scores_that_are_returned_have_to_fit(spark):
+    vectors = [[1e8, 0.0], [1.0, 1.0], [0.5, 1.0], [-1e8, 0.0]]
+    schema = "vec_id long, embedding array<double>"
+    rows = quantize(spark.createDataFrame(enumerate(vectors), schema))
+    index, outlier = build_index(rows), rows.where("id = 0")
+    scores = sorted(row.score for row in top_k(index, outlier, 2).collect())
+    assert scores == [64 * 10**8 * 32, 64 * 10**8 * 64]
+    with pytest.raises(PySparkException, match="too large"):
+        top_k(index, outlier, 3)
+
+
+def test_many_slices_with_a_hot_vector_equal_brute_force(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     vectors = np.random.default_rng(1).normal(0, 0.2, (300, 12))
     vectors[::3] = vectors[0]
     frame = spark.createDataFrame(
