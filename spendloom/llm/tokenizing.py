@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spendloom.llm.arrays import flat_bytes, flat_values, lists, offsets_of, strings
+from spendloom.llm.arrays import flat_bytes, flat_values, lists, offsets_of, spans, strings
 from spendloom.llm.word_cache import WordCache
 from spendloom.llm.words import split_words
 
@@ -109,15 +109,23 @@ class DocumentEncoder:
 
 
 def _split_off_punctuation(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words with A-Z in lower case, cut once more wherever punctuation follows a letter."""
-    words, first_word = split_words(pc.ascii_lower(texts))
+    """Words, cut once more wherever punctuation follows a letter.
+
+    Only parts that are wholly ASCII are put in lower case. Elsewhere a small letter may fuse with a
+    combining mark that its capital leaves alone.
+    """
+    words, first_word = split_words(texts)
     data, word_starts = flat_bytes(words)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = kinds[1:] - kinds[:-1] == 1
     begins[word_starts] = True
     starts = np.flatnonzero(begins)
-    return strings(data, starts), np.searchsorted(starts, word_starts[first_word])
+    folded = np.frombuffer(bytearray(data).lower(), np.uint8)
+    mixed = np.flatnonzero(~np.array(pc.string_is_ascii(strings(data, starts))))
+    as_written = spans(starts[mixed], starts[mixed + 1] - starts[mixed])
+    folded[as_written] = data[as_written]
+    return strings(folded, starts), np.searchsorted(starts, word_starts[first_word])
 
 
 def _little_endian(encoded: pa.Array) -> list[np.ndarray]:

@@ -30,6 +30,7 @@ def expected_ids(library, text):
 
 
 FRAGMENTS = st.sampled_from([*"aΣ'1. \n\x0b\x1c ́İ", "'s", "<|endoftext|>", "THE"])
+FRAGMENTS |= st.from_regex("[A-Z<=][\u0300-\u0338]", fullmatch=True)
 
 
 @settings(deadline=None, max_examples=300)
@@ -38,6 +39,12 @@ def test_encoding_word_by_word_equals_the_library(encoder, library, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [expected_ids(library, t) for t in texts]
 
 
+@pytest.mark.parametrize("beside", [[], ["<|endoftext|>"]])
+def test_capitals_do_not_fuse_with_a_combining_mark(encoder, library, beside):
+    texts = ["J\u030cermuk", "T\u0308", "H\u0331olon", "W\u030a", "Y\u030a", *beside]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [expected_ids(library, t) for t in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     file, texts = tokenizer_file("byte_bpe_50k.json"), ["a  b\n\n c ", ""]
     found = DocumentEncoder(file, end_id=1).encode(pa.array(texts)).to_pylist()
