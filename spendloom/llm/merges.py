@@ -1,18 +1,32 @@
-"""Byte-pair merges of many words at once, in rounds over flat arrays of symbols."""
+"""Byte-pair merges of many words at once, in rounds over flat arrays of symbols.
+
+A round merges one pair per word, so a long word would take as many rounds as it has symbols. Such a
+word is therefore cut into segments that go through the rounds side by side. That changes nothing
+as long as the two pieces that meet at each cut come out the same when they are merged on their own:
+the first merge to cross a cut in the whole word would also cross it there. A cut that fails this
+test is taken back, and the segments beside it are merged again as one.
+"""
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 
-from spendloom.llm.arrays import offsets_of
+from spendloom.llm.arrays import offsets_of, owners, spans
 
-# A round merges one pair per word, so a word of n symbols costs n rounds. Beyond this length,
-# which only unspaced text reaches, the same merges are made one by one from a heap.
+SEGMENT = 48
+# In a long run of one repeated pattern, such as a ruler of dashes, every piece depends on where the
+# run began, so no cut may hold. Beyond this length, the same merges are then made from a heap.
 MAX_ROUNDS = 256
 
+# The symbols that are merged on trial, to find a likely place for a cut among them.
+_TRIAL = 20
+# How often single cuts of a word are taken back before all of them are.
+_REPAIRS = 3
 _NO_MERGE = np.iinfo(np.int32).max
 _GONE = -(2**31)
 
@@ -32,18 +46,59 @@ class MergeTable:
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word, none of them empty, until no pair is left."""
+        symbols = symbols.astype(np.int64)
+        cuts = self._likely_cuts(symbols, offsets)
+        result = self._merged_apart(symbols, np.sort(np.concatenate([offsets, cuts])))
+        for repairs in count():
+            failed = cuts[~self._hold(cuts, symbols, result)]
+            if len(failed) == 0:
+                break
+            if repairs == _REPAIRS:
+                failed = cuts[np.isin(offsets.searchsorted(cuts), offsets.searchsorted(failed))]
+            cuts = np.setdiff1d(cuts, failed)
+            bounds = np.sort(np.concatenate([offsets, cuts]))
+            ends = np.unique(bounds.searchsorted(failed))
+            places, again = self._merged_between(symbols, bounds[ends - 1], bounds[ends])
+            result[places] = again
+        kept = result != _GONE
+        return result[kept], offsets_of(kept)[offsets]
+
+    def _likely_cuts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """About every `SEGMENT` symbols of a word: where a piece begins in a trial around there."""
+        n_cuts = np.maximum(np.diff(offsets) - _TRIAL, 0) // SEGMENT
+        middles = np.repeat(offsets[:-1], n_cuts) + SEGMENT * spans(np.ones_like(n_cuts), n_cuts)
+        _, tried = self._merged_between(symbols, middles - _TRIAL // 2, middles + _TRIAL // 2)
+        backwards = tried.reshape(-1, _TRIAL)[:, _TRIAL // 2 :: -1]
+        return middles - (backwards != _GONE).argmax(axis=1)
+
+    def _hold(self, cuts: np.ndarray, symbols: np.ndarray, result: np.ndarray) -> np.ndarray:
+        """Whether the pieces on both sides of each cut are what their symbols merge into."""
+        starts = np.append(np.flatnonzero(result != _GONE), len(result))
+        after = starts.searchsorted(cuts)
+        first, end = starts[after - 1], starts[after + 1]
+        places, again = self._merged_between(symbols, first, end)
+        return np.bincount(owners(offsets_of(end - first)), again != result[places], len(cuts)) == 0
+
+    def _merged_between(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        places = spans(starts, ends - starts)
+        return places, self._merged_apart(symbols[places], offsets_of(ends - starts))
+
+    def _merged_apart(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each final piece of each segment at the place of its first symbol, and else `_GONE`."""
         result = np.full(len(symbols), _GONE, np.int64)
         lengths = np.diff(offsets)
         short = lengths <= MAX_ROUNDS
         places = np.flatnonzero(np.repeat(short, lengths))
-        self._merge_in_rounds(symbols[places].astype(np.int64), places, lengths[short], result)
-        if not short.all():
-            merged_of = dict(zip(self._pairs.tolist(), self._merged.tolist()))
-            ranks = self._ranks.tolist()
-            for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
-                result[start:end] = _merge_from_heap(symbols[start:end].tolist(), merged_of, ranks)
-        kept = result != _GONE
-        return result[kept], offsets_of(kept)[offsets]
+        self._merge_in_rounds(symbols[places], places, lengths[short], result)
+        for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
+            result[start:end] = _merge_from_heap(symbols[start:end].tolist(), *self._plain_tables)
+        return result
+
+    @cached_property
+    def _plain_tables(self) -> tuple[dict[int, int], list[int]]:
+        return dict(zip(self._pairs.tolist(), self._merged.tolist())), self._ranks.tolist()
 
     def _piece_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right

@@ -7,7 +7,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendloom.llm import queries
+from spendloom.llm import merges, queries
 from spendloom.llm.merges import MAX_ROUNDS
 from spendloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from spendloom.llm.tokenizing import tokenizer_file
@@ -57,6 +57,19 @@ def test_words_on_both_sides_of_the_round_limit(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == [expected_ids(library, t) for t in texts]
 
 
+@settings(deadline=None, max_examples=200)
+@given(runs=st.lists(st.tuples(st.text("aeth=-.0é中", min_size=1, max_size=5), st.integers(1, 90))))
+def test_cutting_a_long_word_changes_no_id(model, library, runs):
+    word = "".join(pattern * times for pattern, times in runs)
+    assert model.encode(pa.array([word])).to_pylist() == [expected_ids(library, word)]
+
+
+def test_unspaced_prose_goes_through_the_rounds(model, library, monkeypatch):
+    monkeypatch.setattr(merges, "_merge_from_heap", None)
+    texts = [prose(4, 30_000, "bb").replace(" ", ""), "中文没有空格，也没有大小写。" * 3000]
+    assert model.encode(pa.array(texts)).to_pylist() == [expected_ids(library, t) for t in texts]
+
+
 def test_awkward_rows_round_trip(spark, model, library):
     docs = documents(spark, awkward_rows())
     found = decode_pieces(encode_pieces(docs, model), model).collect()
