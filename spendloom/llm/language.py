@@ -69,8 +69,7 @@ class LanguageModel:
             text = content[bounds[row] : bounds[row + 1] + 1]
             chosen[row], margins[row] = _smallest(self._quick, text, b"")
             if margins[row] < _CLEAR_MARGIN:
-                distinct = b" ".join([b"", *dict.fromkeys(text.split()), b""])
-                chosen[row], margins[row] = _smallest(self._thorough, distinct, _PADDING)
+                chosen[row], margins[row] = _smallest(self._thorough, text, _PADDING)
         return pa.StructArray.from_arrays(
             [pa.array(names).take(chosen), margins, ~decided | (margins < self.min_margin)],
             ["lang_pred", "score", "rejected"],
@@ -167,7 +166,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows, unchanged, whose language is not rejected."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", fill: str | None = None
+) -> DataFrame:
+    """The rows whose language is not rejected. It takes the place of a null in column `fill`."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return identify_languages(rows, model).where("NOT rejected").select("row.*")
+    row = F.col("row")
+    filled = row.withField(fill, F.coalesce(row[fill], "lang_pred")) if fill else row
+    kept = identify_languages(rows, model).where("NOT rejected")
+    return kept.select(filled.alias("row")).select("row.*")

@@ -1,6 +1,9 @@
+import re
+
+import pyarrow as pa
 import pytest
 
-from spendloom.llm import queries
+from spendloom.llm import language, queries
 from spendloom.llm.language import LanguageModel, fit_languages, identify_languages, keep_identified
 from tests.llm.corpus import SYLLABLES, awkward_rows, documents, prose
 
@@ -24,6 +27,32 @@ def test_the_whole_text_decides(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "bb"
 
 
+def plain_verdict(model, text):
+    """The language and margin of one text, with every word of it encoded in both passes."""
+    content = f" {' '.join(re.findall(r'[^ .]+', text.lower()))} ".encode()
+    pieces = [content[at : at + 4096] for at in range(0, len(content), 4096)]
+    for settings, padding in ((language._QUICK, b""), (language._THOROUGH, bytes(64))):
+        sizes = {
+            name: sum(
+                len(language._compressor(dictionary, **how).compress(piece + padding))
+                for how in settings
+                for piece in pieces
+            )
+            for name, dictionary in model.dictionaries.items()
+        }
+        best, second, *_ = sorted(sizes, key=sizes.get)
+        if (margin := 1 - sizes[best] / sizes[second]) >= 0.1:
+            break
+    return best, margin
+
+
+def test_a_block_with_close_calls_is_judged_like_its_texts_one_by_one(model):
+    texts = [f"{prose(n, 40 * n, 'aa')} {prose(n, 500, 'cc')}" for n in range(25)]
+    found = [tuple(row.values())[:2] for row in model.identify(pa.array(texts)).to_pylist()]
+    assert found == [plain_verdict(model, text) for text in texts]
+    assert min(margin for _, margin in found) < 0.1
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
     twins = LanguageModel(dict.fromkeys(["first", "second"], model.dictionaries["aa"]))
     row = identify_languages(documents(spark, [(1, prose(1))]), twins).first()
