@@ -31,6 +31,9 @@ TOXICITY_THRESHOLD = 0.5
 _SHARED_FEATURES = 2
 # A very long text meets many words by chance, so variety counts only up to this many.
 _FULL_VARIETY = 4
+# A text that matches a pattern starts from these log odds, not from the bias. Patterns are too rare
+# for every corpus to teach them, but where one does, their own weights correct this.
+_PATTERN_LOG_ODDS = 1.0
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ class ToxicityModel:
 
     There is a weight for each of the `terms`, which begin with the voters' own, and two more that
     all of the voters' terms share; so a lexicon word counts even if training never met it. One is
-    for how dense such words are, and one for how many different ones a text of any length holds.
+    for how dense such words are, and one for how many different ones a text of any length holds,
+    not counting those with a harmless literal sense. Last comes a weight for each pattern.
     """
 
     voters: Voters
@@ -70,8 +74,8 @@ class ToxicityModel:
     weights: Weights
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        features = _features(self.terms, len(self.voters.terms), texts)
-        return pa.array(_probabilities(self.weights, *features))
+        features = _features(self.terms, self.voters, texts)
+        return pa.array(_probabilities(self.weights, len(self.terms), *features))
 
 
 def fit_toxicity(
@@ -87,7 +91,7 @@ def fit_toxicity(
 
     Labels are optional. They anchor the label model, and further lexicons are mined from them,
     which is how languages without a given lexicon are covered. Rows with a null id or label count
-    as unlabelled. An empty table gives a model that calls nothing toxic.
+    as unlabelled. An empty table gives a model that calls nothing toxic but the patterns.
     """
     spark = docs.sparkSession
     known = None if labels is None else known_labels(labels, key, label)
@@ -102,12 +106,12 @@ def fit_toxicity(
     terms = list(dict.fromkeys(voters.terms + _mined(sample, training.feature_precision, training)))
     described = block_udf(
         spark,
-        partial(_feature_lists, terms, len(voters.terms)),
+        partial(_feature_lists, terms, voters),
         "columns array<bigint>, values array<double>",
     )
     rows = sample.select("draw", "label", described("text").alias("features")).toArrow()
     examples = _examples(rows.sort_by("draw").flatten(), range(len(voters.terms), len(terms)))
-    weights = _regression(*examples, len(terms) + _SHARED_FEATURES, training)
+    weights = _regression(*examples, len(terms), len(voters.patterns), training)
     return ToxicityModel(voters, label_model, terms, weights)
 
 
@@ -137,34 +141,47 @@ def _posteriors(voters: Voters, label_model: LabelModel, texts: pa.Array) -> pa.
 
 
 def _features(
-    terms: list[str], n_shared: int, texts: pa.Array
+    terms: list[str], voters: Voters, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as columns, values and offsets. A word's terms share its strength."""
     hits = find_terms(texts, terms)
     matches = hits.terms >= 0
-    in_lexicon = (matches & (hits.terms < n_shared)).any(axis=1)
-    shared = np.where(in_lexicon[:, None], len(terms) + np.arange(_SHARED_FEATURES), -1)
+    in_lexicon = matches & (hits.terms < len(voters.terms))
+    is_literal = np.append(np.isin(terms, voters.literal_terms), False)[hits.terms]
+    is_abuse = (in_lexicon & ~is_literal).any(axis=1)
+    counts_in = np.column_stack([in_lexicon.any(axis=1), is_abuse])
+    shared = np.where(counts_in, len(terms) + np.arange(_SHARED_FEATURES), -1)
     columns = np.column_stack([hits.terms, shared])
-    n_different = np.bincount(hits.text, in_lexicon)[hits.text]
+    n_different = np.bincount(hits.text, is_abuse)[hits.text]
     variety = _FULL_VARIETY / np.maximum(n_different, _FULL_VARIETY)
     by_term = hits.strength[:, None] * matches / matches.sum(axis=1, keepdims=True)
     values = np.column_stack([by_term, hits.strength, variety])
     hit, slot = np.nonzero(columns >= 0)
-    offsets = offsets_of(np.bincount(hits.text[hit], minlength=len(texts)))
-    return columns[hit, slot], values[hit, slot], offsets
 
+    pattern, matching = np.nonzero(voters.pattern_matches(texts))
+    rows = np.concatenate([hits.text[hit], matching])
+    columns = np.concatenate([columns[hit, slot], len(terms) + _SHARED_FEATURES + pattern])
+    values = np.concatenate([values[hit, slot], np.ones(len(pattern))])
+    order = np.argsort(rows, kind="stable")
+    return columns[order], values[order], offsets_of(np.bincount(rows, minlength=len(texts)))
 
-def _feature_lists(terms: list[str], n_shared: int, texts: pa.Array) -> pa.Array:
-    columns, values, offsets = _features(terms, n_shared, texts)
+
+def _feature_lists(terms: list[str], voters: Voters, texts: pa.Array) -> pa.Array:
+    columns, values, offsets = _features(terms, voters, texts)
     fields = [lists(columns, offsets), lists(values, offsets)]
     return pa.StructArray.from_arrays(fields, ["columns", "values"])
 
 
+def _has_pattern(n_terms: int, columns: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(columns >= n_terms + _SHARED_FEATURES)[offsets]) > 0
+
+
 def _probabilities(
-    weights: Weights, columns: np.ndarray, values: np.ndarray, offsets: np.ndarray
+    weights: Weights, n_terms: int, columns: np.ndarray, values: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
     sums = np.bincount(owners(offsets), weights["terms"][columns] * values, len(offsets) - 1)
-    return sigmoid(sums + weights["bias"])
+    start = np.where(_has_pattern(n_terms, columns, offsets), _PATTERN_LOG_ODDS, weights["bias"])
+    return sigmoid(start + sums)
 
 
 def _examples(rows: pa.Table, new_terms: range) -> tuple[np.ndarray, ...]:
@@ -192,18 +209,20 @@ def _regression(
     values: np.ndarray,
     offsets: np.ndarray,
     targets: np.ndarray,
-    n_columns: int,
+    n_terms: int,
+    n_patterns: int,
     training: ToxicityTraining,
 ) -> Weights:
     """Logistic regression on soft labels."""
-    row_of_value = owners(offsets)
+    row_of_value, n_columns = owners(offsets), n_terms + _SHARED_FEATURES + n_patterns
+    is_plain = ~_has_pattern(n_terms, columns, offsets)
 
     def slope(weights: Weights) -> Weights:
-        errors = _probabilities(weights, columns, values, offsets) - targets
+        errors = _probabilities(weights, n_terms, columns, values, offsets) - targets
         by_term = np.bincount(columns, errors[row_of_value] * values, n_columns)
         return {
             "terms": by_term + training.penalty * weights["terms"],
-            "bias": errors.sum(keepdims=True),
+            "bias": errors[is_plain].sum(keepdims=True),
         }
 
     start = {"terms": np.zeros(n_columns), "bias": np.zeros(1)}

@@ -23,6 +23,11 @@ LEXICONS = {
     "swears": "fuck* shit* bitch* asshole* bastard* crap damn dickhead",
 }
 
+# Those of the words above that are also plain names of things.
+LITERAL_WORDS = """
+    clown clowns jerk jerks creep freak trash garbage vermin parasite parasites useless
+""".split()
+
 # English turns of phrase that attack the reader, as RE2 patterns that ignore case.
 PATTERNS = {
     "calls_names": r"\byou(?:'re| are)? (?:such |just )?(?:an? )?(?:idiot|moron|loser|fool|joke)",
@@ -31,7 +36,8 @@ PATTERNS = {
     "masks_swearing": r"\b(?:f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole|[i1]d[i1]0t)",
 }
 
-# These weigh the hits of all lexicons together. The last is the only one that votes "clean".
+# These weigh the hits of all lexicons together. The last is the only one that votes "clean", and
+# abstains beside a pattern.
 _OVERALL = ["several_terms", "dense_terms", "no_terms"]
 _DENSE_STRENGTH = 1.25
 
@@ -60,6 +66,12 @@ class Voters:
     def terms(self) -> list[str]:
         return list(dict.fromkeys(" ".join(self.lexicons.values()).split()))
 
+    @property
+    def literal_terms(self) -> list[str]:
+        """The `LITERAL_WORDS` that no second lexicon, such as a mined one, bears out as abuse."""
+        listed = " ".join(self.lexicons.values()).split()
+        return [word for word in LITERAL_WORDS if listed.count(word) == 1]
+
     def with_mined(self, terms: Sequence[str]) -> Voters:
         """Add five lexicons, among which mined words and stems are dealt like cards."""
         stems = [term for term in terms if term.endswith("*")]
@@ -81,21 +93,21 @@ class Voters:
             members = set(lexicon.split())
             belongs = np.array([term in members for term in terms] + [False])
             fired.append(per_text(belongs[hits.terms].any(axis=1)) > 0)
-        fired += self._pattern_matches(texts)
-        n_hits = per_text(None)
-        fired += [n_hits > 1, per_text(hits.strength) >= _DENSE_STRENGTH, n_hits == 0]
+        n_hits, matches = per_text(None), self.pattern_matches(texts)
+        is_dense = per_text(hits.strength) >= _DENSE_STRENGTH
+        fired += [*matches, n_hits > 1, is_dense, (n_hits == 0) & ~matches.any(axis=0)]
         return pa.array(np.column_stack(fired) @ (1 << np.arange(len(fired))))
 
     def unpack(self, votes: np.ndarray) -> np.ndarray:
         """A row of booleans, one per voter, for each result of `vote`."""
         return (votes[:, None] >> np.arange(len(self.names)) & 1).astype(bool)
 
-    def _pattern_matches(self, texts: pa.Array) -> list[np.ndarray]:
-        """All patterns run as one first, so that most texts are read only once."""
+    def pattern_matches(self, texts: pa.Array) -> np.ndarray:
+        """A row of booleans per pattern. All run as one first, so most texts are read only once."""
         either = "|".join(self.patterns.values())
         suspects = np.flatnonzero(pc.match_substring_regex(texts, either, ignore_case=True))
         suspect_texts = texts.take(suspects)
         matches = np.zeros((len(self.patterns), len(texts)), bool)
         for row, pattern in zip(matches, self.patterns.values()):
             row[suspects] = pc.match_substring_regex(suspect_texts, pattern, ignore_case=True)
-        return list(matches)
+        return matches

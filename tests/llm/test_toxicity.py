@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +82,39 @@ def test_several_insults_are_not_lost_in_a_long_text_but_one_stray_word_is(model
     assert insulting > 0.5 > stray > clean
 
 
+def test_threats_and_masked_swearing_count_but_literal_words_do_not(model):
+    field_notes = f"{prose(904, 4000)} trash, garbage, soil creep and a fish parasite"
+    texts = ["I will kill you. You should die.", "This is sh!t, f*ck it.", field_notes]
+    assert [score >= 0.5 for score in model.scores(pa.array(texts)).to_pylist()] == [1, 1, 0]
+    fired = model.voters.unpack(model.voters.vote(pa.array(texts[:1])).to_numpy())
+    assert list(np.array(model.voters.names)[fired[0]]) == ["threatens"]
+
+
+def plain_score(model, text):
+    """The classifier as its description has it, for one text of ASCII words."""
+    weights, n_terms = model.weights["terms"], len(model.terms)
+    words = re.findall("[a-z]+", text.lower())
+    matched = [re.search(p, text, re.IGNORECASE) for p in model.voters.patterns.values()]
+    total = 1.0 if any(matched) else model.weights["bias"][0]
+    total += sum(weight for weight, match in zip(weights[n_terms + 2 :], matched) if match)
+    different = 0
+    for word, times in Counter(words).items():
+        forms = {word, *(f"{word[:n]}*" for n in range(3, min(len(word), 7) + 1))}
+        own = [weights[n] for n, term in enumerate(model.terms) if term in forms]
+        listed = forms & set(model.voters.terms)
+        strength = (1 + math.log(times)) * math.sqrt(100 / (len(words) + 20))
+        total += strength * (np.mean(own or [0]) + weights[n_terms] * bool(listed))
+        different += bool(listed - set(model.voters.literal_terms))
+    return 1 / (1 + math.exp(-total - weights[n_terms + 1] * min(different, 4)))
+
+
+def test_a_block_scores_like_its_texts_one_by_one(model):
+    draw, phrases = random.Random(5), [*KNOWN, *INVENTED, "Idiots!", "trash", "shut up", "f*ck"]
+    texts = [" ".join([prose(n, 9 * n), *draw.choices(phrases, k=n % 9)]) for n in range(60)]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected)
+
+
 def test_labels_yield_lexicons_and_a_group_of_copies_does_not(spark):
     copied = f"{abusive(1, INVENTED)} harmless rarity"
     rows = [(i, prose(i)) for i in range(100)]
