@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.runtime import prepare
+from spendloom.llm.scans import locate
 from spendloom.sources.scratch import materialize
 
 _BLOCKS_PER_TASK = 32
@@ -19,8 +19,9 @@ _BLOCKS_PER_TASK = 32
 def count_tokens(
     spark: SparkSession, path: str, separator: int, dtype: str = "<u2", block_tokens: int = 2**22
 ) -> DataFrame:
-    """One row per document in the files under `path`, which form one stream in order of name.
+    """One row per document in the files under `path`, at any depth.
 
+    The files form one stream in the order of their paths.
     A document ends with the `separator` id, and may span any number of blocks and files. Columns:
     `ordinal` and `start` (documents and tokens before it), `n_tokens` (with its separator), the
     `file` in which it ends, its `ordinal_in_file`, and `terminated`, which is false only for tokens
@@ -28,8 +29,8 @@ def count_tokens(
     files and an empty folder give no rows; a file that ends inside a token is an error.
 
     Tasks read blocks of `block_tokens` independently and report where their separators are. A
-    prefix scan over the blocks then tells each one where its first document began. Blocks are read
-    through `pyarrow.fs`, so the files must be on a store that it supports.
+    prefix scan over the blocks then tells each one where its first document began. The files must be
+    on a store that `scans.locate` reaches.
     """
     blocks = materialize(_scanned_blocks(prepare(spark), path, separator, dtype, block_tokens))
     return (
@@ -61,7 +62,7 @@ def _scanned_blocks(
 ) -> DataFrame:
     """(file, first, n_tokens, ends): a block and the places in it that follow a separator."""
     width = np.dtype(dtype).itemsize
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     files = files.selectExpr("_metadata.file_path AS file", "length").where("length > 0")
     cut, n_blocks = files.selectExpr(
         f"min(if(length % {width} = 0, NULL, file))",
@@ -85,7 +86,7 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, first in zip(*batch.to_pydict().values()):
-            store, name = FileSystem.from_uri(file)
+            store, name = locate(file)
             with store.open_input_file(name) as source:
                 content = source.read_at(block_tokens * dtype.itemsize, first * dtype.itemsize)
             tokens = np.frombuffer(content, dtype)

@@ -52,3 +52,10 @@ def test_files_without_tokens_or_separators(spark, tmp_path):
 def test_a_cut_file_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="whole number"):
         count_tokens(spark, write_files(tmp_path, [[1, 2, 3]], "u1"), SEPARATOR)
+
+
+def test_files_in_subfolders_are_counted(spark, tmp_path):
+    write_files(tmp_path, [[1, 7, 7]])
+    write_files(tmp_path / "nested", [[1, 2, 7, 7, 1, 2, 3, 7]])
+    found = count_tokens(spark, str(tmp_path), SEPARATOR).orderBy("ordinal").collect()
+    assert [row.n_tokens for row in found] == [2, 1, 3, 1, 4]
