@@ -19,7 +19,7 @@ def prefix_sums(
     return running_totals(one_group, ["_all"], order, **measures).drop("_all")
 
 
-def row_identity(key: str, *content: str) -> Column:
+def row_identity(key: str, *content: Column | str) -> Column:
     """Tells rows apart even where ids are null or repeated: the `id` and a `digest` of content."""
     return F.struct(F.col(key).alias("id"), F.xxhash64(*content).alias("digest"))
 

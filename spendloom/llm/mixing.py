@@ -103,8 +103,11 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, recipe: Recipe, key: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:
-    """The mix itself: each row, unchanged, as often as `plan_mix` takes it. Sizes are words."""
-    identity = row_identity(key, text, source)
+    """The mix itself: each row, unchanged, as often as `plan_mix` takes it. Sizes are words.
+
+    Rows that differ in any column are different documents, also if they share id and text.
+    """
+    identity = row_identity(key, text, F.to_json(F.struct(*docs.drop(text).columns)))
     rows = docs.select(
         identity.alias("identity"), F.col(source).alias("source"), word_count(text).alias("words")
     )

@@ -109,3 +109,10 @@ def test_a_crowd_of_equal_rows_is_balanced_in_small_shards(spark, monkeypatch):
     assert Counter(row[:3] for row in plan) == Counter(map(tuple, docs.collect()))
     assert sum(row.taken for row in plan) == pytest.approx(plan[0].target, abs=8)
     assert Counter(plan) == Counter(plan_mix(docs.repartition(5), recipe, F.col("n")).collect())
+
+
+def test_rows_that_differ_only_in_an_extra_column_both_stay_as_they_are(spark):
+    rows = [(1, "same words", "web", {"url": url}) for url in ("first", "second")]
+    schema = "doc_id long, text string, source string, extra map<string, string>"
+    mixed = mix_sources(spark.createDataFrame(rows, schema), Recipe((1,), budget=1, max_epochs=1))
+    assert sorted(row.extra["url"] for row in mixed.collect()) == ["first", "second"]
