@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 TABLES is a folder with `documents.parquet` and `labels.parquet`. Each stage works on all that the
-one before it kept, and all but the last return the columns that they were given.
+one before it kept, and all but the last return the columns that they were given, whatever their
+names. Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -19,31 +20,50 @@ from spendloom.llm.samples import held_out
 from spendloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from spendloom.llm.tokenizing import tokenizer_file
 from spendloom.session import build_session
-from spendloom.sources.scratch import new_folder
+from spendloom.sources.scratch import materialize_columns, temporary_folder
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language claims by a clear margin."""
-    return language.keep_identified(docs, language.fit_languages(docs.where(~held_out())))
+    """Drop documents without letters and those that no language claims by a clear margin.
+
+    Null and empty texts go, repeated rows share their fate, and a null `lang` becomes the language
+    that was found. If no document teaches a language, all that have a letter stay as they are.
+    """
+    model = language.fit_languages(docs.where(~held_out()))
+    if not model.dictionaries:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model, fill="lang")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier, fitted on the labelled ones among them, rejects."""
+    """Drop documents that the classifier, fitted on the labelled ones among them, rejects.
+
+    A null text is scored as an empty one, a null id is unlabelled, and equal texts score alike.
+    """
     return quality.keep_good(docs, quality.fit_quality(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Repeated rows leave one, a null id counts as the least, and null and blank texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source meets its share of the words."""
+    """Leave out or repeat documents so that each source meets its share of the words.
+
+    A null source is a source, a null text has no words, and each repeated row is drawn on its own.
+    """
     return mixing.mix_sources(docs, RECIPE)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each row, and whether they decode to exactly its text."""
+    """The SentencePiece ids of each row, and whether they decode to exactly its text.
+
+    Every row stays, repeated or not. A null or empty text has only the begin and the end id.
+    """
     model = PieceModel(tokenizer_file(PIECE_MODEL))
     return decode_pieces(encode_pieces(docs, model), model).select(
         "doc_id",
@@ -65,13 +85,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, handing each result on as Parquet in the shared folder."""
+    """Apply the stages to `documents`, handing each result on as Parquet in the shared folder.
+
+    Only the last result is kept there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    folder = new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    with temporary_folder(spark, "corpus") as folder:
+        for name, stage in earlier:
+            docs = materialize_columns(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        return materialize_columns(last_stage(spark, docs, sf_dir))
 
 
 def main() -> None:
