@@ -18,7 +18,10 @@ def test_every_stage_takes_effect_on_a_table_with_awkward_rows(spark, tiny_data,
     _, legible, good, distinct, mixed, encoded = results
 
     for before, after in zip(results, results[1:-1]):
-        assert after.columns == docs.columns and after.subtract(before).isEmpty()
+        assert after.columns == docs.columns
+        assert after.drop("lang").subtract(before.drop("lang")).isEmpty()
+        assert after.where("doc_id >= 0").subtract(before).isEmpty()
+    assert legible.where("lang IS NULL").isEmpty()
     assert legible.where("doc_id IN (-99, -1, -2, -5)").isEmpty()
     assert legible.where("doc_id >= 0").count() > 0.98 * len(sample)
     labels = queries.read_table(spark, tiny_data, "labels")
@@ -39,3 +42,9 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
         str(tmp_path / "labels.parquet")
     )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_corpus_without_any_language_label_keeps_what_has_letters(spark):
+    docs = documents(spark, [(1, "some words"), (2, "12 + 30"), (3, None)])
+    [kept] = corpus_pipeline.keep_clear_language(spark, docs, "").collect()
+    assert (kept.doc_id, kept.lang) == (1, None)
