@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import named
-from spendloom.session import concurrently, configure, shuffle_partitions
+from spendloom.session import concurrently, configure
+from spendloom.sources.csv_records import irregular_files, split_records
 from spendloom.sources.schemas import EXTRACT_COLUMNS, SCHEMAS
-from spendloom.sources.scratch import materialize
 
 MALFORMED = "malformed"
 
@@ -26,10 +25,6 @@ _DIALECT = {
 }
 _EXTRACT_DIALECT = {**_DIALECT, "sep": ";"}
 
-# The inside of a quoted field, and any whole field.
-_QUOTED = '[^"]*+(?:""[^"]*+)*+'
-_FIELD = f'(?:"{_QUOTED}"|(?!")[^;]*+)'
-
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.csv`, a file or a folder of files, by position and as text.
@@ -37,93 +32,25 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     No value can fail the load, and only empty text changes: it becomes null. A record with too many
     or too few fields, or with a quote that never closes, has its text in a last column,
     `malformed`. Its other values mean nothing. So every line is either loaded or reported.
-    """
-    path, columns = f"{folder}/{name}.csv", EXTRACT_COLUMNS[name]
-    reader = configure(spark).read.options(**_EXTRACT_DIALECT)
-    lines = spark.read.text(path, lineSep="\n")
-    irregular, quotes_pair_up = _inspect(lines, len(columns))
-    if not irregular:
-        return reader.csv(path, SCHEMAS[name]).withColumn(MALFORMED, F.lit(None).cast("string"))
-    if not quotes_pair_up:
-        return _read_line_by_line(spark, path, name)
-    reader = reader.schema(f"{SCHEMAS[name]}, {MALFORMED} STRING")
-    reader = reader.options(multiLine=True, columnNameOfCorruptRecord=MALFORMED)
-    if lines.first().value.endswith("\r"):
-        # Left to itself, the parser would also rewrite the Windows line ends inside values.
-        rows = reader.csv(path, lineSep="\n").withColumn(columns[-1], _without_return(columns[-1]))
-    else:
-        rows = reader.csv(path)
-    # Such a file is read by one task, so its rows are spread out before anything else is done.
-    return materialize(rows.repartition(shuffle_partitions(spark)))
-
-
-def _without_return(text: str) -> Column:
-    return F.expr(rf"nullif(regexp_replace({text}, r'\r\z', ''), '')")
-
-
-def _occurrences(character: str) -> str:
-    return f"(octet_length(value) - octet_length(replace(value, '{character}')))"
 
-
-def _is_record(n_fields: int) -> str:
-    """SQL that tells whether a line is a whole record; most lines need no regular expression."""
-    pattern = rf"\A(?:{_FIELD};){{{n_fields - 1}}}{_FIELD}\r?\z"
-    plain = f"{_occurrences(';')} = {n_fields - 1}"
-    return f"""if(contains(value, '"'), value RLIKE r'{pattern}', {plain})"""
-
-
-def _inspect(lines: DataFrame, n_fields: int) -> tuple[bool, bool]:
-    """Whether any line is not a plain record, and whether all quotes left open can be closed.
-
-    This scan of the text is cheap, and lets every regular extract be split between tasks however
-    large its files are.
+    Any file is split between tasks. One that has a plain record on each line goes straight to
+    Spark's reader; only the others have their records found first.
     """
-    odd = f"""{_occurrences('"')} & 1 = 1"""
-    stray_return = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1"
-    pair_up = """count_if(odd AND NOT whole AND NOT closes) <= count_if(closes)
-                 AND count_if(odd AND NOT whole AND NOT opens) <= count_if(opens)
-                 AND (count_if(odd) & 1 = 0 OR bool_or(odd AND whole))"""
-    [(irregular, quotes_pair_up)] = (
-        lines.where(r"value NOT IN ('', '\r')")
-        .select(
-            *named(
-                file="_metadata.file_path",
-                whole=_is_record(n_fields),
-                odd=odd,
-                stray_return=stray_return,
-                opens=rf"""{odd} AND value RLIKE r'\A(?:{_FIELD};)*+"{_QUOTED}\z'""",
-                closes=rf"""{odd} AND value RLIKE r'\A{_QUOTED}"(?:;{_FIELD})*+\r?\z'""",
-            )
-        )
-        .where("NOT whole OR odd OR stray_return")
-        .groupBy("file")
-        .agg(*named(irregular="bool_or(NOT whole OR stray_return)", pair_up=pair_up))
-        .agg(F.bool_or("irregular"), F.bool_and("pair_up"))
-        .collect()
-    )
-    return bool(irregular), bool(quotes_pair_up)
-
-
-def _read_line_by_line(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Take no line break as part of a value, since an unclosed quote would swallow sound rows."""
-    # Two characters that Unicode keeps out of text make the CSV reader skip headers and no more.
-    lines = spark.read.csv(
-        path, "value STRING", sep="￿", quote="￾", header=True, lineSep="\n"
-    ).select(_without_return("value").alias("value"))
+    path, n_fields = f"{folder}/{name}.csv", len(EXTRACT_COLUMNS[name])
+    lines = configure(spark).read.text(path, lineSep="\n")
+    irregular = irregular_files(lines, n_fields)
+    is_irregular = F.col("_metadata.file_path").isin(irregular)
+    plain = spark.read.options(**_EXTRACT_DIALECT).csv(path, SCHEMAS[name]).where(~is_irregular)
+    plain = plain.withColumn(MALFORMED, F.lit(None).cast("string"))
+    if not irregular:
+        return plain
     fields = F.from_csv("value", SCHEMAS[name], _EXTRACT_DIALECT | {"lineSep": "\n"})
-    malformed = f"if({_is_record(len(EXTRACT_COLUMNS[name]))}, NULL, value)"
-    parsed = lines.dropna().select(*named(fields=fields, **{MALFORMED: malformed}))
-    return parsed.select("fields.*", MALFORMED)
-
-
-def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All seven extracts of a folder by name."""
-    readers = [partial(read_extract, spark, folder, name) for name in EXTRACT_COLUMNS]
-    return dict(zip(EXTRACT_COLUMNS, concurrently(spark, *readers)))
+    parsed = split_records(lines.where(is_irregular), n_fields).withColumn("fields", fields)
+    return plain.union(parsed.selectExpr("fields.*", "if(is_whole, NULL, value)"))
 
 
 def write_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write the seven raw tables into a new folder, in the form that `read_extracts` reads."""
+    """Write the seven raw tables into a new folder, in the form that `read_extract` reads."""
 
     def write(name: str) -> None:
         tables[name].write.options(**_EXTRACT_DIALECT).csv(f"{folder}/{name}.csv")
