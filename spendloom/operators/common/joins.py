@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import Expression, named, total
 from spendloom.functions.dates import Period
-from spendloom.session import shuffle_partitions
+from spendloom.session import MAX_LISTED_KEYS, shuffle_partitions
 from spendloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Rows in memory are taken to be at most this many times what Spark estimates from their files.
 _MAX_UNDERESTIMATE = 16
+# SQL that writes a value of each type as a literal. Text is spelt in bytes, so it needs no quoting.
+_AS_LITERAL = {
+    "string": """'string(X"' || hex({}) || '")'""",
+    "date": """'DATE "' || {} || '"'""",
+    "int": "string({})",
+    "bigint": "string({})",
+}
 
 
 def _bytes_in_memory(rows: DataFrame) -> Column:
@@ -32,6 +39,11 @@ def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if allowed and size <= MAX_BROADCAST_BYTES else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark takes the size of some rows to be before it has read them."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
     """Have rows broadcast if they are within `MAX_BROADCAST_BYTES`.
 
@@ -39,7 +51,7 @@ def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
     otherwise. The stored table that has a row for each of them settles the clear cases; where it
     leaves a doubt, the rows themselves are measured.
     """
-    size = no_larger_than._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(no_larger_than)
     if size <= MAX_BROADCAST_BYTES < size * _MAX_UNDERESTIMATE:
         [(size,)] = rows.agg(_bytes_in_memory(rows)).collect()
     return _broadcast_within_limit(rows, size)
@@ -49,26 +61,40 @@ class KeySet:
     """The distinct keys of some rows, for cutting large tables down to them.
 
     The keys are checkpointed and measured. Up to `MAX_BROADCAST_BYTES` they are broadcast, so that
-    the large table is scanned but not shuffled. The range of each key column is pushed into the
-    scan as well: ids tend to rise with time, so a night's keys let it skip most files of the
-    history.
+    the large table is not shuffled. They are also pushed into its scan, which then skips most of a
+    clustered table: the lowest `MAX_LISTED_KEYS` one by one, and any others as one range. Ids tend
+    to rise with time, so those are a load's few old keys and its many new ones.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
         self.rows = materialize(rows.selectExpr(*key).distinct())
-        bounds = [pick(name) for name in key for pick in (F.min, F.max)]
-        [(size, *ends)] = self.rows.agg(_bytes_in_memory(self.rows), *bounds).collect()
-        self._in_range = F.lit(True)
-        for name, lowest, highest in zip(key, ends[::2], ends[1::2]):
-            if lowest is None or isinstance(lowest, str | int):
-                self._in_range &= F.col(name).between(lowest, highest)
-        self._side = _broadcast_within_limit(self.rows, size)
+        kinds = dict(self.rows.dtypes)
+        literals = {name: _AS_LITERAL.get(kinds[name], "NULL").format(name) for name in key}
+        complete = self.rows.dropna()
+        lowest = complete.orderBy(*key).selectExpr(*literals.values()).take(MAX_LISTED_KEYS)
+        listed = [
+            f"{name} IN ({', '.join(dict.fromkeys(values))})"
+            for name, values in zip(key, zip(*lowest))
+            if values[0]
+        ]
+        is_short = len(lowest) < MAX_LISTED_KEYS
+        self._filter_suffices = is_short and (not lowest or len(listed) == len(key) == 1)
+        if is_short:
+            size, pushed = 0, " AND ".join([str(bool(lowest)), *listed])
+        else:
+            top = F.expr(f"max_by({literals[key[0]]}, {key[0]})")
+            [(size, highest)] = complete.agg(_bytes_in_memory(complete), top).collect()
+            others = f"{key[0]} BETWEEN {lowest[-1][0]} AND {highest}"
+            pushed = f"{listed[0]} OR {others}" if highest else "true"
+        self._pushed, self._side = F.expr(pushed), _broadcast_within_limit(complete, size)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        kept = rows.where(self._in_range).join(self._side, self.key, "left_semi")
-        return kept.selectExpr(*rows.columns)
+        kept = rows.where(self._pushed)
+        if self._filter_suffices:
+            return kept
+        return kept.join(self._side, self.key, "left_semi").selectExpr(*rows.columns)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""

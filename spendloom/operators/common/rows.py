@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendloom.functions.columns import Expression, named
 
@@ -97,3 +98,10 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 def from_array(spark: SparkSession, name: str, values: Column) -> DataFrame:
     """A one-column frame of the elements of a constant array, such as the months of a report."""
     return spark.range(0, 1, numPartitions=1).select(F.explode(values).alias(name))
+
+
+def from_values(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of a few rows that a job knows already, such as the record of a run."""
+    texts = [F.struct(*(F.lit(None if x is None else str(x)) for x in row)) for row in rows]
+    typed = F.array(*(row.cast(StructType.fromDDL(schema)) for row in texts))
+    return from_array(spark, "row", typed).select("row.*")

@@ -17,8 +17,9 @@ from spendloom.operators.model.staging import typed, written_in
 from spendloom.operators.quality import worklists
 from spendloom.plans.model import Model
 from spendloom.session import concurrently
+from spendloom.sources.layout import by_month
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Release, Warehouse, by_month
+from spendloom.sources.warehouse import Release, Warehouse
 
 # How many of the `copies` of a row fail each check. The ids are those of the full quality report.
 LINE_CHECKS = {

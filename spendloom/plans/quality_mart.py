@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.operators.quality.audits import daily_defects, defect_trend
+from spendloom.sources.layout import by_month
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Release, Warehouse, by_month
+from spendloom.sources.warehouse import Release, Warehouse
 
 
 def update_quality_mart(

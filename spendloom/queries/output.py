@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.plans.model import Model, open_model
 from spendloom.plans.star_schema import StoredModel
 from spendloom.settings import Settings
+from spendloom.sources.layout import Layout
 from spendloom.sources.scratch import new_folder
 from spendloom.sources.warehouse import Warehouse
 
 NIGHTLY_MODEL = "nightly_model"
+MAILED_PRICE_LISTS = "mailed_price_lists"
 
 
 def warehouse_for(spark: SparkSession, settings: Settings, job: str) -> Warehouse:
@@ -21,11 +23,9 @@ def warehouse_for(spark: SparkSession, settings: Settings, job: str) -> Warehous
     return Warehouse(spark, path)
 
 
-def stored(
-    rows: DataFrame, settings: Settings, name: str, partition_by: str | None = None
-) -> DataFrame:
+def stored(rows: DataFrame, settings: Settings, name: str, layout: Layout = Layout()) -> DataFrame:
     """Publish a table on its own, in place of its last version, and return it as stored."""
-    return warehouse_for(rows.sparkSession, settings, name).store(name, rows, partition_by)
+    return warehouse_for(rows.sparkSession, settings, name).store(name, rows, layout)
 
 
 def reporting_model(spark: SparkSession, data_dir: str, settings: Settings) -> Model:

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The most keys that are pushed into a scan one by one.
+MAX_LISTED_KEYS = 128
+
 RUNTIME_DEFAULTS = {
     # One order, item or supplier may hold a third of a table. Split its join partition early,
     # even where that costs another shuffle further up.
@@ -24,6 +27,13 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A table divided by month has too few folders to be worth a job that lists them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # Parquet tests listed keys one by one only up to this many, and beyond it by their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
+    # Stream state is never expired, so it belongs on disk, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that repeats a key is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

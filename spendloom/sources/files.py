@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
 
+    @property
+    def absolute(self) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def size(self, relative: str) -> int:
         """Bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._hadoop_path(self / relative)).getLength()

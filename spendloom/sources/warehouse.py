@@ -25,21 +25,15 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import Period, month_start
 from spendloom.sources.csv_files import write_report
 from spendloom.sources.files import Folder
+from spendloom.sources.layout import PARTITION, Layout
 
 MAX_INCREMENTS = 16
 REWRITE_AT_SHARE = 0.25
 CONCURRENT_WRITES = 8
 
-_PARTITION = "part"
-
 log = logging.getLogger(__name__)
 
 
-def by_month(day: str) -> str:
-    """A `partition_by` value that divides a table by the month of a date column."""
-    return f"trunc({day}, 'MONTH')"
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """Where the rows of a table are.
@@ -47,15 +41,16 @@ class StoredTable:
     Attributes:
         columns: SQL type by column name.
         base: Folder of the last full write.
-        partition_by: SQL expression that divides the table into subfolders.
-        key: Columns by which increments replace rows. Without a key they add rows.
+        layout: How the rows lie in that folder.
+        key: Columns by which increments replace rows. Without a key they add rows. A filter on
+            these columns reaches the scans of the increments too.
         increments: Folders written since the base, oldest first.
         constants: SQL literal by name, for columns that have one value in all rows.
     """
 
     columns: dict[str, str]
     base: str
-    partition_by: str | None = None
+    layout: Layout = Layout()
     key: list[str] = field(default_factory=list)
     increments: list[str] = field(default_factory=list)
     constants: dict[str, str] = field(default_factory=dict)
@@ -75,7 +70,8 @@ class Release(Mapping[str, DataFrame]):
         self.position: dict[str, str | int] = stored.get("position", {})
         self._exports: dict[str, str] = stored.get("exports", {})
         self._tables = {
-            name: StoredTable(**entry) for name, entry in stored.get("tables", {}).items()
+            name: StoredTable(**entry | {"layout": Layout(**entry["layout"])})
+            for name, entry in stored.get("tables", {}).items()
         }
 
     def __contains__(self, name: str) -> bool:
@@ -96,9 +92,11 @@ class Release(Mapping[str, DataFrame]):
         was_appended_to = table.increments and not table.key
         if was_appended_to:
             rows = self._scan(table, table.folders)
-        elif months:
-            wanted = Period(month_start(months.first), months.last).contains(_PARTITION)
-            rows = self._scan(table, [table.base], **{_PARTITION: "DATE"}).where(wanted)
+        elif months or table.layout.buckets:
+            rows = self._scan(table, [table.base], **{PARTITION: "DATE"})
+            if months:
+                wanted = Period(month_start(months.first), months.last)
+                rows = rows.where(wanted.contains(PARTITION))
         else:
             rows = self._scan(table, [table.base])
         if table.key:
@@ -123,10 +121,10 @@ class Release(Mapping[str, DataFrame]):
 
     def _scan(self, table: StoredTable, folders: Sequence[str], **extra: str) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in (table.columns | extra).items())
-        return self.folder.spark.read.schema(schema).parquet(
-            *(self.folder / folder for folder in folders),
-            recursiveFileLookup=_PARTITION not in extra,
-        )
+        spark, paths = self.folder.spark, [self.folder / folder for folder in folders]
+        if PARTITION in extra and table.layout.buckets:
+            return table.layout.read_buckets(spark, *paths, schema)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=PARTITION not in extra)
 
     def _last_changes(self, table: StoredTable) -> DataFrame:
         """The newest change of each key. Within one write, a row outranks its removal."""
@@ -156,35 +154,37 @@ class Draft(Release):
     def __exit__(self, *_) -> None:
         self._pool.shutdown(cancel_futures=True)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make `rows` the whole table."""
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout = Layout(), observe: Sequence = ()
+    ) -> None:
+        """Make `rows` the whole table. `observe` is an `Observation` and its aggregates."""
         columns = {column.name: column.dataType.simpleString() for column in rows.schema}
-        base = self._write(name, rows, partition_by)
-        self._tables[name] = StoredTable(columns, base, partition_by)
+        self._tables[name] = StoredTable(columns, self._write(name, rows, layout, observe), layout)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Add rows to a table, creating it if need be."""
         if name in self:
-            self._add_increment(name, self._write(name, rows, self._tables[name].partition_by), [])
+            self._add_increment(name, self._write(name, rows, self._tables[name].layout), [])
         else:
-            self.replace(name, rows, partition_by)
+            self.replace(name, rows, layout)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None
     ) -> None:
         """Insert or replace rows by a unique, non-null key, writing only the change.
 
-        `scope` lists the keys that were recomputed; those that `rows` lacks are removed.
+        `scope` lists the keys that were recomputed; those that `rows` lacks are removed. What is
+        written is clustered by the key.
         """
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, Layout(cluster_by=key))
             return
         changes = rows.withColumn("_removed", F.lit(False))
         if scope is not None:
             removals = scope.select(*key).withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_write", F.lit(len(self._tables[name].increments)))
-        self._add_increment(name, self._write(name, changes), list(key))
+        self._add_increment(name, self._write(name, changes, Layout(cluster_by=key)), list(key))
 
     def set_constant(self, name: str, column: str, literal: str) -> None:
         """Give a column one value in all rows of a table without rewriting them."""
@@ -226,14 +226,11 @@ class Draft(Release):
         task = inheritable_thread_target(self.folder.spark)(write)
         self._writes[folder] = self._pool.submit(task)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"tables/{name}/{self._write_id()}"
-        writer = rows.write
-        if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over tasks.
-            divided = rows.withColumn(_PARTITION, F.expr(partition_by))
-            writer = divided.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        self._submit(folder, lambda: writer.parquet(self.folder / folder))
+    def _write(self, name: str, rows: DataFrame, layout: Layout, observe: Sequence = ()) -> str:
+        folder, dealt = f"tables/{name}/{self._write_id()}", layout.dealt(rows)
+        # Only after the last shuffle does Spark count a task once even if it has to run it twice.
+        observed = dealt.observe(*observe) if observe else dealt
+        self._submit(folder, lambda: layout.write(observed, self.folder / folder))
         return folder
 
     def _add_increment(self, name: str, folder: str, key: list[str]) -> None:
@@ -249,12 +246,13 @@ class Draft(Release):
         table = self._stored(name)
         added = sum(self.folder.size(folder) for folder in table.increments)
         if added >= REWRITE_AT_SHARE * self.folder.size(table.base):
-            self.replace(name, self.read(name), table.partition_by)
+            self.replace(name, self.read(name), table.layout)
             return
         if table.key:
-            merged = self._write(name, self._last_changes(table).withColumn("_write", F.lit(0)))
+            changes = self._last_changes(table).withColumn("_write", F.lit(0))
+            merged = self._write(name, changes, Layout(cluster_by=table.key))
         else:
-            merged = self._write(name, self._scan(table, table.increments), table.partition_by)
+            merged = self._write(name, self._scan(table, table.increments), table.layout)
         self._amend(name, increments=[merged])
 
 
@@ -273,10 +271,10 @@ class Warehouse:
         """Start the next release from the current one."""
         return Draft(self.folder, self._published())
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Publish one table on its own and return it as stored."""
         with self.draft() as draft:
-            draft.replace(name, rows, partition_by)
+            draft.replace(name, rows, layout)
             return draft.publish()[name]
 
     def unused_folders(self, keep_releases: int = 1) -> list[str]:

@@ -15,6 +15,7 @@ from spendloom.functions.dates import Period
 from spendloom.plans import layers
 from spendloom.sources import csv_files, messages, scratch
 from spendloom.sources import warehouse as storage
+from spendloom.sources.layout import Layout, by_month
 from spendloom.sources.schemas import EXTRACT_COLUMNS
 from tests.builders import frame, item, line, model_of, table, values
 from tests.comparison import assert_same_rows
@@ -107,6 +108,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_temporary_folder_goes_even_if_its_block_fails(spark):
+    with pytest.raises(InterruptedError), scratch.temporary_folder(spark, "test") as folder:
+        kept = scratch.materialize(scratch.materialize_columns(spark.range(3), folder))
+        raise InterruptedError
+    assert kept.count() == 3 and not Path(folder.removeprefix("file:")).exists()
+
+
 def pairs(spark, *rows):
     return frame(spark, "k INT, v STRING", list(rows))
 
@@ -151,7 +159,7 @@ def test_upserts_and_appends_survive_compaction(spark, warehouse, monkeypatch, s
         with warehouse.draft() as draft:
             recomputed = pairs(spark, *((key, None) for key in scope))
             draft.upsert("t", pairs(spark, *rows.items()), ["k"], recomputed)
-            draft.append("log", pairs(spark, (number, "x")), partition_by="v")
+            draft.append("log", pairs(spark, (number, "x")), Layout("v"))
             release = draft.publish()
         expected = {key: v for key, v in expected.items() if key not in scope} | rows
         assert values(release["t"], "k", "v") == sorted(expected.items())
@@ -171,7 +179,7 @@ def test_unused_folders_spare_kept_releases_and_running_jobs(spark, warehouse):
 
 def test_reading_some_months_skips_the_folders_of_others(spark, warehouse):
     days = [(month, date(2026, month, 15)) for month in (1, 2, 3)]
-    warehouse.store("t", frame(spark, "k INT, day DATE", days), storage.by_month("day"))
+    warehouse.store("t", frame(spark, "k INT, day DATE", days), by_month("day"))
     for file in Path(warehouse.folder.path).glob("tables/t/*/part=2026-01-01/*.parquet"):
         file.write_bytes(b"corrupted on purpose")
     later = warehouse.current().read("t", Period(date(2026, 2, 20), date(2026, 3, 31)))
