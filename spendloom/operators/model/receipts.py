@@ -23,6 +23,8 @@ RECEIPT_COLUMNS = """
     receipt_id order_id line_no received_at_utc received_date_msk qty_received quality_status
     warehouse_code
 """.split()
+# The id alone is unique, but stored receipts are also looked up by their line.
+RECEIPT_KEY = [*LINE_KEY, "receipt_id"]
 
 # Receiving more than this multiple of the order suggests that another unit was counted.
 OVER_RECEIPT_FACTOR = 1.5

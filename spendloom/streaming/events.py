@@ -15,6 +15,7 @@ from spendloom.functions.parsing import UTC_INSTANT, TextForm
 from spendloom.functions.payloads import integer_field, json_object, quantity_field, string_field
 from spendloom.operators.common.rows import Precedence, computed_once, keep_first, keep_last
 from spendloom.operators.model.receipts import QUALITY_STATUSES
+from spendloom.session import shuffle_partitions
 
 LEGACY_TOPIC = "wms.receipts.v1"
 CURRENT_TOPIC = "wms.receipts.v2"
@@ -25,7 +26,7 @@ CANCELLED = "receipt.cancelled"
 
 MESSAGE_KEY = ["topic", "partition_no", "offset_no"]
 ARRIVAL_ORDER = ["arrived_at", "partition_no", "offset_no"]
-EVENT_KEY = ["topic", "identity"]
+EVENT_KEY = ["identity", "topic"]
 EVENT_VALUES = "order_id line_no received_at_utc qty_received quality_status warehouse_code".split()
 
 # Of an event's copies, the one that reached the broker first counts, whenever it was read.
@@ -48,16 +49,16 @@ _NOT_EMPTY = TextForm("(?s).+")
 def _checked(
     messages: DataFrame, topic: str, fields: dict[str, Column], rules: dict[str, str]
 ) -> DataFrame:
-    """The distinct messages of a topic with the `fields` of their payload, and the broken rules.
+    """The messages of a topic with the `fields` of their payload, and the broken rules.
 
     `errors` names those in ascending order, and is just 'json' for a payload that is no JSON
-    object. A rule that comes out null is broken. Parsing costs far more than the shuffle that
-    drops repeats, which also spreads the work beyond the few partitions of a topic.
+    object. A rule that comes out null is broken. Parsing costs far more than a shuffle, so the
+    work is first spread beyond the few partitions of a topic. In a batch, that also drops repeats.
     """
     broken = ", ".join(f"if({rule}, NULL, '{name}')" for name, rule in sorted(rules.items()))
+    own, tasks = messages.where(f"topic = '{topic}'"), shuffle_partitions(messages.sparkSession)
     return (
-        messages.where(f"topic = '{topic}'")
-        .distinct()
+        (own.repartition(tasks) if own.isStreaming else own.distinct())
         .withColumn("body", json_object("payload"))
         .transform(computed_once)
         .select(*MESSAGE_KEY, "arrived_at", "payload", *named(is_json="body IS NOT NULL", **fields))

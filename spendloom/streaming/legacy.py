@@ -27,15 +27,14 @@ from spendloom.streaming.events import (
 OUTCOME_TABLES = {"applied": "applied_receipts", "held": "held_events", "parked": "parked_events"}
 
 
-def take_in(draft: Draft, messages: DataFrame, lines: DataFrame) -> None:
-    """Land and deduplicate legacy events, then apply, hold or park each.
+def take_in(draft: Draft, batch: DataFrame, lines: DataFrame) -> None:
+    """Store the first arrivals of legacy events, then apply, hold or park each.
 
     The legacy format names no unit. An event is held once the line's total exceeds what the order
     makes plausible, and parked while its line is unknown. A late event shifts the total of those
     after it, so every line that a batch touches is judged anew, and so are the parked events.
     """
-    intake.land(draft, messages.where(f"topic = '{LEGACY_TOPIC}'"))
-    change = intake.deduplicate(draft, messages, intake.LEGACY)
+    change = intake.deduplicate(draft, batch, by=LINE_KEY)
     waiting = stored_or_empty(draft, OUTCOME_TABLES["parked"], change.after)
     judge(draft, KeySet(stacked([change.before, change.after, waiting]), LINE_KEY), lines)
 
@@ -51,7 +50,8 @@ def judge(draft: Draft, touched: KeySet, lines: DataFrame) -> None:
         .withColumn("outcome", F.expr(verdict))
     )
     for outcome, table in OUTCOME_TABLES.items():
-        replace_touched(draft, table, judged.where(f"outcome = '{outcome}'"), EVENT_KEY, touched)
+        rows = judged.where(f"outcome = '{outcome}'")
+        replace_touched(draft, table, rows, [*LINE_KEY, *EVENT_KEY], touched)
 
 
 def outcomes(release: Release) -> DataFrame:
@@ -84,8 +84,8 @@ def topic_agreement(events: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def compare_topics(draft: Draft, messages: DataFrame, period: Period) -> None:
+def compare_topics(draft: Draft, batch: DataFrame, period: Period) -> None:
     """Keep `topic_agreement` for a period of double publication, however late a twin arrives."""
-    touched = intake.deduplicate(draft, messages).touched(["event_id"])
-    agreement = topic_agreement(touched.keep(draft["events"]), period)
-    replace_touched(draft, "topic_agreement", agreement, touched.key, touched)
+    identified = intake.deduplicate(draft, batch).after.where("event_id IS NOT NULL")
+    twins = KeySet(identified, ["identity"]).keep(draft["events"])
+    draft.upsert("topic_agreement", topic_agreement(twins, period), ["event_id"], scope=identified)

@@ -11,7 +11,7 @@ from spendloom.operators.common.joins import KeySet, lookup, with_match_flag
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import LINE_INPUTS, STRICT, OtifRule, otif_lines
 from spendloom.operators.model.lines import LINE_KEY
-from spendloom.operators.model.receipts import standing_receipts
+from spendloom.operators.model.receipts import RECEIPT_KEY, standing_receipts
 from spendloom.plans.merges import replace_touched, sync
 from spendloom.plans.refresh import update_mart
 from spendloom.plans.star_schema import rule_of, stamp, store_mart
@@ -47,23 +47,22 @@ def load_orders(
                 concerned.append(draft[_LINES])
             _judge(draft, KeySet(stacked(concerned), LINE_KEY), as_of, rule)
         else:
-            draft.replace(_LINES, lines)
-            draft.replace(_EXPORT, export.selectExpr("*", "false AS is_live"))
+            draft.upsert(_LINES, lines, LINE_KEY)
+            draft.upsert(_EXPORT, export.selectExpr("*", "false AS is_live"), RECEIPT_KEY)
             store_mart(draft, otif_lines(draft[_LINES], draft[_EXPORT], as_of, rule))
         return draft.publish(**stamp(as_of, rule))
 
 
-def apply_receipts(draft: Draft, messages: DataFrame) -> None:
-    """Apply a batch to the mart.
+def apply_receipts(draft: Draft, batch: DataFrame) -> None:
+    """Apply a batch of first arrivals to the mart.
 
     A live receipt takes the place of its exported copy. It touches its new line, and also
     the one it was on before, live or in the export.
     """
-    intake.land(draft, messages)
-    change = intake.track_receipts(draft, messages)
+    change = intake.track_receipts(draft, batch)
     exported = change.scope.keep(draft[_EXPORT])
     marked = with_match_flag(exported.drop("is_live"), change.after, ["receipt_id"], "is_live")
-    draft.upsert(_EXPORT, marked, ["receipt_id"])
+    draft.upsert(_EXPORT, marked, RECEIPT_KEY)
     touched = KeySet(stacked([change.before, change.after, exported]), LINE_KEY)
     _judge(draft, touched, date.fromisoformat(draft.position["as_of"]), rule_of(draft))
 
@@ -76,5 +75,5 @@ def _judge(draft: Draft, touched: KeySet, as_of: date, rule: OtifRule) -> None:
         live = touched.keep(draft[_STATE])
         receipts = standing_receipts(receipts, live)
         parked = lookup(live, lines, LINE_KEY, "left_anti")
-        replace_touched(draft, "parked_receipts", parked, ["receipt_id"], touched)
+        replace_touched(draft, "parked_receipts", parked, RECEIPT_KEY, touched)
     update_mart(draft, otif_lines(lines, receipts, as_of, rule), as_of, touched)

@@ -59,13 +59,13 @@ def _rates(contributions: DataFrame) -> DataFrame:
     )
 
 
-def update_reject_rates(draft: Draft, messages: DataFrame, lines: DataFrame) -> None:
+def update_reject_rates(draft: Draft, batch: DataFrame, lines: DataFrame) -> None:
     """Keep `reject_rates` per master and month, exact because events split partial rejects.
 
     What each receipt contributed is remembered. A correction subtracts that and adds its new
     contribution, so the month of a large supplier is never summed again from its receipts.
     """
-    _recount(draft, intake.track_receipts(draft, messages), lines)
+    _recount(draft, intake.track_receipts(draft, batch), lines)
 
 
 def revisit_reject_rates(draft: Draft, touched: KeySet, lines: DataFrame) -> None:
@@ -114,9 +114,9 @@ def line_mismatches(state: DataFrame, lines: DataFrame, units: DataFrame) -> Dat
     )
 
 
-def check_lines(draft: Draft, messages: DataFrame, lines: DataFrame, units: DataFrame) -> None:
+def check_lines(draft: Draft, batch: DataFrame, lines: DataFrame, units: DataFrame) -> None:
     """Keep `line_mismatches`. A correction that mends a receipt takes it off the list."""
-    _recheck(draft, intake.track_receipts(draft, messages), lines, units)
+    _recheck(draft, intake.track_receipts(draft, batch), lines, units)
 
 
 def revisit_mismatches(draft: Draft, touched: KeySet, lines: DataFrame, units: DataFrame) -> None:

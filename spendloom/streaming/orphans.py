@@ -1,6 +1,8 @@
 """Receipts that arrive before their order line. Orders load nightly; goods come at any time.
 
-`loads` says when each line was first loaded, as `first_loads` returns it.
+One stream has two sources: the receipt events, and files in which each order load announces the
+lines that it brought. Either starts a batch, so a parked receipt is released by its order load even
+while the receipt topic is silent.
 """
 
 from __future__ import annotations
@@ -11,39 +13,47 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import named
 from spendloom.functions.dates import local_time
 from spendloom.operators.common.joins import KeySet, lookup
+from spendloom.operators.common.rows import Precedence, stacked
 from spendloom.operators.model.lines import LINE_KEY
+from spendloom.plans.merges import merge_winners
+from spendloom.sources.announcements import stream_announcements
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Draft, Release, Warehouse
+from spendloom.sources.warehouse import Draft
 from spendloom.streaming import intake
 from spendloom.streaming.events import EVENT_KEY
 
 PARKED = "parked_events"
 PASSED = "passed_events"
 
+_KNOWN = "known_lines"
+_FIRST_LOAD = Precedence(LINE_KEY, ["loaded_at"], last_wins=False)
+_KEY = [*LINE_KEY, *EVENT_KEY]
 
-def _with_load_time(events: DataFrame, loads: DataFrame) -> DataFrame:
-    return materialize(lookup(events, KeySet(events, LINE_KEY).keep(loads), LINE_KEY))
 
-
-def park(draft: Draft, messages: DataFrame, loads: DataFrame) -> None:
-    """Put each new event in `passed_events`, or in `parked_events` if its line came later."""
-    new = intake.deduplicate(draft, messages).after
-    timed = _with_load_time(new, loads)
-    in_time = (F.col("loaded_at") <= local_time("arrived_at")).eqNullSafe(True)
-    waiting = named(outcome="'parked'", released_on="CAST(NULL AS DATE)")
-    draft.upsert(PASSED, timed.where(in_time).drop("loaded_at"), EVENT_KEY, scope=new)
-    draft.upsert(PARKED, timed.where(~in_time).select(*new.columns, *waiting), EVENT_KEY, scope=new)
+def events_and_loads(messages: DataFrame, announcements: str) -> DataFrame:
+    """The stream for `park_and_release`: first arrivals, and the lines announced in a folder."""
+    loads = stream_announcements(messages.sparkSession, announcements)
+    return stacked([intake.first_arrivals(messages), intake.tagged(loads, "line")])
 
 
-def release_parked(warehouse: Warehouse, loads: DataFrame) -> Release:
-    """After an order load: pass on the parked events whose line it brought, each once.
+def park_and_release(draft: Draft, batch: DataFrame) -> None:
+    """Put each event in `passed_events` once its line is known, and until then in `parked_events`.
 
-    They stay in `parked_events` as 'released', with the date of that load.
+    An event that arrived before its load stays there as 'released', with the date of that load.
+    Only the parked events of the announced lines are read, and it does not matter which of the two
+    sources is ahead.
     """
-    with warehouse.draft() as draft:
-        waiting = draft[PARKED].where("outcome = 'parked'").drop("outcome", "released_on")
-        freed = _with_load_time(waiting, loads).where("loaded_at IS NOT NULL")
-        released = named(outcome="'released'", released_on="CAST(loaded_at AS DATE)")
-        draft.upsert(PASSED, freed.drop("loaded_at"), EVENT_KEY)
-        draft.upsert(PARKED, freed.select(*waiting.columns, *released), EVENT_KEY)
-        return draft.publish()
+    loaded = merge_winners(draft, _KNOWN, intake.of_kind(batch, "line"), _FIRST_LOAD).after
+    change = intake.deduplicate(draft, batch)
+    due = change.after
+    if PARKED in draft:
+        waiting = KeySet(loaded, LINE_KEY).keep(draft[PARKED]).join(due, EVENT_KEY, "left_anti")
+        due = due.unionByName(waiting.select(*due.columns))
+    timed = materialize(lookup(due, KeySet(due, LINE_KEY).keep(draft[_KNOWN]), LINE_KEY))
+    in_time = (F.col("loaded_at") <= local_time("arrived_at")).eqNullSafe(True)
+    fate = named(
+        outcome="if(loaded_at IS NULL, 'parked', 'released')", released_on="CAST(loaded_at AS DATE)"
+    )
+    judged = stacked([change.before, change.after])
+    draft.upsert(PASSED, timed.where("loaded_at IS NOT NULL").select(*due.columns), _KEY, judged)
+    draft.upsert(PARKED, timed.where(~in_time).select(*due.columns, *fate), _KEY, judged)

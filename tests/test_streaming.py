@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom import Settings
-from spendloom.operators.model.lines import first_loads
+from spendloom.plans import line_load
 from spendloom.queries import streams
 from spendloom.queries.expected import expected_sql
 from spendloom.sources.messages import stream_from_files
@@ -38,11 +38,15 @@ from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
-def feed(spark, warehouse):
-    """Apply a job to one batch of messages and return the release."""
-    return lambda job, *rows: runner.apply_batch(
-        warehouse, job, table(spark, "wms_messages", list(rows))
-    )
+def feed(spark, warehouse, tmp_path):
+    """Deliver some messages, run a job on their first arrivals, stop it and return the release."""
+
+    def run(job, *rows, formats=intake.CURRENT):
+        add_file(tmp_path, "wms_messages", list(rows))
+        arrivals = intake.first_arrivals(stream_from_files(spark, str(tmp_path)), formats)
+        return runner.catch_up(arrivals, warehouse, job)
+
+    return run
 
 
 def correction(version: int, **changes) -> dict:
@@ -54,6 +58,7 @@ def correction(version: int, **changes) -> dict:
     [
         streams.raw_messages,
         streams.event_validation,
+        streams.distinct_events,
         streams.legacy_receipt_intake,
         streams.topic_agreement,
         streams.orphan_receipts,
@@ -137,6 +142,7 @@ def test_every_broken_field_is_named(spark):
 
 
 def test_legacy_events_without_an_id_are_copies_if_their_values_are(feed):
+    feed = partial(feed, formats=intake.BOTH)
     feed(intake.deduplicate, legacy_message(5), legacy_message(6, event_id="a"))
     same_values = legacy_message(3, event_id="", qty=100.0, ts="2026-03-08T09:00:00.000Z")
     other_time = legacy_message(7, ts="2026-03-08T09:00:00.000001Z")
@@ -167,6 +173,7 @@ def test_a_late_legacy_event_can_push_later_ones_over_the_limit(spark, feed):
         lines = model_of(spark, po_lines=[line(line_no=n) for n in line_numbers]).latest_lines
         return partial(legacy.take_in, lines=lines)
 
+    feed = partial(feed, formats=intake.LEGACY)
     release = feed(job(1), legacy_message(qty=150), legacy_message(line=2, qty=5))
     assert values(legacy.outcomes(release), "qty_received", "outcome") == [
         (5, "parked"),
@@ -180,21 +187,42 @@ def test_a_late_legacy_event_can_push_later_ones_over_the_limit(spark, feed):
     ]
 
 
-def test_a_parked_event_is_released_once_by_the_load_that_brings_its_line(spark, warehouse, feed):
-    def loads(*lines: dict):
-        return first_loads(model_of(spark, po_lines=list(lines)).valid_line_rows)
-
-    before = loads(line())
-    after = loads(line(), line(line_no=2, updated_at="2026-07-04 02:00:01"))
-    batch = [legacy_message(), legacy_message(line=2)]
-    feed(partial(orphans.park, loads=before), *batch)
-    assert values(orphans.release_parked(warehouse, before)[orphans.PASSED], "line_no") == [1]
-    orphans.release_parked(warehouse, after)
-    release = feed(partial(orphans.park, loads=after), *batch)
-    assert values(release[orphans.PASSED], "line_no") == [1, 2]
-    assert values(release[orphans.PARKED], "outcome", "released_on") == [
-        ("released", date(2026, 7, 5))
-    ]
+def test_an_order_load_releases_a_parked_event_once_while_the_topic_is_silent(spark, tmp_path):
+    def load(day: int):
+        line_load.load_lines(orders, raw_lines, datetime(2026, 7, day, 2))
+        line_load.announce_load(orders, datetime(2026, 7, day, 2))
+        running.processAllAvailable()
+        release = parking.current()
+        fates = values(release[orphans.PARKED], "outcome", "released_on")
+        return values(release[orphans.PASSED], "line_no"), fates
+
+    orders, parking = (Warehouse(spark, str(tmp_path / name)) for name in ("orders", "parking"))
+    late_line = line(line_no=2, updated_at="2026-07-04 02:00:01")
+    raw_lines = table(spark, "po_lines", [line(), late_line])
+    add_file(tmp_path, "wms_messages", [legacy_message(), legacy_message(line=2)])
+    messages = stream_from_files(spark, str(tmp_path))
+    stream = orphans.events_and_loads(messages, line_load.announcement_folder(orders))
+    running = runner.start(stream, parking, orphans.park_and_release, processingTime="1 second")
+    try:
+        assert load(2) == ([1], [("parked", None)])
+        assert load(5) == load(5) == ([1, 2], [("released", date(2026, 7, 5))])
+    finally:
+        running.stop()
+
+
+@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+def test_the_state_does_not_hide_an_event_whose_batch_was_interrupted(feed, published):
+    def interrupted(draft, batch):
+        intake.track_receipts(draft, batch)
+        if published:
+            draft.publish()
+        raise InterruptedError
+
+    with pytest.raises(StreamingQueryException):
+        feed(interrupted, message(event(1)), message("not json"))
+    release = feed(intake.track_receipts, message(event(1, qty=5), minute=10**6))
+    assert values(release["receipt_state"], "qty_received", "versions_seen") == [(100, 1)]
+    assert (release["events"].count(), release["quarantine"].count()) == (1, 1)
 
 
 def test_a_correction_withdraws_its_share_of_the_reject_rate(spark, feed):
