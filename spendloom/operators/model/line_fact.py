@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import named
 from spendloom.functions.decimals import rouble_value, rounded, rounded_ratio
+from spendloom.operators.common.compare import differences
 from spendloom.operators.common.joins import lookup, with_version_in_force
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.model.lines import LINE_KEY
@@ -138,3 +139,23 @@ def line_fact(priced: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
         .selectExpr(*LINE_FACT_COLUMNS)
     )
+
+
+def restated_lines(
+    old: DataFrame, new: DataFrame, old_items: DataFrame, new_items: DataFrame
+) -> DataFrame:
+    """The lines 'added', 'removed' or 'changed' between two facts, with what readers will notice."""
+    compared = [name for name in new.columns if name not in (*LINE_KEY, "supplier_sk")]
+    restated = differences(old, new, LINE_KEY, compared)
+    for side, items in {"old": old_items, "new": new_items}.items():
+        categories = items.selectExpr("item_id", f"category AS {side}_category")
+        named_item = restated.withColumn("item_id", F.col(f"{side}.item_id"))
+        restated = named_item.join(categories, "item_id", "left")
+    shown = [MASTER, "supplier_valid_from", "amount_rub"]
+    return restated.selectExpr(
+        *LINE_KEY,
+        "decode(difference, 'only_new', 'added', 'only_old', 'removed', 'changed') AS change",
+        *(f"{side}.{name} AS {side}_{name}" for name in shown for side in ("old", "new")),
+        "old_category",
+        "new_category",
+    )

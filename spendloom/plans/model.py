@@ -64,6 +64,10 @@ class Model:
         tables = concurrently(self.spark, *(partial(compute, name) for name in names))
         return self.using(**dict(zip(names, tables)))
 
+    def reopened(self) -> Model:
+        """A model of the same inputs that has nothing given or planned yet."""
+        return Model(self.raw, self.settings)
+
     def seen_at(self, moment: datetime) -> Model:
         """The model of a load that sees only the line rows updated up to a business time."""
         seen = staging.updated_between(self.raw["po_lines"], datetime.min, moment)
@@ -111,7 +115,7 @@ class Model:
         return model
 
     def _over(self, **raw: DataFrame) -> Model:
-        model = Model(ChainMap(raw, self.raw), self.settings)
+        model = Model(ChainMap(raw, self.raw) if raw else self.raw, self.settings)
         model._staged = {name: rows for name, rows in self._staged.items() if name not in raw}
         return model._give(self._given)
 

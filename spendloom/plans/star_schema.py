@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from spendloom.functions.columns import all_present, named, total
 from spendloom.functions.dates import Period
 from spendloom.functions.decimals import rounded
+from spendloom.operators.common.joins import estimated_bytes
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import FLAGS, OtifRule, due_lines, otif_lines
-from spendloom.operators.model.lines import LINE_KEY
+from spendloom.operators.model.line_fact import LINE_FLAGS
+from spendloom.operators.model.lines import ACTIVE, LINE_KEY
+from spendloom.operators.model.master_review import corrected_map
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.operators.quality.constraints import ConstraintError, integrity
 from spendloom.plans.model import Model
+from spendloom.session import shuffle_partitions
 from spendloom.settings import DEFAULTS, Settings
+from spendloom.sources.layout import by_month
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Draft, Release, Warehouse, by_month
+from spendloom.sources.warehouse import Draft, Release, Warehouse
+
+SUPPLIER_DECISIONS = "supplier_decisions"
+# Facts get a bucket per shuffle partition, but none for less of the line extract than this.
+MIN_BUCKET_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -84,6 +94,24 @@ def prepared_with_rejects(model: Model) -> Model:
     )
 
 
+def under_supplier_decisions(draft: Draft, model: Model) -> Model:
+    """The model with its master map corrected by the decisions that the warehouse holds, if any."""
+    if SUPPLIER_DECISIONS not in draft:
+        return model
+    corrected, set_aside = corrected_map(model.map_supplier_master, draft[SUPPLIER_DECISIONS])
+    draft.replace("invalid_supplier_decisions", set_aside)
+    return model.using(map_supplier_master=materialize(corrected))
+
+
+def line_totals() -> list[Column]:
+    """Aggregates of the line fact that a release keeps in its position."""
+    return named(
+        lines="count(*)",
+        flagged_lines=f"count_if({' OR '.join(LINE_FLAGS)})",
+        turnover_rub=total("amount_rub", where=ACTIVE).cast("string"),
+    )
+
+
 def store_dimensions(draft: Draft, model: Model) -> None:
     """Write the five dimension and mapping tables."""
     for name in DIMENSIONS:
@@ -92,15 +120,24 @@ def store_dimensions(draft: Draft, model: Model) -> None:
 
 def store_mart(draft: Draft, mart: DataFrame) -> None:
     """Write the OTIF mart, divided by planned month."""
-    draft.replace("mart_otif_line", mart, by_month("planned_delivery_date"))
+    draft.replace("mart_otif_line", mart, by_month("planned_delivery_date", LINE_KEY))
 
 
 def store_facts(draft: Draft, model: Model, as_of: date) -> Model:
-    """Write both facts and the mart, divided by month, and return the model built on them."""
-    draft.replace("fct_po_line", model.fct_po_line, by_month("order_date"))
+    """Write both facts and the mart, divided by month, and return the model built on them.
+
+    The facts share their buckets, so a line and its receipts meet without a shuffle. The whole line
+    key picks the bucket, which spreads an order of any size. The write also yields `line_totals`.
+    """
+    affordable = math.ceil(estimated_bytes(model.raw["po_lines"]) / MIN_BUCKET_BYTES)
+    buckets, written = max(1, min(shuffle_partitions(model.spark), affordable)), Observation()
+    layout = by_month("order_date", LINE_KEY, buckets)
+    draft.replace("fct_po_line", model.fct_po_line, layout, [written, *line_totals()])
     model = model.using(lines=draft["fct_po_line"])
     store_mart(draft, model.judged(as_of))
-    draft.replace("fct_receipt", model.fct_receipt, by_month("received_date_msk"))
+    layout = by_month("received_date_msk", LINE_KEY, buckets)
+    draft.replace("fct_receipt", model.fct_receipt, layout)
+    draft.position |= written.get
     return model
 
 
@@ -111,7 +148,7 @@ def integrity_of(release: Mapping[str, DataFrame], tables: Mapping[str, ModelTab
     return integrity(release, keys, links).collect()
 
 
-def require_integrity(release: Release, tables: Mapping[str, ModelTable]) -> None:
+def require_integrity(release: Mapping[str, DataFrame], tables: Mapping[str, ModelTable]) -> None:
     """Raise `ConstraintError` if there are duplicates or orphans."""
     if broken := [row for row in integrity_of(release, tables) if row.duplicates or row.orphans]:
         raise ConstraintError(f"The model is inconsistent: {broken}")
@@ -120,6 +157,7 @@ def require_integrity(release: Release, tables: Mapping[str, ModelTable]) -> Non
 def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
+        model = under_supplier_decisions(draft, model)
         store_dimensions(draft, model)
         model = store_facts(draft, prepared_with_rejects(model), model.settings.as_of)
         draft.replace("fact_rejects", model.keyed_rejects)

@@ -24,6 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _EXTRACT_DIALECT = {**_DIALECT, "sep": ";"}
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,9 +61,15 @@ def write_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 def write_report(report: DataFrame, path: str) -> None:
     """Export a report into a new folder. File names follow the order of the rows."""
-    report.write.options(**_DIALECT).csv(path)
+    report.write.options(**_DIALECT, timestampNTZFormat=_EXACT_TIME).csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report as text, naming the columns after its header."""
     return spark.read.options(**_DIALECT).csv(path, multiLine=True)
+
+
+def read_decisions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table that people edit, in the form of a report. A wrong header or row is an error."""
+    reader = configure(spark).read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, multiLine=True)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from spendloom.functions.columns import named
 from spendloom.session import configure
 from spendloom.sources.schemas import SCHEMAS
 
@@ -15,6 +16,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def file_identity() -> list[Column]:
+    """The `path` of the file that a row is read from, and its size and time as a `version`."""
+    version = "_metadata.file_size || '@' || unix_micros(_metadata.file_modification_time)"
+    return named(path="_metadata.file_path", version=version)
+
+
 class ParquetInputs(Mapping[str, DataFrame]):
     """The input tables of a folder by name. Only those that a job asks for have to exist."""
 
@@ -28,6 +35,16 @@ class ParquetInputs(Mapping[str, DataFrame]):
             self._opened[name] = read_table(self._spark, self._folder, name)
         return self._opened[name]
 
+    def list_files(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The `file_identity` of each file of some tables, found without opening any.
+
+        The tables are opened anew afterwards, so that none of them lacks a file that is listed.
+        """
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listings = {name: reader.load(f"{self._folder}/{name}.parquet") for name in names}
+        self._opened.clear()
+        return {name: files.select(*file_identity()) for name, files in listings.items()}
+
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
@@ -152,9 +152,8 @@ def test_reports_come_from_the_published_release_under_its_rule(spark, tiny_data
 
 
 def test_a_live_receipt_reaches_the_published_fact_once_its_line_is_loaded(spark, tmp_path):
-    def live(*messages: dict):
-        add_file(tmp_path / "in", "wms_messages", list(messages))
-        assert main(["live", *folders, "--settings", str(tmp_path / "rule.toml")]) == 0
+    def live(now: str):
+        assert main(["live", *folders, "--now", now, "--settings", f"{tmp_path}/rule.toml"]) == 0
         return Warehouse(spark, str(tmp_path / "out" / NIGHTLY_MODEL)).current()
 
     (tmp_path / "rule.toml").write_text("[otif_rule]\ntolerance_days = 1\n")
@@ -164,12 +163,12 @@ def test_a_live_receipt_reaches_the_published_fact_once_its_line_is_loaded(spark
     )
     folders = ["--input", inputs, "--output", str(tmp_path / "out")]
     one_day_late = message(event(1, line_no=2, occurred_at="2026-03-11T09:00:00Z"))
-    release = live(one_day_late)
+    add_file(tmp_path / "in", "wms_messages", [one_day_late])
+    release = live("2026-07-02 12:00")
     assert values(release["parked_receipts"], "receipt_id") == ["RC-A"]
     assert values(release["mart_otif_line"], "is_otif", "as_of_date") == [(False, date(2026, 7, 1))]
 
-    next_day = message("not json") | {"arrived_at": one_day_late["arrived_at"] + timedelta(days=1)}
-    release = live(one_day_late, next_day)
+    release = live("2026-07-03 02:00")
     assert values(release["fct_receipt"], "receipt_id", "line_no") == [("RC-A", 2)]
     assert release["parked_receipts"].isEmpty()
     judged = values(release["mart_otif_line"], "line_no", "is_otif", "day(as_of_date)")

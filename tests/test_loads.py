@@ -134,7 +134,7 @@ def test_the_gate_counts_duplicates_and_orphans(spark, warehouse):
     gate.release_facts(warehouse, model)
     with warehouse.draft() as draft:
         draft.append("fct_receipt", draft["fct_receipt"].withColumn("line_no", F.lit(2)))
-        tests = gate.gate_tests(draft, warehouse.current(), model)
+        tests = gate.gate_tests(draft, warehouse.current())
     assert [(t.name, t.measured) for t in tests if not t.passed] == [
         ("unique_keys", 1),
         ("references", 1),
