@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -15,23 +16,27 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import BUSINESS_ZONE
+from spendloom.operators.model import master_review
+from spendloom.operators.sourcing import match_review
+from spendloom.plans import price_lists
+from spendloom.plans.checked_load import load_and_test, load_log
 from spendloom.plans.gate import gate_log
-from spendloom.plans.line_load import load_lines
+from spendloom.plans.line_load import announce_load, announcement_folder, load_lines
 from spendloom.plans.model import Model, open_model
 from spendloom.plans.nightly_checks import check_new_rows
-from spendloom.plans.price_lists import load_price_lists
-from spendloom.plans.rebuild import MANAGEMENT_REPORTS, export_reports, rebuild
-from spendloom.plans.refresh import refresh_model
+from spendloom.plans.rebuild import rebuild, serve_reports, served_stamps
+from spendloom.plans.refresh import refresh_model, restate
 from spendloom.plans.release_audit import audit_release
-from spendloom.plans.star_schema import StoredModel
 from spendloom.queries import delivery, loads, model, quality, sourcing, spend, streams
-from spendloom.queries.output import NIGHTLY_MODEL, warehouse_for
+from spendloom.queries.output import MAILED_PRICE_LISTS, NIGHTLY_MODEL, warehouse_for
 from spendloom.session import build_session
 from spendloom.settings import DEFAULTS, Settings
+from spendloom.sources.csv_files import read_decisions
 from spendloom.sources.messages import stream_from_files, stream_from_kafka
 from spendloom.sources.parquet import read_table
 from spendloom.sources.spreadsheets import read_cells
-from spendloom.streaming import live_mart, live_model, runner
+from spendloom.sources.warehouse import Release, Warehouse
+from spendloom.streaming import intake, live_mart, live_model, orphans, runner
 from spendloom.streaming.events import CURRENT_TOPIC, LEGACY_TOPIC
 
 QUERIES: dict[str, Callable[[SparkSession, str, Settings], DataFrame]] = {
@@ -46,10 +51,7 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     """Go from the seven CSV extracts through the model to six exported reports."""
     for name, path in rebuild(spark, args.input, args.output, settings).exports.items():
         print(name, path)
-    malformed = warehouse_for(spark, settings, "raw").current()["malformed_records"].count()
-    if malformed:
-        print(f"{malformed} records were set aside in raw/malformed_records", file=sys.stderr)
-    return int(malformed > 0)
+    return _set_aside(warehouse_for(spark, settings, "raw").current(), "malformed_records")
 
 
 def _source_at(spark: SparkSession, folder: str, settings: Settings, run_at: datetime) -> Model:
@@ -61,28 +63,56 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     """Update the stored model from the night's changes, and publish it if it passes its tests."""
     warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
     source = _source_at(spark, args.input, settings, args.run_at)
-    if refresh_model(warehouse, source, args.run_at).published:
+    if refresh_model(warehouse, source, args.run_at, reconcile=args.reconcile).published:
         return 0
     for test in gate_log(warehouse).current()["results"].where("NOT passed").collect():
         print(f"Failed {test.test}: {test.measured}, allowed {test.allowed}", file=sys.stderr)
     return 1
 
 
+def _published_at(release: Release) -> datetime:
+    """The time of the order load behind a release of the nightly model."""
+    if not release.number:
+        raise LookupError(f"No model has been published in {release.folder.path}")
+    return datetime.fromisoformat(release.position["run_at"])
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Apply late cards and rates, or decisions on supplier codes, to the published model."""
+    warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
+    before = warehouse.current()
+    source = _source_at(spark, args.input, settings, _published_at(before))
+    schema = master_review.DECISION_SCHEMA
+    decisions = read_decisions(spark, args.suppliers, schema) if args.suppliers else None
+    release = restate(warehouse, source, decisions)
+    restated = release["restated_lines"].count() if release.number > before.number else 0
+    print(f"{restated} lines were restated")
+    return _set_aside(release, "invalid_supplier_decisions") if args.suppliers else 0
+
+
+def _set_aside(release: Release, table: str) -> int:
+    """Say how many rows a table of rejects has, and return the exit status for that."""
+    if rows := release[table].count():
+        print(f"{rows} rows were set aside in {table}", file=sys.stderr)
+    return int(rows > 0)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    """Export the five management reports from the published model alone."""
-    published = StoredModel(warehouse_for(spark, settings, NIGHTLY_MODEL).current(), settings)
+    """Export the five management reports from the published model, with the age of their data."""
+    published = warehouse_for(spark, settings, NIGHTLY_MODEL).current()
     exports = warehouse_for(spark, settings, "management_reports")
-    for name, path in export_reports(exports, published, MANAGEMENT_REPORTS).exports.items():
-        print(name, published.settings.as_of, path)
+    served = serve_reports(exports, published, args.now or _now(), settings)
+    for name, path in served.exports.items():
+        print(name, served.position["as_of"], path)
+    for (warning,) in served_stamps(served).select("warning").dropna().distinct().collect():
+        print(warning, file=sys.stderr)
     return 0
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Reconcile the published order lines with the source in full; fail if any differ."""
     release = warehouse_for(spark, settings, NIGHTLY_MODEL).current()
-    if not release.number:
-        raise LookupError(f"No model has been published in {release.folder.path}")
-    run_at = datetime.fromisoformat(release.position["run_at"])
+    run_at = _published_at(release)
     source = _source_at(spark, args.input, settings, run_at).seen_at(run_at)
     audit = audit_release(warehouse_for(spark, settings, "release_audit"), release, source)
     differing = audit["differing_lines"].count()
@@ -98,25 +128,58 @@ def _check(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 def _load_lines(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    """Upsert one night's order lines into their stored history."""
+    """Upsert one night's order lines into their stored history, and announce them."""
     warehouse = warehouse_for(spark, settings, "order_lines")
     load_lines(warehouse, read_table(spark, args.input, "po_lines"), args.run_at)
+    announce_load(warehouse, args.run_at)
     return 0
 
 
+def _load_checked(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Load a night's edits into the line fact, and publish it if its turnover is the source's."""
+    warehouse = warehouse_for(spark, settings, "checked_lines")
+    source = _source_at(spark, args.input, settings, args.run_at)
+    if load_and_test(warehouse, source, args.run_at, args.reconcile):
+        return 0
+    alerts = load_log(warehouse).current()["alerts"]
+    print(alerts.where(alerts.run_date == args.run_at.date()).first().message, file=sys.stderr)
+    return 1
+
+
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka:
         return stream_from_kafka(spark, args.kafka, [LEGACY_TOPIC, CURRENT_TOPIC])
     return stream_from_files(spark, args.input)
 
 
+def _follow(
+    stream: DataFrame, warehouse: Warehouse, job: runner.StreamJob, every: str | None
+) -> int:
+    if every:
+        runner.start(stream, warehouse, job, processingTime=every).awaitTermination()
+    else:
+        runner.catch_up(stream, warehouse, job)
+    return 0
+
+
 def _live(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    """Feed the published model from the receipt stream, taking up order loads when due."""
+    """Make the order loads and receipt runs that are due; fail if the last one was withheld."""
     warehouse = warehouse_for(spark, settings, NIGHTLY_MODEL)
-    source_at = partial(_source_at, spark, args.input, settings)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    live_model.start(_messages(spark, args), warehouse, source_at, **trigger).awaitTermination()
-    return 0
+    source_at, messages = partial(_source_at, spark, args.input, settings), _messages(spark, args)
+    while True:
+        now = args.now or _now()
+        log = live_model.run_due(warehouse, source_at, messages, now)
+        if not args.follow:
+            return int(not log.position["published"])
+        time.sleep(max(0, (next(live_model.runs_after(now)) - _now()).total_seconds()))
+
+
+def _park(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Pass receipt events on, holding back each until `load-lines` has announced its line."""
+    announcements = announcement_folder(warehouse_for(spark, settings, "order_lines"))
+    stream = orphans.events_and_loads(_messages(spark, args), announcements)
+    warehouse = warehouse_for(spark, settings, "parked_events")
+    return _follow(stream, warehouse, orphans.park_and_release, args.every)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
@@ -126,20 +189,32 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     live_mart.load_orders(
         warehouse, source.lines, source.receipts, settings.as_of, settings.otif_rule
     )
-    messages = _messages(spark, args)
-    job = live_mart.apply_receipts
-    if args.every:
-        runner.start(messages, warehouse, job, processingTime=args.every).awaitTermination()
-    else:
-        runner.catch_up(messages, warehouse, job)
-    return 0
+    arrivals = intake.first_arrivals(_messages(spark, args), intake.CURRENT, landing=True)
+    return _follow(arrivals, warehouse, live_mart.apply_receipts, args.every)
 
 
 def _load_price_lists(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     """Read suppliers' price lists from spreadsheets and match them to the catalogue."""
     warehouse = warehouse_for(spark, settings, "price_lists")
     source = open_model(spark, args.input, settings)
-    load_price_lists(warehouse, read_cells(spark, args.sheets), source)
+    price_lists.load_price_lists(warehouse, read_cells(spark, args.sheets), source)
+    return 0
+
+
+def _review(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    """Apply reviewers' decisions to the mailed offers, check prices, and export what is open."""
+    warehouse = warehouse_for(spark, settings, MAILED_PRICE_LISTS)
+    source = open_model(spark, args.input, settings)
+    if "offers" not in warehouse.current():
+        price_lists.load_mailed_sheets(warehouse, source)
+    if args.decisions:
+        decisions = read_decisions(spark, args.decisions, match_review.DECISION_SCHEMA)
+        price_lists.record_decisions(warehouse, decisions)
+    release = price_lists.check_list_prices(warehouse, source)
+    with warehouse.draft() as draft:
+        draft.export("open_questions", release["open_questions"])
+        print(draft.publish().exports["open_questions"])
+    _set_aside(release, "invalid_decisions")
     return 0
 
 
@@ -158,6 +233,10 @@ def _business_time(text: str) -> datetime:
     return moment.replace(tzinfo=None, microsecond=0)
 
 
+def _now() -> datetime:
+    return datetime.now(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None, microsecond=0)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendloom", description="Procurement analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -177,15 +256,28 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    run_at = {"type": _business_time, "required": True, "help": "in Moscow time or with an offset"}
+    moment = {"type": _business_time, "help": "in Moscow time or with an offset"}
+    tested = [command("refresh", _refresh), command("load-checked", _load_checked)]
+    for night in (*tested, command("load-lines", _load_lines), command("check", _check)):
+        night.add_argument("--run-at", required=True, **moment)
+    for night in tested:
+        night.add_argument("--reconcile", action="store_true", help="read the whole source again")
     command("rebuild", _rebuild)
-    command("refresh", _refresh).add_argument("--run-at", **run_at)
-    command("load-lines", _load_lines).add_argument("--run-at", **run_at)
-    command("check", _check).add_argument("--run-at", **run_at)
-    command("report", _report, reads=False)
+    command("restate", _restate).add_argument(
+        "--suppliers", help=f"CSV file of {master_review.DECISION_SCHEMA}"
+    )
+    command("review", _review).add_argument(
+        "--decisions", help=f"CSV file of {match_review.DECISION_SCHEMA}"
+    )
+    command("report", _report, reads=False).add_argument("--now", **moment)
     command("audit", _audit)
-    for stream in (command("live", _live), command("stream", _stream)):
+    live, jobs = command("live", _live), [command("stream", _stream), command("park", _park)]
+    clock = live.add_mutually_exclusive_group()
+    clock.add_argument("--now", **moment)
+    clock.add_argument("--follow", action="store_true", help="keep running, by the clock")
+    for stream in (live, *jobs):
         stream.add_argument("--kafka", help="bootstrap servers; by default, files in the input")
+    for stream in jobs:
         stream.add_argument("--every", help='such as "1 hour"; by default, stop once caught up')
     command("load-price-lists", _load_price_lists).add_argument(
         "--sheets", required=True, help="folder of .xlsx files"

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.columns import named, total
 from spendloom.functions.dates import month_of
-from spendloom.functions.decimals import rounded
+from spendloom.functions.decimals import money_total, rounded
 from spendloom.operators.common.joins import lookup
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery import definitions, ranking
 from spendloom.operators.delivery.otif import otif_lines
-from spendloom.operators.model.lines import LINE_KEY
+from spendloom.operators.model.lines import ACTIVE, LINE_KEY
 from spendloom.operators.model.receipts import with_receipt_totals
 from spendloom.operators.model.suppliers import MASTER, current_suppliers, suppliers_on
 from spendloom.operators.spend import prices, reconciliation, turnover
@@ -109,6 +109,17 @@ def supplier_months(model: Model) -> DataFrame:
     return lookup(months, ranks, [MASTER])
 
 
+def master_review(model: Model, automatic: DataFrame) -> DataFrame:
+    """Each supplier code's master by tax id and in the model, with the latter's turnover and rank."""
+    ordered = model.lines.groupBy(MASTER).agg(*named(ordered_rub=money_total("amount_rub", ACTIVE)))
+    ranks = ranking.supplier_ranking(supplier_rates(model)).select(MASTER, "rank_in_class")
+    codes = automatic.selectExpr("supplier_id", f"{MASTER} AS auto_master_id").join(
+        model.map_supplier_master.select("supplier_id", MASTER, "match_rule"), "supplier_id"
+    )
+    described = lookup(lookup(codes, ordered, [MASTER]), ranks, [MASTER])
+    return described.select(*codes.columns, "ordered_rub", "rank_in_class").fillna(0, "ordered_rub")
+
+
 def turnover_bridge(model: Model) -> DataFrame:
     """Why do purchasing and finance report different turnover?"""
     return reconciliation.turnover_bridge(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import ONE_DAY
-from spendloom.operators.sourcing import contracts, list_prices, lots, tenders
+from spendloom.operators.sourcing import contracts, lots, tenders
 from spendloom.operators.sourcing.item_matching import match_items
 from spendloom.operators.sourcing.pages import parsed_pages
 from spendloom.plans import sourcing_loads
 from spendloom.plans.model import open_model
-from spendloom.plans.price_lists import load_mailed_sheets
-from spendloom.queries.output import stored, warehouse_for
+from spendloom.plans.price_lists import check_list_prices, load_mailed_sheets
+from spendloom.queries.output import MAILED_PRICE_LISTS, stored, warehouse_for
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.parquet import read_table
 from spendloom.sources.scratch import materialize
@@ -125,7 +125,7 @@ def price_list_offers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Read item, unit, price, currency and validity out of suppliers' sheets, and store them."""
-    warehouse = warehouse_for(spark, settings, "mailed_price_lists")
+    warehouse = warehouse_for(spark, settings, MAILED_PRICE_LISTS)
     return load_mailed_sheets(warehouse, open_model(spark, data_dir, settings))["offers"]
 
 
@@ -133,12 +133,7 @@ def price_list_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare each order line with its supplier's list price; store those above it."""
+    warehouse = warehouse_for(spark, settings, MAILED_PRICE_LISTS)
     model = open_model(spark, data_dir, settings)
-    offers = price_list_offers(spark, data_dir, settings)
-    checked = materialize(
-        list_prices.price_check(
-            model.lines, offers, model.map_supplier_master, model.fx_rate_daily, settings.calendar
-        )
-    )
-    stored(checked.where("is_above_list"), settings, "lines_above_list")
-    return checked
+    load_mailed_sheets(warehouse, model)
+    return check_list_prices(warehouse, model)["checked_lines"]
