@@ -31,11 +31,16 @@ _Step = Callable[[DataFrame], DataFrame]
 
 
 def running_totals(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **measures: Expression
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    at_most: int | None = None,
+    **measures: Expression,
 ) -> DataFrame:
     """Add each measure's sum up to and including the row, and as `<name>_total` over its group.
 
-    `order` must be unique within a group, and measures must not be null.
+    `order` must be unique within a group, and measures must not be null. `at_most` bounds the rows
+    of a group, if that is known.
     """
 
     def so_far(*groups: str) -> dict[str, Column]:
@@ -68,6 +73,8 @@ def running_totals(
             }
         )
 
+    if at_most is not None and at_most <= _max_group_rows(rows):
+        return in_one_task(rows)
     return _by_group_size(rows, key, in_one_task, in_slices)
 
 
@@ -181,12 +188,16 @@ def float_total_in_order(
     return _by_group_size(rows, key, lambda small: added_up(small, key, F.lit(0.0)), in_slices)
 
 
-def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, key: Sequence[str], value: str, weight: str = "1", at_most: int | None = None
+) -> DataFrame:
     """One row per group with the `row_count` and exact `median` of its non-null values.
 
-    Spark's own `median` holds all distinct values of a group in the memory of one task.
+    Spark's own `median` holds all distinct values of a group in the memory of one task. A row
+    stands for `weight` equal ones. A caller who knows that no group has more than `at_most` rows
+    can spare the operator counting them.
     """
-    middle = _middle_values(rows.where(f"{value} IS NOT NULL"), key, value)
+    middle = _middle_values(rows.where(f"{value} IS NOT NULL"), key, value, weight, at_most)
     median = _mean(F.expr("if(_size & 1 = 1, _middle, _below)"), F.col("_middle"))
     return middle.select(*key, *named(row_count="_size", median=median))
 
@@ -231,10 +242,12 @@ def _middle_picks(value: str) -> dict[str, Column]:
     }
 
 
-def _middle_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    counted = rows.groupBy(*key, value).agg(*named(_tied="count(*)"))
+def _middle_values(
+    rows: DataFrame, key: Sequence[str], value: str, weight: str = "1", at_most: int | None = None
+) -> DataFrame:
+    counted = rows.groupBy(*key, value).agg(*named(_tied=f"sum({weight})"))
     return (
-        running_totals(counted, key, [value], _last="_tied")
+        running_totals(counted, key, [value], at_most, _last="_tied")
         .select("*", *named(_first="_last - _tied + 1", _size="_last_total"))
         .groupBy(*key, "_size")
         .agg(*named(**_middle_picks(value)))

@@ -45,19 +45,20 @@ def keep_lines(rows: DataFrame, keys: KeySet, line_no: Column | str = "line_no")
     return kept.union(rows.where("order_id IS NULL OR order_id = ''"))
 
 
-def _is_valid() -> Column:
+def is_valid_row() -> Column:
+    """True for the typed rows that `valid_rows` keeps."""
     required = all_present(name for name in LINE_COLUMNS if name != "plan_price")
     return required & F.expr(IN_DOMAIN)
 
 
 def valid_rows(lines: DataFrame) -> DataFrame:
     """Typed rows with a positive quantity, a known status and all but the plan price filled."""
-    return computed_once(lines).where(_is_valid())
+    return computed_once(lines).where(is_valid_row())
 
 
 def invalid_rows(lines: DataFrame) -> DataFrame:
     """The typed rows that `valid_rows` leaves out."""
-    return computed_once(lines).where(~_is_valid())
+    return computed_once(lines).where(~is_valid_row())
 
 
 def latest_versions(valid: DataFrame, **totals: Expression) -> DataFrame:
@@ -76,7 +77,7 @@ def screened_versions(lines: DataFrame) -> DataFrame:
 
     `is_valid` tells the two apart, so one pass gives both the fact's rows and its rejects.
     """
-    screened = computed_once(lines).distinct().withColumn("is_valid", _is_valid())
+    screened = computed_once(lines).distinct().withColumn("is_valid", is_valid_row())
     return keep_last(screened, [*LINE_KEY, "is_valid"], VERSION_ORDER, version_cnt=_VERSION_COUNT)
 
 

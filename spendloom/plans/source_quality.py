@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import Expression, column, named, record, total
-from spendloom.functions.dates import end_of, wall_clock
 from spendloom.functions.decimals import share
-from spendloom.operators.common.rows import computed_once, stacked
+from spendloom.operators.common.ordered import exact_median
+from spendloom.operators.common.rows import stacked
 from spendloom.operators.model.lines import IN_DOMAIN as LINE_DOMAIN
 from spendloom.operators.model.lines import LINE_KEY
 from spendloom.operators.model.receipts import IN_DOMAIN as RECEIPT_DOMAIN
 from spendloom.operators.model.suppliers import CARD_KEY, KNOWN_CLASS
-from spendloom.operators.quality import profiles, worklists
+from spendloom.operators.quality import profiles, rollups, worklists
 from spendloom.operators.quality.constraints import Constraints, table_violations
 from spendloom.plans.model import Model
 from spendloom.session import concurrently
-from spendloom.sources.scratch import materialize, materialize_columns
+from spendloom.sources.scratch import materialize, temporary_folder
 
 # What the tables of the model demand of the staged rows.
 STAGING_CONSTRAINTS = {
@@ -105,17 +105,14 @@ def timezone_shifts(model: Model) -> DataFrame:
 
 
 def line_rows_with_currency(model: Model) -> DataFrame:
-    """All typed line rows with the currency of their order, unless they were staged with it."""
-    rows = model.staged("po_lines")
-    if "currency" in rows.columns:
-        return rows
-    return profiles.with_currency(rows, model.staged("po_headers"))
+    """All typed line rows with the currency of their order."""
+    return profiles.with_currency(model.staged("po_lines"), model.staged("po_headers"))
 
 
 def currency_ratios(model: Model) -> DataFrame:
     """Converted foreign prices against rouble prices."""
-    others = map(model.staged, ("po_headers", "fx_rates"))
-    return profiles.currency_ratios(line_rows_with_currency(model), *others)
+    prices = profiles.with_rouble_prices(*map(model.staged, ("po_lines", "po_headers", "fx_rates")))
+    return profiles.currency_ratios(prices, prices)
 
 
 def unit_profile(model: Model) -> DataFrame:
@@ -145,98 +142,91 @@ def _figures(rows: DataFrame, figures: dict[str, Expression], **beside: Expressi
     return summary.select(F.inline("figures"), *beside)
 
 
-# The figures that sum up each worklist or profile.
-_SUMMARIES = {
-    duplicate_suppliers: {"D1": "count(DISTINCT inn)"},
-    unknown_items: {"D4 items": "count(*)", "D4 rows": "coalesce(sum(raw_rows), 0)"},
-    category_mismatches: {"D12": "count(*)"},
-    timezone_shifts: {
-        "D5 shifted": "coalesce(sum(shifted), 0)",
-        "D5 flipped": "coalesce(sum(flipped), 0)",
-    },
-    order_defects: {
-        "D6": "count_if(no_quote)",
-        "D13": "count_if(outside_validity)",
-        "D17": "count_if(no_lines)",
-    },
-    receipt_defects: {
-        "D10": "coalesce(sum(copies) FILTER (WHERE on_cancelled_line), 0)",
-        "D11": "coalesce(sum(copies) FILTER (WHERE before_order), 0)",
-        "D14": "coalesce(sum(copies) FILTER (WHERE partly_rejected), 0)",
-        "D15 receipts": "coalesce(sum(copies) FILTER (WHERE after_as_of), 0)",
-    },
-    price_dispersion: {
-        "D16 cv_within_item": "max(cv_within_item)",
-        "D16 cv_overall": "max(cv_overall)",
-    },
-}
-_DIRECTORY_CHECKS = [duplicate_suppliers, category_mismatches]
-
-
-def _summary(model: Model, check: Callable[[Model], DataFrame]) -> DataFrame:
-    return _figures(check(model), _SUMMARIES[check])
-
-
-def _currency_figures(model: Model) -> DataFrame:
-    return currency_ratios(model).select(
-        *named(check_id="'D7'", metric="currency", value="median_ratio")
-    )
-
-
-def _unit_figures(model: Model) -> DataFrame:
-    units = materialize(unit_profile(model))
-    pieces = "base_uom = 'PCS'"
-    fractional = 100 * share(total("fractional_rows", pieces), total("raw_rows", pieces))
-    totals = _figures(units, {"D8": total("incompatible_lines"), "D8b pct": fractional})
-    return totals.union(units.selectExpr("'D9'", "uom_code", "median_price_rub"))
-
-
-def _version_figures(model: Model) -> DataFrame:
-    """The figures that count line rows as text: repeats, edits, and edits from the future."""
-    distinct = computed_once(
-        worklists.distinct_rows(model.raw["po_lines"]).select(
-            *LINE_KEY, "updated_at", "qty", "copies"
-        )
-    )
-    repeats = {
-        "D2": "coalesce(sum(extra_copies), 0)",
-        "D3": "count_if(versions > 1)",
-        "D3b": "count_if(first_qty_received)",
+def _order_figures(model: Model) -> DataFrame:
+    """The checks on versions, receipts and orders."""
+    headers, as_of = model.staged("po_headers"), model.settings.as_of
+    directories = map(model.staged, ("fx_rates", "supplier_cards"))
+    orders = worklists.with_order_conditions(headers, *directories)
+    lines, receipts = model.raw["po_lines"], model.staged("receipts")
+    rows = rollups.order_rollup(lines, receipts, headers, orders, as_of)
+    figures = {
+        "D2": total("extra_copies"),
+        "D3": total("edited_lines"),
+        "D3b": total("first_qty_received"),
+        "D5 shifted": total("shifted"),
+        "D5 flipped": total("flipped"),
+        "D6": total("lacks_quote", where="has_lines"),
+        "D10": total("on_cancelled_line"),
+        "D11": total("before_order"),
+        "D13": total("lacks_card", where="has_lines"),
+        "D14": total("partly_rejected"),
+        "D15 lines": total("future_versions"),
+        "D15 receipts": total("after_as_of"),
+        "D17": total("headers", where="NOT has_lines"),
+        "D17 total": total("headers"),
     }
-    future = F.count_if(F.col("updated_at") > wall_clock(end_of(model.settings.as_of)))
-    return stacked(
-        [
-            _figures(worklists.repeated_lines(distinct, model.staged("receipts")), repeats),
-            _figures(distinct, {"D15 lines": future}, latest_update="max(updated_at)"),
-        ]
-    )
+    summary = _figures(rows, figures, latest_update="max(updated_at)")
+    return summary.withColumn("latest_update", F.expr("if(metric = 'lines', latest_update, NULL)"))
 
 
 def _directory_figures(model: Model) -> DataFrame:
-    """The figures that need neither lines nor receipts."""
-    summaries = [_summary(model, check) for check in _DIRECTORY_CHECKS]
-    return stacked([*summaries, _figures(model.raw["po_headers"], {"D17 total": "count(*)"})])
-
-
-def _typed_figures(model: Model) -> DataFrame:
-    """All other figures, from one copy of the lines and receipts that is parsed and joined once."""
-    large = [line_rows_with_currency(model), model.staged("receipts")]
-    lines, receipts = concurrently(model.spark, *(partial(materialize_columns, t) for t in large))
-    model = model.with_staged(po_lines=lines, receipts=receipts)
-    checks = [partial(_summary, model, c) for c in _SUMMARIES if c not in _DIRECTORY_CHECKS]
-    return _all_of(
-        model, [partial(_currency_figures, model), partial(_unit_figures, model), *checks]
-    )
+    """The checks that need neither lines nor receipts."""
+    codes = named(is_shared="min(supplier_id) < max(supplier_id)")
+    tax_ids = model.staged("supplier_cards").where("inn IS NOT NULL").groupBy("inn").agg(*codes)
+    shared = _figures(tax_ids, {"D1": "count_if(is_shared)"})
+    return shared.union(_figures(category_mismatches(model), {"D12": "count(*)"}))
+
+
+def _item_figures(cube: DataFrame) -> DataFrame:
+    is_item = "grain = 'item' AND item_id IS NOT NULL"
+    is_unknown, overall = f"{is_item} AND NOT has_card", "grain = 'all'"
+    fractional = share(total("fractional_pieces", overall), total("piece_rows", overall))
+    is_rated = f"{is_item} AND prices >= {profiles.MIN_PRICES}"
+    figures = {
+        "D4 items": f"count_if({is_unknown})",
+        "D4 rows": total("raw_rows", is_unknown),
+        "D8": "count(conflict)",
+        "D8b pct": 100 * fractional,
+        "D16 cv_within_item": f"avg(cv) FILTER (WHERE {is_rated})",
+        "D16 cv_overall": f"max(cv) FILTER (WHERE {overall})",
+    }
+    return _figures(cube.where("part = 'totals'"), figures)
+
+
+def _price_figures(model: Model) -> DataFrame:
+    """The checks on items, units and prices. Each reads only its part of the stored cube."""
+    tables = map(model.staged, ("po_lines", "po_headers", "fx_rates", "item_cards", "uom"))
+    part = "if(grain = 'price', if(converted IS NULL, 'roubles', 'converted'), 'totals')"
+    cube = rollups.price_cube(*tables).withColumn("part", F.expr(part))
+    with temporary_folder(model.spark, "price-cube") as folder:
+        cube.write.parquet(folder, partitionBy="part")
+        cube = model.spark.read.schema(cube.schema).parquet(folder)
+        totals = cube.where("part = 'totals' AND grain = 'all'").select("raw_rows").collect()
+        n_rows = sum(row.raw_rows for row in totals)
+        roubles, converted = (cube.where(F.col("part") == x) for x in ("roubles", "converted"))
+
+        def by_currency() -> DataFrame:
+            ratios = profiles.currency_ratios(roubles, converted, "raw_rows", n_rows)
+            return ratios.select(*named(check_id="'D7'", metric="currency", value="median_ratio"))
+
+        def by_unit() -> DataFrame:
+            priced = roubles.where("uom_code IS NOT NULL")
+            medians = exact_median(priced, ["uom_code"], "price", "raw_rows", n_rows)
+            return model.dim_uom.join(medians, "uom_code", "left").select(
+                *named(check_id="'D9'", metric="uom_code", value="double(median)")
+            )
+
+        return _all_of(model, [by_currency, by_unit, partial(_item_figures, cube)])
 
 
 def quality_report(model: Model) -> DataFrame:
     """The figures of all nineteen checks: one row per `check_id` and `metric`.
 
-    The raw lines are read twice: once to be typed, and once to be compared as text.
+    The lines are read twice, to be compared as text and for their prices, and the receipts once.
     """
-    on_raw_tables = [partial(part, model) for part in (_version_figures, _directory_figures)]
+    counted = [partial(part, model) for part in (_order_figures, _directory_figures)]
     parts = concurrently(
-        model.spark, partial(_typed_figures, model), partial(_all_of, model, on_raw_tables)
+        model.spark, partial(_all_of, model, counted), partial(_price_figures, model)
     )
     check_number = F.expr("int(regexp_substr(check_id, '[0-9]+'))")
-    return stacked(parts).orderBy(check_number, "check_id", "metric")
+    return stacked(parts).coalesce(1).sortWithinPartitions(check_number, "check_id", "metric")

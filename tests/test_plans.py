@@ -10,9 +10,12 @@ import pytest
 from spendloom import Settings, open_model
 from spendloom.operators.common import joins
 from spendloom.operators.common.joins import broadcast_if_small, lookup, with_version_in_force
-from spendloom.plans.star_schema import prepared_with_rejects
+from spendloom.plans import star_schema
+from spendloom.plans.star_schema import StoredModel, prepared_with_rejects
 from spendloom.queries import delivery, model, quality, sourcing, spend
 from tests.builders import header, line, page, values, write_tables
+from tests.comparison import assert_same_rows
+from tests.metrics import measured
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -134,3 +137,27 @@ def test_a_period_and_the_needed_columns_reach_the_scans(spark, tiny_data, set_c
     assert "GreaterThanOrEqual(order_dttm_msk,2025-08-01)" in plan
     assert "delivery_city" not in plan
     assert "receipts" not in plan
+
+
+def test_stored_lines_and_receipts_meet_without_a_shuffle(
+    spark, tiny_data, warehouse, set_conf, monkeypatch
+):
+    monkeypatch.setattr(star_schema, "MIN_BUCKET_BYTES", 1)
+    source = open_model(spark, tiny_data)
+    star_schema.build_star_schema(warehouse, source)
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")
+    set_conf(NO_BROADCASTS)
+    stored = StoredModel(warehouse.current())
+    stored = stored.using(lines=stored.fct_po_line)
+    judged = stored.judged(stored.settings.as_of)
+    assert "Exchange" not in plan_of(judged) and "SelectedBucketsCount: 8" in plan_of(judged)
+    assert_same_rows(judged, source.mart_otif_line)
+
+
+def test_the_quality_report_reads_its_input_only_a_few_times(spark, small_data):
+    raw = open_model(spark, small_data).raw
+    n_rows = sum(raw[name].count() for name in ("po_lines", "po_headers", "receipts"))
+    with measured(spark) as work:
+        quality.quality_report(spark, small_data).collect()
+    assert work.jobs < 45 and work.records_read < 3.5 * n_rows
