@@ -21,16 +21,16 @@ def count_tokens(
 ) -> DataFrame:
     """One row per document in the files under `path`, at any depth.
 
-    The files form one stream in the order of their paths.
-    A document ends with the `separator` id, and may span any number of blocks and files. Columns:
+    The files form one stream in the order of their paths. A document ends with the `separator` id,
+    and may span any number of blocks and files. Columns:
     `ordinal` and `start` (documents and tokens before it), `n_tokens` (with its separator), the
     `file` in which it ends, its `ordinal_in_file`, and `terminated`, which is false only for tokens
     after the last separator of all. Two separators in a row are a document of one token. Empty
     files and an empty folder give no rows; a file that ends inside a token is an error.
 
     Tasks read blocks of `block_tokens` independently and report where their separators are. A
-    prefix scan over the blocks then tells each one where its first document began. The files must be
-    on a store that `scans.locate` reaches.
+    prefix scan over the blocks then tells each one where its first document began. The files must
+    be on a store that `scans.locate` reaches.
     """
     blocks = materialize(_scanned_blocks(prepare(spark), path, separator, dtype, block_tokens))
     return (
