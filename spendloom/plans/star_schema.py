@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -21,7 +22,7 @@ from spendloom.operators.model.master_review import corrected_map
 from spendloom.operators.model.suppliers import MASTER
 from spendloom.operators.quality.constraints import ConstraintError, integrity
 from spendloom.plans.model import Model
-from spendloom.session import shuffle_partitions
+from spendloom.session import concurrently, shuffle_partitions
 from spendloom.settings import DEFAULTS, Settings
 from spendloom.sources.layout import by_month
 from spendloom.sources.scratch import materialize
@@ -29,7 +30,7 @@ from spendloom.sources.warehouse import Draft, Release, Warehouse
 
 SUPPLIER_DECISIONS = "supplier_decisions"
 # Facts get a bucket per shuffle partition, but none for less of the line extract than this.
-MIN_BUCKET_BYTES = 32 * 2**20
+MIN_BUCKET_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -84,13 +85,24 @@ def prepared(model: Model) -> Model:
     return model.using(orders=model.orders_with_history)
 
 
-def prepared_with_rejects(model: Model) -> Model:
-    """Like `prepared`, where the same pass over lines and receipts also yields their rejects."""
-    model = model.materialized("screened_lines", "screened_receipts", "orders_with_history")
-    return model.using(
-        orders=model.orders_with_history,
-        latest_lines=model.screened_lines.where("is_valid").drop("is_valid"),
-        invalid_lines=model.screened_lines.where("NOT is_valid").select(*LINE_KEY),
+def prepared_with_rejects(model: Model, dimensions_into: Draft | None = None) -> Model:
+    """Like `prepared`, where the same pass over lines and receipts also yields their rejects.
+
+    Meanwhile the dimensions can be stored, so that the orders need not derive them again.
+    """
+
+    def with_orders() -> Model:
+        based = model if dimensions_into is None else store_dimensions(dimensions_into, model)
+        based = based.materialized("orders_with_history")
+        based = based.using(orders=based.orders_with_history)
+        return based.using(order_lookup=based.order_lookup)
+
+    screen = partial(model.materialized, "screened_lines", "screened_receipts")
+    ready, screened = concurrently(model.spark, with_orders, screen)
+    return ready.using(
+        screened_receipts=screened.screened_receipts,
+        latest_lines=screened.screened_lines.where("is_valid").drop("is_valid"),
+        invalid_lines=screened.screened_lines.where("NOT is_valid").select(*LINE_KEY),
     )
 
 
@@ -112,10 +124,13 @@ def line_totals() -> list[Column]:
     )
 
 
-def store_dimensions(draft: Draft, model: Model) -> None:
-    """Write the five dimension and mapping tables."""
-    for name in DIMENSIONS:
+def store_dimensions(draft: Draft, model: Model) -> Model:
+    """Write the five dimension and mapping tables, and return the model built on them."""
+    for name in ("dim_uom", "dim_item", "fx_rate_daily", "map_supplier_master"):
         draft.replace(name, getattr(model, name))
+    model = model.using(map_supplier_master=draft["map_supplier_master"])
+    draft.replace("dim_supplier", model.dim_supplier)
+    return model.using(dim_supplier=draft["dim_supplier"], fx_rate_daily=draft["fx_rate_daily"])
 
 
 def store_mart(draft: Draft, mart: DataFrame) -> None:
@@ -157,9 +172,8 @@ def require_integrity(release: Mapping[str, DataFrame], tables: Mapping[str, Mod
 def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
-        model = under_supplier_decisions(draft, model)
-        store_dimensions(draft, model)
-        model = store_facts(draft, prepared_with_rejects(model), model.settings.as_of)
+        model = prepared_with_rejects(under_supplier_decisions(draft, model), draft)
+        model = store_facts(draft, model, model.settings.as_of)
         draft.replace("fact_rejects", model.keyed_rejects)
         require_integrity(draft, MODEL_TABLES)
         return draft.publish(**stamp(model.settings.as_of, model.settings.otif_rule))

@@ -15,6 +15,7 @@ from spendloom.operators.common import joins, ordered
 from spendloom.operators.common.compare import Tolerance, differences
 from spendloom.operators.common.components import connected_components
 from spendloom.operators.common.rows import keep_first, keep_last
+from spendloom.session import MAX_LISTED_KEYS
 from tests.builders import frame, values
 
 _rng = random.Random(3)
@@ -124,13 +125,24 @@ def test_overlapping_versions_never_multiply_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("limit, broadcast", [(1000, True), (10, False)])
+@pytest.mark.parametrize("filler", [0, 2 * MAX_LISTED_KEYS], ids=["listed", "listed and ranged"])
+@pytest.mark.parametrize("key", [["text"], ["day", "text"], ["amount", "number"]], ids=str)
+def test_keys_of_any_type_and_spelling_survive_being_pushed_down(spark, key, filler):
+    texts = ["", "it's", '"', "\\", "${x}", "ё\n", None, *map(str, range(filler))]
+    rows = [(text, date(2026, 1, 1 + n % 9), Decimal(n), -n) for n, text in enumerate(texts)]
+    schema = "text STRING, day DATE, amount DECIMAL(9, 2), number BIGINT"
+    wanted = joins.KeySet(frame(spark, schema, rows[::2]), key)
+    expected = [row[3] for row in rows[::2] if row[0] is not None or "text" not in key]
+    assert values(wanted.keep(frame(spark, schema, rows)), "number") == sorted(expected)
+
+
+@pytest.mark.parametrize("limit, broadcast", [(100_000, True), (1000, False)])
 def test_key_sets_are_broadcast_only_while_small(spark, set_conf, monkeypatch, limit, broadcast):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
-    keys = joins.KeySet(spark.range(2).union(spark.range(2)), ["id"])
-    kept = keys.keep(spark.range(4))
-    assert (values(kept, "id"), values(keys.drop(spark.range(4)), "id")) == ([0, 1], [2, 3])
+    keys = joins.KeySet(spark.range(200).union(spark.range(200)), ["id"])
+    kept, dropped = keys.keep(spark.range(202)), keys.drop(spark.range(202))
+    assert (values(kept, "id"), values(dropped, "id")) == (list(range(200)), [200, 201])
     assert ("BroadcastHashJoin" in kept._jdf.queryExecution().toString()) == broadcast
 
 
