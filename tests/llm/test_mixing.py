@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -46,6 +47,25 @@ def test_the_flight_keeps_each_chance_on_average():
     assert mean == pytest.approx(chances, abs=0.08)
 
 
+def test_the_draw_misses_the_tokens_far_less_than_one_coin_per_document():
+    random = np.random.default_rng(3)
+    sizes, chances = random.lognormal(5, 1, 400).round(), np.full(400, 0.4)
+    balanced = [cube.land(cube.fly(chances, sizes, random), sizes, random) for _ in range(60)]
+    coins = random.random((60, 400)) < chances
+    assert np.mean(balanced) == pytest.approx(coins.mean(), abs=0.01)
+    misses = [np.abs((drawn - chances) @ sizes).mean() for drawn in (np.array(balanced), coins)]
+    assert 50 * misses[0] < misses[1]
+
+
+def test_a_small_source_gets_the_best_of_all_roundings(spark):
+    sizes = [3, 17, 40, 41, 150, 220, 701]
+    rows = [(n, "web", size) for n, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    [found] = by_source(plan_mix(docs, Recipe((1,), 1.3, max_epochs=2), F.col("n"))).values()
+    every_mix = (np.dot(copies, sizes) for copies in product([1, 2], repeat=len(sizes)))
+    assert found.taken == min(every_mix, key=lambda taken: abs(taken - 1.3 * sum(sizes)))
+
+
 def test_a_hot_source_is_balanced_across_shards_whatever_the_partitioning(spark):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id",

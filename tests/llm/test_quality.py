@@ -1,8 +1,12 @@
+import math
+from bisect import bisect
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from spendloom.llm import attention, queries
+from spendloom.llm import attention, passages, queries
 from spendloom.llm.passages import PASSAGE_WORDS, passage_features
 from spendloom.llm.quality import fit_quality, keep_good, score_quality
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -49,6 +53,55 @@ def test_passages_cover_a_text_whatever_its_neighbours():
     assert np.array_equal(together, np.vstack([passage_features(pa.array([t]))[0] for t in texts]))
 
 
+def plain_passages(text: str) -> list[list[float]]:
+    """The features of each passage of one text, from its words themselves."""
+
+    def shares(classes: list[int], n_classes: int) -> list[float]:
+        return [classes.count(n) / len(classes) for n in range(n_classes)]
+
+    def kind(byte: int) -> int:
+        return [*(chr(byte) in members for members in passages._KINDS), True].index(True)
+
+    words = text.encode().split()
+    trigrams = [tuple(words[n - 2 : n + 1]) if n >= 2 else word for n, word in enumerate(words)]
+    n_passages, rows = math.ceil(len(words) / PASSAGE_WORDS), []
+    for number in range(n_passages):
+        start, end = (n * len(words) // n_passages for n in (number, number + 1))
+        own, places = words[start:end], range(start, end)
+        repeats = [
+            [words[n] in words[n - 1 : n], words[n] in words[start:n], trigrams[n] in trigrams[:n]]
+            for n in places
+        ]
+        rows.append(
+            shares([kind(byte) for byte in b"".join(own)], 8)
+            + shares([bisect([3, 4, 6, 9, 13, 20], len(word)) for word in own], 7)
+            + [*np.mean(repeats, axis=0), len(own) / PASSAGE_WORDS]
+            + list(np.sqrt(shares([xxhash.xxh64_intdigest(w, 42) % 128 for w in own], 128)))
+        )
+    return rows
+
+
+def plain_score(model, text: str) -> float:
+    weights, total, pooled = model.weights, 0, 0
+    for features in plain_passages(text):
+        scaled = (features - model.centre) / model.spread
+        encoded = np.maximum(scaled @ weights["encoder"] + weights["encoder_bias"], 0)
+        gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+        heed = math.exp(gated @ weights["attention"])
+        total, pooled = total + heed, pooled + heed * encoded
+    logit = pooled / total @ weights["classifier"] + weights["classifier_bias"][0]
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_a_block_scores_like_its_texts_one_by_one(model):
+    texts = [prose(n, 1 + 23 * n, "bb") for n in range(12)] + [spoilt(n, n, 1) for n in range(4)]
+    texts.append("ha ha ha ha 42 #1 " * 40)
+    features = [row for text in texts for row in plain_passages(text)]
+    assert passage_features(pa.array(texts))[0] == pytest.approx(np.array(features))
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected, abs=1e-8)
+
+
 def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(model):
     texts = pa.array([spoilt(500, 19, 0), prose(501, 20 * PASSAGE_WORDS)])
     (bad, good), heed, _ = model.read(texts)
