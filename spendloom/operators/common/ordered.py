@@ -5,7 +5,7 @@ third of the table. Each operator here counts its groups first. Groups of ordina
 through a plain window. Larger ones are cut into ordered slices that are processed in parallel,
 and one summary row per slice carries the result across. Both ways give the same rows.
 
-The input is checkpointed when an operator is called, because it is read more than once.
+To be counted, the input is checkpointed when an operator is called.
 """
 
 from __future__ import annotations

@@ -144,7 +144,7 @@ def line_fact(priced: DataFrame, catalogue: DataFrame) -> DataFrame:
 def restated_lines(
     old: DataFrame, new: DataFrame, old_items: DataFrame, new_items: DataFrame
 ) -> DataFrame:
-    """The lines 'added', 'removed' or 'changed' between two facts, with what readers will notice."""
+    """The lines 'added', 'removed' or 'changed' between two facts, with what readers notice."""
     compared = [name for name in new.columns if name not in (*LINE_KEY, "supplier_sk")]
     restated = differences(old, new, LINE_KEY, compared)
     for side, items in {"old": old_items, "new": new_items}.items():

@@ -108,12 +108,6 @@ class Model:
             receipts=narrowed(self.raw["receipts"]),
         )
 
-    def with_staged(self, **tables: DataFrame) -> Model:
-        """This model with the typed form of some raw tables given instead of parsed again."""
-        model = self._over()
-        model._staged |= tables
-        return model
-
     def _over(self, **raw: DataFrame) -> Model:
         model = Model(ChainMap(raw, self.raw) if raw else self.raw, self.settings)
         model._staged = {name: rows for name, rows in self._staged.items() if name not in raw}

@@ -12,7 +12,7 @@ from spendloom.operators.common.compare import differences
 from spendloom.operators.model.lines import ACTIVE, LINE_KEY, VERSION_ORDER
 from spendloom.operators.quality.audits import TURNOVER_TOLERANCE
 from spendloom.plans.model import Model
-from spendloom.sources.scratch import materialize_columns
+from spendloom.sources.scratch import materialize_columns, temporary_folder
 from spendloom.sources.warehouse import Release, Warehouse
 
 _COMPARED = [*VERSION_ORDER, "version_cnt", "amount_rub"]
@@ -26,8 +26,8 @@ def audit_release(warehouse: Warehouse, release: Release, source: Model) -> Rele
     """
     columns = [*LINE_KEY, *_COMPARED, "order_date"]
     stored = release["fct_po_line"].select(*columns)
-    derived = materialize_columns(source.lines.select(*columns))
-    with warehouse.draft() as draft:
+    with temporary_folder(warehouse.spark, "audit") as folder, warehouse.draft() as draft:
+        derived = materialize_columns(source.lines.select(*columns), folder)
         draft.replace("differing_lines", _differing_lines(stored, derived))
         draft.replace("monthly_totals", _monthly_totals(stored, derived))
         return draft.publish(audited_release=release.number)

@@ -110,7 +110,7 @@ def supplier_months(model: Model) -> DataFrame:
 
 
 def master_review(model: Model, automatic: DataFrame) -> DataFrame:
-    """Each supplier code's master by tax id and in the model, with the latter's turnover and rank."""
+    """Each code's master by tax id and in the model, with the latter's turnover and rank."""
     ordered = model.lines.groupBy(MASTER).agg(*named(ordered_rub=money_total("amount_rub", ACTIVE)))
     ranks = ranking.supplier_ranking(supplier_rates(model)).select(MASTER, "rank_in_class")
     codes = automatic.selectExpr("supplier_id", f"{MASTER} AS auto_master_id").join(

@@ -62,7 +62,7 @@ class Layout:
             writer.save(path)
 
     def read_buckets(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """The rows of a bucketed write. Spark learns of buckets only from a table in its catalog."""
+        """The rows of a bucketed write. Spark learns of buckets only from its catalog."""
         location, columns = Folder(spark, path).absolute, ", ".join(self.cluster_by)
         name, quoted = _catalog_name(location), location.replace("'", r"\'")
         with _REGISTERING:

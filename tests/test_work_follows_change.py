@@ -1,4 +1,4 @@
-"""For a fixed change, a load over ten times the history reads about as much. All data is made up."""
+"""For a fixed change, a load over ten times the made-up history reads about as much."""
 
 from __future__ import annotations
 
