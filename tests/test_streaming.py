@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spendloom import Settings
+from spendloom import Settings, Warehouse
 from spendloom.plans import line_load
 from spendloom.queries import streams
 from spendloom.queries.expected import expected_sql
@@ -114,7 +114,7 @@ def test_a_running_job_picks_up_new_files(spark, warehouse, tmp_path):
 
 def test_a_stream_without_messages_has_empty_tables(spark, warehouse, tmp_path):
     (tmp_path / "wms_messages.parquet").mkdir()
-    stream = stream_from_files(spark, str(tmp_path))
+    stream = intake.first_arrivals(stream_from_files(spark, str(tmp_path)), intake.CURRENT)
     assert runner.catch_up(stream, warehouse, intake.track_receipts)["receipt_state"].isEmpty()
 
 
