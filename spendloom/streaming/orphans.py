@@ -54,6 +54,6 @@ def park_and_release(draft: Draft, batch: DataFrame) -> None:
     fate = named(
         outcome="if(loaded_at IS NULL, 'parked', 'released')", released_on="CAST(loaded_at AS DATE)"
     )
-    judged = stacked([change.before, change.after])
+    judged = stacked([change.before, timed])
     draft.upsert(PASSED, timed.where("loaded_at IS NOT NULL").select(*due.columns), _KEY, judged)
     draft.upsert(PARKED, timed.where(~in_time).select(*due.columns, *fate), _KEY, judged)

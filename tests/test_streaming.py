@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -53,32 +54,40 @@ def correction(version: int, **changes) -> dict:
     return message(event(version, receipt_version=version, **{"event_type": CORRECTED} | changes))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        streams.raw_messages,
-        streams.event_validation,
-        streams.distinct_events,
-        streams.legacy_receipt_intake,
-        streams.topic_agreement,
-        streams.orphan_receipts,
-        streams.live_reject_rate,
-        streams.live_otif_mart,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_reading_order_repeats_and_restarts_leave_no_trace(spark, small_data, tmp_path, query):
-    data = tmp_path / "data"
-    data.mkdir()
-    for name in SCHEMAS.keys() - {"wms_messages"}:
-        (data / f"{name}.parquet").symlink_to(Path(small_data) / f"{name}.parquet")
+RESTARTED = [
+    streams.live_otif_mart,
+    streams.live_reject_rate,
+    streams.legacy_receipt_intake,
+    streams.orphan_receipts,
+    streams.topic_agreement,
+    streams.distinct_events,
+    streams.event_validation,
+    streams.raw_messages,
+]
+
+
+@pytest.fixture(scope="module")
+def restarted(spark, small_data, tmp_path_factory):
+    """Each job's result after two runs on shuffled and overlapping parts of the messages."""
     everything = pq.read_table(f"{small_data}/wms_messages.parquet")
     shuffled = random.Random(2).sample(range(len(everything)), len(everything))
     third = len(shuffled) // 3
-    for part in (shuffled[: 2 * third], shuffled[third:]):
-        add_file(data, "wms_messages", everything.take(part))
-        result = query(spark, str(data), Settings(output_dir=str(tmp_path / "out")))
-    assert_matches_sql(result, expected_sql(query.__name__), small_data)
+
+    def run(query, data: Path):
+        for name in SCHEMAS.keys() - {"wms_messages"}:
+            (data / f"{name}.parquet").symlink_to(Path(small_data) / f"{name}.parquet")
+        for part in (shuffled[: 2 * third], shuffled[third:]):
+            add_file(data, "wms_messages", everything.take(part))
+            result = query(spark, str(data), Settings(output_dir=str(data / "out")))
+        return result
+
+    with ThreadPoolExecutor(4) as pool:
+        return {q: pool.submit(run, q, tmp_path_factory.mktemp("restarted")) for q in RESTARTED}
+
+
+@pytest.mark.parametrize("query", RESTARTED, ids=lambda query: query.__name__)
+def test_reading_order_repeats_and_restarts_leave_no_trace(restarted, small_data, query):
+    assert_matches_sql(restarted[query].result(), expected_sql(query.__name__), small_data)
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
@@ -204,6 +213,7 @@ def test_an_order_load_releases_a_parked_event_once_while_the_topic_is_silent(sp
     stream = orphans.events_and_loads(messages, line_load.announcement_folder(orders))
     running = runner.start(stream, parking, orphans.park_and_release, processingTime="1 second")
     try:
+        running.processAllAvailable()
         assert load(2) == ([1], [("parked", None)])
         assert load(5) == load(5) == ([1, 2], [("released", date(2026, 7, 5))])
     finally:
