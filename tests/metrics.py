@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Work:
     jobs: int = 0
     records_read: int = 0
+    fewest_tasks: int = 0
 
 
 @contextmanager
@@ -26,6 +27,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     jobs = range(first_job, scheduler.numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    known = filter(tracker.getStageInfo, stages)
+    known = [context.statusStore().lastStageAttempt(s) for s in stages if tracker.getStageInfo(s)]
     work.jobs = len(jobs)
-    work.records_read = sum(context.statusStore().lastStageAttempt(s).inputRecords() for s in known)
+    work.records_read = sum(stage.inputRecords() for stage in known)
+    work.fewest_tasks = min(stage.numTasks() for stage in known)

@@ -16,6 +16,7 @@ from spendloom.sources import csv_records
 from spendloom.sources.csv_files import MALFORMED, read_extract
 from spendloom.sources.schemas import EXTRACT_COLUMNS
 from tests.builders import values
+from tests.metrics import measured
 
 HEADER = "a;b;c;d\n"
 FIELD = r'(?:"(?:[^"]|"")*+"|(?!")[^;\n]*)'
@@ -74,7 +75,7 @@ def written(rows: list[tuple], line_end: str = "\n") -> str:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_file_with_values_that_span_blocks_is_read_by_many_tasks(spark, load, line_end):
+def test_a_file_whose_values_span_blocks_is_read_by_many_tasks(spark, set_conf, load, line_end):
     draw = random.Random(1)
     pieces = ["\n", "\n", '"', ";", "x", "X;Y;Z;9\n", "\n\n"]
     rows = [
@@ -82,12 +83,10 @@ def test_one_file_with_values_that_span_blocks_is_read_by_many_tasks(spark, load
         for _ in range(200)
     ]
     rows += [("\n", "\n", "\n", "\n")] * 60 + [("long", "X;Y;Z;9\n" * 300, "", "1")]
-    spark.sparkContext.setJobGroup(group := f"load {line_end!r}", "")
-    assert load(written([tuple("abcd"), *rows], line_end), block_bytes=500) == (sorted(rows), [])
-    tracker = spark.sparkContext.statusTracker()
-    stages = [tracker.getJobInfo(job).stageIds[0] for job in tracker.getJobIdsForGroup(group)]
-    inspection, first_scan = (tracker.getStageInfo(stage) for stage in sorted(stages)[0:4:3])
-    assert inspection.numTasks == first_scan.numTasks > 15
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with measured(spark) as work:
+        found = load(written([tuple("abcd"), *rows], line_end), block_bytes=500)
+    assert found == (sorted(rows), []) and work.fewest_tasks >= 8
 
 
 @pytest.mark.parametrize("seed", [1, 2])

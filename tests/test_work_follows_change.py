@@ -13,6 +13,7 @@ from spendloom import Warehouse, open_model
 from spendloom.operators.common.joins import KeySet
 from spendloom.plans import refresh
 from spendloom.session import MAX_LISTED_KEYS
+from spendloom.sources.layout import LOOKUP_OPTIONS
 from spendloom.sources.messages import stream_from_files
 from spendloom.streaming import intake, live_model, runner
 from spendloom.streaming.events import CORRECTED
@@ -21,6 +22,7 @@ from tests.metrics import measured
 
 SHORT, LONG = 10_000, 100_000
 OLD = 4321
+PAGE_ROWS = LOOKUP_OPTIONS["parquet.page.row.count.limit"]
 
 
 def add_history(folder: Path, length: int) -> None:
@@ -81,7 +83,8 @@ def test_advancing_the_mart_opens_no_unchanged_file(spark, tmp_path):
         assert values(release[refresh.MART].where("NOT is_otif"), "order_id") == [f"PO{OLD:06d}"]
         return work.records_read
 
-    assert records_read(LONG) <= 1.2 * records_read(SHORT)
+    # Whole pages are read, and a key may lie on one or two more of them.
+    assert records_read(LONG) <= records_read(SHORT) + 2 * PAGE_ROWS < SHORT
 
 
 def test_an_hourly_run_reads_neither_the_sources_nor_the_whole_model(spark, tmp_path):
