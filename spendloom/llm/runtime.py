@@ -66,6 +66,10 @@ def block_udf(
     @F.arrow_udf(returns)
     def in_blocks(rows: pa.Array) -> pa.Array:
         rows = rows.cast(pa.string()) if pa.types.is_large_string(rows.type) else rows
-        return pa.concat_arrays([shared.value(block) for block in blocks(rows, block_size)])
+        results = pa.concat_arrays([shared.value(block) for block in blocks(rows, block_size)])
+        # A worker outlives its task, and would keep its largest working set while it waits.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return results
 
     return in_blocks

@@ -16,7 +16,8 @@ from spendloom.llm.runtime import block_udf, whole_text
 from spendloom.llm.word_cache import WordCache
 
 SPACE_MARK = "▁"
-_ENCODED_AT_ONCE = 8 * 2**20
+_ENCODED_AT_ONCE = 4 * 2**20
+_DECODED_AT_ONCE = 2**19
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 # Texts on which a model with a normaliser, another algorithm or no byte fallback gives itself away.
@@ -146,4 +147,5 @@ def decode_pieces(
     docs: DataFrame, model: PieceModel, ids: str = "ids", output: str = "decoded"
 ) -> DataFrame:
     """Add the text that the library decodes from a list of ids; empty for a null or empty list."""
-    return docs.withColumn(output, block_udf(docs.sparkSession, model.decode, "string")(ids))
+    decode = block_udf(docs.sparkSession, model.decode, "string", _DECODED_AT_ONCE)
+    return docs.withColumn(output, decode(ids))
