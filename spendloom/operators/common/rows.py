@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from spendloom.functions.columns import Expression, named
 
@@ -103,5 +103,6 @@ def from_array(spark: SparkSession, name: str, values: Column) -> DataFrame:
 def from_values(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame of a few rows that a job knows already, such as the record of a run."""
     texts = [F.struct(*(F.lit(None if x is None else str(x)) for x in row)) for row in rows]
-    typed = F.array(*(row.cast(StructType.fromDDL(schema)) for row in texts))
+    kind = StructType.fromDDL(schema)
+    typed = F.array(*(row.cast(kind) for row in texts)).cast(ArrayType(kind))
     return from_array(spark, "row", typed).select("row.*")
