@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.runtime import block_udf, prepare, whole_text
 from spendloom.llm.words import plain_words, spaced
+from spendloom.operators.common.rows import computed_once
 from spendloom.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -173,5 +174,5 @@ def keep_identified(
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     row = F.col("row")
     filled = row.withField(fill, F.coalesce(row[fill], "lang_pred")) if fill else row
-    kept = identify_languages(rows, model).where("NOT rejected")
+    kept = computed_once(identify_languages(rows, model).drop("text")).where("NOT rejected")
     return kept.select(filled.alias("row")).select("row.*")

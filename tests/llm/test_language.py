@@ -71,6 +71,13 @@ def test_awkward_rows(spark, model):
     assert kept.count() == sum(not row.rejected for row in found)
 
 
+def test_a_missing_language_is_filled_in_the_same_pass(spark, model):
+    docs = documents(spark, [(1, prose(1, 50, "bb")), (2, prose(2, 50, "bb"), "stated")])
+    kept = keep_identified(docs, model, fill="lang")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(row.lang for row in kept.collect()) == ["bb", "stated"]
+
+
 def test_an_empty_table_teaches_nothing(spark, model):
     nothing = documents(spark, [])
     row = identify_languages(documents(spark, [(1, "word")]), fit_languages(nothing)).first()
