@@ -64,6 +64,8 @@ def test_refresh_fails_when_the_gate_does(spark, tmp_path, folders, capsys):
     add_file(tmp_path / "in", "po_lines", [lost])
     assert main(["refresh", *folders, "--run-at", "2026-03-21 02:00"]) == 1
     assert "Failed turnover: 0.5" in capsys.readouterr().err
+    assert main(["report", *folders[2:], "--now", "2026-03-21 07:00"]) == 0
+    assert "orders is stale: the newest data is of 2026-03-03 11:00:00" in capsys.readouterr().err
 
 
 def test_load_lines_keeps_its_tables_in_the_output_folder(spark, tmp_path, folders):
@@ -72,6 +74,14 @@ def test_load_lines_keeps_its_tables_in_the_output_folder(spark, tmp_path, folde
     assert values(release["current_lines"], "order_id", "day(loaded_on)") == [("PO1", 4)]
 
 
+def test_park_passes_on_the_events_of_announced_lines(spark, tmp_path, folders):
+    add_file(tmp_path / "in", "wms_messages", [message(event(1)), message(event(2, line_no=2))])
+    assert main(["load-lines", *folders, "--run-at", "2026-07-01 02:00"]) == 0
+    assert main(["park", *folders]) == 0
+    release = Warehouse(spark, str(tmp_path / "out" / "parked_events")).current()
+    assert [values(release[n], "line_no") for n in ("passed_events", "parked_events")] == [[1], [2]]
+
+
 def test_stream_applies_the_waiting_messages_to_the_mart(spark, tmp_path, folders):
     add_file(tmp_path / "in", "wms_messages", [message(event(1))])
     assert main(["stream", *folders]) == 0
