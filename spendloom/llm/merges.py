@@ -3,32 +3,31 @@
 A round merges one pair per word, so a long word would take as many rounds as it has symbols. Such a
 word is therefore cut into segments that go through the rounds side by side. That changes nothing
 as long as the two pieces that meet at each cut come out the same when they are merged on their own:
-the first merge to cross a cut in the whole word would also cross it there. A cut that fails this
-test is taken back, and the segments beside it are merged again as one.
+the first merge to cross a cut in the whole word would also cross it there.
+
+A cut is first guessed from the few symbols around it. In a run of one repeated pattern, such as a
+ruler of dashes, those say too little, since every piece depends on where the run began. So a cut
+that fails the test is placed anew from the cut before it, and is taken back if it does not move.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping
-from functools import cached_property
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 
 from spendloom.llm.arrays import offsets_of, owners, spans
 
+# A long word has a mark after each stretch of this length, and a cut at or shortly before it.
 SEGMENT = 48
-# In a long run of one repeated pattern, such as a ruler of dashes, every piece depends on where the
-# run began, so no cut may hold. Beyond this length, the same merges are then made from a heap.
-MAX_ROUNDS = 256
 
-# The symbols that are merged on trial, to find a likely place for a cut among them.
+# The symbols around a mark that are merged on trial, for a first guess at its cut.
 _TRIAL = 20
-# How often single cuts of a word are taken back before all of them are.
-_REPAIRS = 3
+# About this many symbols go through the rounds together, which bounds their working arrays.
+_MERGED_AT_ONCE = 2**16
 _NO_MERGE = np.iinfo(np.int32).max
-_GONE = -(2**31)
+_GONE = np.iinfo(np.int32).min
 
 
 class MergeTable:
@@ -46,30 +45,65 @@ class MergeTable:
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word, none of them empty, until no pair is left."""
-        symbols = symbols.astype(np.int64)
-        cuts = self._likely_cuts(symbols, offsets)
+        n_cuts = np.maximum(np.diff(offsets) - _TRIAL, 0) // SEGMENT
+        marks = np.repeat(offsets[:-1], n_cuts) + SEGMENT * spans(np.ones_like(n_cuts), n_cuts)
+        cuts = self._tried_cuts(symbols, marks - _TRIAL // 2, marks, marks + _TRIAL // 2)
         result = self._merged_apart(symbols, np.sort(np.concatenate([offsets, cuts])))
-        for repairs in count():
-            failed = cuts[~self._hold(cuts, symbols, result)]
-            if len(failed) == 0:
-                break
-            if repairs == _REPAIRS:
-                failed = cuts[np.isin(offsets.searchsorted(cuts), offsets.searchsorted(failed))]
-            cuts = np.setdiff1d(cuts, failed)
+        while (failed := ~self._hold(cuts, symbols, result)).any():
+            placed = self._placed_from_the_left(symbols, offsets, marks, cuts, failed)
+            moved = placed != cuts
+            changed, stays = placed[moved | failed], moved | ~failed
+            marks, cuts = marks[stays], placed[stays]
             bounds = np.sort(np.concatenate([offsets, cuts]))
-            ends = np.unique(bounds.searchsorted(failed))
+            ends = np.union1d(bounds.searchsorted(changed), bounds.searchsorted(changed, "right"))
             places, again = self._merged_between(symbols, bounds[ends - 1], bounds[ends])
             result[places] = again
-        kept = result != _GONE
-        return result[kept], offsets_of(kept)[offsets]
-
-    def _likely_cuts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """About every `SEGMENT` symbols of a word: where a piece begins in a trial around there."""
-        n_cuts = np.maximum(np.diff(offsets) - _TRIAL, 0) // SEGMENT
-        middles = np.repeat(offsets[:-1], n_cuts) + SEGMENT * spans(np.ones_like(n_cuts), n_cuts)
-        _, tried = self._merged_between(symbols, middles - _TRIAL // 2, middles + _TRIAL // 2)
-        backwards = tried.reshape(-1, _TRIAL)[:, _TRIAL // 2 :: -1]
-        return middles - (backwards != _GONE).argmax(axis=1)
+        kept = np.flatnonzero(result != _GONE)
+        return result[kept], kept.searchsorted(offsets)
+
+    def _tried_cuts(
+        self, symbols: np.ndarray, starts: np.ndarray, marks: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Where the piece at each mark begins if only the symbols from start to end are merged."""
+        places, tried = self._merged_between(symbols, starts, ends)
+        begins = np.flatnonzero(tried != _GONE)
+        marked = offsets_of(ends - starts)[:-1] + marks - starts
+        return np.maximum(places[begins[begins.searchsorted(marked, "right") - 1]], starts + 1)
+
+    def _placed_from_the_left(
+        self,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        marks: np.ndarray,
+        cuts: np.ndarray,
+        failed: np.ndarray,
+    ) -> np.ndarray:
+        """Try each failed cut again from the one before it, and so on for as long as cuts move.
+
+        Equal trials are made only once, so a run of any length takes just a few of them.
+        """
+        after = offsets.searchsorted(marks)
+        ends = np.minimum(marks + SEGMENT, offsets[after])
+        limits = np.column_stack([offsets[after - 1], marks, ends])
+        cuts, steps, waiting = cuts.copy(), {}, set(np.flatnonzero(failed).tolist())
+        while True:
+            resumed, waiting, untried = sorted(waiting), set(), {}
+            for first in resumed:
+                for at in range(first, len(cuts)):
+                    word_start, mark, end = limits[at].tolist()
+                    start = max(word_start, int(cuts[at - 1])) if at else word_start
+                    trial = symbols[start:end].tobytes(), mark - start
+                    if trial not in steps:
+                        untried[trial] = start, mark, end
+                        waiting.add(at)
+                        break
+                    if cuts[at] == start + steps[trial]:
+                        break
+                    cuts[at] = start + steps[trial]
+            if not untried:
+                return cuts
+            starts, *rest = np.transpose(list(untried.values()))
+            steps |= zip(untried, (self._tried_cuts(symbols, starts, *rest) - starts).tolist())
 
     def _hold(self, cuts: np.ndarray, symbols: np.ndarray, result: np.ndarray) -> np.ndarray:
         """Whether the pieces on both sides of each cut are what their symbols merge into."""
@@ -87,19 +121,14 @@ class MergeTable:
 
     def _merged_apart(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each final piece of each segment at the place of its first symbol, and else `_GONE`."""
-        result = np.full(len(symbols), _GONE, np.int64)
-        lengths = np.diff(offsets)
-        short = lengths <= MAX_ROUNDS
-        places = np.flatnonzero(np.repeat(short, lengths))
-        self._merge_in_rounds(symbols[places], places, lengths[short], result)
-        for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
-            result[start:end] = _merge_from_heap(symbols[start:end].tolist(), *self._plain_tables)
+        result = np.full(len(symbols), _GONE, np.int32)
+        portions = offsets.searchsorted([*range(0, len(symbols), _MERGED_AT_ONCE), len(symbols)])
+        for first, last in pairwise(np.unique(portions)):
+            places = np.arange(offsets[first], offsets[last])
+            lengths = np.diff(offsets[first : last + 1])
+            self._merge_in_rounds(symbols[places].astype(np.int64), places, lengths, result)
         return result
 
-    @cached_property
-    def _plain_tables(self) -> tuple[dict[int, int], list[int]]:
-        return dict(zip(self._pairs.tolist(), self._merged.tolist())), self._ranks.tolist()
-
     def _piece_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
         slot = np.searchsorted(self._pairs, pairs)
@@ -132,31 +161,3 @@ class MergeTable:
             kept = np.flatnonzero(stays)
             symbols, piece, places = symbols[kept], piece[kept], places[kept]
             lengths = lengths[active] - 1
-
-
-def _merge_from_heap(symbols: list[int], merged_of: dict[int, int], ranks: list[int]) -> list[int]:
-    """Merge one word in place, in n log n steps; absorbed symbols become `_GONE`."""
-    symbols.append(_GONE)
-    following = list(range(1, len(symbols) + 1))
-    preceding = list(range(-1, len(symbols) - 1))
-    agenda: list[tuple[int, int, int]] = []
-
-    def pair_at(at: int) -> int:
-        return symbols[at] << 32 | symbols[following[at]]
-
-    def offer(at: int) -> None:
-        if at >= 0 and (pair := pair_at(at)) in merged_of:
-            heapq.heappush(agenda, (ranks[merged_of[pair]], at, pair))
-
-    for at in range(len(symbols) - 1):
-        offer(at)
-    while agenda:
-        _, at, pair = heapq.heappop(agenda)
-        if pair_at(at) == pair:
-            absorbed = following[at]
-            symbols[at], symbols[absorbed] = merged_of[pair], _GONE
-            following[at] = following[absorbed]
-            preceding[following[at]] = at
-            offer(preceding[at])
-            offer(at)
-    return symbols[:-1]

@@ -1,4 +1,6 @@
 import hashlib
+import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +9,9 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendloom.llm import merges, queries
-from spendloom.llm.merges import MAX_ROUNDS
+from spendloom.llm import queries
+from spendloom.llm.arrays import offsets_of
+from spendloom.llm.merges import SEGMENT, MergeTable
 from spendloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from spendloom.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -50,9 +53,9 @@ def test_any_ids_are_decoded_like_the_library(model, library, rows):
     assert decoded.to_pylist() == [library.decode(row) for row in rows]
 
 
-def test_words_on_both_sides_of_the_round_limit(model, library):
+def test_words_of_every_length_up_to_a_few_segments(model, library):
     unspaced = prose(3, 4000).replace(" ", "")
-    texts = [unspaced[:n] for n in (MAX_ROUNDS - 2, MAX_ROUNDS - 1, MAX_ROUNDS, 20_000)]
+    texts = [unspaced[:n] for n in (*range(4 * SEGMENT), 20_000)]
     texts += [" " * 5000 + "x", "=" * 1001, "中𓀀" * 400]
     assert model.encode(pa.array(texts)).to_pylist() == [expected_ids(library, t) for t in texts]
 
@@ -64,10 +67,52 @@ def test_cutting_a_long_word_changes_no_id(model, library, runs):
     assert model.encode(pa.array([word])).to_pylist() == [expected_ids(library, word)]
 
 
-def test_unspaced_prose_goes_through_the_rounds(model, library, monkeypatch):
-    monkeypatch.setattr(merges, "_merge_from_heap", None)
-    texts = [prose(4, 30_000, "bb").replace(" ", ""), "中文没有空格，也没有大小写。" * 3000]
-    assert model.encode(pa.array(texts)).to_pylist() == [expected_ids(library, t) for t in texts]
+LONG_WORDS = {
+    "unspaced prose": prose(4, 30_000, "bb").replace(" ", ""),
+    "Chinese": "中文没有空格，也没有大小写。" * 3000,
+    "dashes": "x" + "-" * 200_001,
+    "spaces": " " * 200_003 + "x",
+    "a syllable": "q" + "ana" * 70_000,
+    "rulers": "".join(f"{'=' * (300 + n)}x{'-' * n}" for n in range(200)),
+}
+
+
+@pytest.mark.parametrize("kind", LONG_WORDS)
+def test_a_long_word_takes_a_few_passes_over_short_segments(model, library, monkeypatch, kind):
+    longest, in_rounds = [], MergeTable._merge_in_rounds
+
+    def noting(table, symbols, places, lengths, result):
+        longest.append(lengths.max())
+        in_rounds(table, symbols, places, lengths, result)
+
+    monkeypatch.setattr(MergeTable, "_merge_in_rounds", noting)
+    word = LONG_WORDS[kind]
+    assert model.encode(pa.array([word])).to_pylist() == [expected_ids(library, word)]
+    assert max(longest) <= 4 * SEGMENT and len(longest) <= 60
+
+
+def merged_one_pair_at_a_time(word, merges, ranks):
+    while due := [(ranks[merges[p]], at, p) for at, p in enumerate(pairwise(word)) if p in merges]:
+        _, at, pair = min(due)
+        word = [*word[:at], merges[pair], *word[at + 2 :]]
+    return word
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_tied_and_unordered_ranks_and_pieces_longer_than_a_segment(seed):
+    draw = random.Random(seed)
+    merges = {(draw.randrange(n), draw.randrange(n)): n for n in range(3, 24)}
+    merges |= {(half, half): whole for half, whole in pairwise([0, *range(24, 31)])}
+    ranks = np.array([draw.randrange(12) for _ in range(31)])
+
+    def run():
+        return draw.choices(range(3), k=draw.randint(1, 3)) * draw.randint(1, 200)
+
+    words = [run() + run() + run() for _ in range(3)]
+    offsets = offsets_of(np.array([len(word) for word in words]))
+    found, offsets = MergeTable(merges, ranks).merge(np.concatenate(words), offsets)
+    expected = [merged_one_pair_at_a_time(word, merges, ranks) for word in words]
+    assert [found[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
 def test_awkward_rows_round_trip(spark, model, library):
