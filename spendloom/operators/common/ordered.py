@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.columns import Expression, column, named
 from spendloom.operators.common.joins import KeySet, lookup
 from spendloom.session import shuffle_partitions
-from spendloom.sources.scratch import materialize
+from spendloom.sources.scratch import materialize, materialize_counted
 
 MAX_GROUP_ROWS_SETTING = "spark.spendloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -260,9 +260,9 @@ def _max_group_rows(rows: DataFrame) -> int:
 
 def _by_group_size(rows: DataFrame, key: Sequence[str], small: _Step, large: _Step) -> DataFrame:
     """Apply `small` to the groups that fit one task and `large` to the others."""
-    rows = materialize(rows)
-    oversized = rows.groupBy(*key).count().where(f"count > {_max_group_rows(rows)}")
-    if oversized.isEmpty():
+    (rows, n_rows), limit = materialize_counted(rows), _max_group_rows(rows)
+    oversized = rows.groupBy(*key).count().where(f"count > {limit}")
+    if n_rows <= limit or oversized.isEmpty():
         return small(rows)
     hot = KeySet(oversized, key)
     ordinary = small(hot.drop(rows))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from spendloom.functions.columns import all_present, named, total
 from spendloom.functions.dates import Period
 from spendloom.functions.decimals import rounded
-from spendloom.operators.common.joins import estimated_bytes
+from spendloom.operators.common.joins import broadcast_if_small, estimated_bytes
 from spendloom.operators.common.rows import stacked
 from spendloom.operators.delivery.otif import FLAGS, OtifRule, due_lines, otif_lines
 from spendloom.operators.model.line_fact import LINE_FLAGS
@@ -130,7 +130,12 @@ def store_dimensions(draft: Draft, model: Model) -> Model:
         draft.replace(name, getattr(model, name))
     model = model.using(map_supplier_master=draft["map_supplier_master"])
     draft.replace("dim_supplier", model.dim_supplier)
-    return model.using(dim_supplier=draft["dim_supplier"], fx_rate_daily=draft["fx_rate_daily"])
+    items = draft["dim_item"]
+    return model.using(
+        catalogue=broadcast_if_small(items.where("is_in_catalog"), items),
+        fx_rate_daily=draft["fx_rate_daily"],
+        dim_supplier=draft["dim_supplier"],
+    )
 
 
 def store_mart(draft: Draft, mart: DataFrame) -> None:
@@ -169,14 +174,26 @@ def require_integrity(release: Mapping[str, DataFrame], tables: Mapping[str, Mod
         raise ConstraintError(f"The model is inconsistent: {broken}")
 
 
+def draft_star_schema(draft: Draft, model: Model) -> Model:
+    """Write the eight tables and the rows set aside, and return the model that they came from."""
+    model = prepared_with_rejects(under_supplier_decisions(draft, model), draft)
+    model = store_facts(draft, model, model.settings.as_of)
+    draft.replace("fact_rejects", model.keyed_rejects)
+    draft.position |= stamp(model.settings.as_of, model.settings.otif_rule)
+    return model
+
+
+def publish_star_schema(draft: Draft) -> Release:
+    """Publish a drafted model if its keys and links hold, and else raise `ConstraintError`."""
+    require_integrity(draft, MODEL_TABLES)
+    return draft.publish()
+
+
 def build_star_schema(warehouse: Warehouse, model: Model) -> Release:
     """Rebuild the eight tables and the rows set aside, and publish them if keys and links hold."""
     with warehouse.draft() as draft:
-        model = prepared_with_rejects(under_supplier_decisions(draft, model), draft)
-        model = store_facts(draft, model, model.settings.as_of)
-        draft.replace("fact_rejects", model.keyed_rejects)
-        require_integrity(draft, MODEL_TABLES)
-        return draft.publish(**stamp(model.settings.as_of, model.settings.otif_rule))
+        draft_star_schema(draft, model)
+        return publish_star_schema(draft)
 
 
 def build_otif_mart(warehouse: Warehouse, model: Model, as_of: date) -> Release:
@@ -216,6 +233,7 @@ class StoredModel(Model):
     """A model that reads the tables of one release instead of deriving them.
 
     It reports as of the release's own day and under its rule. Only checks of the source need `raw`.
+    The job that built the release may pass on other tables that it has already `computed`.
     """
 
     def __init__(
@@ -223,13 +241,14 @@ class StoredModel(Model):
         release: Release,
         settings: Settings = DEFAULTS,
         raw: Mapping[str, DataFrame] | None = None,
+        **computed: DataFrame,
     ):
         if "as_of" not in release.position:
             raise LookupError(f"No model has been published in {release.folder.path}")
         as_of = date.fromisoformat(release.position["as_of"])
         super().__init__(raw or {}, replace(settings, as_of=as_of, otif_rule=rule_of(release)))
         self._release = release
-        self._give({name: release[name] for name in MODEL_TABLES})
+        self._give({name: release[name] for name in MODEL_TABLES} | computed)
         self._give(
             {
                 "catalogue": self.dim_item.where("is_in_catalog"),

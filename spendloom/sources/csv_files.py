@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.operators.common.rows import stacked
 from spendloom.session import concurrently, configure
-from spendloom.sources.csv_records import irregular_files, split_records
+from spendloom.sources.csv_records import irregular_lines, split_records
 from spendloom.sources.schemas import EXTRACT_COLUMNS, SCHEMAS
 
 MALFORMED = "malformed"
@@ -27,7 +28,26 @@ _EXTRACT_DIALECT = {**_DIALECT, "sep": ";"}
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def irregular_files(
+    spark: SparkSession, folder: str, names: Collection[str]
+) -> dict[str, list[str]]:
+    """For each extract, the files in which some line is no plain record. One scan covers all."""
+
+    def files(name: str) -> DataFrame:
+        odd = irregular_lines(_lines(spark, folder, name), len(EXTRACT_COLUMNS[name]))
+        return odd.select(F.lit(name).alias("extract"), "_metadata.file_path")
+
+    found = stacked(map(files, names)).distinct().collect()
+    return {name: [path for extract, path in found if extract == name] for name in names}
+
+
+def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return configure(spark).read.text(f"{folder}/{name}.csv", lineSep="\n")
+
+
+def read_extract(
+    spark: SparkSession, folder: str, name: str, irregular: list[str] | None = None
+) -> DataFrame:
     """Read `<folder>/<name>.csv`, a file or a folder of files, by position and as text.
 
     No value can fail the load, and only empty text changes: it becomes null. A record with too many
@@ -35,11 +55,13 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     `malformed`. Its other values mean nothing. So every line is either loaded or reported.
 
     Any file is split between tasks. One that has a plain record on each line goes straight to
-    Spark's reader; only the others have their records found first.
+    Spark's reader; only the others have their records found first. Pass these as `irregular` if
+    `irregular_files` has already named them.
     """
     path, n_fields = f"{folder}/{name}.csv", len(EXTRACT_COLUMNS[name])
-    lines = configure(spark).read.text(path, lineSep="\n")
-    irregular = irregular_files(lines, n_fields)
+    lines = _lines(spark, folder, name)
+    if irregular is None:
+        irregular = irregular_files(spark, folder, [name])[name]
     is_irregular = F.col("_metadata.file_path").isin(irregular)
     plain = spark.read.options(**_EXTRACT_DIALECT).csv(path, SCHEMAS[name]).where(~is_irregular)
     plain = plain.withColumn(MALFORMED, F.lit(None).cast("string"))

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, together with the number of rows, which then takes no job of its own."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
 def materialize_columns(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: for large tables whose readers each need only a part."""
     path = path or new_folder(rows.sparkSession, "table")

@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 
 from spendloom import Warehouse
 from spendloom.cli import QUERIES, main
-from spendloom.plans.rebuild import REPORTS
+from spendloom.operators.quality.constraints import ConstraintError
+from spendloom.plans.rebuild import REPORTS, export_summary
 from spendloom.queries.expected import expected_sql
 from spendloom.sources.csv_files import write_extracts
 from spendloom.sources.parquet import ParquetInputs
@@ -58,6 +59,24 @@ def test_rebuild_exports_the_reports_in_order_and_a_failed_run_keeps_them(
             assert exported_rows(exports[name]) == [expected.columns, *map(list, cells)]
 
 
+def test_the_reports_of_an_inconsistent_model_are_not_published(spark, tmp_path, folders):
+    add_file(tmp_path / "in", "uom", extracts()["uom"])
+    write_extracts(spark, ParquetInputs(spark, str(tmp_path / "in")), str(tmp_path / "csv"))
+    with pytest.raises(ConstraintError, match="dim_uom"):
+        main(["rebuild", "--input", str(tmp_path / "csv"), *folders[2:]])
+    steps = [Warehouse(spark, f"{tmp_path}/out/{name}") for name in ("raw", "model", "reports")]
+    assert [step.current().number for step in steps] == [1, 0, 0]
+
+
+def test_an_empty_report_is_summarised_with_its_header(spark, warehouse):
+    rows = spark.range(3).selectExpr("id", "-id AS header")
+    with warehouse.draft() as draft:
+        draft.export("full", rows)
+        draft.export("empty", rows.limit(0))
+        summary = export_summary(draft.publish())
+    assert sorted(summary.collect()) == [("empty", 0, "id,header"), ("full", 3, "id,header")]
+
+
 def test_refresh_fails_when_the_gate_does(spark, tmp_path, folders, capsys):
     assert main(["refresh", *folders, "--run-at", "2026-03-20 02:00"]) == 0
     lost = line(line_no=2, uom_code="BOX", updated_at="2026-03-20 12:00:00")
