@@ -7,7 +7,7 @@ import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.sources.files import Folder
@@ -20,6 +20,9 @@ LOOKUP_OPTIONS = {"parquet.block.row.count.limit": 2**17, "parquet.page.row.coun
 _FALSE_POSITIVES = 1e-4
 _FILTERED_COLUMNS = 2
 _REGISTERING = threading.Lock()
+# This file marks a write in which one bucket is too much for a task. Spark's scans ignore it.
+_LOPSIDED = "_LOPSIDED"
+_SKEW_SETTING = "spark.sql.adaptive.skewJoin.skewedPartition"
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,8 @@ class Layout:
             Bloom filters, so rows can be looked up by either.
         buckets: Into how many of Spark's buckets those columns deal the rows of each subfolder.
             Tables with equal buckets are joined and grouped on the columns without a shuffle.
+            But a bucket is read by one task, so where a hot key overfills one, the table is read
+            as plain files, which any number of tasks can share.
     """
 
     partition_by: str | None = None
@@ -44,7 +49,7 @@ class Layout:
             return rows
         files = {PARTITION: F.expr(self.partition_by)}
         if self.buckets:
-            files["_bucket"] = F.pmod(F.hash(*self.cluster_by), F.lit(self.buckets))
+            files["_bucket"] = self._bucket()
         # Rebalancing gives a small partition one file and spreads a large one over tasks.
         return rows.withColumns(files).hint("rebalance", *files).drop("_bucket")
 
@@ -56,14 +61,19 @@ class Layout:
         writer = dealt.write.format("parquet").options(**self._options(dealt)).partitionBy(folders)
         if self.buckets:
             writer = writer.bucketBy(self.buckets, *self.cluster_by).sortBy(*self.cluster_by)
-            location = Folder(dealt.sparkSession, path).absolute
-            writer.saveAsTable(_catalog_name(location), path=location)
+            folder = Folder(dealt.sparkSession, path)
+            writer.saveAsTable(_catalog_name(folder.absolute), path=folder.absolute)
+            if self._is_lopsided(folder):
+                folder.create_text(_LOPSIDED, "")
         else:
             writer.save(path)
 
     def read_buckets(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """The rows of a bucketed write. Spark learns of buckets only from its catalog."""
-        location, columns = Folder(spark, path).absolute, ", ".join(self.cluster_by)
+        folder = Folder(spark, path)
+        if folder.names(_LOPSIDED):
+            return spark.read.schema(schema).parquet(path)
+        location, columns = folder.absolute, ", ".join(self.cluster_by)
         name, quoted = _catalog_name(location), location.replace("'", r"\'")
         with _REGISTERING:
             if not spark.catalog.tableExists(name):
@@ -75,6 +85,22 @@ class Layout:
                 spark.catalog.recoverPartitions(name)
         return spark.table(name)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.cluster_by), F.lit(self.buckets))
+
+    def _is_lopsided(self, written: Folder) -> bool:
+        """Whether the largest bucket is past the limits at which Spark splits a skewed shuffle."""
+        spark, size = written.spark, written.size("")
+        as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        limit = as_bytes(spark.conf.get(f"{_SKEW_SETTING}ThresholdInBytes"))
+        if size <= limit:
+            return False
+        counts = spark.table(_catalog_name(written.absolute)).groupBy(self._bucket()).count()
+        largest, n_rows = counts.agg(F.max("count"), F.sum("count")).fillna(0).first()
+        usual = (n_rows - largest) / max(self.buckets - 1, 1)
+        factor = float(spark.conf.get(f"{_SKEW_SETTING}Factor"))
+        return size * largest > limit * n_rows and largest > factor * usual
+
     def _options(self, rows: DataFrame) -> dict[str, object]:
         if not self.cluster_by:
             return {}

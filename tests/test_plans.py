@@ -13,7 +13,9 @@ from spendloom.operators.common.joins import broadcast_if_small, lookup, with_ve
 from spendloom.plans import star_schema
 from spendloom.plans.star_schema import StoredModel, prepared_with_rejects
 from spendloom.queries import delivery, model, quality, sourcing, spend
-from tests.builders import header, line, page, values, write_tables
+from spendloom.sources.layout import LOOKUP_OPTIONS
+from spendloom.sources.scratch import materialize_counted
+from tests.builders import header, line, page, receipt, values, write_tables
 from tests.comparison import assert_same_rows
 from tests.metrics import measured
 
@@ -23,6 +25,10 @@ TINY_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+TINY_SPLITS_UNLESS_BUCKETED = {
+    "spark.sql.files.maxPartitionBytes": "4k",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
 
 
 def plan_of(rows) -> str:
@@ -155,9 +161,36 @@ def test_stored_lines_and_receipts_meet_without_a_shuffle(
     assert_same_rows(judged, source.mart_otif_line)
 
 
+@pytest.mark.parametrize("hot_receipts", [0, 2000])
+def test_a_line_with_a_third_of_the_receipts_is_not_read_by_one_task(
+    spark, tmp_path, warehouse, set_conf, monkeypatch, hot_receipts
+):
+    monkeypatch.setattr(star_schema, "MIN_BUCKET_BYTES", 1)
+    monkeypatch.setitem(LOOKUP_OPTIONS, "parquet.block.row.count.limit", 256)
+    orders = [f"PO{n}" for n in range(4000)]
+    received = enumerate(orders + orders[:1] * hot_receipts)
+    receipts = [receipt(order, receipt_id=f"RC{n}") for n, order in received]
+    inputs = write_tables(tmp_path / "in", po_lines=list(map(line, orders)), receipts=receipts)
+    source = open_model(spark, inputs)
+    set_conf(TINY_PARTITIONS)
+    stored = StoredModel(star_schema.build_star_schema(warehouse, source))
+    set_conf(NO_BROADCASTS | TINY_SPLITS_UNLESS_BUCKETED)
+    judged = stored.using(lines=stored.fct_po_line).judged(stored.settings.as_of)
+    readers = stored.fct_receipt.where("order_id = 'PO0'").selectExpr("spark_partition_id()")
+    assert (readers.distinct().count() > 1) == bool(hot_receipts)
+    assert ("Exchange" in plan_of(judged)) == bool(hot_receipts)
+    assert_same_rows(judged, source.mart_otif_line)
+
+
 def test_the_quality_report_reads_its_input_only_a_few_times(spark, small_data):
     raw = open_model(spark, small_data).raw
     n_rows = sum(raw[name].count() for name in ("po_lines", "po_headers", "receipts"))
     with measured(spark) as work:
         quality.quality_report(spark, small_data).collect()
     assert work.jobs < 45 and work.records_read < 3.5 * n_rows
+
+
+@pytest.mark.parametrize(("condition", "expected"), [("id < 70", 70), ("id < 0", 0), ("false", 0)])
+def test_a_checkpoint_counts_its_rows_on_the_way(spark, condition, expected):
+    stored, n_rows = materialize_counted(spark.range(100).where(condition).groupBy("id").count())
+    assert n_rows == stored.count() == expected
