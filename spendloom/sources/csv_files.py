@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.common.rows import stacked
 from spendloom.session import concurrently, configure
-from spendloom.sources.csv_records import irregular_lines, split_records
+from spendloom.sources.csv_records import DEFECT_TYPE, irregular_lines, split_records
 from spendloom.sources.schemas import EXTRACT_COLUMNS, SCHEMAS
 
-MALFORMED = "malformed"
+MALFORMED, DEFECT = "malformed", "defect"
 
 # Quotes are doubled inside quoted fields, nothing else escapes, and outer spaces are kept.
 _DIALECT = {
@@ -51,8 +51,9 @@ def read_extract(
     """Read `<folder>/<name>.csv`, a file or a folder of files, by position and as text.
 
     No value can fail the load, and only empty text changes: it becomes null. A record with too many
-    or too few fields, or with a quote that never closes, has its text in a last column,
-    `malformed`. Its other values mean nothing. So every line is either loaded or reported.
+    or too few fields, or with a misplaced quote, has its text in the column `malformed`, and its
+    file, line number and reason in `defect`. Its other values mean nothing. So every line is either
+    loaded or reported.
 
     Any file is split between tasks. One that has a plain record on each line goes straight to
     Spark's reader; only the others have their records found first. Pass these as `irregular` if
@@ -64,12 +65,13 @@ def read_extract(
         irregular = irregular_files(spark, folder, [name])[name]
     is_irregular = F.col("_metadata.file_path").isin(irregular)
     plain = spark.read.options(**_EXTRACT_DIALECT).csv(path, SCHEMAS[name]).where(~is_irregular)
-    plain = plain.withColumn(MALFORMED, F.lit(None).cast("string"))
+    null = F.lit(None)
+    plain = plain.withColumns({MALFORMED: null.cast("string"), DEFECT: null.cast(DEFECT_TYPE)})
     if not irregular:
         return plain
     fields = F.from_csv("value", SCHEMAS[name], _EXTRACT_DIALECT | {"lineSep": "\n"})
-    parsed = split_records(lines.where(is_irregular), n_fields).withColumn("fields", fields)
-    return plain.union(parsed.selectExpr("fields.*", "if(is_whole, NULL, value)"))
+    parsed = split_records(lines, irregular, n_fields).withColumn("fields", fields)
+    return plain.union(parsed.selectExpr("fields.*", "if(defect IS NULL, NULL, value)", "defect"))
 
 
 def write_extracts(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

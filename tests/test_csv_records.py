@@ -9,9 +9,11 @@ import csv
 import io
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from spendloom.plans.layers import load_outcomes, load_raw_layer
 from spendloom.sources import csv_records
 from spendloom.sources.csv_files import MALFORMED, read_extract
 from spendloom.sources.schemas import EXTRACT_COLUMNS
@@ -118,5 +120,32 @@ def test_a_quote_that_stays_open_too_long_is_given_up(load, monkeypatch):
     assert load(f'{HEADER}A;"cut\n{written(rows)}end";M;1\n') == (rows, ['A;"cut', 'end";M;1'])
 
 
+def test_malformed_records_are_traced_to_file_line_and_reason(spark, tmp_path, warehouse, set_conf):
+    outcomes = {
+        "A;a;M;1": "loaded",
+        'B;"one\n\nX;Y;Z;9";M;1': "loaded",
+        'C;c;M;"open': "unclosed_quote",
+        'D;"5" pipe;M;1': "text_after_quote",
+        'E;"one\ntwo";M;1;surplus': "too_many_fields",
+        'F;"f;M;1"': "too_few_fields",
+    }
+    draw, folder, expected = random.Random(4), tmp_path / "extracts", []
+    for name, columns in EXTRACT_COLUMNS.items():
+        (folder / f"{name}.csv").mkdir(parents=True)
+        (folder / f"{name}.csv" / "empty").write_text(";".join(columns))
+    for file, line_end in {"unix": "\n", "windows": "\r\n"}.items():
+        content = HEADER
+        for text in draw.choices(list(outcomes), k=60):
+            expected.append((file, content.count("\n") + 1, outcomes[text], text))
+            content += text + line_end * draw.randint(1, 2)
+        (folder / "uom.csv" / file).write_bytes(content.encode())
+    set_conf({"spark.sql.files.maxPartitionBytes": "150"})
+    raw = load_raw_layer(warehouse, str(folder))
+    traced = ("substring_index(file, '/', -1)", "line_no", "reason", "text")
+    assert values(raw["malformed_records"], *traced) == [r for r in expected if r[2] != "loaded"]
+    counts = Counter(outcome for _, _, outcome, _ in expected)
+    assert values(load_outcomes(raw), "outcome", "records") == sorted(counts.items())
+
+
 def test_a_malformed_header_is_reported(load):
     assert load("a;b;c;d\rA;a;M;1\r") == ([], ["a;b;c;d\rA;a;M;1"])
