@@ -168,7 +168,7 @@ def _best_alike(mining: Mining, anchors: pa.Table, batches: Iterator[pa.RecordBa
 def _pair_keys(mining: Mining, anchors: pa.Table, batches: Iterator[pa.RecordBatch]) -> pa.Table:
     """The keys of the anchors' positives, and of this slice's best negatives in each window."""
     anchor_ids, keys = anchors["id"].to_numpy(), set()
-    tops = np.full((mining.positives, len(anchors), 1), LOWEST)
+    tops = np.full((mining.positives, len(anchors)), LOWEST)
     floors = np.full_like(tops, HIGHEST)
     for row, positives in enumerate(anchors["positives"].to_pylist()):
         for window, (other, score) in enumerate(map(itemgetter("id", "score"), positives)):
@@ -176,8 +176,14 @@ def _pair_keys(mining: Mining, anchors: pa.Table, batches: Iterator[pa.RecordBat
             keys.add(pack(int(anchor_ids[row]), score, False, other))
     leaders = [RunningTop(len(anchors), mining.negatives) for _ in tops]
     for scores, ids, differs in _scored_tiles(anchors, batches, alike=False):
-        for best, top, floor in zip(leaders, tops, floors):
-            best.offer_matrix(scores, ids, differs & (floor <= scores) & (scores <= top))
+        # Few pairs lie between an anchor's lowest bar and highest top. Only they meet each window.
+        bars = np.maximum(floors, [best.bars for best in leaders])
+        differs &= (bars.min(axis=0)[:, None] <= scores) & (scores <= tops.max(axis=0)[:, None])
+        rows, columns = np.divmod(np.flatnonzero(differs), len(ids))
+        near = scores[rows, columns]
+        for best, top, bar in zip(leaders, tops, bars):
+            fits = (bar[rows] <= near) & (near <= top[rows])
+            best.offer(rows[fits], ids[columns[fits]], near[fits])
     for best in leaders:
         found = np.column_stack([anchor_ids[best.groups], best.scores, best.ids]).tolist()
         keys.update(pack(anchor, score, True, other) for anchor, score, other in found)
