@@ -8,7 +8,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from spendloom.operators.common import joins
 from spendloom.session import releasing_shuffles
+from tests.builders import line, model_of
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _shuffles(rows) -> int:
+    return _plan(rows).count("Exchange hashpartitioning")
 
 
 def _shuffle_files(spark) -> set[Path]:
@@ -37,3 +47,17 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, war
     assert codec() == "ZSTD"
     set_conf({"spark.sql.parquet.compression.codec": "snappy"})
     assert codec() == "SNAPPY"
+
+
+def test_versions_take_one_shuffle_unless_an_order_is_huge(spark, monkeypatch):
+    edit = {"qty": "7", "updated_at": "2026-08-01 10:00:00"}
+    versions = [line(), line(**edit, plan_price="9"), line(**edit, plan_price=None)]
+    rows = 2 * [*versions, line(qty="0"), line(line_no="x"), line(None)]
+    together = model_of(spark, po_lines=rows).screened_lines
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 10)
+    spread = model_of(spark, po_lines=rows).screened_lines
+    assert [_shuffles(together), _shuffles(spread)] == [1, 2]
+    assert together.dtypes == spread.dtypes
+    assert sorted(together.collect(), key=str) == sorted(spread.collect(), key=str)
+    valid = together.where("is_valid").select("qty", "plan_price", "version_cnt")
+    assert valid.collect() == [(7, 9, 3)]
