@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import time
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import Period
 from spendloom.operators.common import joins
+from spendloom.operators.model.items import STUB_CATEGORY
+from spendloom.operators.spend import turnover
 from spendloom.session import releasing_shuffles
-from tests.builders import line, model_of
+from tests.builders import frame, line, model_of
 
 
 def _plan(rows) -> str:
@@ -61,3 +65,14 @@ def test_versions_take_one_shuffle_unless_an_order_is_huge(spark, monkeypatch):
     assert sorted(together.collect(), key=str) == sorted(spread.collect(), key=str)
     valid = together.where("is_valid").select("qty", "plan_price", "version_cnt")
     assert valid.collect() == [(7, 9, 3)]
+
+
+def test_reports_do_not_shuffle_lines_to_a_stored_catalogue(spark, warehouse, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    day = date(2026, 3, 1)
+    cards = frame(spark, "item_id STRING, item_name STRING, category STRING", [("A", "a", "Tools")])
+    schema = "item_id STRING, master_supplier_id STRING, status STRING, order_date DATE"
+    lines = frame(spark, f"{schema}, amount_rub INT", [(i, "S1", "active", day, 5) for i in "AAB"])
+    report = turnover.ordered_turnover(lines, warehouse.store("items", cards), Period(day, day))
+    assert "hashpartitioning(item_id" not in _plan(report)
+    assert dict(report[["category", "amount_rub"]].collect()) == {"Tools": 10, STUB_CATEGORY: 5}
