@@ -7,6 +7,7 @@ otherwise both sides are shuffled and oversized partitions split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ _MAX_UNDERESTIMATE = 16
 # A key with more rows than this is too much for one task. A thin sample is enough to notice it.
 MAX_ROWS_PER_KEY = 500_000
 _SAMPLED_PER_HOT_KEY = 100
+# The 64-bit words of a Bloom filter. As one row each, they are within `MAX_BROADCAST_BYTES`.
+_FILTER_WORDS = 2**20
 # SQL that writes a value of each type as a literal. Text is spelt in bytes, so it needs no quoting.
 _AS_LITERAL = {
     "string": """'string(X"' || hex({}) || '")'""",
@@ -37,9 +40,12 @@ def _bytes_in_memory(rows: DataFrame) -> Column:
     return total(f"{24 + 8 * len(rows.columns)} + octet_length(concat_ws(''{texts}))")
 
 
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
-    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if allowed and size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _may_broadcast(rows) and size <= MAX_BROADCAST_BYTES else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -70,6 +76,13 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
     return not counts.where(F.col("count") >= share * MAX_ROWS_PER_KEY).isEmpty()
 
 
+def _filter_place(key: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key falls into, and its two bits there."""
+    digest = f"xxhash64({', '.join(key)})"
+    bits = (f"shiftleft(1L, int(shiftright({digest}, {by}) & 63))" for by in (32, 40))
+    return F.expr(f"pmod({digest}, {_FILTER_WORDS})"), F.expr(" | ".join(bits))
+
+
 class KeySet:
     """The distinct keys of some rows, for cutting large tables down to them.
 
@@ -77,6 +90,9 @@ class KeySet:
     the large table is not shuffled. They are also pushed into its scan, which then skips most of a
     clustered table: the lowest `MAX_LISTED_KEYS` one by one, and any others as one range. Ids tend
     to rise with time, so those are a load's few old keys and its many new ones.
+
+    Of a larger set a Bloom filter is broadcast, and only the rows that pass it are shuffled to the
+    exact join.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
@@ -101,12 +117,24 @@ class KeySet:
             others = f"{key[0]} BETWEEN {lowest[-1][0]} AND {highest}"
             pushed = f"{listed[0]} OR {others}" if highest else "true"
         self._pushed, self._side = F.expr(pushed), _broadcast_within_limit(complete, size)
+        self._needs_filter = size > MAX_BROADCAST_BYTES and _may_broadcast(complete)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = _filter_place(self.key)
+        words = self._side.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return F.broadcast(materialize(words))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         kept = rows.where(self._pushed)
         if self._filter_suffices:
             return kept
+        # Equal values of different types have different hashes.
+        if self._needs_filter and set(self.rows.dtypes) <= set(rows.dtypes):
+            word, bits = _filter_place(self.key)
+            passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+            kept = kept.join(self._filter, passes, "left_semi")
         return kept.join(self._side, self.key, "left_semi").selectExpr(*rows.columns)
 
     def drop(self, rows: DataFrame) -> DataFrame:

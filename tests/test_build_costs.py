@@ -76,3 +76,15 @@ def test_reports_do_not_shuffle_lines_to_a_stored_catalogue(spark, warehouse, se
     report = turnover.ordered_turnover(lines, warehouse.store("items", cards), Period(day, day))
     assert "hashpartitioning(item_id" not in _plan(report)
     assert dict(report[["category", "amount_rub"]].collect()) == {"Tools": 10, STUB_CATEGORY: 5}
+
+
+def test_a_large_key_set_thins_a_table_before_it_is_shuffled(spark, monkeypatch, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    rows = spark.range(20_000).selectExpr("id", "'PO' || id AS a", "nullif(int(id % 3), 0) AS b")
+    keys = joins.KeySet(rows.where("id % 20 = 0"), ["a", "b"])
+    expected = [n for n in range(0, 20_000, 20) if n % 3]
+    plan = _plan(keys.keep(rows))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    for table in (rows, rows.withColumn("b", F.col("b").cast("long"))):
+        assert sorted(row.id for row in keys.keep(keys.keep(table)).collect()) == expected
