@@ -88,3 +88,13 @@ def test_a_large_key_set_thins_a_table_before_it_is_shuffled(spark, monkeypatch,
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
     for table in (rows, rows.withColumn("b", F.col("b").cast("long"))):
         assert sorted(row.id for row in keys.keep(keys.keep(table)).collect()) == expected
+
+
+def test_reading_an_updated_table_does_not_sort_its_base(spark, warehouse, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    warehouse.store("numbers", spark.range(4).withColumn("value", F.lit("old")))
+    with warehouse.draft() as draft:
+        draft.upsert("numbers", spark.range(3, 5).withColumn("value", F.lit("new")), ["id"])
+        merged = draft.publish()["numbers"]
+    assert "SortMergeJoin" not in _plan(merged)
+    assert sorted(merged.collect()) == list(enumerate(["old", "old", "old", "new", "new"]))
