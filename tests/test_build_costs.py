@@ -13,8 +13,10 @@ from spendloom.functions.dates import Period
 from spendloom.operators.common import joins
 from spendloom.operators.model.items import STUB_CATEGORY
 from spendloom.operators.spend import turnover
+from spendloom.plans import star_schema
 from spendloom.session import releasing_shuffles
-from tests.builders import frame, line, model_of
+from spendloom.sources.layout import Layout
+from tests.builders import frame, line, model_of, receipt
 
 
 def _plan(rows) -> str:
@@ -98,3 +100,27 @@ def test_reading_an_updated_table_does_not_sort_its_base(spark, warehouse, set_c
         merged = draft.publish()["numbers"]
     assert "SortMergeJoin" not in _plan(merged)
     assert sorted(merged.collect()) == list(enumerate(["old", "old", "old", "new", "new"]))
+
+
+def _delivered_orders(spark, folder):
+    orders = [f"PO{number}" for number in range(20)]
+    tables = {"po_lines": [line(o) for o in orders], "receipts": [receipt(o) for o in orders]}
+    return open_model(spark, write_tables(folder, **tables))
+
+
+def test_the_mart_is_written_from_the_buckets_of_the_facts(
+    spark, tmp_path, warehouse, monkeypatch, set_conf
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(star_schema, "MIN_BUCKET_BYTES", 1)
+    shuffles, write = {}, Layout.write
+
+    def noted(layout, dealt, path):
+        shuffles[Path(path).parent.name] = _shuffles(dealt)
+        write(layout, dealt, path)
+
+    monkeypatch.setattr(Layout, "write", noted)
+    model = _delivered_orders(spark, tmp_path / "data")
+    mart = star_schema.build_star_schema(warehouse, model)["mart_otif_line"].collect()
+    assert shuffles["mart_otif_line"] == 0
+    assert len(mart) == 20 and sorted(mart) == sorted(model.mart_otif_line.collect())
