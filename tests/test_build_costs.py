@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import Period
 from spendloom.operators.common import joins
 from spendloom.operators.model.items import STUB_CATEGORY
+from spendloom.operators.quality.constraints import integrity
 from spendloom.operators.spend import turnover
 from spendloom.plans import star_schema
 from spendloom.session import releasing_shuffles
-from spendloom.sources.layout import Layout
+from spendloom.sources.layout import Layout, by_month
 from tests.builders import frame, line, model_of, receipt
 
 
@@ -124,3 +125,20 @@ def test_the_mart_is_written_from_the_buckets_of_the_facts(
     mart = star_schema.build_star_schema(warehouse, model)["mart_otif_line"].collect()
     assert shuffles["mart_otif_line"] == 0
     assert len(mart) == 20 and sorted(mart) == sorted(model.mart_otif_line.collect())
+
+
+def test_keys_and_references_are_tested_within_buckets(spark, warehouse):
+    def stored(name, keys):
+        rows = frame(spark, "a STRING, b INT", keys).withColumn("day", F.lit(date(2026, 3, 1)))
+        return warehouse.store(name, rows, by_month("day", key, 4))
+
+    key, unknown = ["a", "b"], 2 * [("x", None)]
+    tables = {
+        "parent": stored("parent", [("x", 1), ("x", 1), ("x", 1), ("y", 1), *unknown]),
+        "child": stored("child", [("x", 1), ("y", 2), ("y", 2), ("z", 1), *unknown]),
+    }
+    rules = dict.fromkeys(tables, key), {"parent": {}, "child": {"parent": key}}
+    in_place = integrity(tables, *rules, bucketed_by=key)
+    assert "Exchange hashpartitioning(a#" not in _plan(in_place)
+    for results in (in_place, integrity(tables, *rules)):
+        assert sorted(results.collect()) == [("child", 1, 0), ("parent", 2, 3)]
