@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,9 +15,12 @@ from spendloom.operators.model.items import STUB_CATEGORY
 from spendloom.operators.quality.constraints import integrity
 from spendloom.operators.spend import turnover
 from spendloom.plans import star_schema
+from spendloom.plans.line_load import load_lines
 from spendloom.session import releasing_shuffles
 from spendloom.sources.layout import Layout, by_month
-from tests.builders import frame, line, model_of, receipt
+from tests.builders import frame, line, model_of, receipt, table
+
+_LATER = "2026-08-01 10:00:00"
 
 
 def _plan(rows) -> str:
@@ -28,6 +31,18 @@ def _shuffles(rows) -> int:
     return _plan(rows).count("Exchange hashpartitioning")
 
 
+def _shuffles_by_table(monkeypatch) -> dict[str, int]:
+    """The shuffles behind each table that is written from now on."""
+    shuffles, write = {}, Layout.write
+
+    def noted(layout, dealt, path):
+        shuffles[Path(path).parent.name] = _shuffles(dealt)
+        write(layout, dealt, path)
+
+    monkeypatch.setattr(Layout, "write", noted)
+    return shuffles
+
+
 def _shuffle_files(spark) -> set[Path]:
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
@@ -57,7 +72,7 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, war
 
 
 def test_versions_take_one_shuffle_unless_an_order_is_huge(spark, monkeypatch):
-    edit = {"qty": "7", "updated_at": "2026-08-01 10:00:00"}
+    edit = {"qty": "7", "updated_at": _LATER}
     versions = [line(), line(**edit, plan_price="9"), line(**edit, plan_price=None)]
     rows = 2 * [*versions, line(qty="0"), line(line_no="x"), line(None)]
     together = model_of(spark, po_lines=rows).screened_lines
@@ -89,8 +104,8 @@ def test_a_large_key_set_thins_a_table_before_it_is_shuffled(spark, monkeypatch,
     expected = [n for n in range(0, 20_000, 20) if n % 3]
     plan = _plan(keys.keep(rows))
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
-    for table in (rows, rows.withColumn("b", F.col("b").cast("long"))):
-        assert sorted(row.id for row in keys.keep(keys.keep(table)).collect()) == expected
+    for each in (rows, rows.withColumn("b", F.col("b").cast("long"))):
+        assert sorted(row.id for row in keys.keep(keys.keep(each)).collect()) == expected
 
 
 def test_reading_an_updated_table_does_not_sort_its_base(spark, warehouse, set_conf):
@@ -114,13 +129,7 @@ def test_the_mart_is_written_from_the_buckets_of_the_facts(
 ):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
     monkeypatch.setattr(star_schema, "MIN_BUCKET_BYTES", 1)
-    shuffles, write = {}, Layout.write
-
-    def noted(layout, dealt, path):
-        shuffles[Path(path).parent.name] = _shuffles(dealt)
-        write(layout, dealt, path)
-
-    monkeypatch.setattr(Layout, "write", noted)
+    shuffles = _shuffles_by_table(monkeypatch)
     model = _delivered_orders(spark, tmp_path / "data")
     mart = star_schema.build_star_schema(warehouse, model)["mart_otif_line"].collect()
     assert shuffles["mart_otif_line"] == 0
@@ -142,3 +151,11 @@ def test_keys_and_references_are_tested_within_buckets(spark, warehouse):
     assert "Exchange hashpartitioning(a#" not in _plan(in_place)
     for results in (in_place, integrity(tables, *rules)):
         assert sorted(results.collect()) == [("child", 1, 0), ("parent", 2, 3)]
+
+
+def test_a_load_finds_the_current_lines_in_one_shuffle(spark, warehouse, monkeypatch):
+    shuffles = _shuffles_by_table(monkeypatch)
+    rows = table(spark, "po_lines", [line(), line(), line(qty="7", updated_at=_LATER)])
+    current = load_lines(warehouse, rows, datetime(2026, 8, 2))["current_lines"]
+    assert shuffles["current_lines"] == 1
+    assert current.select("qty", "version_cnt").collect() == [(7, 2)]
