@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from datetime import date, datetime
 from pathlib import Path
@@ -16,9 +17,10 @@ from spendloom.operators.quality.constraints import integrity
 from spendloom.operators.spend import turnover
 from spendloom.plans import star_schema
 from spendloom.plans.line_load import load_lines
+from spendloom.plans.model import open_model
 from spendloom.session import releasing_shuffles
 from spendloom.sources.layout import Layout, by_month
-from tests.builders import frame, line, model_of, receipt, table
+from tests.builders import frame, item, line, model_of, receipt, table, write_tables
 
 _LATER = "2026-08-01 10:00:00"
 
@@ -159,3 +161,14 @@ def test_a_load_finds_the_current_lines_in_one_shuffle(spark, warehouse, monkeyp
     current = load_lines(warehouse, rows, datetime(2026, 8, 2))["current_lines"]
     assert shuffles["current_lines"] == 1
     assert current.select("qty", "version_cnt").collect() == [(7, 2)]
+
+
+def test_the_line_fact_broadcasts_the_units_of_a_catalogue_with_long_names(
+    spark, tmp_path, monkeypatch, set_conf
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    cards = [item(f"IT{number}", item_name=1000 * "x") for number in range(200)]
+    fact = open_model(spark, write_tables(tmp_path, item_cards=cards)).fct_po_line
+    assert not re.search(r"SortMergeJoin \[item_id.*LeftOuter", _plan(fact))
+    assert fact.select("item_id", "dq_item_unknown").collect() == [("IT1", False)]
