@@ -19,6 +19,8 @@ from spendloom.plans import star_schema
 from spendloom.plans.line_load import load_lines
 from spendloom.plans.model import open_model
 from spendloom.session import releasing_shuffles
+from spendloom.sources import csv_records
+from spendloom.sources.csv_files import read_extract
 from spendloom.sources.layout import Layout, by_month
 from tests.builders import frame, item, line, model_of, receipt, table, write_tables
 
@@ -172,3 +174,21 @@ def test_the_line_fact_broadcasts_the_units_of_a_catalogue_with_long_names(
     fact = open_model(spark, write_tables(tmp_path, item_cards=cards)).fct_po_line
     assert not re.search(r"SortMergeJoin \[item_id.*LeftOuter", _plan(fact))
     assert fact.select("item_id", "dq_item_unknown").collect() == [("IT1", False)]
+
+
+def test_csv_lines_are_not_shuffled_to_their_block_summaries(
+    spark, tmp_path, monkeypatch, set_conf
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    plans, materialize = [], csv_records.materialize
+
+    def noted(rows):
+        plans.append(_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_records, "materialize", noted)
+    # A made-up extract whose last record is cut short on purpose.
+    (tmp_path / "uom.csv").write_text('a;b;c;d\n1;"two\nlines";3;4\n5;6\n')
+    loaded = read_extract(spark, str(tmp_path), "uom").select("malformed", "defect.line_no")
+    assert not any("SortMergeJoin" in plan for plan in [*plans, _plan(loaded)])
+    assert sorted(loaded.collect(), key=str) == [("5;6", 4), (None, None)]
