@@ -227,7 +227,7 @@ class Model:
     @cached_property
     def fct_po_line(self) -> DataFrame:
         """The complete line fact."""
-        priced = self.using(orders=self.orders_with_history).priced(self.latest_lines)
+        priced = self.using(orders=self.orders_with_history).priced(self.counted_lines)
         # Without names and categories, a catalogue several times as large can still be broadcast.
         units, ids = self.catalogue[["item_id", "base_uom"]], self.raw["item_cards"][["item_id"]]
         return line_fact.line_fact(priced, broadcast_if_small(units, ids))

@@ -26,6 +26,7 @@ def audit_release(warehouse: Warehouse, release: Release, source: Model) -> Rele
     """
     columns = [*LINE_KEY, *_COMPARED, "order_date"]
     stored = release["fct_po_line"].select(*columns)
+    source = source.using(latest_lines=source.counted_lines)
     with temporary_folder(warehouse.spark, "audit") as folder, warehouse.draft() as draft:
         derived = materialize_columns(source.lines.select(*columns), folder)
         draft.replace("differing_lines", _differing_lines(stored, derived))

@@ -17,7 +17,7 @@ from spendloom.operators.quality.constraints import integrity
 from spendloom.operators.spend import turnover
 from spendloom.plans import star_schema
 from spendloom.plans.line_load import load_lines
-from spendloom.plans.model import open_model
+from spendloom.plans.model import Model, open_model
 from spendloom.session import releasing_shuffles
 from spendloom.sources import csv_records
 from spendloom.sources.csv_files import read_extract
@@ -192,3 +192,15 @@ def test_csv_lines_are_not_shuffled_to_their_block_summaries(
     loaded = read_extract(spark, str(tmp_path), "uom").select("malformed", "defect.line_no")
     assert not any("SortMergeJoin" in plan for plan in [*plans, _plan(loaded)])
     assert sorted(loaded.collect(), key=str) == [("5;6", 4), (None, None)]
+
+
+@pytest.fixture
+def many_orders(monkeypatch):
+    """Plan as for headers that are too large to broadcast."""
+    monkeypatch.setattr(Model, "order_lookup", property(lambda model: model.orders.hint("merge")))
+
+
+def test_lines_meet_their_headers_where_their_versions_were_sorted(spark, many_orders):
+    fact = model_of(spark, po_lines=[line(), line(qty="7", updated_at=_LATER)]).fct_po_line
+    assert _plan(fact).count("Exchange hashpartitioning(order_id") == 2
+    assert fact.select("qty", "version_cnt").collect() == [(7, 2)]
