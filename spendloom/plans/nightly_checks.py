@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import named, total
 from spendloom.functions.dates import ONE_DAY, Period, last_order_load, local_time, next_order_load
-from spendloom.operators.common.joins import KeySet, lookup
+from spendloom.operators.common.joins import KeySet, broadcast_if_small, lookup
 from spendloom.operators.common.rows import computed_once, from_array, keep_last, stacked
 from spendloom.operators.model.lines import LINE_KEY, VERSION_ORDER, valid_rows
 from spendloom.operators.model.staging import typed, written_in
@@ -78,15 +78,22 @@ def _by_check(rows: DataFrame, identity: list[str], checks: dict[str, str]) -> D
     return judged.unpivot(kept, list(checks), "check_id", "defects")
 
 
+def _of_orders(rows: DataFrame, first: bool, *raw: DataFrame) -> list[DataFrame]:
+    """Raw tables typed, with at least the orders of some rows. A first load needs them whole."""
+    orders = None if first else KeySet(rows, ["order_id"])
+    return [typed(orders.keep(table) if orders else table) for table in raw]
+
+
 def _check_lines(model: Model, nights: Period, first: bool) -> DataFrame:
     rows = _loaded_in(model.raw["po_lines"], "updated_at", F.col("updated_at"), nights, first)
-    headers = typed(KeySet(rows, ["order_id"]).keep(model.raw["po_headers"]))
+    [headers] = _of_orders(rows, first, model.raw["po_headers"])
     orders = worklists.order_defects(
         headers, rows, *map(model.staged, ("fx_rates", "supplier_cards"))
     )
     bases = model.dim_uom.select("uom_code", "base_uom")
     cards = model.staged("item_cards").join(bases, "uom_code", "left")
     cards = cards.selectExpr("item_id", "true AS has_card", "base_uom AS card_base_uom")
+    cards = broadcast_if_small(cards, model.raw["item_cards"].select("item_id"))
     known = rows.join(orders, "order_id", "left").join(cards, "item_id", "left")
     return _by_check(known.join(bases, "uom_code", "left"), LINE_KEY, LINE_CHECKS)
 
@@ -94,19 +101,19 @@ def _check_lines(model: Model, nights: Period, first: bool) -> DataFrame:
 def _check_receipts(model: Model, nights: Period, first: bool) -> DataFrame:
     instant = "received_at_utc"
     rows = _loaded_in(model.raw["receipts"], instant, local_time(instant), nights, first)
-    orders = KeySet(rows, ["order_id"])
+    headers, lines = _of_orders(rows, first, model.raw["po_headers"], model.raw["po_lines"])
     # Each version of a line is known to its own load and all later ones.
     known_from = F.greatest(next_order_load("updated_at").cast("date"), F.lit(nights.first))
     known_line = [*LINE_KEY, "load_date"]
     statuses = (
-        valid_rows(typed(orders.keep(model.raw["po_lines"])))
+        valid_rows(lines)
         .where(known_from <= nights.last)
         .withColumn("load_date", F.explode(F.sequence(known_from, F.lit(nights.last))))
         .transform(keep_last, known_line, VERSION_ORDER)
         .where("status = 'cancelled'")
         .select(*known_line, "status")
     )
-    placed = typed(orders.keep(model.raw["po_headers"])).select("order_id", "order_dttm_msk")
+    placed = headers.select("order_id", "order_dttm_msk")
     known = lookup(rows, statuses, known_line).join(placed, "order_id", "left")
     return _by_check(known, [*LINE_KEY, "receipt_id"], RECEIPT_CHECKS)
 

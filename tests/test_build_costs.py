@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import Period
@@ -15,7 +16,7 @@ from spendloom.operators.common import joins
 from spendloom.operators.model.items import STUB_CATEGORY
 from spendloom.operators.quality.constraints import integrity
 from spendloom.operators.spend import turnover
-from spendloom.plans import star_schema
+from spendloom.plans import nightly_checks, star_schema
 from spendloom.plans.line_load import load_lines
 from spendloom.plans.model import Model, open_model
 from spendloom.session import releasing_shuffles
@@ -204,3 +205,11 @@ def test_lines_meet_their_headers_where_their_versions_were_sorted(spark, many_o
     fact = model_of(spark, po_lines=[line(), line(qty="7", updated_at=_LATER)]).fct_po_line
     assert _plan(fact).count("Exchange hashpartitioning(order_id") == 2
     assert fact.select("qty", "version_cnt").collect() == [(7, 2)]
+
+
+def test_the_first_quality_check_does_not_narrow_history_to_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins.KeySet, "keep", lambda *_: pytest.fail("History was narrowed"))
+    lines = [line(status="cancelled"), line("PO2", status="cancelled")]
+    model = model_of(spark, po_lines=lines, receipts=[receipt()])
+    figures = nightly_checks.check_new_rows(warehouse, model, datetime(2026, 8, 2))["check_figures"]
+    assert figures.where("check_id = 'D10'")[["rows_checked", "defects"]].collect() == [(1, 1)]
