@@ -19,6 +19,7 @@ from spendloom.operators.spend import turnover
 from spendloom.plans import nightly_checks, star_schema
 from spendloom.plans.line_load import load_lines
 from spendloom.plans.model import Model, open_model
+from spendloom.queries import streams
 from spendloom.session import releasing_shuffles
 from spendloom.sources import csv_records
 from spendloom.sources.csv_files import read_extract
@@ -213,3 +214,15 @@ def test_the_first_quality_check_does_not_narrow_history_to_itself(spark, wareho
     model = model_of(spark, po_lines=lines, receipts=[receipt()])
     figures = nightly_checks.check_new_rows(warehouse, model, datetime(2026, 8, 2))["check_figures"]
     assert figures.where("check_id = 'D10'")[["rows_checked", "defects"]].collect() == [(1, 1)]
+
+
+def test_the_live_mart_shuffles_lines_by_order_only_once(spark, tmp_path, monkeypatch, many_orders):
+    def load_orders(_, lines, *__):
+        assert _plan(lines).count("Exchange hashpartitioning(order_id") == 2
+        assert lines.select("qty").collect() == [(7,)]
+        raise InterruptedError
+
+    monkeypatch.setattr(streams.live_mart, "load_orders", load_orders)
+    folder = write_tables(tmp_path, po_lines=[line(), line(qty="7", updated_at=_LATER)])
+    with pytest.raises(InterruptedError):
+        streams.live_otif_mart(spark, folder)
