@@ -15,6 +15,7 @@ from spendloom.functions.dates import Period
 from spendloom.operators.common import joins
 from spendloom.operators.model.items import STUB_CATEGORY
 from spendloom.operators.quality.constraints import integrity
+from spendloom.operators.sourcing import price_lists
 from spendloom.operators.spend import turnover
 from spendloom.plans import nightly_checks, star_schema
 from spendloom.plans.line_load import load_lines
@@ -24,7 +25,7 @@ from spendloom.session import releasing_shuffles
 from spendloom.sources import csv_records
 from spendloom.sources.csv_files import read_extract
 from spendloom.sources.layout import Layout, by_month
-from tests.builders import frame, item, line, model_of, receipt, table, write_tables
+from tests.builders import cells, frame, item, line, model_of, receipt, table, write_tables
 
 _LATER = "2026-08-01 10:00:00"
 
@@ -226,3 +227,16 @@ def test_the_live_mart_shuffles_lines_by_order_only_once(spark, tmp_path, monkey
     folder = write_tables(tmp_path, po_lines=[line(), line(qty="7", updated_at=_LATER)])
     with pytest.raises(InterruptedError):
         streams.live_otif_mart(spark, folder)
+
+
+def test_the_cells_of_offers_are_not_tried_as_titles(spark, monkeypatch):
+    title = price_lists.read.title
+
+    def guarded(text: str) -> str:
+        return f"if({text} = 'bolt', raise_error('An offer was tried as a title'), {title(text)})"
+
+    monkeypatch.setattr(price_lists.read, "title", guarded)
+    rows = [["Item", "Unit", "Old price", "Price, USD"], ["Bolt", "pcs", "4", "5"]]
+    sheet = table(spark, "price_list_cells", cells(1, rows)).withColumnRenamed("sheet_id", "sheet")
+    offers = price_lists.extract_offers(sheet, model_of(spark).dim_uom)
+    assert offers[["description", "price", "currency"]].collect() == [("Bolt", 5, "USD")]
