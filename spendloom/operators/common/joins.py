@@ -24,8 +24,8 @@ _MAX_UNDERESTIMATE = 16
 MAX_ROWS_PER_KEY = 500_000
 _SAMPLED_PER_HOT_KEY = 100
 _USUAL_ROW_BYTES = 128
-# The 64-bit words of a Bloom filter. As one row each, they are within `MAX_BROADCAST_BYTES`.
-_FILTER_WORDS = 2**20
+# The 64-bit words of a Bloom filter, and what each takes in memory as a broadcast row.
+_FILTER_WORDS, _FILTER_ROW_BYTES = 2**20, 40
 # SQL that writes a value of each type as a literal. Text is spelt in bytes, so it needs no quoting.
 _AS_LITERAL = {
     "string": """'string(X"' || hex({}) || '")'""",
@@ -124,7 +124,8 @@ class KeySet:
             others = f"{key[0]} BETWEEN {lowest[-1][0]} AND {highest}"
             pushed = f"{listed[0]} OR {others}" if highest else "true"
         self._pushed, self._side = F.expr(pushed), _broadcast_within_limit(complete, size)
-        self._needs_filter = size > MAX_BROADCAST_BYTES and _may_broadcast(complete)
+        filter_fits = _FILTER_WORDS * _FILTER_ROW_BYTES <= MAX_BROADCAST_BYTES
+        self._needs_filter = size > MAX_BROADCAST_BYTES and filter_fits and _may_broadcast(complete)
 
     @cached_property
     def _filter(self) -> DataFrame:

@@ -105,7 +105,8 @@ def test_reports_do_not_shuffle_lines_to_a_stored_catalogue(spark, warehouse, se
 
 def test_a_large_key_set_thins_a_table_before_it_is_shuffled(spark, monkeypatch, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 256)
     rows = spark.range(20_000).selectExpr("id", "'PO' || id AS a", "nullif(int(id % 3), 0) AS b")
     keys = joins.KeySet(rows.where("id % 20 = 0"), ["a", "b"])
     expected = [n for n in range(0, 20_000, 20) if n % 3]
